@@ -1,0 +1,153 @@
+"""Plain partitioned Parquet tables that are updated a few partitions at a time."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom.storage import files
+from tickerloom.storage.scratch import scratch_scope, stage
+from tickerloom.storage.sinks import empty_frame
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A string partition column and the SQL expression that derives it from a row's key."""
+
+    column: str
+    expression: str
+
+
+def by_ticker(buckets: int = 16) -> Layout:
+    """For tables that change a ticker at a time. A table must keep its number of buckets."""
+    return Layout("bucket", f"string(pmod(xxhash64(ticker), {buckets}))")
+
+
+# For tables that are read, and mostly changed, by date range.
+BY_MONTH = Layout("month", "substring(string(date), 1, 7)")
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table with one writer at a time, readable with a bare `spark.read.parquet(path)`.
+
+    Spark replaces partitions one after another, so a stop in between could lose one. An update
+    therefore first saves the new partitions under `_pending` and lists them in `_pending.json`.
+    An update that finds such a list finishes that work before it starts its own.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    layout: Layout
+
+    def exists(self) -> bool:
+        """Whether a first write was completed. The remains of a stopped one don't count."""
+        return files.exists(self.spark, self._pending_list)
+
+    def read(self) -> DataFrame:
+        """All rows; none if the table has not been written yet."""
+        return self._with_partitions().drop(self.layout.column)
+
+    def read_dates(self, first: date, last: date) -> DataFrame:
+        """Rows dated `first` to `last`. Under `BY_MONTH`, other months are not opened."""
+        rows = self._with_partitions().where(F.col("date").between(first, last))
+        if self.layout == BY_MONTH:
+            rows = rows.where(F.col(BY_MONTH.column).between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
+        return rows.drop(self.layout.column)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write(self._arranged(rows), self.path, "static")
+        self._set_pending([])
+
+    def revise(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions in which `changes` has rows by `merge(their stored rows)`."""
+        if not self.exists():
+            self.overwrite(merge(self.read()))
+            return
+        self._publish_pending()
+        # The layout bounds the number of partitions, whatever the number of rows.
+        touched = [row[0] for row in changes.selectExpr(self.layout.expression).distinct().collect()]
+        if not touched:
+            return
+        stored = self._with_partitions().where(F.col(self.layout.column).isin(touched))
+        merged = merge(stored.drop(self.layout.column))
+        self._write(self._arranged(merged), self._pending_rows, "static")
+        self._set_pending(touched)
+        self._publish_pending()
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows that match one of `keys` and add `rows`, which must match `keys` too."""
+        self.revise(keys, lambda old: old.join(keys, keys.columns, "left_anti").unionByName(rows))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert `rows` in place of stored rows with the same key. `rows` is computed once."""
+        with scratch_scope():
+            if self.exists():
+                rows = stage(rows, "upsert")
+            self.replace(rows.select(*key), rows)
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {self.layout.column} string"
+
+    @property
+    def _pending_rows(self) -> str:
+        return f"{self.path}/_pending"
+
+    @property
+    def _pending_list(self) -> str:
+        return f"{self.path}/_pending.json"
+
+    def _pending_partitions(self) -> list[str]:
+        return json.loads(files.read_text(self.spark, self._pending_list))
+
+    def _set_pending(self, partitions: list[str]) -> None:
+        files.write_text(self.spark, self._pending_list, json.dumps(partitions))
+
+    def _publish_pending(self) -> None:
+        pending = self._pending_partitions()
+        if not pending:
+            return
+        rows = self._scan(self._pending_rows)
+        self._write(rows, self.path, "dynamic")
+        # A dynamic overwrite leaves a partition alone if it has no new rows for it.
+        nothing = rows.drop(self.layout.column).limit(0)
+        for folder in (f"{self.layout.column}={value}" for value in pending):
+            if not files.exists(self.spark, f"{self._pending_rows}/{folder}"):
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._set_pending([])
+
+    def _with_partitions(self) -> DataFrame:
+        if not self.exists():
+            return empty_frame(self.spark, self._stored_schema)
+        rows = self._scan(self.path)
+        if pending := self._pending_partitions():
+            settled = rows.where(~F.col(self.layout.column).isin(pending))
+            return settled.unionByName(self._scan(self._pending_rows))
+        return rows
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(path)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows. Unlike `repartition`, this splits large partitions."""
+        placed = rows.withColumn(self.layout.column, F.expr(self.layout.expression))
+        return placed.hint("rebalance", self.layout.column)
+
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(path, mode="overwrite", partitionBy=self.layout.column)
+
+
+def write_history(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table of dated rows, partitioned by month, and return it as read back."""
+    table = PartitionedTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), BY_MONTH)
+    table.overwrite(rows)
+    return table.read()
