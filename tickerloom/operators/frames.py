@@ -1,0 +1,40 @@
+"""Small general steps that the other operators are built from."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Append columns given as SQL formulas."""
+    return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
+
+
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in `rank`.
+
+    Spark applies the limit before the shuffle as well, so a task sends on at most `count` rows per
+    group, however large the group is.
+    """
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", place).where(f"rank <= {count}")
+
+
+def latest_rows(rows: DataFrame, by: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Each group's whole row with the highest values in the `recency` columns."""
+    return top_rows(rows, by, [F.desc(name) for name in recency], 1).drop("rank")
+
+
+def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of a few figures. Handed over as Arrow, it needs no Python worker to be read."""
+    declared = StructType.fromDDL(schema)
+    named = [dict(zip(declared.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
