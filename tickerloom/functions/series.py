@@ -13,7 +13,6 @@ _ORDER = "PARTITION BY ticker ORDER BY date"
 ALONG_TICKER = f"OVER ({_ORDER})"
 WHOLE_TICKER = f"OVER ({_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 BAR_NO = f"row_number() {ALONG_TICKER}"
-BARS_AFTER = f"count(*) {WHOLE_TICKER} - {BAR_NO}"
 
 
 def last_bars(count: int) -> str:

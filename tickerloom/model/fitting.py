@@ -11,6 +11,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -56,7 +57,7 @@ class FittedModel:
 
 
 def fit_and_validate(split: Split, settings: FitSettings = FitSettings()) -> FittedModel:
-    """Fit on the earlier rows, measure on the later ones and log the figures. Nothing is refitted."""
+    """Fit on the earlier rows only, measure on the later ones and log the figures."""
     model = fit_model(split.train, split.n_train, settings)
     figures = measure(split.validation, model).first()
     validation = Validation(split.n_train, split.n_validation, figures.accuracy, figures.hit_rate)
@@ -79,13 +80,15 @@ def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings = FitSetti
     )
     try:
         examples.count()
-        ensembles = map_concurrently(spark, lambda k: _boost(examples, k, settings), range(N_CLASSES))
+        ensembles = map_concurrently(spark, partial(_boost, examples, settings), range(N_CLASSES))
     finally:
         examples.unpersist()
     return TreeModel([tree for same_round in zip(*ensembles) for tree in same_round])
 
 
-def export_trees(spark: SparkSession, ensemble: GBTClassificationModel, class_no: int) -> list[Tree]:
+def export_trees(
+    spark: SparkSession, ensemble: GBTClassificationModel, class_no: int
+) -> list[Tree]:
     """The trees of a fitted ensemble, which MLlib only hands out through its saved form."""
     with scratch_scope():
         saved = f"{new_folder(spark, 'ensemble')}/model"
@@ -100,7 +103,7 @@ def export_trees(spark: SparkSession, ensemble: GBTClassificationModel, class_no
     ]
 
 
-def _boost(examples: DataFrame, class_no: int, settings: FitSettings) -> list[Tree]:
+def _boost(examples: DataFrame, settings: FitSettings, class_no: int) -> list[Tree]:
     booster = GBTClassifier(
         maxIter=settings.rounds,
         maxDepth=settings.max_depth,

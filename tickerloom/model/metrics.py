@@ -25,7 +25,7 @@ def measure(labelled: DataFrame, model: TreeModel, by: Sequence[str] = ()) -> Da
 def learning_curve(labelled: DataFrame, model: TreeModel) -> DataFrame:
     """Accuracy, hit rate and log loss after each boosting round. `best` marks the lowest loss."""
     log_loss = (F.sum("loss") / F.sum("count")).alias("log_loss")
-    tallies = confusion_by_round(labelled, model).groupBy(F.col("round_no").cast("int").alias("round_no"))
+    tallies = confusion_by_round(labelled, model).groupBy("round_no")
     curve = stage(tallies.agg(*_quality(F.col("count")), log_loss), "curve")
     best = curve.orderBy("log_loss", "round_no").limit(1).select("round_no").scalar()
     return curve.select(

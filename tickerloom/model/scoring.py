@@ -20,7 +20,7 @@ from tickerloom.functions.scores import model_score
 from tickerloom.model.trees import Tree, TreeModel
 
 _PREDICTED = ", ".join([*(f"{name} double" for name in PROBABILITIES), "prediction int"])
-_TALLY = "round_no bigint, quintile bigint, prediction bigint, count bigint, loss double"
+_TALLY = "round_no int, quintile bigint, prediction bigint, count bigint, loss double"
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -38,7 +38,8 @@ def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
         )
 
     predicted = rows.withColumn("predicted", predict(*model.features))
-    return predicted.selectExpr(*rows.columns, "predicted.*").withColumn("model_score", model_score())
+    flat = predicted.selectExpr(*rows.columns, "predicted.*")
+    return flat.withColumn("model_score", model_score())
 
 
 def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
@@ -48,7 +49,8 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
     it leaves Python. Sum `count` and `loss` to finish.
     """
     round_of = attrgetter("round_no")
-    stages = [(no, list(trees)) for no, trees in groupby(sorted(model.trees, key=round_of), round_of)]
+    in_order = sorted(model.trees, key=round_of)
+    stages = [(round_no, list(trees)) for round_no, trees in groupby(in_order, round_of)]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.arange(N_CLASSES**2)
@@ -62,7 +64,7 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
                 cell = truth * N_CLASSES + probabilities.argmax(axis=0)
                 yield pa.record_batch(
                     {
-                        "round_no": np.full(len(cells), round_no),
+                        "round_no": np.full(len(cells), round_no, np.int32),
                         "quintile": cells // N_CLASSES,
                         "prediction": cells % N_CLASSES,
                         "count": np.bincount(cell, minlength=len(cells)),

@@ -11,25 +11,26 @@ from tickerloom.columns import (
     BAR_KEY,
     CORE_FEATURES,
     MODEL_FEATURES,
+    PEER_FEATURES,
     PRICE_FIELDS,
     TICKER_FEATURES,
 )
 from tickerloom.config import GuardRules
 from tickerloom.errors import NoEligibleTickers
 from tickerloom.functions.scores import BOUNCE_INPUTS, bounce_score
-from tickerloom.functions.series import BARS_AFTER
 from tickerloom.operators.frames import derive
 from tickerloom.operators.guards import bars_for_move_guard, with_recent_move
-from tickerloom.operators.labels import with_quintile
+from tickerloom.operators.labels import quintile_edges, with_quintile
 from tickerloom.operators.rolling import with_rolling_indicators
 from tickerloom.operators.sectors import (
     SECTOR_DAY,
     SECTOR_FEATURES,
     SECTOR_INPUTS,
+    sector_days,
     with_rank_in_sector,
-    with_sector_features,
 )
 from tickerloom.operators.smoothing import SMOOTHED_INDICATORS, select_with_smoothed
+from tickerloom.parallel import JobPool
 from tickerloom.storage.scratch import stage
 
 # The model has inputs for these, but their history is not known, so they are neutral. Only
@@ -69,12 +70,16 @@ def bar_features(
         rolled = with_recent_move(rolled, guards)
     own = [name for name in needed if name not in _MADE_FROM]
     rows = history = _staged(select_with_smoothed(rolled, [*_ROW, *own]), require_rows)
-    if "rank_in_sector" in needed:
-        rows = with_rank_in_sector(rows)
-    if any(name in needed for name in SECTOR_FEATURES):
-        rows = with_sector_features(rows, history)
-    if "quintile" in needed:
-        rows = with_quintile(rows, history)
+    with JobPool(eligible.sparkSession) as pool:
+        edges = pool.submit(quintile_edges, history) if "quintile" in needed else None
+        wants_sectors = any(name in needed for name in SECTOR_FEATURES)
+        sectors = pool.submit(stage, sector_days(history), "sectors") if wants_sectors else None
+        if "rank_in_sector" in needed:
+            rows = with_rank_in_sector(rows)
+    if sectors:
+        rows = rows.join(sectors.result(), SECTOR_DAY, "left")
+    if edges:
+        rows = with_quintile(rows, edges.result())
     if "bounce_score" in needed:
         rows = rows.withColumn("bounce_score", bounce_score())
     return derive(rows, _NEUTRAL_CONTEXT).selectExpr(*_ROW, *columns)
@@ -92,19 +97,20 @@ def latest_features(
     smoothed = [name for name in TICKER_FEATURES if name in SMOOTHED_INDICATORS]
     compared = [*_ROW, "bars_after", "ret_5d", *SECTOR_INPUTS]
     in_tail = f"bars_after < {bars_for_move_guard(guards)}"
-    rolled = with_rolling_indicators(derive(eligible, {"bars_after": BARS_AFTER}))
+    rolled = with_rolling_indicators(eligible)
     whole = select_with_smoothed(rolled, [*compared, *PRICE_FIELDS, *smoothed])
     # Nulls cost next to nothing in Parquet, so older bars are stored with their returns only.
     tail_only = [f"IF({in_tail}, {name}, NULL) AS {name}" for name in (*PRICE_FIELDS, *smoothed)]
     history = _staged(whole.selectExpr(*compared, *tail_only), require_rows)
 
     is_last = "bars_after = 0"
-    tail = history.where(in_tail).selectExpr(*_ROW, "bars_after", *PRICE_FIELDS, *smoothed)
+    # Peers matter only on the dates, and in the sectors, in which some ticker has its last bar.
+    sectors = sector_days(history, needed=f"bool_or({is_last})").where("needed")
+    peers = history.join(stage(sectors, "sectors"), SECTOR_DAY)
+    standing = with_rank_in_sector(peers).where(is_last).selectExpr("ticker", *PEER_FEATURES)
+    tail = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
     last = with_recent_move(with_rolling_indicators(tail), guards).where(is_last)
-    last_days = stage(history.where(is_last).select(SECTOR_DAY).distinct(), "last-days")
-    ranks = with_rank_in_sector(history.join(last_days, SECTOR_DAY, "left_semi")).where(is_last)
-    rows = last.join(ranks.select("ticker", "rank_in_sector"), "ticker")
-    rows = with_sector_features(rows, history).withColumn("bounce_score", bounce_score())
+    rows = last.join(standing, "ticker").withColumn("bounce_score", bounce_score())
     return (
         derive(rows, _NEUTRAL_CONTEXT)
         .dropna(subset=list(CORE_FEATURES))

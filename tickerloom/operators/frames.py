@@ -16,6 +16,17 @@ def derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in formulas.items()))
 
 
+def with_constants(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add or replace columns that hold the same value on every row."""
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})
+
+
+def summarise(rows: DataFrame, by: Sequence[str], formulas: Mapping[str, str]) -> DataFrame:
+    """Group rows and compute aggregates given as SQL formulas."""
+    aggregates = (F.expr(f"{formula} AS {name}") for name, formula in formulas.items())
+    return rows.groupBy(*by).agg(*aggregates)
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

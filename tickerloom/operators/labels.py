@@ -14,25 +14,32 @@ from tickerloom.storage.scratch import stage
 _EDGES = [k * (1 / N_CLASSES) for k in range(N_CLASSES + 1)]
 
 
-def with_quintile(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add to `rows` the `quintile`, 0 to 4, of their `forward_return` among that date's `returns`.
+def quintile_edges(returns: DataFrame) -> DataFrame:
+    """Per date, the distinct exact `edges` of the five bins of `forward_return`, as a staged table.
 
-    Bins are closed on the right, so equal returns share a label, which `ntile` would not ensure.
-    Edges that coincide collapse and the labels close up. A date with one distinct value has none.
+    A date with only one distinct value has no row.
     """
     quantiles = exact_quantiles(returns, "forward_return", ["date"], _EDGES)
     edges = quantiles.selectExpr("date", "array_distinct(quantiles) AS edges")
-    label = f"greatest({_edges_below(len(_EDGES))} - 1, 0)"
-    return _labelled(rows, edges.where("size(edges) > 1"), label)
+    return stage(edges.where("size(edges) > 1"), "edges")
+
+
+def with_quintile(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the `quintile`, 0 to 4, of each row's `forward_return` under `quintile_edges`.
+
+    Bins are closed on the right, so equal returns share a label, which `ntile` would not ensure.
+    Where edges coincide, the labels close up.
+    """
+    return _labelled(rows, edges, f"greatest({_edges_below(len(_EDGES))} - 1, 0)")
 
 
-def with_approximate_quintile(returns: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def with_approximate_quintile(returns: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Add `quintile` from one mergeable sketch per date, with no shuffle or sort of the rows.
 
     Each cut is off by at most `rank_error` of the date's rows. Labels do not close up.
     """
     sketch = F.percentile_approx("forward_return", _EDGES[1:-1], round(1 / rank_error))
-    edges = returns.groupBy("date").agg(sketch.alias("edges"))
+    edges = stage(returns.groupBy("date").agg(sketch.alias("edges")), "edges")
     return _labelled(returns, edges, _edges_below(N_CLASSES - 1))
 
 
@@ -42,6 +49,6 @@ def _edges_below(count: int) -> str:
 
 def _labelled(rows: DataFrame, edges: DataFrame, label: str) -> DataFrame:
     # One row of a few numbers per trading day: the calendar bounds this broadcast.
-    joined = rows.join(F.broadcast(stage(edges, "edges")), "date", "left")
+    joined = rows.join(F.broadcast(edges), "date", "left")
     quintile = f"IF(forward_return IS NULL OR edges IS NULL, NULL, {label}) AS quintile"
     return joined.selectExpr(*rows.columns, quintile)

@@ -15,6 +15,7 @@ from tickerloom.functions.numeric import finite_sql
 from tickerloom.functions.series import (
     ALONG_TICKER,
     BAR_NO,
+    WHOLE_TICKER,
     back,
     change,
     highest,
@@ -43,6 +44,7 @@ _BAR_TERMS = {
 }
 _NEIGHBOURS = {
     "bar_no": BAR_NO,
+    "last_bar_no": f"count(*) {WHOLE_TICKER}",
     "label_date": f"lead(date, {LABEL_HORIZON}) {ALONG_TICKER}",
     "label_close": f"lead(close, {LABEL_HORIZON}) {ALONG_TICKER}",
     **lags("close", [*_DAYS, *_RETURN_HORIZONS]),
@@ -80,6 +82,10 @@ _SIGNED_VOLUME_5 = total(
 )
 _LEVELS = {
     **{f"ret_{k}d": change("close", back("close", k)) for k in _RETURN_HORIZONS},
+    "close_change": f"close - {back('close', 1)}",
+    "true_range": (
+        f"greatest(high - low, abs(high - {back('close', 1)}), abs(low - {back('close', 1)}))"
+    ),
     "forward_return": change("label_close", "close"),
     "gap": change("open", back("close", 1)),
     "lower_band": f"mean_20 - {_BAND_DEVIATIONS} * sqrt(({_SCATTER_20}) / 20)",
@@ -114,11 +120,12 @@ _STEPS = (
 
 
 def with_rolling_indicators(bars: DataFrame) -> DataFrame:
-    """Add `bar_no`, every fixed-length indicator, and the forward return with its `label_date`.
+    """Add every fixed-length indicator, the forward return, and the bar's place in its history.
 
-    `bars` has one row per ticker and date, each with a close. Select the columns that you need;
-    Spark drops the work for the others. No result is NaN or infinite.
+    `bars` has one row per ticker and date, each with a close. `bar_no` counts from 1, and
+    `bars_after` is 0 on a ticker's last bar. Select the columns that you need; Spark drops the
+    work for the others. No result is NaN or infinite.
     """
+    places = ["bar_no", "int(last_bar_no - bar_no) AS bars_after", "label_date"]
     indicators = [f"{finite_sql(name)} AS {name}" for name in (*_LEVELS, *_COMPOSITES)]
-    derived = reduce(derive, _STEPS, bars)
-    return derived.selectExpr(*bars.columns, "bar_no", "label_date", *indicators)
+    return reduce(derive, _STEPS, bars).selectExpr(*bars.columns, *places, *indicators)

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickerloom.operators.frames import derive
+from tickerloom.operators.frames import derive, summarise
 from tickerloom.operators.ranking import with_percentile
-from tickerloom.storage.scratch import stage
 
 SECTOR_DAY = ["date", "sector"]
 SECTOR_FEATURES = ("sector_ret_3d", "sector_breadth", "spy_ret_3d", "sector_vs_market")
@@ -16,24 +14,23 @@ SECTOR_INPUTS = ("bar_no", "ret_3d")
 
 def market_days(returns: DataFrame) -> DataFrame:
     """Per date, the equal-weight mean `ret_3d`. Despite its name, `spy_ret_3d` uses no index."""
-    return returns.groupBy("date").agg(
-        F.count("ret_3d").alias("n_returns"), F.avg("ret_3d").alias("spy_ret_3d")
-    )
+    return summarise(returns, ["date"], {"n_returns": "count(ret_3d)", "spy_ret_3d": "avg(ret_3d)"})
 
 
-def sector_days(returns: DataFrame) -> DataFrame:
-    """Per date and sector, its number of members and the four `SECTOR_FEATURES`.
+def sector_days(returns: DataFrame, **also: str) -> DataFrame:
+    """Per date and sector: its members, the four `SECTOR_FEATURES` and any aggregates in `also`.
 
     Breadth is the share of all the sector's members that rose, so a member without a bar or a
     return counts against it. One aggregate over the bars yields everything: market figures are
     sums of the sectors' sums, and members are counted by their first bars.
     """
-    sums = returns.groupBy(SECTOR_DAY).agg(
-        F.expr("sum(ret_3d) AS total"),
-        F.expr("count(ret_3d) AS n_returns"),
-        F.expr("count_if(ret_3d > 0) AS n_rising"),
-        F.expr("count_if(bar_no = 1) AS n_joining"),
-    )
+    sums = {
+        "total": "sum(ret_3d)",
+        "n_returns": "count(ret_3d)",
+        "n_rising": "count_if(ret_3d > 0)",
+        "n_joining": "count_if(bar_no = 1)",
+        **also,
+    }
     whole_market = "OVER (PARTITION BY date)"
     means = {
         "n_members": "sum(n_joining) OVER (PARTITION BY sector)",
@@ -44,12 +41,8 @@ def sector_days(returns: DataFrame) -> DataFrame:
         "sector_breadth": "n_rising / n_members",
         "sector_vs_market": "sector_ret_3d - spy_ret_3d",
     }
-    return derive(derive(sums, means), shares).select(*SECTOR_DAY, "n_members", *SECTOR_FEATURES)
-
-
-def with_sector_features(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add to `rows` the `SECTOR_FEATURES` that all of `returns` give for their date and sector."""
-    return rows.join(stage(sector_days(returns).drop("n_members"), "sectors"), SECTOR_DAY, "left")
+    days = derive(derive(summarise(returns, SECTOR_DAY, sums), means), shares)
+    return days.selectExpr(*SECTOR_DAY, "n_members", *SECTOR_FEATURES, *also)
 
 
 def with_rank_in_sector(returns: DataFrame) -> DataFrame:

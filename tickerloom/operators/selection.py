@@ -18,7 +18,9 @@ def candidates(rankings: DataFrame, rules: TradeRules = TradeRules()) -> DataFra
     return sided.withColumn("confidence", confidence())
 
 
-def with_short_cap(chosen: DataFrame, regime_name: str, rules: TradeRules = TradeRules()) -> DataFrame:
+def with_short_cap(
+    chosen: DataFrame, regime_name: str, rules: TradeRules = TradeRules()
+) -> DataFrame:
     """Add `capped`. A falling, volatile market snaps back hard, so only the best shorts stay."""
     if regime_name != VOLATILE_DOWN:
         return chosen.withColumn("capped", F.lit(False))

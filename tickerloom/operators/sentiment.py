@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from tickerloom.functions.keywords import Lexicon, count_keywords, sentiment_sco
 from tickerloom.operators.frames import latest_rows
 from tickerloom.operators.universe import sector_group
 from tickerloom.sources.pages import headlines_of_page
+from tickerloom.storage import files
 
 TONE_COUNTS = ("n_headlines", "positive", "negative")
 PAGE_RECENCY = ("fetched_at", "page_id")
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
+# Spark does not split a file into pieces smaller than this.
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 def headline_counts(
@@ -87,7 +91,8 @@ def tone_by_next_bar(headlines: DataFrame, returns: DataFrame, run_time: time) -
         assigned.groupBy(*BAR_KEY)
         .agg(*sums, F.max("forward_return").alias("forward_return"))
         .where("date IS NOT NULL AND n_headlines > 0")
-        .select(*BAR_KEY, *TONE_COUNTS, sentiment_score().alias("sentiment_score"), "forward_return")
+        .withColumn("sentiment_score", sentiment_score())
+        .select(*BAR_KEY, *TONE_COUNTS, "sentiment_score", "forward_return")
     )
 
 
@@ -133,8 +138,11 @@ def _summed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a few small files can hold minutes of parsing."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or len(pages.inputFiles()) >= cores:
+    """Deal out a small input. Pages compress so well that one small file is a lot of parsing."""
+    if pages.isStreaming:
         return pages
-    return pages.repartition(cores, "page_id")
+    spark, paths = pages.sparkSession, [unquote(uri) for uri in pages.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) < cores and sum(files.size(spark, p) for p in paths) < cores * _SMALL_FILE_BYTES:
+        return pages.repartition(cores, "page_id")
+    return pages

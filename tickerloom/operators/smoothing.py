@@ -7,74 +7,55 @@ once for many tickers together, so the cost per bar stays flat however many tick
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickerloom.functions.numeric import finite_sql
-from tickerloom.functions.series import ALONG_TICKER, BAR_NO
-from tickerloom.operators.frames import derive
 from tickerloom.operators.rolling import EPSILON
 
-_RSI_PERIODS = (5, 14)
-_ATR_PERIODS = (5, 14, 20)
-_RECURRENCES = [f"rsi_{n}" for n in _RSI_PERIODS] + [f"atr_{n}" for n in _ATR_PERIODS]
-_RATIOS = {
-    "atr_pct": f"try_divide(atr_14, _close + {EPSILON})",
-    "vol_compression": f"try_divide(atr_5, atr_20 + {EPSILON})",
-}
-_INPUTS = {
-    "_close": "close",
-    "_change": "close - _previous",
-    "_true_range": "greatest(high - low, abs(high - _previous), abs(low - _previous))",
-}
+_INPUTS = ("bar_no", "close", "close_change", "true_range")
 _ROWS_PER_STEP = 50_000
 
-SMOOTHED_INDICATORS = (*_RECURRENCES, *_RATIOS)
+SMOOTHED_INDICATORS: dict[str, Callable[[_Histories], np.ndarray]] = {
+    "rsi_5": lambda bars: bars.relative_strength(5),
+    "rsi_14": lambda bars: bars.relative_strength(14),
+    "atr_14": lambda bars: bars.average_range(14),
+    "atr_pct": lambda bars: bars.average_range(14) / (bars.close + EPSILON),
+    "vol_compression": lambda bars: bars.average_range(5) / (bars.average_range(20) + EPSILON),
+}
 
 
-def select_with_smoothed(bars: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select `columns`, which may name `SMOOTHED_INDICATORS` besides the columns of `bars`.
+def select_with_smoothed(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Select `columns` from `with_rolling_indicators`; they may also name `SMOOTHED_INDICATORS`.
 
     Spark cannot prune columns across a Python step, hence the explicit list. The step is left out
-    if no smoothed indicator is asked for.
+    if no smoothed indicator is asked for. No result is NaN or infinite.
     """
     carried = [name for name in columns if name not in SMOOTHED_INDICATORS]
     if len(carried) == len(columns):
-        return bars.selectExpr(*columns)
-    numbered = derive(bars, {"_bar_no": BAR_NO, "_previous": f"lag(close) {ALONG_TICKER}"})
-    # The window has already arranged the rows like this, so Spark plans no second shuffle or sort.
-    ordered = derive(numbered, _INPUTS).repartition("ticker").sortWithinPartitions("ticker", "date")
-    inputs = ordered.selectExpr(*carried, "_bar_no", *_INPUTS)
-    added = [StructField(name, DoubleType()) for name in _RECURRENCES]
-    smoothed = derive(inputs.mapInArrow(_smooth, StructType(inputs.schema.fields + added)), _RATIOS)
-    return smoothed.selectExpr(
-        *(name if name in carried else f"{finite_sql(name)} AS {name}" for name in columns)
-    )
-
-
-def _smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_histories(batches):
-        bar_no = table["_bar_no"].to_numpy()
-        # steps[k] lists the rows that are bar k + 1 of their ticker; the row before is bar k.
-        steps = np.split(np.argsort(bar_no, kind="stable"), np.bincount(bar_no).cumsum()[1:-1])
-        change, true_range = table["_change"].to_numpy(), table["_true_range"].to_numpy()
-        with np.errstate(all="ignore"):
-            series = [_relative_strength(change, steps, n) for n in _RSI_PERIODS]
-            series += [_average_true_range(true_range, steps, n) for n in _ATR_PERIODS]
-        for name, values in zip(_RECURRENCES, series):
-            table = table.append_column(name, pa.array(values))
-        yield from table.to_batches()
+        return rolled.selectExpr(*columns)
+
+    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_histories(batches):
+            bars = _Histories(table)
+            values = [table[name] if name in carried else bars.indicator(name) for name in columns]
+            yield from pa.table(values, names=list(columns)).to_batches()
+
+    inputs = rolled.selectExpr(*dict.fromkeys(["ticker", "date", *carried, *_INPUTS]))
+    fields = [inputs.schema[n] if n in carried else StructField(n, DoubleType()) for n in columns]
+    # The windows have arranged the rows like this, so Spark plans no second shuffle or sort.
+    ordered = inputs.repartition("ticker").sortWithinPartitions("ticker", "date")
+    return ordered.mapInArrow(smooth, StructType(fields))
 
 
 def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of bounded size that never cut a ticker in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        starts = np.flatnonzero(batch["_bar_no"].to_numpy() == 1)
+        starts = np.flatnonzero(batch["bar_no"].to_numpy() == 1)
         if len(starts) and sum(map(len, held)) >= _ROWS_PER_STEP:
             yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
             held, batch = [], batch.slice(starts[-1])
@@ -83,25 +64,39 @@ def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _relative_strength(change: np.ndarray, steps: list[np.ndarray], n: int) -> np.ndarray:
-    """Smoothed gains against smoothed losses, from 0 to 100; NaN before bar `n`."""
-    moves = np.maximum(np.column_stack([change, -change]), 0) / n
-    smoothed = np.zeros_like(moves)
-    for rows in steps[1:]:
-        smoothed[rows] = (1 - 1 / n) * smoothed[rows - 1] + moves[rows]
-    gain, loss = smoothed.T
-    strength = np.where(loss == 0, 100.0, 100 - 100 / (1 + gain / loss))
-    for rows in steps[: n - 1]:
-        strength[rows] = np.nan
-    return strength
-
-
-def _average_true_range(true_range: np.ndarray, steps: list[np.ndarray], n: int) -> np.ndarray:
-    """0 before bar `n`, then the mean so far, then smoothed. A later gap makes it NaN for good."""
-    average = np.zeros(len(true_range))
-    if len(steps) >= n:
-        opening = true_range[steps[n - 1] + np.arange(1 - n, 1)[:, None]]
-        average[steps[n - 1]] = np.nansum(opening, axis=0) / (~np.isnan(opening)).sum(axis=0)
-    for rows in steps[n:]:
-        average[rows] = (average[rows - 1] * (n - 1) + true_range[rows]) / n
-    return average
+class _Histories:
+    """The sorted bars of some whole tickers. NaN stands for a missing value."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.bar_no, self.close, self.change, self.true_range = (
+            table[name].to_numpy() for name in _INPUTS
+        )
+        # steps[k] lists the rows that are bar k + 1 of their ticker; the row before each is bar k.
+        by_age = np.argsort(self.bar_no, kind="stable")
+        self.steps = np.split(by_age, np.bincount(self.bar_no).cumsum()[1:-1])
+
+    def indicator(self, name: str) -> pa.Array:
+        with np.errstate(all="ignore"):
+            values = SMOOTHED_INDICATORS[name](self)
+        return pa.array(values, mask=~np.isfinite(values))
+
+    def relative_strength(self, n: int) -> np.ndarray:
+        """Smoothed gains against smoothed losses, from 0 to 100; missing before bar `n`."""
+        gain, loss = np.zeros((2, len(self.change)))
+        for smoothed, moves in ((gain, self.change), (loss, -self.change)):
+            shares = np.maximum(moves, 0) / n
+            for rows in self.steps[1:]:
+                smoothed[rows] = (1 - 1 / n) * smoothed[rows - 1] + shares[rows]
+        strength = np.where(loss == 0, 100.0, 100 - 100 / (1 + gain / loss))
+        return np.where(self.bar_no < n, np.nan, strength)
+
+    def average_range(self, n: int) -> np.ndarray:
+        """0 before bar `n`, then the mean true range so far, then smoothed up to the first gap."""
+        average = np.zeros(len(self.true_range))
+        if len(self.steps) >= n:
+            rows = self.steps[n - 1]
+            opening = self.true_range[rows + np.arange(1 - n, 1)[:, None]]
+            average[rows] = np.nansum(opening, axis=0) / (~np.isnan(opening)).sum(axis=0)
+        for rows in self.steps[n:]:
+            average[rows] = (average[rows - 1] * (n - 1) + self.true_range[rows]) / n
+        return average

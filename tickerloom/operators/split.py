@@ -37,8 +37,9 @@ def split_in_time(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Split
         return Split(rows, rows.limit(0), n_train, 0)
     cut = bisect_right(starts, n_train) - 1
     day, ticker = F.col("date"), F.col("ticker")
-    on_cut = with_position(rows.where(day == dates[cut]).select(day, ticker), ticker, ["date"], "no")
-    first_held_out = on_cut.where(F.col("no") == n_train - starts[cut] + 1).first()["ticker"]
+    on_cut = rows.where(day == dates[cut]).select(day, ticker)
+    numbered = with_position(on_cut, ticker, ["date"], "no")
+    first_held_out = numbered.where(F.col("no") == n_train - starts[cut] + 1).first()["ticker"]
     return Split(
         rows.where(day <= dates[cut]).where((day < dates[cut]) | (ticker < first_held_out)),
         rows.where(day >= dates[cut]).where((day > dates[cut]) | (ticker >= first_held_out)),
@@ -55,7 +56,8 @@ def split_at_date(rows: DataFrame, start: date, end: date) -> Split:
     """
     known = F.col("label_date") < start
     inside = (F.col("date") >= start) & (F.col("date") < end)
-    return Split(rows.where(known), rows.where(inside), *rows.agg(F.count_if(known), F.count_if(inside)).first())
+    n_known, n_inside = rows.agg(F.count_if(known), F.count_if(inside)).first()
+    return Split(rows.where(known), rows.where(inside), n_known, n_inside)
 
 
 def expanding_folds(rows: DataFrame, count: int) -> list[Split]:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,13 +14,21 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class JobPool(ThreadPoolExecutor):
+    """Threads that inherit the submitter's job group, tags and scratch scope."""
+
+    def __init__(self, spark: SparkSession, at_once: int = 5) -> None:
+        super().__init__(at_once)
+        self._spark = spark
+
+    def submit(self, work: Callable[..., Result], /, *args: Any, **kwargs: Any) -> Future[Result]:
+        inheriting = inheritable_thread_target(self._spark)(work)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
+
+
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """`work(item)` for every item, in order. Threads inherit the caller's job group and tags."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
-            for item in items
-        ]
-        return [future.result() for future in futures]
+    """`work(item)` for every item, in order."""
+    with JobPool(spark) as pool:
+        return list(pool.map(work, items))

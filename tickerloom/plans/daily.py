@@ -20,6 +20,7 @@ from tickerloom.dates import monday_of, weekdays
 from tickerloom.errors import MissingColumns
 from tickerloom.model.store import MODEL_FILE, train_or_load
 from tickerloom.operators.bars import bar_versions, seen_on, settle_deliveries
+from tickerloom.operators.frames import with_constants
 from tickerloom.operators.scoring import with_approximate_cross_rank
 from tickerloom.operators.universe import universe_from_listing, universe_from_standby
 from tickerloom.parallel import map_concurrently
@@ -60,8 +61,8 @@ def train_and_score(
     rankings = _publish_rankings(run, out)
     if json_report:
         _publish_report(run, out)
-    figures = {"accuracy": fitted.validation.accuracy, "hit_rate": fitted.validation.hit_rate}
-    return rankings.withColumns({name: F.lit(value) for name, value in figures.items()})
+    checked = fitted.validation
+    return with_constants(rankings, {"accuracy": checked.accuracy, "hit_rate": checked.hit_rate})
 
 
 @scratch_scope()
@@ -219,7 +220,9 @@ def catch_up_missed_runs(
     return history.read().where(F.col("run_date").between(first_date, last_date))
 
 
-def _redo_runs(today: Market, model_path: str | None, days: list[date], history: RunHistory) -> None:
+def _redo_runs(
+    today: Market, model_path: str | None, days: list[date], history: RunHistory
+) -> None:
     model, settings = today.saved_model(model_path), today.settings
     in_reach = F.col("date").between(settings.on(days[0]).first_bar_date, days[-1])
     feed = today.table("daily_bars").where(in_reach)

@@ -9,7 +9,7 @@ from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.numeric import finite_sql
 from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable
 
-# `bar_id` or `file_id` says where the values come from; `in_feed`, whether the feed ever sent the bar.
+# `bar_id` or `file_id` names the source of the values. `in_feed` says if the feed sent the bar.
 _SCHEMA = (
     "ticker string, date date, fetched_at timestamp_ntz, bar_id bigint, file_id bigint, "
     "open double, high double, low double, close double, volume double, in_feed boolean"

@@ -73,7 +73,8 @@ class PartitionedTable:
             return
         self._publish_pending()
         # The layout bounds the number of partitions, whatever the number of rows.
-        touched = [row[0] for row in changes.selectExpr(self.layout.expression).distinct().collect()]
+        partitions = changes.selectExpr(self.layout.expression).distinct()
+        touched = [value for (value,) in partitions.collect()]
         if not touched:
             return
         stored = self._with_partitions().where(F.col(self.layout.column).isin(touched))

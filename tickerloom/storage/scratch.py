@@ -60,9 +60,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as read from a table in the checkpoint folder."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_parquet(rows, new_folder(rows.sparkSession, label), "append")
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str) -> DataFrame:
+    """Write a table and return it as read back.
+
+    Computed doubles hardly ever repeat, so no time is spent on dictionaries for them.
+    """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = {f"parquet.enable.dictionary#{name}": False for name in doubles}
+    rows.write.options(**plain).parquet(path, mode=mode)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import RANKING_COLUMNS
 from tickerloom.storage import files
-from tickerloom.storage.scratch import new_folder, scratch_scope
+from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -17,8 +17,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, path, "overwrite")
 
 
 def write_rankings_csv(rankings: DataFrame, path: str) -> None:

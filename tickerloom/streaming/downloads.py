@@ -11,8 +11,7 @@ from tickerloom.sources.panels import REQUEST_KEY
 from tickerloom.sources.tables import stream_table
 from tickerloom.storage.bar_store import bar_store, from_downloads, merge_bars
 from tickerloom.storage.partitioned import Layout, PartitionedTable
-from tickerloom.storage.scratch import output_folder
-from tickerloom.streaming.runner import run_stream
+from tickerloom.streaming.runner import run_stream, stream_home
 
 _QUARANTINE_SCHEMA = "file_id bigint, ticker string, reason string"
 _BY_FILE = Layout("bucket", "string(pmod(xxhash64(file_id), 4))")
@@ -29,7 +28,7 @@ def stream_panel_ingest(
     Each skipped file and ticker is recorded once, with its reason, in a quarantine table. A batch
     in which nothing is accepted does not stop the stream.
     """
-    home = f"{output_folder(spark, output_dir)}/panel_ingest"
+    home = stream_home(spark, output_dir, "panel_ingest")
     store = bar_store(spark, home)
     quarantine = PartitionedTable(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA, _BY_FILE)
 

@@ -15,8 +15,7 @@ from tickerloom.operators.sentiment import PAGE_RECENCY, headline_counts, total_
 from tickerloom.sources.pages import HTTP_OK
 from tickerloom.sources.tables import stream_table
 from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable, by_ticker
-from tickerloom.storage.scratch import output_folder
-from tickerloom.streaming.runner import run_stream
+from tickerloom.streaming.runner import run_stream, stream_home
 
 _DAILY_SCHEMA = (
     "ticker string, date date, n_headlines bigint, positive bigint, negative bigint, "
@@ -39,7 +38,7 @@ def stream_daily_sentiment(
     A headline may be repeated at any later time, so every id stays in the state. Use the RocksDB
     state store for a long-lived stream, as the command line does.
     """
-    home = f"{output_folder(spark, output_dir)}/daily_sentiment"
+    home = stream_home(spark, output_dir, "daily_sentiment")
     table = PartitionedTable(spark, f"{home}/tone", _DAILY_SCHEMA, BY_MONTH)
     wire = stream_table(spark, data_dir, "headlines", pace.files_per_batch)
     dated = wire.withColumn("date", F.col("published_at").cast("date")).where("date IS NOT NULL")
@@ -56,9 +55,9 @@ def stream_page_sentiment(
 ) -> DataFrame:
     """Keep the tone of each ticker's latest quote page current, and count its failed fetches.
 
-    Pages are parsed where they are read, so the shuffle and the state hold a few numbers per ticker.
+    Pages are parsed where they are read, so shuffle and state hold only a few numbers per ticker.
     """
-    home = f"{output_folder(spark, output_dir)}/page_sentiment"
+    home = stream_home(spark, output_dir, "page_sentiment")
     table = PartitionedTable(spark, f"{home}/tone", _PAGE_SCHEMA, by_ticker())
     pages = with_page_tone(stream_table(spark, data_dir, "news_pages", pace.files_per_batch))
     tone = F.struct("page_id", "n_headlines", "sentiment_score")
