@@ -205,7 +205,11 @@ def _trees(dice: random.Random) -> list[tuple]:
                 [typical[name] * dice.uniform(0.7, 1.3) for name in names],
                 [1, -1, -3],
                 [2, -2, -4],
-                [dice.gauss(1.2 if tree_id % 5 in (0, 4) else 0, 1.5) for _ in range(4)],
+                [dice.gauss(0, 0.5) for _ in range(4)],
             )
         )
+    # Two decisive trees, so that every date has clear buys and clear shorts.
+    gap = [MODEL_FEATURES.index("gap")]
+    rows.append((1, 7, 0, gap, [-0.002], [-1], [-2], [5.0, 0.0]))
+    rows.append((2, 7, 4, gap, [0.002], [-1], [-2], [0.0, 5.0]))
     return rows

@@ -64,18 +64,19 @@ def bar_features(
     `quintile` and `recent_move`. Only what they need is computed. The per-ticker part is staged,
     so the narrow passes for sector figures and quintile edges don't repeat it.
     """
-    needed = _with_inputs(columns)
+    needed = _with_inputs(["bar_no", *columns])
     rolled = with_rolling_indicators(eligible)
     if "recent_move" in needed:
         rolled = with_recent_move(rolled, guards)
     own = [name for name in needed if name not in _MADE_FROM]
-    rows = history = _staged(select_with_smoothed(rolled, [*_ROW, *own]), require_rows)
+    rows = history = stage(select_with_smoothed(rolled, [*_ROW, *own]), "indicators")
+    n_tickers = _count_tickers(history, require_rows)
     with JobPool(eligible.sparkSession) as pool:
-        edges = pool.submit(quintile_edges, history) if "quintile" in needed else None
+        edges = pool.submit(quintile_edges, history, n_tickers) if "quintile" in needed else None
         wants_sectors = any(name in needed for name in SECTOR_FEATURES)
         sectors = pool.submit(stage, sector_days(history), "sectors") if wants_sectors else None
         if "rank_in_sector" in needed:
-            rows = with_rank_in_sector(rows)
+            rows = with_rank_in_sector(rows, n_tickers)
     if sectors:
         rows = rows.join(sectors.result(), SECTOR_DAY, "left")
     if edges:
@@ -101,13 +102,14 @@ def latest_features(
     whole = select_with_smoothed(rolled, [*compared, *PRICE_FIELDS, *smoothed])
     # Nulls cost next to nothing in Parquet, so older bars are stored with their returns only.
     tail_only = [f"IF({in_tail}, {name}, NULL) AS {name}" for name in (*PRICE_FIELDS, *smoothed)]
-    history = _staged(whole.selectExpr(*compared, *tail_only), require_rows)
+    history = stage(whole.selectExpr(*compared, *tail_only), "indicators")
+    n_tickers = _count_tickers(history, require_rows)
 
     is_last = "bars_after = 0"
     # Peers matter only on the dates, and in the sectors, in which some ticker has its last bar.
     sectors = sector_days(history, needed=f"bool_or({is_last})").where("needed")
     peers = history.join(stage(sectors, "sectors"), SECTOR_DAY)
-    standing = with_rank_in_sector(peers).where(is_last).selectExpr("ticker", *PEER_FEATURES)
+    standing = with_rank_in_sector(peers, n_tickers).where(is_last).select("ticker", *PEER_FEATURES)
     tail = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
     last = with_recent_move(with_rolling_indicators(tail), guards).where(is_last)
     rows = last.join(standing, "ticker").withColumn("bounce_score", bounce_score())
@@ -147,8 +149,9 @@ def _with_inputs(columns: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(name for names in nested for name in names))
 
 
-def _staged(history: DataFrame, require_rows: bool) -> DataFrame:
-    history = stage(history, "indicators")
-    if require_rows and history.isEmpty():
+def _count_tickers(history: DataFrame, require_rows: bool) -> int:
+    """The number of tickers, which no date's number of rows can exceed."""
+    n_tickers = history.where("bar_no = 1").count()
+    if require_rows and not n_tickers:
         raise NoEligibleTickers("no listed ticker has enough history and trading volume")
-    return history
+    return n_tickers

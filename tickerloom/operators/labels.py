@@ -14,12 +14,12 @@ from tickerloom.storage.scratch import stage
 _EDGES = [k * (1 / N_CLASSES) for k in range(N_CLASSES + 1)]
 
 
-def quintile_edges(returns: DataFrame) -> DataFrame:
+def quintile_edges(returns: DataFrame, n_tickers: int | None = None) -> DataFrame:
     """Per date, the distinct exact `edges` of the five bins of `forward_return`, as a staged table.
 
     A date with only one distinct value has no row.
     """
-    quantiles = exact_quantiles(returns, "forward_return", ["date"], _EDGES)
+    quantiles = exact_quantiles(returns, "forward_return", ["date"], _EDGES, n_tickers)
     edges = quantiles.selectExpr("date", "array_distinct(quantiles) AS edges")
     return stage(edges.where("size(edges) > 1"), "edges")
 

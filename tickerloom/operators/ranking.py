@@ -20,6 +20,8 @@ from tickerloom.functions.numeric import count_below
 from tickerloom.storage.scratch import stage
 
 ROWS_PER_TASK_SETTING = "spark.tickerloom.rankRowsPerTask"
+# The 1-based rank after `with_rank_counts`, ties sharing their mean.
+MEAN_RANK = "(n_below + 1 + n_up_to) / 2"
 
 _DEFAULT_ROWS_PER_TASK = 250_000
 # Slices grow rather than pass this number, which bounds the two tables that are broadcast.
@@ -39,27 +41,32 @@ def group_sizes(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
     return largest or 0, total or 0
 
 
-def with_rank_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add how many non-null values of the row's group are `n_below` its own, `n_up_to` its own,
-    and `n_values` in all.
+def with_rank_counts(
+    rows: DataFrame, value: str, by: Sequence[str], group_bound: int | None = None
+) -> DataFrame:
+    """Count the non-null values of each row's group: `n_below` its own, `n_up_to` it, `n_values`.
 
     The `by` columns must not be null. `rows` needs a `ticker`, by which tied rows are dealt out. It
-    is read several times, so it should be a staged table or a cheap step away from one.
+    is read several times, so it should be a staged table or a cheap step away from one. A caller
+    who knows that no group exceeds `group_bound` rows can spare small groups the measuring.
     """
-    largest, total = group_sizes(rows, by)
-    limit = max(rows_per_task(rows.sparkSession), total // _MAX_SLICES)
-    if largest <= limit:
-        return _count_in_window(rows, value, by)
-    return _count_in_slices(rows, value, list(by), limit)
+    limit = rows_per_task(rows.sparkSession)
+    if group_bound is None or group_bound > limit:
+        largest, total = group_sizes(rows, by)
+        if largest > limit:
+            return _count_in_slices(rows, value, list(by), max(limit, total // _MAX_SLICES))
+    return _count_in_window(rows, value, by)
 
 
-def with_percentile(rows: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+def with_percentile(
+    rows: DataFrame, value: str, by: Sequence[str], name: str, group_bound: int | None = None
+) -> DataFrame:
     """Add the ascending rank of `value` over the group's size, in (0, 1]; null for a null value.
 
     Ties share their mean rank, which neither `percent_rank` nor `cume_dist` gives.
     """
-    percentile = F.when(F.col(value).isNotNull(), mean_rank() / F.col("n_values"))
-    return with_rank_counts(rows, value, by).select(*rows.columns, percentile.alias(name))
+    percentile = f"IF({value} IS NULL, NULL, {MEAN_RANK} / n_values) AS {name}"
+    return with_rank_counts(rows, value, by, group_bound).selectExpr(*rows.columns, percentile)
 
 
 def with_position(rows: DataFrame, order: Column, by: Sequence[str], name: str) -> DataFrame:
@@ -68,19 +75,18 @@ def with_position(rows: DataFrame, order: Column, by: Sequence[str], name: str)
     return counted.select(*rows.columns, F.col("n_up_to").alias(name))
 
 
-def mean_rank() -> Column:
-    """The 1-based rank after `with_rank_counts`, ties sharing their mean."""
-    return F.expr("(n_below + 1 + n_up_to) / 2")
-
-
 def exact_quantiles(
-    rows: DataFrame, value: str, by: Sequence[str], probabilities: Sequence[float]
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    probabilities: Sequence[float],
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Per group, the array `quantiles` of its non-null values, interpolated linearly.
 
     Spark's `percentile` would hold all of a group's values in one task's memory.
     """
-    counted = with_rank_counts(rows.dropna(subset=[value]), value, by)
+    counted = with_rank_counts(rows.dropna(subset=[value]), value, by, group_bound)
 
     def quantile(probability: float) -> str:
         position = f"{probability!r}D * (n_values - 1)"

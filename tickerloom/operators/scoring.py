@@ -30,9 +30,9 @@ def with_signal(features: DataFrame) -> DataFrame:
     return features.withColumn("tags", matching_tags()).withColumns(explained).drop("tags")
 
 
-def with_cross_rank(scored: DataFrame, *by: str) -> DataFrame:
+def with_cross_rank(scored: DataFrame, *by: str, group_bound: int | None = None) -> DataFrame:
     """Add each row's exact percentile by `score` within its group."""
-    return with_percentile(scored, "score", by, "cross_rank")
+    return with_percentile(scored, "score", by, "cross_rank", group_bound)
 
 
 def with_approximate_cross_rank(scored: DataFrame, steps: int = 250) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,6 +19,7 @@ from tickerloom.columns import RANKING_COLUMNS
 from tickerloom.config import TRIAL_FIT, FitSettings, RunSettings
 from tickerloom.dates import monday_of, weekdays
 from tickerloom.errors import MissingColumns
+from tickerloom.model.fitting import FittedModel
 from tickerloom.model.store import MODEL_FILE, train_or_load
 from tickerloom.operators.bars import bar_versions, seen_on, settle_deliveries
 from tickerloom.operators.frames import with_constants
@@ -54,14 +56,17 @@ def train_and_score(
     """
     out = output_folder(spark, output_dir)
     market = Market(spark, data_dir, settings)
-    fitted, _ = train_or_load(
-        spark, f"{out}/{MODEL_FILE}", lambda: train_on(market, fit), force_training
-    )
-    run = DailyRun.score(market, fitted.model)
+
+    @cache
+    def fitted() -> FittedModel:
+        path = f"{out}/{MODEL_FILE}"
+        return train_or_load(spark, path, lambda: train_on(market, fit), force_training)[0]
+
+    run = DailyRun.score(market, lambda: fitted().model)
     rankings = _publish_rankings(run, out)
     if json_report:
         _publish_report(run, out)
-    checked = fitted.validation
+    checked = fitted().validation
     return with_constants(rankings, {"accuracy": checked.accuracy, "hit_rate": checked.hit_rate})
 
 
@@ -190,8 +195,7 @@ def run_funnel(
 
     It also works on a day on which no ticker is eligible, which is when it is needed most.
     """
-    market = Market(spark, data_dir, settings)
-    return DailyRun.score(market, market.saved_model(model_path), require_eligible=False).funnel()
+    return _score(Market(spark, data_dir, settings), model_path, require_eligible=False).funnel()
 
 
 @scratch_scope()
@@ -233,14 +237,14 @@ def _redo_runs(
         market = replace(
             today, settings=settings.on(day), given_bars=seen_on(versions, day), as_known_then=True
         )
-        run = DailyRun.score(market, model, require_eligible=False)
+        run = DailyRun.score(market, lambda: model, require_eligible=False)
         history.write(day, run.rankings.withColumn("regime_name", F.lit(run.regime_name)))
 
     map_concurrently(today.spark, redo_run, days)
 
 
-def _score(market: Market, model_path: str | None) -> DailyRun:
-    return DailyRun.score(market, market.saved_model(model_path))
+def _score(market: Market, model_path: str | None, require_eligible: bool = True) -> DailyRun:
+    return DailyRun.score(market, lambda: market.saved_model(model_path), require_eligible)
 
 
 def _publish_rankings(run: DailyRun, out: str) -> DataFrame:
