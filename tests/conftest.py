@@ -21,8 +21,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with summer time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # The tests repeat the same plans on tiny inputs, where compiling is most of the work.
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 
-from tests.support.sessions import physical_plan
+from tests.support.sessions import physical_plan, session_settings
+from tickerloom.columns import TICKER_FEATURES
 from tickerloom.operators.features import ticker_indicators
+from tickerloom.operators.guards import with_recent_move
+from tickerloom.operators.rolling import with_rolling_indicators
+from tickerloom.operators.smoothing import select_indicators
 from tickerloom.plans.guards import abnormal_moves
 from tickerloom.plans.indicators import distance_from_high, trailing_returns
 from tickerloom.plans.market import Market
@@ -25,6 +29,15 @@ def test_all_indicators_take_two_shuffles_and_two_windows_by_ticker(spark, sampl
     assert (after_settling.count("Window ["), after_settling.count("Sort [")) == (2, 1)
 
 
+def test_the_generated_indicator_code_is_small_enough_to_be_compiled(spark, sample_dir):
+    """The JVM interprets methods of more than 8000 bytes, which doubles the time of this pass."""
+    rolled = with_recent_move(with_rolling_indicators(Market(spark, sample_dir).eligible_bars))
+    columns = [*TICKER_FEATURES, "sector", "recent_move", "forward_return", "label_date"]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        code = physical_plan(select_indicators(rolled, columns), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 6000
+
+
 def test_repeated_deliveries_are_dropped_before_the_first_shuffle(spark, sample_dir):
     before_shuffling = physical_plan(trailing_returns(spark, sample_dir)).rpartition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffling

@@ -46,6 +46,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "last_date": ("--last-date", date.fromisoformat, "last run date to redo"),
     "redo": ("--redo", bool, "also redo the run dates that are finished"),
     "weeks": ("--weeks", int, "number of weekly models"),
+    "n_folds": ("--folds", int, "number of time-ordered folds"),
     "quarters": ("--quarters", int, "number of quarters to test on"),
 }
 _SETTINGS = {"settings": RunSettings, "fit": FitSettings, "pace": StreamSettings}

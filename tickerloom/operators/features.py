@@ -29,7 +29,7 @@ from tickerloom.operators.sectors import (
     sector_days,
     with_rank_in_sector,
 )
-from tickerloom.operators.smoothing import SMOOTHED_INDICATORS, select_with_smoothed
+from tickerloom.operators.smoothing import SMOOTHED_INDICATORS, select_indicators
 from tickerloom.parallel import JobPool
 from tickerloom.storage.scratch import stage
 
@@ -49,7 +49,7 @@ _ROW = (*BAR_KEY, "sector")
 
 def ticker_indicators(bars: DataFrame, columns: Sequence[str] = TICKER_FEATURES) -> DataFrame:
     """Ticker, date and the named rolling or smoothed indicators, in one shuffle by ticker."""
-    return select_with_smoothed(with_rolling_indicators(bars), [*BAR_KEY, *columns])
+    return select_indicators(with_rolling_indicators(bars), [*BAR_KEY, *columns])
 
 
 def bar_features(
@@ -69,7 +69,7 @@ def bar_features(
     if "recent_move" in needed:
         rolled = with_recent_move(rolled, guards)
     own = [name for name in needed if name not in _MADE_FROM]
-    rows = history = stage(select_with_smoothed(rolled, [*_ROW, *own]), "indicators")
+    rows = history = stage(select_indicators(rolled, [*_ROW, *own]), "indicators")
     n_tickers = _count_tickers(history, require_rows)
     with JobPool(eligible.sparkSession) as pool:
         edges = pool.submit(quintile_edges, history, n_tickers) if "quintile" in needed else None
@@ -99,7 +99,7 @@ def latest_features(
     compared = [*_ROW, "bars_after", "ret_5d", *SECTOR_INPUTS]
     in_tail = f"bars_after < {bars_for_move_guard(guards)}"
     rolled = with_rolling_indicators(eligible)
-    whole = select_with_smoothed(rolled, [*compared, *PRICE_FIELDS, *smoothed])
+    whole = select_indicators(rolled, [*compared, *PRICE_FIELDS, *smoothed])
     # Nulls cost next to nothing in Parquet, so older bars are stored with their returns only.
     tail_only = [f"IF({in_tail}, {name}, NULL) AS {name}" for name in (*PRICE_FIELDS, *smoothed)]
     history = stage(whole.selectExpr(*compared, *tail_only), "indicators")
@@ -111,7 +111,8 @@ def latest_features(
     peers = history.join(stage(sectors, "sectors"), SECTOR_DAY)
     standing = with_rank_in_sector(peers, n_tickers).where(is_last).select("ticker", *PEER_FEATURES)
     tail = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
-    last = with_recent_move(with_rolling_indicators(tail), guards).where(is_last)
+    last_bars = with_recent_move(with_rolling_indicators(tail), guards).where(is_last)
+    last = select_indicators(last_bars, [*_ROW, *TICKER_FEATURES, "recent_move"])
     rows = last.join(standing, "ticker").withColumn("bounce_score", bounce_score())
     return (
         derive(rows, _NEUTRAL_CONTEXT)

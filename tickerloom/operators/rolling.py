@@ -37,6 +37,7 @@ _RETURN_HORIZONS = (1, 3, 5, 10, 20)
 _BAND_DEVIATIONS = 2
 _DAYS = range(5)
 _WEEKS = range(0, 20, 5)
+_PREVIOUS = back("close", 1)
 
 _BAR_TERMS = {
     "traded": "(high + low + close) / 3 * volume",
@@ -59,6 +60,23 @@ _WEEK = {
     "mean_5": mean(trail("close", _DAYS)),
 }
 _WEEK_SCATTER = {"scatter_5": squared_deviations(trail("close", _DAYS), "mean_5")}
+# Volume counts against a stock only on a lower close; an unchanged close adds.
+_SIGNED_VOLUME_5 = total(
+    f"IF({back('close', k)} < {back('close', k + 1)}, -1D, 1D) * coalesce({back('volume', k)}, 0)"
+    for k in _DAYS
+)
+_SHORT_INDICATORS = {
+    **{f"ret_{k}d": change("close", back("close", k)) for k in _RETURN_HORIZONS},
+    "forward_return": change("label_close", "close"),
+    "gap": change("open", _PREVIOUS),
+    "close_change": f"close - {_PREVIOUS}",
+    "true_range": f"greatest(high - low, abs(high - {_PREVIOUS}), abs(low - {_PREVIOUS}))",
+    "dist_5d_high": change("close", "top_5"),
+    "obv_slope": f"IF(volume IS NULL OR {back('volume', 5)} IS NULL, NULL, {_SIGNED_VOLUME_5})",
+    "intraday_range": f"{total(trail('width', _DAYS))} / 5",
+    "close_in_range": f"try_divide(close - low, high - low + {EPSILON})",
+}
+
 _EARLIER_WEEKS = {
     name: formula
     for summary in (*_WEEK, *_WEEK_SCATTER)
@@ -71,52 +89,24 @@ _MONTH = {
     "mean_20": mean(trail("mean_5", _WEEKS)),
 }
 # Squared deviations within the weeks plus those between them (Chan, Golub and LeVeque, 1979).
-_SCATTER_20 = (
-    f"{total(trail('scatter_5', _WEEKS))}"
-    f" + 5 * {squared_deviations(trail('mean_5', _WEEKS), 'mean_20')}"
-)
-# Volume counts against a stock only on a lower close; an unchanged close adds.
-_SIGNED_VOLUME_5 = total(
-    f"IF({back('close', k)} < {back('close', k + 1)}, -1, 1) * coalesce({back('volume', k)}, 0)"
-    for k in _DAYS
-)
-_LEVELS = {
-    **{f"ret_{k}d": change("close", back("close", k)) for k in _RETURN_HORIZONS},
-    "close_change": f"close - {back('close', 1)}",
-    "true_range": (
-        f"greatest(high - low, abs(high - {back('close', 1)}), abs(low - {back('close', 1)}))"
-    ),
-    "forward_return": change("label_close", "close"),
-    "gap": change("open", back("close", 1)),
-    "lower_band": f"mean_20 - {_BAND_DEVIATIONS} * sqrt(({_SCATTER_20}) / 20)",
-    "upper_band": f"mean_20 + {_BAND_DEVIATIONS} * sqrt(({_SCATTER_20}) / 20)",
-    "dist_5d_high": change("close", "top_5"),
+_WITHIN_WEEKS = total(trail("scatter_5", _WEEKS))
+_BETWEEN_WEEKS = squared_deviations(trail("mean_5", _WEEKS), "mean_20")
+_MONTH_DEVIATION = {"deviation_20": f"sqrt(({_WITHIN_WEEKS} + 5 * {_BETWEEN_WEEKS}) / 20)"}
+_LONG_INDICATORS = {
+    "lower_band": f"mean_20 - {_BAND_DEVIATIONS} * deviation_20",
+    "upper_band": f"mean_20 + {_BAND_DEVIATIONS} * deviation_20",
     "dist_20d_high": change("close", "top_20"),
     "mean_volume_20": "volume_20 / 20",
     "vol_ratio_5_20": "try_divide(volume_5 / 5, volume_20 / 20)",
     "vol_spike": "try_divide(volume, volume_20 / 20)",
-    "obv_slope": f"IF(volume + {back('volume', 5)} IS NULL, NULL, {_SIGNED_VOLUME_5})",
     "vwap": "try_divide(traded_20, volume_20)",
-    "intraday_range": f"{total(trail('width', _DAYS))} / 5",
-    "close_in_range": f"try_divide(close - low, high - low + {EPSILON})",
 }
-_COMPOSITES = {
+_COMPOSITE_INDICATORS = {
     "accel_5v20": "ret_5d - ret_20d",
     "bb_position": f"try_divide(close - lower_band, upper_band - lower_band + {EPSILON})",
     "vol_price_div": "ret_5d * log1p(vol_ratio_5_20)",
     "vwap_dist": change("close", "vwap"),
 }
-# Each step may use the columns of those before it.
-_STEPS = (
-    _BAR_TERMS,
-    _NEIGHBOURS,
-    _WEEK,
-    _WEEK_SCATTER,
-    _EARLIER_WEEKS,
-    _MONTH,
-    _LEVELS,
-    _COMPOSITES,
-)
 
 
 def with_rolling_indicators(bars: DataFrame) -> DataFrame:
@@ -124,8 +114,13 @@ def with_rolling_indicators(bars: DataFrame) -> DataFrame:
 
     `bars` has one row per ticker and date, each with a close. `bar_no` counts from 1, and
     `bars_after` is 0 on a ticker's last bar. Select the columns that you need; Spark drops the
-    work for the others. No result is NaN or infinite.
+    work for the others.
     """
+    # Each step may use the columns of those before it. The short indicators come before the second
+    # window because, all in one stage, the formulas outgrow the largest method the JVM compiles.
+    first_window = [_BAR_TERMS, _NEIGHBOURS, _WEEK, _WEEK_SCATTER | _SHORT_INDICATORS]
+    second_window = [_EARLIER_WEEKS, _MONTH, _MONTH_DEVIATION, _LONG_INDICATORS]
+    derived = reduce(derive, [*first_window, *second_window, _COMPOSITE_INDICATORS], bars)
     places = ["bar_no", "int(last_bar_no - bar_no) AS bars_after", "label_date"]
-    indicators = [f"{finite_sql(name)} AS {name}" for name in (*_LEVELS, *_COMPOSITES)]
-    return reduce(derive, _STEPS, bars).selectExpr(*bars.columns, *places, *indicators)
+    indicators = [*_SHORT_INDICATORS, *_LONG_INDICATORS, *_COMPOSITE_INDICATORS]
+    return derived.selectExpr(*bars.columns, *places, *indicators)

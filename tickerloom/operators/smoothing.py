@@ -11,9 +11,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.functions.numeric import finite_sql
 from tickerloom.operators.rolling import EPSILON
 
 _INPUTS = ("bar_no", "close", "close_change", "true_range")
@@ -28,21 +30,23 @@ SMOOTHED_INDICATORS: dict[str, Callable[[_Histories], np.ndarray]] = {
 }
 
 
-def select_with_smoothed(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
+def select_indicators(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select `columns` from `with_rolling_indicators`; they may also name `SMOOTHED_INDICATORS`.
 
     Spark cannot prune columns across a Python step, hence the explicit list. The step is left out
-    if no smoothed indicator is asked for. No result is NaN or infinite.
+    if no smoothed indicator is asked for. Either way, a value that overflowed becomes null.
     """
-    carried = [name for name in columns if name not in SMOOTHED_INDICATORS]
+    carried = [name for name in columns if name in rolled.columns]
     if len(carried) == len(columns):
-        return rolled.selectExpr(*columns)
+        doubles = {name for name, kind in rolled.dtypes if kind == "double"}
+        cleaned = (f"{finite_sql(name)} AS {name}" if name in doubles else name for name in columns)
+        return rolled.selectExpr(*cleaned)
 
     def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_histories(batches):
             bars = _Histories(table)
             values = [table[name] if name in carried else bars.indicator(name) for name in columns]
-            yield from pa.table(values, names=list(columns)).to_batches()
+            yield from pa.table(list(map(_finite, values)), names=list(columns)).to_batches()
 
     inputs = rolled.selectExpr(*dict.fromkeys(["ticker", "date", *carried, *_INPUTS]))
     fields = [inputs.schema[n] if n in carried else StructField(n, DoubleType()) for n in columns]
@@ -51,6 +55,11 @@ def select_with_smoothed(rolled: DataFrame, columns: Sequence[str]) -> DataFrame
     return ordered.mapInArrow(smooth, StructType(fields))
 
 
+def _finite(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    is_double = pa.types.is_floating(values.type)
+    return pc.if_else(pc.is_finite(values), values, None) if is_double else values
+
+
 def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables of bounded size that never cut a ticker in two."""
     held: list[pa.RecordBatch] = []
@@ -75,10 +84,9 @@ class _Histories:
         by_age = np.argsort(self.bar_no, kind="stable")
         self.steps = np.split(by_age, np.bincount(self.bar_no).cumsum()[1:-1])
 
-    def indicator(self, name: str) -> pa.Array:
+    def indicator(self, name: str) -> pa.ChunkedArray:
         with np.errstate(all="ignore"):
-            values = SMOOTHED_INDICATORS[name](self)
-        return pa.array(values, mask=~np.isfinite(values))
+            return pa.chunked_array([SMOOTHED_INDICATORS[name](self)])
 
     def relative_strength(self, n: int) -> np.ndarray:
         """Smoothed gains against smoothed losses, from 0 to 100; missing before bar `n`."""
