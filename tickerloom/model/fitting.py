@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -37,6 +39,8 @@ REPORTED_FEATURES = 10
 
 # Every tree level is a Spark job, so tasks smaller than this cost more to start than to run.
 _MIN_ROWS_PER_TASK = 100_000
+# Fits that keep all cores busy take turns. Side by side, they would only compete for memory.
+_LARGE_FIT = Lock()
 
 
 @dataclass(frozen=True)
@@ -73,16 +77,14 @@ def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings = FitSetti
     spark = labelled.sparkSession
     # MLlib cuts the lineage of a long fit with checkpoints there, and needs the folder to be set.
     checkpoint_root(spark)
-    examples = (
-        labelled.select(array_to_vector(F.array(*MODEL_FEATURES)).alias("features"), "quintile")
-        .coalesce(max(n_rows // _MIN_ROWS_PER_TASK, 1))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        examples.count()
+    tasks = max(n_rows // _MIN_ROWS_PER_TASK, 1)
+    features = array_to_vector(F.array(*MODEL_FEATURES)).alias("features")
+    fills_cluster = tasks >= spark.sparkContext.defaultParallelism
+    with (
+        _LARGE_FIT if fills_cluster else nullcontext(),
+        _cached(labelled.select(features, "quintile").coalesce(tasks)) as examples,
+    ):
         ensembles = map_concurrently(spark, partial(_boost, examples, settings), range(N_CLASSES))
-    finally:
-        examples.unpersist()
     return TreeModel([tree for same_round in zip(*ensembles) for tree in same_round])
 
 
@@ -103,6 +105,16 @@ def export_trees(
     ]
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached for a block. They keep their lineage, so a lost executor costs a re-read."""
+    try:
+        rows.persist(StorageLevel.MEMORY_AND_DISK).count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _boost(examples: DataFrame, settings: FitSettings, class_no: int) -> list[Tree]:
     booster = GBTClassifier(
         maxIter=settings.rounds,

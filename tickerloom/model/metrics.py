@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.columns import PROBABILITIES
 from tickerloom.functions.trades import in_top_quintiles
 from tickerloom.model.scoring import confusion_by_round, with_predictions
 from tickerloom.model.trees import TreeModel
@@ -33,6 +34,19 @@ def learning_curve(labelled: DataFrame, model: TreeModel) -> DataFrame:
     )
 
 
+def calibration(labelled: DataFrame, model: TreeModel, band_percent: int = 5) -> DataFrame:
+    """Per class and band of predicted probability, its mean and how often the class came true."""
+    forecasts = with_predictions(labelled, model).select(
+        "quintile", F.posexplode(F.array(*PROBABILITIES)).alias("class_no", "probability")
+    )
+    band = f"int(probability * 100 / {band_percent}) * {band_percent} AS from_percent"
+    return forecasts.groupBy("class_no", F.expr(band)).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.expr("avg(int(quintile = class_no)) AS observed_share"),
+    )
+
+
 def _quality(weight: Column) -> list[Column]:
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))

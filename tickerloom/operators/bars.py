@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.clock import first_run_date
 from tickerloom.functions.numeric import finite
-from tickerloom.operators.frames import derive, latest_rows, top_rows
+from tickerloom.operators.frames import derive, latest_rows, summarise, top_rows
 
 _RECENCY = ("fetched_at", "bar_id")
 
@@ -66,6 +66,27 @@ def seen_on(versions: DataFrame, run_date: date) -> DataFrame:
     return versions.where(day.between(F.col("seen_from"), F.coalesce("seen_until", day)))
 
 
+def restatements(bars: DataFrame, downloaded: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per download and ticker, how its closes differ from those of `bars` by more than `tolerance`.
+
+    `factor` is the typical ratio of new to old close. A history that is `rescaled`, as after a
+    split, has the same ratio on every changed date; anything else looks like a correction.
+    """
+    old = bars.where("close > 0").selectExpr(*BAR_KEY, "close AS old_close")
+    ratio = F.col("close") / F.col("old_close")
+    compared = downloaded.where("close > 0").join(old, list(BAR_KEY))
+    changes = compared.withColumn("ratio", F.when(F.abs(ratio - 1) > tolerance, ratio))
+    figures = {
+        "n_compared": "count(*)",
+        "n_changed": "count(ratio)",
+        "first_changed": "min(IF(ratio IS NULL, NULL, date))",
+        "last_changed": "max(IF(ratio IS NULL, NULL, date))",
+        "factor": "exp(avg(ln(ratio)))",
+        "rescaled": f"count(ratio) > 1 AND max(ratio) / min(ratio) - 1 <= {tolerance}",
+    }
+    return summarise(changes, ["file_id", "ticker"], figures).where("n_changed > 0")
+
+
 def audit_feed(deliveries: DataFrame, sessions: DataFrame, run_time: time) -> DataFrame:
     """Per ticker, the repeats, revisions, late bars, missing closes and skipped sessions.
 

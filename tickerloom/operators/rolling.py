@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickerloom.functions.numeric import finite_sql
 from tickerloom.functions.series import (
     ALONG_TICKER,
     BAR_NO,

@@ -42,7 +42,7 @@ def with_approximate_cross_rank(scored: DataFrame, steps: int = 250) -> DataFram
     """
     shares = [step / steps for step in range(steps)]
     cuts = scored.approxQuantile("score", shares, 0.25 / steps)
-    sorted_cuts = F.from_json(F.lit(str(cuts)), "array<double>")
+    sorted_cuts = F.lit(cuts).cast("array<double>")
     return scored.withColumn("cross_rank", count_below(sorted_cuts, F.col("score"), steps) / steps)
 
 

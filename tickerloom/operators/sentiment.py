@@ -32,10 +32,9 @@ def headline_counts(
     """One row per `headline_id` with a ticker: the `keep` columns and the `TONE_COUNTS`.
 
     Keywords are counted before repeats are dropped, so the shuffle moves numbers and no text.
-    Works on a stream too.
     """
     texts = headlines.where("ticker IS NOT NULL").withColumns(
-        {"text": F.expr("lower(coalesce(headline, ''))"), "n_headlines": F.lit(1)}
+        {"text": F.expr("lower(coalesce(headline, ''))"), "n_headlines": F.lit(1).cast("bigint")}
     )
     counted = _with_keyword_counts(texts, lexicon)
     return counted.select("headline_id", *keep, *TONE_COUNTS).distinct()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.config import RunSettings
 from tickerloom.errors import NothingAccepted
-from tickerloom.operators.bars import audit_feed
+from tickerloom.operators.bars import audit_feed, restatements
 from tickerloom.operators.guards import first_listed_earnings
 from tickerloom.operators.universe import judge_tickers
+from tickerloom.parallel import JobPool
 from tickerloom.plans.market import Market
 from tickerloom.sources.panels import ACCEPTED, accepted_bars, judge_requests, parse_panels
 from tickerloom.sources.tables import read_table
@@ -115,12 +116,23 @@ def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     says how each bar now differs from the feed: `inserted`, `updated` or `kept`.
     """
     out = output_folder(spark, output_dir)
-    store = loaded_bar_store(spark, data_dir, out)
-    merge_downloads(store, data_dir, out)
+    with JobPool(spark) as pool:
+        incoming = pool.submit(incoming_bars, spark, data_dir, out)
+        store = loaded_bar_store(spark, data_dir, out)
+    merge_bars(store, incoming.result())
     action = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_feed THEN 'updated' ELSE 'inserted' END"
     return store.read().selectExpr(*BAR_KEY, *PRICE_FIELDS, f"{action} AS action", "file_id")
 
 
+def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which downloads would move a ticker's closes by over 1%, and which look like a split.
+
+    Run it before `bars_upsert`: a split that is restated only in part would read as a crash.
+    """
+    checked = check_downloads(read_table(spark, data_dir, "panel_files"))
+    return restatements(Market(spark, data_dir).bars, checked.accepted)
+
+
 def check_downloads(downloads: DataFrame) -> CheckedDownloads:
     """Parse downloads once and validate every ticker in them."""
     parsed = stage(parse_panels(downloads), "panels")
@@ -138,12 +150,11 @@ def loaded_bar_store(spark: SparkSession, data_dir: str, out: str) -> Partitione
     return store
 
 
-def merge_downloads(store: PartitionedTable, data_dir: str, out: str) -> DataFrame:
-    """Quarantine the bad tickers of the folder's downloads; merge and return the others' bars."""
-    checked = check_downloads(read_table(store.spark, data_dir, "panel_files"))
+def incoming_bars(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Quarantine the bad tickers of the folder's downloads, and return the others' bars."""
+    checked = check_downloads(read_table(spark, data_dir, "panel_files"))
     write_table(checked.quarantined, f"{out}/quarantine")
-    merge_bars(store, from_downloads(checked.accepted))
-    return checked.accepted
+    return from_downloads(checked.accepted)
 
 
 def _load_feed(store: PartitionedTable, data_dir: str) -> None:
@@ -160,4 +171,5 @@ JOBS = (
     panel_to_long,
     panel_quarantine,
     bars_upsert,
+    restated_histories,
 )

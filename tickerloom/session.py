@@ -14,7 +14,7 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # The news streams remember every id they have seen, which outgrows the executor heap.
+    # Streaming state grows with the number of tickers, so it is kept off the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -35,7 +35,7 @@ def from_downloads(accepted: DataFrame) -> DataFrame:
 
 def winners(candidates: DataFrame) -> DataFrame:
     """The most recently fetched candidate for each ticker and date, taken whole."""
-    newest = F.max_by(F.struct(*_PRECEDENCE, *PRICE_FIELDS), F.struct(*_PRECEDENCE))
+    newest = F.max(F.struct(*_PRECEDENCE, *PRICE_FIELDS))
     return (
         candidates.groupBy(*BAR_KEY)
         .agg(newest.alias("newest"), F.bool_or("in_feed").alias("in_feed"))

@@ -17,19 +17,26 @@ from tickerloom.storage.sinks import empty_frame
 
 @dataclass(frozen=True)
 class Layout:
-    """A string partition column and the SQL expression that derives it from a row's key."""
+    """A string partition column, and the SQL expression that derives it from a row's key.
+
+    With `gather`, rows are shuffled by partition before a write, for fewer and larger files.
+    """
 
     column: str
     expression: str
+    gather: bool
 
 
-def by_ticker(buckets: int = 16) -> Layout:
-    """For tables that change a ticker at a time. A table must keep its number of buckets."""
-    return Layout("bucket", f"string(pmod(xxhash64(ticker), {buckets}))")
+# For tables that are read, and mostly changed, by date range.
+BY_MONTH = Layout("month", "substring(string(date), 1, 7)", gather=True)
 
 
-# For tables that are read, and mostly changed, by date range.
-BY_MONTH = Layout("month", "substring(string(date), 1, 7)")
+def by_hash(key: str, buckets: int = 16) -> Layout:
+    """For tables that change one key at a time. A table must keep its number of buckets.
+
+    Shuffles use the same hash, so rows that were last grouped by `key` need no gathering.
+    """
+    return Layout("bucket", f"string(pmod(hash({key}), {buckets}))", gather=False)
 
 
 @dataclass(frozen=True)
@@ -48,7 +55,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether a first write was completed. The remains of a stopped one don't count."""
-        return files.exists(self.spark, self._pending_list)
+        return files.exists(self.spark, self._created_marker)
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
@@ -64,7 +71,14 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._arranged(rows), self.path, "static")
-        self._set_pending([])
+        files.write_text(self.spark, self._created_marker, "")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones. After a stop, some may be added twice."""
+        if self.exists():
+            self._arranged(rows).write.parquet(self.path, "append", self.layout.column)
+        else:
+            self.overwrite(rows)
 
     def revise(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions in which `changes` has rows by `merge(their stored rows)`."""
@@ -98,6 +112,10 @@ class PartitionedTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {self.layout.column} string"
 
+    @property
+    def _created_marker(self) -> str:
+        return f"{self.path}/_created"
+
     @property
     def _pending_rows(self) -> str:
         return f"{self.path}/_pending"
@@ -107,6 +125,8 @@ class PartitionedTable:
         return f"{self.path}/_pending.json"
 
     def _pending_partitions(self) -> list[str]:
+        if not files.exists(self.spark, self._pending_list):
+            return []
         return json.loads(files.read_text(self.spark, self._pending_list))
 
     def _set_pending(self, partitions: list[str]) -> None:
@@ -138,9 +158,9 @@ class PartitionedTable:
         return self.spark.read.schema(self._stored_schema).parquet(path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows. Unlike `repartition`, this splits large partitions."""
         placed = rows.withColumn(self.layout.column, F.expr(self.layout.expression))
-        return placed.hint("rebalance", self.layout.column)
+        # Unlike `repartition`, rebalancing spreads a large partition over many tasks.
+        return placed.hint("rebalance", self.layout.column) if self.layout.gather else placed
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)

@@ -10,11 +10,11 @@ from tickerloom.plans.ingest import check_downloads
 from tickerloom.sources.panels import REQUEST_KEY
 from tickerloom.sources.tables import stream_table
 from tickerloom.storage.bar_store import bar_store, from_downloads, merge_bars
-from tickerloom.storage.partitioned import Layout, PartitionedTable
+from tickerloom.storage.partitioned import PartitionedTable, by_hash
 from tickerloom.streaming.runner import run_stream, stream_home
 
 _QUARANTINE_SCHEMA = "file_id bigint, ticker string, reason string"
-_BY_FILE = Layout("bucket", "string(pmod(xxhash64(file_id), 4))")
+_BY_FILE = by_hash("file_id", 4)
 
 
 def stream_panel_ingest(

@@ -1,11 +1,13 @@
 """Streams over the news wire and the quote pages.
 
-Counts can't be repeated safely, so they live in Spark's checkpointed state. Each batch emits the
-new totals of the keys that it touched, and writing a total twice does no harm.
+Adding to a count can't be repeated safely. Each batch therefore writes the new totals of the keys
+that it touched, and writing a total twice does no harm.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ from tickerloom.config import StreamSettings
 from tickerloom.operators.sentiment import PAGE_RECENCY, headline_counts, total_tone, with_page_tone
 from tickerloom.sources.pages import HTTP_OK
 from tickerloom.sources.tables import stream_table
-from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable, by_ticker
+from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable, by_hash
 from tickerloom.streaming.runner import run_stream, stream_home
 
-_DAILY_SCHEMA = (
-    "ticker string, date date, n_headlines bigint, positive bigint, negative bigint, "
-    "sentiment_score double"
-)
+# A batch of news spans few months, so its rows are written from where they are.
+_BY_MONTH = replace(BY_MONTH, gather=False)
+_DAY_COUNTS = "ticker string, date date, n_headlines bigint, positive bigint, negative bigint"
+_COUNTED_SCHEMA = f"headline_id bigint, {_DAY_COUNTS}"
+_DAILY_SCHEMA = f"{_DAY_COUNTS}, sentiment_score double"
 _PAGE_SCHEMA = (
     "ticker string, page_id bigint, n_headlines bigint, sentiment_score double, "
     "n_fetches bigint, n_failed bigint"
@@ -35,15 +38,25 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep each ticker's news tone per day of publication current, despite repeats and late rows.
 
-    A headline may be repeated at any later time, so every id stays in the state. Use the RocksDB
-    state store for a long-lived stream, as the command line does.
+    A headline may be repeated at any later time and any number of times. Streaming state would have
+    to keep every id for good, and would send all copies of one to the same task. The keyword counts
+    go to a table instead, from which the days that a batch touches are summed again.
     """
     home = stream_home(spark, output_dir, "daily_sentiment")
-    table = PartitionedTable(spark, f"{home}/tone", _DAILY_SCHEMA, BY_MONTH)
+    counted = PartitionedTable(spark, f"{home}/counted_headlines", _COUNTED_SCHEMA, _BY_MONTH)
+    table = PartitionedTable(spark, f"{home}/tone", _DAILY_SCHEMA, _BY_MONTH)
+
+    def apply(batch: DataFrame) -> None:
+        # At most one row per calendar day.
+        days = [day for (day,) in batch.select("date").distinct().collect()]
+        if days:
+            counted.append(headline_counts(batch, BAR_KEY))
+            affected = counted.read_dates(min(days), max(days)).where(F.col("date").isin(days))
+            table.upsert(total_tone(affected.distinct(), BAR_KEY), BAR_KEY)
+
     wire = stream_table(spark, data_dir, "headlines", pace.files_per_batch)
     dated = wire.withColumn("date", F.col("published_at").cast("date")).where("date IS NOT NULL")
-    totals = total_tone(headline_counts(dated, BAR_KEY), BAR_KEY)
-    run_stream(totals, f"{home}/checkpoint", lambda batch: table.upsert(batch, BAR_KEY), pace)
+    run_stream(dated, f"{home}/checkpoint", apply, pace)
     return table.read()
 
 
@@ -55,10 +68,11 @@ def stream_page_sentiment(
 ) -> DataFrame:
     """Keep the tone of each ticker's latest quote page current, and count its failed fetches.
 
-    Pages are parsed where they are read, so shuffle and state hold only a few numbers per ticker.
+    The totals live in Spark's checkpointed state. Pages are parsed where they are read, so shuffle
+    and state hold only a few numbers per ticker.
     """
     home = stream_home(spark, output_dir, "page_sentiment")
-    table = PartitionedTable(spark, f"{home}/tone", _PAGE_SCHEMA, by_ticker())
+    table = PartitionedTable(spark, f"{home}/tone", _PAGE_SCHEMA, by_hash("ticker"))
     pages = with_page_tone(stream_table(spark, data_dir, "news_pages", pace.files_per_batch))
     tone = F.struct("page_id", "n_headlines", "sentiment_score")
     totals = pages.groupBy("ticker").agg(
