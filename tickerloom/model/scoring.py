@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import N_CLASSES, PROBABILITIES
+from tickerloom.columns import N_CLASSES, PROBABILITIES, TICKER_FEATURES
 from tickerloom.functions.scores import model_score
 from tickerloom.model.trees import Tree, TreeModel
+from tickerloom.operators.packing import PACKED_FEATURES, unpack
 
 _PREDICTED = ", ".join([*(f"{name} double" for name in PROBABILITIES), "prediction int"])
 _TALLY = "round_no int, quintile bigint, prediction bigint, count bigint, loss double"
@@ -25,19 +26,23 @@ _LEAST_PROBABILITY = 1e-15
 
 
 def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
-    """Add the class probabilities, the likeliest class (the lowest on ties) and `model_score`."""
-    trees = model.trees
+    """Add the class probabilities, the likeliest class (the lowest on ties) and `model_score`.
+
+    `rows` has the model's features as columns, or some of them in `PACKED_FEATURES`.
+    """
+    sent = _feature_columns(rows, model)
 
     @F.arrow_udf(_PREDICTED)
-    def predict(*features: pa.Array) -> pa.Array:
-        inputs = _as_numpy(features)
-        probabilities = _softmax(_add_leaves(np.zeros((N_CLASSES, len(inputs[0]))), trees, inputs))
+    def predict(*columns: pa.Array) -> pa.Array:
+        inputs = _model_inputs(pa.record_batch(list(columns), names=sent), model)
+        raw = np.zeros((N_CLASSES, len(columns[0])))
+        probabilities = _softmax(_add_leaves(raw, model.trees, inputs))
         likeliest = probabilities.argmax(axis=0).astype(np.int32)
         return pa.StructArray.from_arrays(
             [*probabilities, likeliest], [*PROBABILITIES, "prediction"]
         )
 
-    predicted = rows.withColumn("predicted", predict(*model.features))
+    predicted = rows.withColumn("predicted", predict(*sent))
     flat = predicted.selectExpr(*rows.columns, "predicted.*")
     return flat.withColumn("model_score", model_score())
 
@@ -55,7 +60,7 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.arange(N_CLASSES**2)
         for batch in batches:
-            *inputs, truth = _as_numpy(batch.columns)
+            inputs, truth = _model_inputs(batch, model), batch["quintile"].to_numpy()
             raw = np.zeros((N_CLASSES, len(truth)))
             for round_no, trees in stages:
                 probabilities = _softmax(_add_leaves(raw, trees, inputs))
@@ -72,12 +77,22 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
                     }
                 )
 
-    inputs = labelled.selectExpr(*model.features, "quintile")
-    return inputs.mapInArrow(tally, _TALLY).where("count > 0")
+    sent = labelled.selectExpr(*_feature_columns(labelled, model), "quintile")
+    return sent.mapInArrow(tally, _TALLY).where("count > 0")
+
+
+def _feature_columns(rows: DataFrame, model: TreeModel) -> list[str]:
+    if PACKED_FEATURES not in rows.columns:
+        return list(model.features)
+    return [PACKED_FEATURES, *(name for name in model.features if name not in TICKER_FEATURES)]
 
 
-def _as_numpy(columns: Iterable[pa.Array]) -> list[np.ndarray]:
-    return [column.to_numpy(zero_copy_only=False) for column in columns]
+def _model_inputs(batch: pa.RecordBatch, model: TreeModel) -> list[np.ndarray]:
+    unpacked = unpack(batch[PACKED_FEATURES]) if PACKED_FEATURES in batch.column_names else {}
+    return [
+        unpacked[name] if name in unpacked else batch[name].to_numpy(zero_copy_only=False)
+        for name in model.features
+    ]
 
 
 def _add_leaves(raw: np.ndarray, trees: Iterable[Tree], inputs: Sequence[np.ndarray]) -> np.ndarray:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickerloom.columns import (
     BAR_KEY,
+    CONTEXT_FEATURES,
     CORE_FEATURES,
     MODEL_FEATURES,
     PEER_FEATURES,
@@ -21,6 +21,7 @@ from tickerloom.functions.scores import BOUNCE_INPUTS, bounce_score
 from tickerloom.operators.frames import derive
 from tickerloom.operators.guards import bars_for_move_guard, with_recent_move
 from tickerloom.operators.labels import quintile_edges, with_quintile
+from tickerloom.operators.packing import PACKED_FEATURES
 from tickerloom.operators.rolling import with_rolling_indicators
 from tickerloom.operators.sectors import (
     SECTOR_DAY,
@@ -121,26 +122,27 @@ def latest_features(
     )
 
 
-def is_complete() -> Column:
-    """Whether a row has all model features.
-
-    A bar with its own returns always has sector figures and a rank, so the per-ticker features
-    decide. That lets Spark count complete rows without ranking them.
-    """
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TICKER_FEATURES))
-
-
 def labelled_features(eligible: DataFrame, require_rows: bool = False) -> DataFrame:
     """The bars that have all model features, with their labels where those are known.
 
-    Incomplete bars drop out last, so they still shape sector figures and quintile edges.
+    Incomplete bars drop out last, so they still shape sector figures and quintile edges. A bar with
+    its own features always has sector figures and a rank too.
     """
     columns = [*MODEL_FEATURES, "forward_return", "label_date", "quintile"]
-    return bar_features(eligible, columns, require_rows=require_rows).where(is_complete())
+    rows = bar_features(eligible, columns, require_rows=require_rows)
+    return rows.dropna(subset=list(TICKER_FEATURES))
+
+
+def scorable_bars(
+    eligible: DataFrame, columns: Sequence[str] = (), guards: GuardRules = GuardRules()
+) -> DataFrame:
+    """The same bars in the compact form that suffices to apply a model, with further `columns`."""
+    inputs = dict.fromkeys([PACKED_FEATURES, *PEER_FEATURES, *CONTEXT_FEATURES, *columns])
+    return bar_features(eligible, list(inputs), guards).where(f"{PACKED_FEATURES} IS NOT NULL")
 
 
 def trainable(labelled: DataFrame) -> DataFrame:
-    """The rows of `labelled_features` that a model can learn from or be judged on."""
+    """The rows with a label, which a model can learn from or be judged on."""
     return labelled.where("quintile IS NOT NULL")
 
 

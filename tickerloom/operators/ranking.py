@@ -69,9 +69,11 @@ def with_percentile(
     return with_rank_counts(rows, value, by, group_bound).selectExpr(*rows.columns, percentile)
 
 
-def with_position(rows: DataFrame, order: Column, by: Sequence[str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Column, by: Sequence[str], name: str, group_bound: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1. `order`, which may be a struct, must leave no ties."""
-    counted = with_rank_counts(rows.withColumn("_order", order), "_order", by)
+    counted = with_rank_counts(rows.withColumn("_order", order), "_order", by, group_bound)
     return counted.select(*rows.columns, F.col("n_up_to").alias(name))
 
 

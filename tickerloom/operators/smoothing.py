@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.columns import BAR_KEY, TICKER_FEATURES
 from tickerloom.functions.numeric import finite_sql
+from tickerloom.operators.packing import PACKED_FEATURES, pack
 from tickerloom.operators.rolling import EPSILON
 
 _INPUTS = ("bar_no", "close", "close_change", "true_range")
@@ -31,10 +32,10 @@ SMOOTHED_INDICATORS: dict[str, Callable[[_Histories], np.ndarray]] = {
 
 
 def select_indicators(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select `columns` from `with_rolling_indicators`; they may also name `SMOOTHED_INDICATORS`.
+    """Select columns of `with_rolling_indicators`, `SMOOTHED_INDICATORS` and `PACKED_FEATURES`.
 
     Spark cannot prune columns across a Python step, hence the explicit list. The step is left out
-    if no smoothed indicator is asked for. Either way, a value that overflowed becomes null.
+    if `rolled` already has all the columns. Either way, a value that overflowed becomes null.
     """
     carried = [name for name in columns if name in rolled.columns]
     if len(carried) == len(columns):
@@ -44,15 +45,17 @@ def select_indicators(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_histories(batches):
-            bars = _Histories(table)
-            values = [table[name] if name in carried else bars.indicator(name) for name in columns]
-            yield from pa.table(list(map(_finite, values)), names=list(columns)).to_batches()
-
-    inputs = rolled.selectExpr(*dict.fromkeys(["ticker", "date", *carried, *_INPUTS]))
-    fields = [inputs.schema[n] if n in carried else StructField(n, DoubleType()) for n in columns]
+            values = map(_Histories(table).column, columns)
+            yield from pa.table(list(values), names=list(columns)).to_batches()
+
+    to_pack = TICKER_FEATURES if PACKED_FEATURES in columns else ()
+    sent = {*BAR_KEY, *carried, *to_pack, *_INPUTS}
+    inputs = rolled.selectExpr(*(name for name in rolled.columns if name in sent))
+    types = {**dict.fromkeys(SMOOTHED_INDICATORS, "double"), PACKED_FEATURES: "binary"}
+    types.update(inputs.dtypes)
     # The windows have arranged the rows like this, so Spark plans no second shuffle or sort.
     ordered = inputs.repartition("ticker").sortWithinPartitions("ticker", "date")
-    return ordered.mapInArrow(smooth, StructType(fields))
+    return ordered.mapInArrow(smooth, ", ".join(f"{name} {types[name]}" for name in columns))
 
 
 def _finite(values: pa.ChunkedArray) -> pa.ChunkedArray:
@@ -77,6 +80,7 @@ class _Histories:
     """The sorted bars of some whole tickers. NaN stands for a missing value."""
 
     def __init__(self, table: pa.Table) -> None:
+        self.table = table
         self.bar_no, self.close, self.change, self.true_range = (
             table[name].to_numpy() for name in _INPUTS
         )
@@ -84,9 +88,13 @@ class _Histories:
         by_age = np.argsort(self.bar_no, kind="stable")
         self.steps = np.split(by_age, np.bincount(self.bar_no).cumsum()[1:-1])
 
-    def indicator(self, name: str) -> pa.ChunkedArray:
+    def column(self, name: str) -> pa.ChunkedArray:
+        if name == PACKED_FEATURES:
+            return pa.chunked_array([pack(map(self.column, TICKER_FEATURES))])
+        if name in self.table.column_names:
+            return _finite(self.table[name])
         with np.errstate(all="ignore"):
-            return pa.chunked_array([SMOOTHED_INDICATORS[name](self)])
+            return _finite(pa.chunked_array([SMOOTHED_INDICATORS[name](self)]))
 
     def relative_strength(self, n: int) -> np.ndarray:
         """Smoothed gains against smoothed losses, from 0 to 100; missing before bar `n`."""

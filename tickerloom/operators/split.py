@@ -31,20 +31,20 @@ class Split:
 
 def split_in_time(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Split:
     """Both subsets as filters on date and ticker, which Spark pushes down to the scan."""
-    dates, starts, total = _date_offsets(rows)
-    n_train = int(total * train_share)
-    if n_train == total:
+    days = _DateCounts(rows)
+    n_train = int(days.total * train_share)
+    if n_train == days.total:
         return Split(rows, rows.limit(0), n_train, 0)
-    cut = bisect_right(starts, n_train) - 1
-    day, ticker = F.col("date"), F.col("ticker")
-    on_cut = rows.where(day == dates[cut]).select(day, ticker)
-    numbered = with_position(on_cut, ticker, ["date"], "no")
-    first_held_out = numbered.where(F.col("no") == n_train - starts[cut] + 1).first()["ticker"]
+    cut = bisect_right(days.rows_before, n_train) - 1
+    day, ticker, cut_date = F.col("date"), F.col("ticker"), days.dates[cut]
+    on_cut = rows.where(day == cut_date).select(day, ticker)
+    numbered = with_position(on_cut, ticker, ["date"], "no", days.largest)
+    first_held_out = numbered.where(f"no = {n_train - days.rows_before[cut] + 1}").first().ticker
     return Split(
-        rows.where(day <= dates[cut]).where((day < dates[cut]) | (ticker < first_held_out)),
-        rows.where(day >= dates[cut]).where((day > dates[cut]) | (ticker >= first_held_out)),
+        rows.where(day <= cut_date).where((day < cut_date) | (ticker < first_held_out)),
+        rows.where(day >= cut_date).where((day > cut_date) | (ticker >= first_held_out)),
         n_train,
-        total - n_train,
+        days.total - n_train,
     )
 
 
@@ -62,7 +62,7 @@ def split_at_date(rows: DataFrame, start: date, end: date) -> Split:
 
 def expanding_folds(rows: DataFrame, count: int) -> list[Split]:
     """Cut the dates into `count + 1` equal periods; each fold validates on one after the first."""
-    dates, _, _ = _date_offsets(rows)
+    dates = _DateCounts(rows).dates
     if not dates:
         return []
     starts = [dates[len(dates) * period // (count + 1)] for period in range(1, count + 1)]
@@ -73,18 +73,22 @@ def expanding_folds(rows: DataFrame, count: int) -> list[Split]:
 
 def with_subset(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Add each row's overall `row_no`, from 1, and the `subset` that it falls in."""
-    dates, starts, total = _date_offsets(rows)
-    offsets = small_frame(rows.sparkSession, zip(dates, starts), "date date, start bigint")
-    numbered = with_position(rows, F.col("ticker"), ["date"], "no")
+    days = _DateCounts(rows)
+    starts = zip(days.dates, days.rows_before)
+    offsets = small_frame(rows.sparkSession, starts, "date date, start bigint")
+    numbered = with_position(rows, F.col("ticker"), ["date"], "no", days.largest)
     return numbered.join(F.broadcast(offsets), "date").selectExpr(
         *rows.columns,
         "start + no AS row_no",
-        f"IF(start + no <= {int(total * train_share)}, 'train', 'validation') AS subset",
+        f"IF(start + no <= {int(days.total * train_share)}, 'train', 'validation') AS subset",
     )
 
 
-def _date_offsets(rows: DataFrame) -> tuple[list[date], list[int], int]:
-    """The dates in order, the rows before each, and the total: one entry per trading day."""
-    counts = sorted(rows.groupBy("date").count().collect())
-    *starts, total = accumulate((count for _, count in counts), initial=0)
-    return [day for day, _ in counts], starts, total
+class _DateCounts:
+    """How a frame's rows are spread over its dates. The calendar bounds what is collected."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        counts = dict(sorted(rows.groupBy("date").count().collect()))
+        self.dates = list(counts)
+        self.largest = max(counts.values(), default=0)
+        *self.rows_before, self.total = accumulate(counts.values(), initial=0)
