@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from itertools import count
 
 import numpy as np
 import pyarrow.compute as pc
@@ -70,9 +71,27 @@ def test_new_bars_build_on_the_stored_past(spark, hostile_dir, hostile, tmp_path
     assert_same_rows(job(spark, data_dir, pace=FILE_BY_FILE), hostile.table(definition))
 
 
+def test_a_batch_for_one_sector_leaves_the_others_on_the_board(spark, tmp_path):
+    def board():
+        return sorted(bars.stream_sector_breadth(spark, str(tmp_path), str(tmp_path)).collect())
+
+    def deliver(*tickers):
+        histories = (bar for ticker in tickers for bar in series([1, 2, 3, 4], ticker=ticker))
+        fetched_at = datetime(2024, 2, 1)
+        write_input(tmp_path, "daily_bars", [(next(ids), *bar, fetched_at) for bar in histories])
+
+    ids, sectors = count(), "ABCDEFGHIJKL"
+    write_input(tmp_path, "constituents", [*zip(count(1), sectors, sectors), (0, "NEW", "A")])
+    deliver(*sectors)
+    before = board()
+    deliver("NEW")
+    assert board() == [(*row[:2], 2, *row[3:]) if row.sector == "A" else row for row in before]
+
+
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     def alerts():
-        return bars.stream_abnormal_alerts(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        pace = StreamSettings(daily_partitions=True)
+        return bars.stream_abnormal_alerts(spark, str(tmp_path), str(tmp_path), pace=pace).collect()
 
     (tmp_path / "daily_bars.parquet").mkdir()
     assert alerts() == []

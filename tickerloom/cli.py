@@ -37,6 +37,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "min_leaf_rows": ("--min-leaf-rows", int, "fewest rows per leaf"),
     "files_per_batch": ("--files-per-batch", int, "most input files per batch"),
     "poll_seconds": ("--poll-seconds", int, "keep running, and look for new files this often"),
+    "daily_partitions": ("--daily-partitions", bool, "store bars by day, for very large feeds"),
     "model_path": ("--model", str, "a trained model file to use instead of the tree table"),
     "listing_path": ("--listing", str, "the membership listing to try first"),
     "report_path": ("--json", str, "where to publish the JSON report"),

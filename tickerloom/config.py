@@ -118,7 +118,12 @@ TRIAL_FIT = FitSettings(rounds=5)
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Pace of a stream. Without `poll_seconds` it works off the files at hand and then stops."""
+    """Pace of a stream. Without `poll_seconds` it works off the files at hand and then stops.
+
+    With `daily_partitions` a stream stores its bars by day instead of by month, so that a batch
+    rewrites only the days that it touches. That pays once a day's bars fill a large file.
+    """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    daily_partitions: bool = False

@@ -8,6 +8,7 @@ and feature sampling restrain the trees.
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
@@ -37,8 +38,8 @@ log = logging.getLogger(__name__)
 MARGIN_TO_RAW_SCORE = 2 * (N_CLASSES - 1) / N_CLASSES
 REPORTED_FEATURES = 10
 
-# Every tree level is a Spark job, so tasks smaller than this cost more to start than to run.
-_MIN_ROWS_PER_TASK = 100_000
+# Every tree level is a Spark job, so much smaller tasks would cost more to start than to run.
+_ROWS_PER_TASK = 100_000
 # Fits that keep all cores busy take turns. Side by side, they would only compete for memory.
 _LARGE_FIT = Lock()
 
@@ -77,7 +78,7 @@ def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings = FitSetti
     spark = labelled.sparkSession
     # MLlib cuts the lineage of a long fit with checkpoints there, and needs the folder to be set.
     checkpoint_root(spark)
-    tasks = max(n_rows // _MIN_ROWS_PER_TASK, 1)
+    tasks = math.ceil(n_rows / _ROWS_PER_TASK)
     features = array_to_vector(F.array(*MODEL_FEATURES)).alias("features")
     fills_cluster = tasks >= spark.sparkContext.defaultParallelism
     with (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.clock import first_run_date
 from tickerloom.functions.numeric import finite
-from tickerloom.operators.frames import derive, latest_rows, summarise, top_rows
+from tickerloom.operators.frames import derive, latest_rows, summarise
 
 _RECENCY = ("fetched_at", "bar_id")
 
@@ -34,20 +34,6 @@ def closed(bars: DataFrame) -> DataFrame:
     return bars.where("close IS NOT NULL").select(*BAR_KEY, *PRICE_FIELDS)
 
 
-def changed_spans(changes: DataFrame, key: str) -> DataFrame:
-    """Per key, the date `since` which its history has changed."""
-    return changes.groupBy(key).agg(F.min("date").alias("since"))
-
-
-def with_lead_in(bars: DataFrame, count: int) -> DataFrame:
-    """The bars dated from their `since` on, and each ticker's last `count` bars before that.
-
-    That is all that a window of `count` earlier bars needs. Older bars are not shuffled.
-    """
-    lead_in = top_rows(bars.where("date < since"), ["ticker"], [F.desc("date")], count)
-    return bars.where("date >= since").unionByName(lead_in.drop("rank"))
-
-
 def bar_versions(deliveries: DataFrame, first_run: date, run_time: time) -> DataFrame:
     """Each bar as the daily runs from `first_run` on saw it, from `seen_from` to `seen_until`.
 

@@ -19,7 +19,7 @@ from tickerloom.config import GuardRules
 from tickerloom.errors import NoEligibleTickers
 from tickerloom.functions.scores import BOUNCE_INPUTS, bounce_score
 from tickerloom.operators.frames import derive
-from tickerloom.operators.guards import bars_for_move_guard, with_recent_move
+from tickerloom.operators.guards import bars_for_move_guard, last_bars, with_recent_move
 from tickerloom.operators.labels import quintile_edges, with_quintile
 from tickerloom.operators.packing import PACKED_FEATURES
 from tickerloom.operators.rolling import with_rolling_indicators
@@ -111,9 +111,8 @@ def latest_features(
     sectors = sector_days(history, needed=f"bool_or({is_last})").where("needed")
     peers = history.join(stage(sectors, "sectors"), SECTOR_DAY)
     standing = with_rank_in_sector(peers, n_tickers).where(is_last).select("ticker", *PEER_FEATURES)
-    tail = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
-    last_bars = with_recent_move(with_rolling_indicators(tail), guards).where(is_last)
-    last = select_indicators(last_bars, [*_ROW, *TICKER_FEATURES, "recent_move"])
+    tails = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
+    last = select_indicators(last_bars(tails, guards), [*_ROW, *TICKER_FEATURES, "recent_move"])
     rows = last.join(standing, "ticker").withColumn("bounce_score", bounce_score())
     return (
         derive(rows, _NEUTRAL_CONTEXT)

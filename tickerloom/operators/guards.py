@@ -32,12 +32,15 @@ def bars_for_move_guard(rules: GuardRules = GuardRules()) -> int:
     return max(rules.move_min_bars, LONGEST_LOOKBACK + rules.move_lookback_bars)
 
 
-def with_recent_move(rolled: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame:
+def with_recent_move(
+    rolled: DataFrame, rules: GuardRules = GuardRules(), only_if: str = "true"
+) -> DataFrame:
     """Add `recent_move`: the oldest abnormal move among a bar and the few before it, or null.
 
-    `rolled` comes from `with_rolling_indicators`. Short histories are never flagged.
+    `rolled` comes from `with_rolling_indicators`. Short histories are never flagged, nor are moves
+    on bars that fail the SQL condition `only_if`.
     """
-    hit = is_abnormal_move(rules) & (F.col("mean_volume_20") > 0)
+    hit = is_abnormal_move(rules) & F.expr(only_if)
     lookback = range(rules.move_lookback_bars)
     moves = rolled.withColumn("move", F.when(hit, F.struct(*MOVE_FIELDS)))
     oldest = f"coalesce({', '.join(trail('move', reversed(lookback)))})"
@@ -46,11 +49,21 @@ def with_recent_move(rolled: DataFrame, rules: GuardRules = GuardRules()) -> Dat
     )
 
 
+def last_bars(tails: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame:
+    """Each ticker's last bar with its rolling indicators and `recent_move`.
+
+    `tails` needs only each ticker's last `bars_for_move_guard` bars. A stock is not blocked on a
+    spike against a mean volume that is not above zero, which only bad data can produce.
+    """
+    flagged = with_recent_move(with_rolling_indicators(tails), rules, "mean_volume_20 > 0")
+    return flagged.where("bars_after = 0")
+
+
 def latest_moves(bars: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame:
     """One row per ticker whose last bar has a `recent_move`, describing that move."""
-    tail = top_rows(bars, ["ticker"], [F.desc("date")], bars_for_move_guard(rules))
-    flagged = with_recent_move(with_rolling_indicators(tail), rules)
-    moves = flagged.where("rank = 1 AND recent_move IS NOT NULL").select("ticker", "recent_move.*")
+    tails = top_rows(bars, ["ticker"], [F.desc("date")], bars_for_move_guard(rules))
+    flagged = last_bars(tails, rules).where("recent_move IS NOT NULL")
+    moves = flagged.select("ticker", "recent_move.*")
     return _with_move_reason(moves)
 
 

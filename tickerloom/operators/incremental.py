@@ -1,0 +1,84 @@
+"""Bring results up to date after some bars changed, without redoing the rest.
+
+A change is described by spans: per ticker or sector, the date `since` which its bars may differ.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.columns import BAR_KEY
+from tickerloom.config import GuardRules
+from tickerloom.operators.features import ticker_indicators
+from tickerloom.operators.frames import summarise, top_rows
+from tickerloom.operators.guards import all_moves, bars_for_move_guard
+from tickerloom.operators.sectors import SECTOR_DAY
+from tickerloom.operators.universe import sector_group, with_sector_group
+
+_RETURN_BARS = 3
+_BOARD_FIGURES = {
+    "n_bars": "count(*)",
+    "n_rising": "count_if(ret_3d > 0)",
+    "sector_ret_3d": "avg(ret_3d)",
+}
+
+
+def ticker_spans(changed_bars: DataFrame) -> DataFrame:
+    return summarise(changed_bars, ["ticker"], {"since": "min(date)"})
+
+
+def sector_spans(changed_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    members = with_sector_group(ticker_spans(changed_bars), universe)
+    return summarise(members, ["sector"], {"since": "min(since)"})
+
+
+def latest_indicators(bars: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ticker's last bar with the length of its history and the named indicators."""
+    rows = ticker_indicators(bars, ["bar_no", "bars_after", "close", *names])
+    last = rows.where("bars_after = 0")
+    return last.selectExpr(*BAR_KEY, "bigint(bar_no) AS n_bars", "close", *names)
+
+
+def revised_alerts(
+    stored: DataFrame, bars: DataFrame, spans: DataFrame, rules: GuardRules = GuardRules()
+) -> DataFrame:
+    """The `stored` alerts, with those inside the `ticker_spans` raised afresh from all `bars`."""
+    recent = _with_lead_in(bars.join(spans, "ticker"), bars_for_move_guard(rules))
+    raised = all_moves(recent, rules).join(spans, "ticker").where("date >= since").drop("since")
+    return _before_spans(stored, spans, "ticker").unionByName(raised)
+
+
+def revised_board(
+    stored: DataFrame, bars: DataFrame, spans: DataFrame, universe: DataFrame
+) -> DataFrame:
+    """The `stored` sector board, with the days inside the `sector_spans` redone from all `bars`.
+
+    A changed sector's breadth is redone on its earlier days too, from their stored counts, because
+    a new member changes the divisor of every day.
+    """
+    members = universe.select("ticker", sector_group()).join(spans, "sector")
+    member_bars = bars.join(members, "ticker")
+    sizes = summarise(member_bars, ["sector"], {"n_members": "count(DISTINCT ticker)"})
+    recent = _with_lead_in(member_bars, _RETURN_BARS)
+    returns = ticker_indicators(recent, ["sector", "since", "ret_3d"]).where("date >= since")
+    redone = summarise(returns, SECTOR_DAY, _BOARD_FIGURES)
+    days = _before_spans(stored, spans, "sector").unionByName(redone, allowMissingColumns=True)
+    breadth = "coalesce(n_rising / n_members, sector_breadth) AS sector_breadth"
+    return days.join(sizes, "sector", "left").selectExpr(*redone.columns, breadth)
+
+
+def _with_lead_in(bars: DataFrame, count: int) -> DataFrame:
+    """The bars dated from their `since` on, and each ticker's last `count` bars before that.
+
+    That is all that a window of `count` earlier bars needs. Older bars are not shuffled.
+    """
+    lead_in = top_rows(bars.where("date < since"), ["ticker"], [F.desc("date")], count)
+    return bars.where("date >= since").unionByName(lead_in.drop("rank"))
+
+
+def _before_spans(stored: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """The stored rows that the change cannot have affected."""
+    return stored.join(spans, key, "left").where("since IS NULL OR date < since").drop("since")

@@ -32,7 +32,7 @@ from tickerloom.plans.training import train_on
 from tickerloom.sources.tables import read_path, read_table
 from tickerloom.storage.run_history import RunHistory
 from tickerloom.storage.scratch import output_folder, scratch_scope, stage
-from tickerloom.storage.sinks import write_document, write_rankings_csv, write_table
+from tickerloom.storage.sinks import write_csv, write_document, write_table
 
 log = logging.getLogger(__name__)
 
@@ -162,7 +162,7 @@ def daily_picks(
     run = _score(Market(spark, data_dir, settings), model_path)
     run.log_summary()
     write_table(run.blocked, f"{out}/blocked")
-    return write_table(run.picks, f"{out}/picks")
+    return write_table(run.picks, f"{out}/picks").orderBy("side", "rank")
 
 
 @scratch_scope()
@@ -249,8 +249,9 @@ def _score(market: Market, model_path: str | None, require_eligible: bool = True
 
 def _publish_rankings(run: DailyRun, out: str) -> DataFrame:
     rankings = write_table(run.rankings.select(*RANKING_COLUMNS), f"{out}/rankings")
-    write_rankings_csv(rankings, f"{out}/rankings_csv")
-    return rankings
+    best_first = rankings.orderBy(F.desc("score"), "ticker")
+    write_csv(best_first, f"{out}/rankings_csv")
+    return best_first
 
 
 def _publish_report(run: DailyRun, out: str, path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.numeric import finite_sql
-from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable
+from tickerloom.storage.partitioned import BY_MONTH, Layout, PartitionedTable
 
 # `bar_id` or `file_id` names the source of the values. `in_feed` says if the feed sent the bar.
 _SCHEMA = (
@@ -18,9 +18,9 @@ _SCHEMA = (
 _PRECEDENCE = ("fetched_at", "bar_id", "file_id")
 
 
-def bar_store(spark: SparkSession, output_dir: str) -> PartitionedTable:
+def bar_store(spark: SparkSession, output_dir: str, layout: Layout = BY_MONTH) -> PartitionedTable:
     """The bar table of an output folder, written or not."""
-    return PartitionedTable(spark, f"{output_dir}/bars", _SCHEMA, BY_MONTH)
+    return PartitionedTable(spark, f"{output_dir}/bars", _SCHEMA, layout)
 
 
 def from_feed(deliveries: DataFrame) -> DataFrame:

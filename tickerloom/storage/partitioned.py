@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.errors import JobError
 from tickerloom.storage import files
 from tickerloom.storage.scratch import scratch_scope, stage
 from tickerloom.storage.sinks import empty_frame
@@ -29,10 +30,11 @@ class Layout:
 
 # For tables that are read, and mostly changed, by date range.
 BY_MONTH = Layout("month", "substring(string(date), 1, 7)", gather=True)
+BY_DAY = Layout("day", "string(date)", gather=True)
 
 
 def by_hash(key: str, buckets: int = 16) -> Layout:
-    """For tables that change one key at a time. A table must keep its number of buckets.
+    """For tables that change one key at a time.
 
     Shuffles use the same hash, so rows that were last grouped by `key` need no gathering.
     """
@@ -55,23 +57,30 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether a first write was completed. The remains of a stopped one don't count."""
-        return files.exists(self.spark, self._created_marker)
+        if not files.exists(self.spark, self._created_marker):
+            return False
+        written_by = files.read_text(self.spark, self._created_marker)
+        if written_by != self.layout.expression:
+            raise JobError(f"{self.path} is partitioned by {written_by} and must stay so")
+        return True
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
         return self._with_partitions().drop(self.layout.column)
 
     def read_dates(self, first: date, last: date) -> DataFrame:
-        """Rows dated `first` to `last`. Under `BY_MONTH`, other months are not opened."""
+        """Rows dated `first` to `last`. If the layout is by date, other partitions are not read."""
         rows = self._with_partitions().where(F.col("date").between(first, last))
-        if self.layout == BY_MONTH:
-            rows = rows.where(F.col(BY_MONTH.column).between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
+        if self.layout.column in (BY_MONTH.column, BY_DAY.column):
+            # A partition is named by the leading part of its dates.
+            name = F.col(self.layout.column)
+            rows = rows.where(name.between(F.left(F.lit(str(first)), F.length(name)), str(last)))
         return rows.drop(self.layout.column)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._arranged(rows), self.path, "static")
-        files.write_text(self.spark, self._created_marker, "")
+        files.write_text(self.spark, self._created_marker, self.layout.expression)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones. After a stop, some may be added twice."""

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerloom.columns import RANKING_COLUMNS
 from tickerloom.storage import files
 from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
 
@@ -20,9 +18,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return write_parquet(rows, path, "overwrite")
 
 
-def write_rankings_csv(rankings: DataFrame, path: str) -> None:
-    """Replace the folder of CSV rankings. Its parts, in name order, run from best to worst."""
-    rankings.select(*RANKING_COLUMNS).orderBy(F.desc("score"), "ticker").write.csv(
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace a folder of CSV files with headers. Read in name order, they keep the rows' order."""
+    rows.write.csv(
         path,
         mode="overwrite",
         header=True,

@@ -9,9 +9,9 @@ from tickerloom.config import StreamSettings
 from tickerloom.plans.ingest import check_downloads
 from tickerloom.sources.panels import REQUEST_KEY
 from tickerloom.sources.tables import stream_table
-from tickerloom.storage.bar_store import bar_store, from_downloads, merge_bars
+from tickerloom.storage.bar_store import from_downloads, merge_bars
 from tickerloom.storage.partitioned import PartitionedTable, by_hash
-from tickerloom.streaming.runner import run_stream, stream_home
+from tickerloom.streaming.runner import run_stream, stream_home, stream_store
 
 _QUARANTINE_SCHEMA = "file_id bigint, ticker string, reason string"
 _BY_FILE = by_hash("file_id", 4)
@@ -29,7 +29,7 @@ def stream_panel_ingest(
     in which nothing is accepted does not stop the stream.
     """
     home = stream_home(spark, output_dir, "panel_ingest")
-    store = bar_store(spark, home)
+    store = stream_store(spark, home, pace)
     quarantine = PartitionedTable(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA, _BY_FILE)
 
     def apply(downloads: DataFrame) -> None:
