@@ -1 +1 @@
-"""The five-class boosted-tree model: fitting, storing, applying and judging it."""
+"""The five-class boosted-tree model: fitting, storing, applying and measuring it."""

@@ -141,7 +141,7 @@ def scorable_bars(
 
 
 def trainable(labelled: DataFrame) -> DataFrame:
-    """The rows with a label, which a model can learn from or be judged on."""
+    """The rows with a label, which a model can learn from or be measured on."""
     return labelled.where("quintile IS NOT NULL")
 
 

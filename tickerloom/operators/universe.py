@@ -56,7 +56,7 @@ def with_listing(rows: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.drop("sector").join(universe.select("ticker", "ord", shown), "ticker")
 
 
-def judge_tickers(
+def eligibility_by_ticker(
     bars: DataFrame, universe: DataFrame, rules: EligibilityRules = EligibilityRules()
 ) -> DataFrame:
     """Every listed ticker with the extent of its history and its eligibility status."""

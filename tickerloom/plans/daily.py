@@ -25,7 +25,7 @@ from tickerloom.operators.bars import bar_versions, seen_on, settle_deliveries
 from tickerloom.operators.frames import with_constants
 from tickerloom.operators.scoring import with_approximate_cross_rank
 from tickerloom.operators.universe import universe_from_listing, universe_from_standby
-from tickerloom.parallel import map_concurrently
+from tickerloom.parallel import JobPool, map_concurrently
 from tickerloom.plans.market import Market
 from tickerloom.plans.run import DailyRun
 from tickerloom.plans.training import train_on
@@ -36,6 +36,7 @@ from tickerloom.storage.sinks import write_csv, write_document, write_table
 
 log = logging.getLogger(__name__)
 
+_REPORT_FILE = "report.json"
 _PAST_RANKINGS = "ticker string, bar_date date, regime_name string, score double, cross_rank double"
 
 
@@ -64,8 +65,9 @@ def train_and_score(
 
     run = DailyRun.score(market, lambda: fitted().model)
     rankings = _publish_rankings(run, out)
+    run.log_summary()
     if json_report:
-        _publish_report(run, out)
+        write_document(run.report(), f"{out}/{_REPORT_FILE}")
     checked = fitted().validation
     return with_constants(rankings, {"accuracy": checked.accuracy, "hit_rate": checked.hit_rate})
 
@@ -181,8 +183,11 @@ def publish_daily_report(
     """
     out = output_folder(spark, output_dir)
     run = _score(Market(spark, data_dir, settings), model_path)
-    _publish_rankings(run, out)
-    return _publish_report(run, out, report_path)
+    with JobPool(spark) as pool:
+        report = pool.submit(run.report)
+        _publish_rankings(run, out)
+    run.log_summary()
+    return write_document(report.result(), report_path or f"{out}/{_REPORT_FILE}")
 
 
 def run_funnel(
@@ -254,11 +259,6 @@ def _publish_rankings(run: DailyRun, out: str) -> DataFrame:
     return best_first
 
 
-def _publish_report(run: DailyRun, out: str, path: str | None = None) -> DataFrame:
-    run.log_summary()
-    return write_document(run.report(), path or f"{out}/report.json")
-
-
 JOBS = (
     train_and_score,
     score_with_saved_model,

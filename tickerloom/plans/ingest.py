@@ -12,10 +12,10 @@ from tickerloom.config import RunSettings
 from tickerloom.errors import NothingAccepted
 from tickerloom.operators.bars import audit_feed, restatements
 from tickerloom.operators.guards import first_listed_earnings
-from tickerloom.operators.universe import judge_tickers
+from tickerloom.operators.universe import eligibility_by_ticker
 from tickerloom.parallel import JobPool
 from tickerloom.plans.market import Market
-from tickerloom.sources.panels import ACCEPTED, accepted_bars, judge_requests, parse_panels
+from tickerloom.sources.panels import ACCEPTED, accepted_bars, parse_panels, request_verdicts
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.bar_store import bar_store, from_downloads, from_feed, merge_bars, winners
 from tickerloom.storage.partitioned import PartitionedTable
@@ -56,7 +56,7 @@ def ticker_eligibility(
 ) -> DataFrame:
     """Say for each listed ticker whether it has the history and the volume to be ranked."""
     market = Market(spark, data_dir, settings)
-    return judge_tickers(market.recent_bars, market.universe, settings.eligibility)
+    return eligibility_by_ticker(market.recent_bars, market.universe, settings.eligibility)
 
 
 def eligible_bars(
@@ -136,7 +136,7 @@ def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_downloads(downloads: DataFrame) -> CheckedDownloads:
     """Parse downloads once and validate every ticker in them."""
     parsed = stage(parse_panels(downloads), "panels")
-    verdicts = stage(judge_requests(downloads, parsed), "verdicts")
+    verdicts = stage(request_verdicts(downloads, parsed), "verdicts")
     failed = verdicts.where(F.col("status") != ACCEPTED)
     quarantined = failed.selectExpr("file_id", "ticker", "status AS reason")
     return CheckedDownloads(verdicts, accepted_bars(parsed, verdicts), quarantined)
