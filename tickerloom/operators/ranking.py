@@ -12,11 +12,13 @@ The cuts come from a sample. They affect how evenly the work is spread, and neve
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import count_below
+from tickerloom.operators.frames import derive, summarise
 from tickerloom.storage.scratch import stage
 
 ROWS_PER_TASK_SETTING = "spark.tickerloom.rankRowsPerTask"
@@ -28,6 +30,7 @@ _DEFAULT_ROWS_PER_TASK = 250_000
 _MAX_SLICES = 200_000
 _SAMPLES_PER_SLICE = 16
 _NULL_SLICE = -1
+_COUNTS = ("n_below", "n_up_to", "n_values")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -50,12 +53,10 @@ def with_rank_counts(
     is read several times, so it should be a staged table or a cheap step away from one. A caller
     who knows that no group exceeds `group_bound` rows can spare small groups the measuring.
     """
-    limit = rows_per_task(rows.sparkSession)
-    if group_bound is None or group_bound > limit:
-        largest, total = group_sizes(rows, by)
-        if largest > limit:
-            return _count_in_slices(rows, value, list(by), max(limit, total // _MAX_SLICES))
-    return _count_in_window(rows, value, by)
+    slice_rows = _slice_size(rows, by, group_bound)
+    if slice_rows is None:
+        return _count_in_window(rows, value, by)
+    return _count_in_slices(rows, value, list(by), slice_rows)
 
 
 def with_percentile(
@@ -86,22 +87,40 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the array `quantiles` of its non-null values, interpolated linearly.
 
-    Spark's `percentile` would hold all of a group's values in one task's memory.
+    Spark's `percentile` would hold all of a group's values in one task's memory. Of a large group,
+    only the slices in which a quantile lies are shuffled and sorted.
     """
-    counted = with_rank_counts(rows.dropna(subset=[value]), value, by, group_bound)
-
-    def quantile(probability: float) -> str:
-        position = f"{probability!r}D * (n_values - 1)"
-        low, high = (
-            f"max(IF({index}({position}) BETWEEN n_below AND n_up_to - 1, {value}, NULL))"
-            for index in ("floor", "ceil")
-        )
+    present = rows.dropna(subset=[value])
+    positions = [f"{probability!r}D * (n_values - 1)" for probability in probabilities]
+    # Conditions on the counts of a row, or of a slice, to hold the values around each position.
+    around = [
+        [f"{side}({position}) BETWEEN n_below AND n_up_to - 1" for side in ("floor", "ceil")]
+        for position in positions
+    ]
+    slice_rows = _slice_size(present, by, group_bound)
+    if slice_rows is None:
+        counted = _count_in_window(present, value, by)
+    else:
+        wanted = " OR ".join(chain.from_iterable(around))
+        counted = _count_in_slices(present, value, list(by), slice_rows, wanted)
+
+    def interpolated(position: str, neighbours: list[str]) -> str:
+        low, high = (f"max(IF({condition}, {value}, NULL))" for condition in neighbours)
         return f"{low} + ({high} - {low}) * max({position} - floor({position}))"
 
-    quantiles = F.expr(f"array({', '.join(map(quantile, probabilities))})")
+    quantiles = F.expr(f"array({', '.join(map(interpolated, positions, around))})")
     return counted.groupBy(*by).agg(quantiles.alias("quantiles"))
 
 
+def _slice_size(rows: DataFrame, by: Sequence[str], group_bound: int | None) -> int | None:
+    """The number of rows to aim for in a slice, or None if every group fits one task."""
+    limit = rows_per_task(rows.sparkSession)
+    if group_bound is not None and group_bound <= limit:
+        return None
+    largest, total = group_sizes(rows, by)
+    return max(limit, total // _MAX_SLICES) if largest > limit else None
+
+
 def _count_in_window(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(by)} ORDER BY {value} NULLS LAST"
     return rows.selectExpr(
@@ -113,20 +132,22 @@ def _count_in_window(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
     )
 
 
-def _count_in_slices(rows: DataFrame, value: str, by: list[str], limit: int) -> DataFrame:
+def _count_in_slices(
+    rows: DataFrame, value: str, by: list[str], limit: int, wanted: str = "true"
+) -> DataFrame:
+    """Rank counts for the rows of those slices whose own counts meet the condition `wanted`."""
     sliced = _with_slice(rows, value, by, _sample_cuts(rows, value, by, limit))
-    all_tied = F.col("_slice") % 2 != 0
-    pieces = F.ceil(F.col("_slice_rows") / limit)
+    slices = _slice_counts(sliced, value, by).where(wanted)
+    slices = slices.withColumnsRenamed({name: f"_slice_{name}" for name in _COUNTS})
+    all_tied = "_slice % 2 <> 0"
     # The salt depends on the row alone, so a task that is run again deals it out the same way.
-    salt = F.when(all_tied, F.pmod(F.xxhash64("ticker"), pieces)).otherwise(0)
-    placed = sliced.join(F.broadcast(_slice_sizes(sliced, value, by)), [*by, "_slice"])
-    counted = _count_in_window(placed.withColumn("_salt", salt), value, [*by, "_slice", "_salt"])
-    in_slice = F.when(all_tied, F.col("_slice_rows")).otherwise(F.col("n_up_to"))
-    return counted.select(
+    salt = f"IF({all_tied}, pmod(xxhash64(ticker), ceil(_slice_rows / {limit})), 0)"
+    placed = derive(sliced.join(F.broadcast(slices), [*by, "_slice"]), {"_salt": salt})
+    return _count_in_window(placed, value, [*by, "_slice", "_salt"]).selectExpr(
         *rows.columns,
-        (F.col("_values_before") + F.col("n_below")).alias("n_below"),
-        (F.col("_values_before") + in_slice).alias("n_up_to"),
-        F.col("_group_values").alias("n_values"),
+        "_slice_n_below + n_below AS n_below",
+        f"IF({all_tied}, _slice_n_up_to, _slice_n_below + n_up_to) AS n_up_to",
+        "_slice_n_values AS n_values",
     )
 
 
@@ -156,13 +177,14 @@ def _with_slice(rows: DataFrame, value: str, by: list[str], cuts: DataFrame) ->
     )
 
 
-def _slice_sizes(sliced: DataFrame, value: str, by: list[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    sizes = sliced.groupBy(*by, "_slice").agg(
-        F.count("*").alias("_slice_rows"), F.count(value).alias("_values")
-    )
-    offsets = {
-        "_values_before": F.sum("_values").over(group.orderBy("_slice")) - F.col("_values"),
-        "_group_values": F.sum("_values").over(group),
+def _slice_counts(sliced: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """Each slice's number of rows, and its rank counts as if all its values were equal."""
+    sizes = {"_slice_rows": "count(*)", "_values": f"count({value})"}
+    group = f"PARTITION BY {', '.join(by)}"
+    counts = {
+        "n_below": f"sum(_values) OVER ({group} ORDER BY _slice) - _values",
+        "n_up_to": f"sum(_values) OVER ({group} ORDER BY _slice)",
+        "n_values": f"sum(_values) OVER ({group})",
     }
-    return stage(sizes.withColumns(offsets).drop("_values"), "slices")
+    slices = derive(summarise(sliced, [*by, "_slice"], sizes), counts)
+    return stage(slices.drop("_values"), "slices")
