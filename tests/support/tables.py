@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.frames import small_frame
+from tickerloom.frames import small_frame
 from tickerloom.sources.tables import SCHEMAS
 
 BARS = "ticker string, date date, open double, high double, low double, close double, volume double"

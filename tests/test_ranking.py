@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.sessions import session_settings
 from tests.support.tables import FIRST_DAY, column
-from tickerloom.operators.frames import small_frame
+from tickerloom.frames import small_frame
 from tickerloom.operators.labels import quintile_edges, with_approximate_quintile, with_quintile
 from tickerloom.operators.ranking import (
     ROWS_PER_TASK_SETTING,

@@ -39,7 +39,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "poll_seconds": ("--poll-seconds", int, "keep running, and look for new files this often"),
     "daily_partitions": ("--daily-partitions", bool, "store bars by day, for very large feeds"),
     "model_path": ("--model", str, "a trained model file to use instead of the tree table"),
-    "listing_path": ("--listing", str, "the membership listing to try first"),
+    "listing_path": ("--listing", str, "a listing to try before falling back on the standby list"),
     "report_path": ("--json", str, "where to publish the JSON report"),
     "json_report": ("--json", bool, "also publish the JSON report"),
     "force_training": ("--train", bool, "train even if a saved model exists"),

@@ -1,4 +1,4 @@
-"""Small general steps that the other operators are built from."""
+"""Small general steps on DataFrames that the rest of the library is built from."""
 
 from __future__ import annotations
 
@@ -49,3 +49,8 @@ def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     declared = StructType.fromDDL(schema)
     named = [dict(zip(declared.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """What a table that has not been written yet reads as."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -56,6 +56,8 @@ class Validation:
 
 @dataclass(frozen=True)
 class FittedModel:
+    """A model with the record of how it was made and how it did."""
+
     model: TreeModel
     settings: FitSettings
     validation: Validation

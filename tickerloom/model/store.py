@@ -33,6 +33,7 @@ def save_model(spark: SparkSession, fitted: FittedModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> FittedModel:
+    """Read a saved model. It predicts exactly as it did before it was saved."""
     if not files.exists(spark, path):
         raise InvalidModel(f"there is no saved model at {path}")
     try:

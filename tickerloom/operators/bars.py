@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
+from tickerloom.frames import derive, latest_rows, summarise
 from tickerloom.functions.clock import first_run_date
 from tickerloom.functions.numeric import finite
-from tickerloom.operators.frames import derive, latest_rows, summarise
 
 _RECENCY = ("fetched_at", "bar_id")
 
@@ -26,6 +26,7 @@ def settle_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def clean_prices(bars: DataFrame) -> DataFrame:
+    """NaN and infinite prices and volumes as null. Zero and negative ones stay as they are."""
     return bars.withColumns({field: finite(field) for field in PRICE_FIELDS})
 
 

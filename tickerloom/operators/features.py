@@ -17,8 +17,8 @@ from tickerloom.columns import (
 )
 from tickerloom.config import GuardRules
 from tickerloom.errors import NoEligibleTickers
+from tickerloom.frames import derive
 from tickerloom.functions.scores import BOUNCE_INPUTS, bounce_score
-from tickerloom.operators.frames import derive
 from tickerloom.operators.guards import bars_for_move_guard, last_bars, with_recent_move
 from tickerloom.operators.labels import quintile_edges, with_quintile
 from tickerloom.operators.packing import PACKED_FEATURES

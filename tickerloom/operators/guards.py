@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.config import GuardRules
+from tickerloom.frames import derive, top_rows
 from tickerloom.functions.clock import whole_days_until
 from tickerloom.functions.parsing import parse_clock_time
 from tickerloom.functions.series import lags, trail
-from tickerloom.operators.frames import derive, top_rows
 from tickerloom.operators.rolling import LONGEST_LOOKBACK, with_rolling_indicators
 
 MOVE_FIELDS = ("date", "ret_1d", "vol_spike")

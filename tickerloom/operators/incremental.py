@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.config import GuardRules
+from tickerloom.frames import summarise, top_rows
 from tickerloom.operators.features import ticker_indicators
-from tickerloom.operators.frames import summarise, top_rows
 from tickerloom.operators.guards import all_moves, bars_for_move_guard
 from tickerloom.operators.sectors import SECTOR_DAY
 from tickerloom.operators.universe import sector_group, with_sector_group
@@ -27,10 +27,12 @@ _BOARD_FIGURES = {
 
 
 def ticker_spans(changed_bars: DataFrame) -> DataFrame:
+    """Each ticker with the date of its earliest changed bar."""
     return summarise(changed_bars, ["ticker"], {"since": "min(date)"})
 
 
 def sector_spans(changed_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each sector with the date of the earliest changed bar of its members."""
     members = with_sector_group(ticker_spans(changed_bars), universe)
     return summarise(members, ["sector"], {"since": "min(since)"})
 

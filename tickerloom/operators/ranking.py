@@ -17,8 +17,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.frames import derive, summarise
 from tickerloom.functions.numeric import count_below
-from tickerloom.operators.frames import derive, summarise
 from tickerloom.storage.scratch import stage
 
 ROWS_PER_TASK_SETTING = "spark.tickerloom.rankRowsPerTask"

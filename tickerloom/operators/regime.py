@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.config import RegimeRules
+from tickerloom.frames import derive
 from tickerloom.functions.series import ALONG_TICKER, BAR_NO, change, last_bars
-from tickerloom.operators.frames import derive
 
 TREND_UP = "trend_up"
 VOLATILE_DOWN = "volatile_down"

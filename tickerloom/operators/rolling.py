@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tickerloom.frames import derive
 from tickerloom.functions.series import (
     ALONG_TICKER,
     BAR_NO,
@@ -24,7 +25,6 @@ from tickerloom.functions.series import (
     total,
     trail,
 )
-from tickerloom.operators.frames import derive
 
 # Added to divisors that are zero on flat prices.
 EPSILON = 1e-10

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickerloom.operators.frames import derive, summarise
+from tickerloom.frames import derive, summarise
 from tickerloom.operators.ranking import with_percentile
 
 SECTOR_DAY = ["date", "sector"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.config import TradeRules
+from tickerloom.frames import top_rows
 from tickerloom.functions.trades import SHORT, best_first, confidence, trade_side
-from tickerloom.operators.frames import top_rows
 from tickerloom.operators.regime import VOLATILE_DOWN
 from tickerloom.operators.sentiment import latest_page_tone
 

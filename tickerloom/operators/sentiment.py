@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
+from tickerloom.frames import latest_rows
 from tickerloom.functions.clock import first_run_date
 from tickerloom.functions.keywords import Lexicon, count_keywords, sentiment_score
-from tickerloom.operators.frames import latest_rows
 from tickerloom.operators.universe import sector_group
 from tickerloom.sources.pages import headlines_of_page
 from tickerloom.storage import files

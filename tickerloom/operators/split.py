@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.frames import small_frame
+from tickerloom.frames import small_frame
 from tickerloom.operators.ranking import with_position
 
 TRAIN_SHARE = Fraction(4, 5)
@@ -23,6 +23,8 @@ TRAIN_SHARE = Fraction(4, 5)
 
 @dataclass(frozen=True)
 class Split:
+    """Rows to fit on and later rows to measure on, with their numbers."""
+
     train: DataFrame
     validation: DataFrame
     n_train: int

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.config import EligibilityRules
+from tickerloom.frames import derive
 from tickerloom.functions.series import WHOLE_TICKER
-from tickerloom.operators.frames import derive
 
 ELIGIBLE = "eligible"
 # Tickers without a sector are compared with one another under one name and shown under another.
@@ -42,6 +42,7 @@ def universe_from_standby(standby: DataFrame) -> DataFrame:
 
 
 def sector_group() -> Column:
+    """The `sector` that a ticker is compared within, which is never null."""
     return F.coalesce("sector", F.lit(UNKNOWN_SECTOR_GROUP)).alias("sector")
 
 

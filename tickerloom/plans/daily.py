@@ -1,41 +1,34 @@
 """The jobs of the daily run: rank the stocks, choose the picks and publish them.
 
-They score with the model saved at `model_path` or, without one, with the `model_trees` table.
+They score with the model saved at `model_path` or, without one, with the `model_trees` table. Those
+that take a `listing_path` fall back on the standby ticker list if that listing can't be read.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import date
 from functools import cache
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import RANKING_COLUMNS
 from tickerloom.config import TRIAL_FIT, FitSettings, RunSettings
 from tickerloom.dates import monday_of, weekdays
-from tickerloom.errors import MissingColumns
+from tickerloom.frames import with_constants
 from tickerloom.model.fitting import FittedModel
 from tickerloom.model.store import MODEL_FILE, train_or_load
-from tickerloom.operators.bars import bar_versions, seen_on, settle_deliveries
-from tickerloom.operators.frames import with_constants
+from tickerloom.operators.bars import bar_versions, seen_on
 from tickerloom.operators.scoring import with_approximate_cross_rank
-from tickerloom.operators.universe import universe_from_listing, universe_from_standby
 from tickerloom.parallel import JobPool, map_concurrently
-from tickerloom.plans.market import Market
+from tickerloom.plans.market import Market, open_market
 from tickerloom.plans.run import DailyRun
 from tickerloom.plans.training import train_on
-from tickerloom.sources.tables import read_path, read_table
 from tickerloom.storage.run_history import RunHistory
 from tickerloom.storage.scratch import output_folder, scratch_scope, stage
 from tickerloom.storage.sinks import write_csv, write_document, write_table
 
-log = logging.getLogger(__name__)
-
 _REPORT_FILE = "report.json"
 _PAST_RANKINGS = "ticker string, bar_date date, regime_name string, score double, cross_rank double"
 
@@ -49,6 +42,7 @@ def train_and_score(
     fit: FitSettings = TRIAL_FIT,
     force_training: bool = False,
     json_report: bool = False,
+    listing_path: str | None = None,
 ) -> DataFrame:
     """Train, validate and save a model if there is none yet, then rank every tradable stock.
 
@@ -56,7 +50,7 @@ def train_and_score(
     its validation `accuracy` and `hit_rate`. With `json_report` the day's report is published too.
     """
     out = output_folder(spark, output_dir)
-    market = Market(spark, data_dir, settings)
+    market = open_market(spark, data_dir, settings, listing_path)
 
     @cache
     def fitted() -> FittedModel:
@@ -100,18 +94,7 @@ def score_with_fallback_list(
     data folder. The standby list has no sectors, so its tickers form a single group.
     """
     listing_path = listing_path or f"{data_dir}/incoming/constituents.parquet"
-    try:
-        # Staging reads the listing to its end, so damage deep inside a file shows here too.
-        listing = read_path(spark, listing_path, "constituents")
-        universe, bars = stage(universe_from_listing(listing), "universe"), None
-    except (MissingColumns, PySparkException, Py4JJavaError) as error:
-        log.warning("Using the standby ticker list: cannot read %s (%s)", listing_path, error)
-        standby = read_table(spark, data_dir, "fallback_tickers")
-        universe = universe_from_standby(standby)
-        # A short list rules out most of the feed before its first shuffle.
-        feed = read_table(spark, data_dir, "daily_bars")
-        bars = settle_deliveries(feed.join(standby, "ticker", "left_semi"))
-    market = Market(spark, data_dir, settings, given_universe=universe, given_bars=bars)
+    market = open_market(spark, data_dir, settings, listing_path)
     return _publish_rankings(_score(market, model_path), output_folder(spark, output_dir))
 
 
@@ -175,6 +158,7 @@ def publish_daily_report(
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
     report_path: str | None = None,
+    listing_path: str | None = None,
 ) -> DataFrame:
     """Run the whole day and publish the rankings and one JSON report for a dashboard.
 
@@ -182,7 +166,7 @@ def publish_daily_report(
     returned as read back from there.
     """
     out = output_folder(spark, output_dir)
-    run = _score(Market(spark, data_dir, settings), model_path)
+    run = _score(open_market(spark, data_dir, settings, listing_path), model_path)
     with JobPool(spark) as pool:
         report = pool.submit(run.report)
         _publish_rankings(run, out)
@@ -249,7 +233,9 @@ def _redo_runs(
 
 
 def _score(market: Market, model_path: str | None, require_eligible: bool = True) -> DailyRun:
-    return DailyRun.score(market, lambda: market.saved_model(model_path), require_eligible)
+    # Loaded first, so that a wrong path fails before the heavy work and not after it.
+    model = market.saved_model(model_path)
+    return DailyRun.score(market, lambda: model, require_eligible)
 
 
 def _publish_rankings(run: DailyRun, out: str) -> DataFrame:

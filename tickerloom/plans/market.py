@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.config import RunSettings
+from tickerloom.errors import MissingColumns
 from tickerloom.functions.clock import clock_time
 from tickerloom.model.store import load_model
 from tickerloom.model.trees import TreeModel
@@ -16,8 +20,16 @@ from tickerloom.operators.bars import closed, settle_deliveries
 from tickerloom.operators.features import latest_features
 from tickerloom.operators.guards import near_earnings, with_guard
 from tickerloom.operators.regime import regime_on
-from tickerloom.operators.universe import keep_eligible, universe_from_listing, with_listing
-from tickerloom.sources.tables import read_table
+from tickerloom.operators.universe import (
+    keep_eligible,
+    universe_from_listing,
+    universe_from_standby,
+    with_listing,
+)
+from tickerloom.sources.tables import read_path, read_table
+from tickerloom.storage.scratch import stage
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -75,8 +87,9 @@ class Market:
 
     def guarded_snapshot(self, require_rows: bool = False) -> DataFrame:
         """Each complete ticker's latest features, place in the listing and guard verdict."""
+        earnings = self.earnings_flags
         snapshot = latest_features(self.eligible_bars, self.settings.guards, require_rows)
-        return with_listing(with_guard(snapshot, self.earnings_flags), self.universe)
+        return with_listing(with_guard(snapshot, earnings), self.universe)
 
     def saved_model(self, model_path: str | None = None) -> TreeModel:
         """The model that a training job saved at `model_path`, or else the folder's tree table."""
@@ -89,3 +102,25 @@ class Market:
         if self.as_known_then:
             deliveries = deliveries.where(F.col("fetched_at") <= clock_time(self.settings.run_at))
         return settle_deliveries(deliveries)
+
+
+def open_market(
+    spark: SparkSession, data_dir: str, settings: RunSettings, listing_path: str | None = None
+) -> Market:
+    """The market of the folder's own listing, or of a freshly delivered one at `listing_path`.
+
+    A delivery that can't be read must not stop the run, so the standby list takes its place.
+    """
+    market = Market(spark, data_dir, settings)
+    if listing_path is None:
+        return market
+    try:
+        # Staging reads the listing to its end, so damage deep inside a file shows here too.
+        listing = read_path(spark, listing_path, "constituents")
+        return replace(market, given_universe=stage(universe_from_listing(listing), "universe"))
+    except (MissingColumns, PySparkException, Py4JJavaError) as error:
+        log.warning("Using the standby ticker list: cannot read %s (%s)", listing_path, error)
+    standby = market.table("fallback_tickers")
+    # The short list rules out most of the feed before its first shuffle.
+    bars = settle_deliveries(market.table("daily_bars").join(standby, "ticker", "left_semi"))
+    return replace(market, given_universe=universe_from_standby(standby), given_bars=bars)

@@ -18,11 +18,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
     system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file rather than a folder."""
     system, location = locate(spark, path)
     return system.isFile(location)
 
@@ -66,6 +68,10 @@ def _replacing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     draft = hadoop.Path(target.getParent(), f"_draft-{uuid4().hex}")
     with closing(system.create(draft)) as stream:
         yield stream
+    # A plain rename replaces an existing file only on a local disk.
+    plain = target.toUri().getScheme() == "file" or not system.exists(target)
+    if plain and system.rename(draft, target):
+        return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(target.toUri(), system.getConf())

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.errors import JobError
+from tickerloom.frames import empty_frame
 from tickerloom.storage import files
 from tickerloom.storage.scratch import scratch_scope, stage
-from tickerloom.storage.sinks import empty_frame
 
 
 @dataclass(frozen=True)
