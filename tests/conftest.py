@@ -22,8 +22,6 @@ def spark() -> SparkSession:
         # Far from UTC and with summer time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
-        # Tiny inputs are done before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

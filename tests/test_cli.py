@@ -30,6 +30,7 @@ def test_the_first_run_fits_at_full_length_by_default():
         "fit": FitSettings(rounds=400),
         "force_training": True,
         "json_report": True,
+        "listing_path": None,
     }
 
 

@@ -5,6 +5,10 @@ class JobError(Exception):
     """The inputs do not allow the job to give a meaningful result."""
 
 
+class MissingTable(JobError):
+    """An input table is not in the data folder."""
+
+
 class MissingColumns(JobError):
     """An input table lacks columns of its declared schema."""
 

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickerloom.errors import MissingColumns
+from tickerloom.errors import MissingColumns, MissingTable
 from tickerloom.storage import files
 
 _BAR_FEED = (
@@ -43,9 +43,10 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of a data folder."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    only_csv = not files.exists(spark, parquet) and files.exists(spark, csv)
-    return read_path(spark, csv if only_csv else parquet, name)
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
+        if files.matching(spark, path):
+            return read_path(spark, path, name)
+    raise MissingTable(f"{data_dir} has neither {name}.parquet nor {name}.csv")
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:

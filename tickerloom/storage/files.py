@@ -49,19 +49,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a file. Readers see the old content or the new, never a part."""
-    with _replacing(spark, path) as stream:
-        stream.write(bytearray(text.encode()))
+    with replacing(spark, path) as stream:
+        stream.write(text.encode())
 
 
-def copy_file(spark: SparkSession, source: str, path: str) -> None:
-    """Create or replace a file with the content of another, as safely as `write_text`."""
+def copy_into(spark: SparkSession, source: str, stream: JavaObject, skip: int = 0) -> int:
+    """Pipe a file, less its first `skip` bytes, into an output stream. Returns the bytes copied."""
     system, location = locate(spark, source)
-    with closing(system.open(location)) as content, _replacing(spark, path) as stream:
-        content.transferTo(stream)
+    with closing(system.open(location)) as content:
+        content.readNBytes(skip)
+        return content.transferTo(stream)
 
 
 @contextmanager
-def _replacing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+def replacing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     """An output stream to a hidden draft, which takes the place of `path` once it is complete."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, target = locate(spark, path)

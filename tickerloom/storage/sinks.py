@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tickerloom.storage import files
 from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
@@ -25,12 +28,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def write_document(document: DataFrame, path: str) -> DataFrame:
-    """Publish a one-row frame as the JSON file `path` and return it as read back."""
-    spark = document.sparkSession
-    with scratch_scope():
-        folder = new_folder(spark, "document")
-        document.coalesce(1).write.json(folder, mode="append", compression="none")
-        (part,) = files.matching(spark, f"{folder}/part-*")
-        files.copy_file(spark, part, path)
-    return spark.read.schema(document.schema).json(path, mode="FAILFAST")
+@dataclass(frozen=True)
+class Document:
+    """A JSON object: the fields of the one row of `head`, then a list of any length."""
+
+    head: DataFrame
+    list_name: str
+    ordered_entries: DataFrame
+
+
+@scratch_scope()
+def write_document(document: Document, path: str) -> DataFrame:
+    """Publish a document as one file, and return it as read back.
+
+    No task holds the whole list. Spark writes it in sorted parts, which are then strung together.
+    """
+    head, entries = document.head, document.ordered_entries
+    spark, as_json = head.sparkSession, "to_json(struct(*))"
+    folder = new_folder(spark, "document")
+    entries.selectExpr(f"',' || {as_json}").write.mode("append").text(folder, compression="none")
+    fields = head.selectExpr(as_json).first()[0].removesuffix("}")
+    with files.replacing(spark, path) as stream:
+        stream.write(f'{fields},"{document.list_name}":[\n'.encode())
+        copied = 0
+        for part in sorted(files.matching(spark, f"{folder}/part-*"), key=lambda p: (len(p), p)):
+            # Every entry starts with a comma, which the very first one must lose.
+            copied += files.copy_into(spark, part, stream, skip=0 if copied else 1)
+        stream.write(b"]}\n")
+    schema = StructType([*head.schema, StructField(document.list_name, ArrayType(entries.schema))])
+    return spark.read.schema(schema).json(path, mode="FAILFAST", multiLine=True)
