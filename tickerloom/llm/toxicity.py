@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: labels of documents train a model of sentences.
 
-A sentence is toxic with the probability sigmoid(bias + the weights of its cues), where a cue is a
-word or a word stem. A document is toxic if any sentence is, or by a small leak that stands for what
-the cues miss:
+A sentence is toxic with a probability that is a logistic function of the summed weights of its
+cues, where a cue is a word or a word stem. The curve is scaled to start at zero, so length alone
+never makes a text toxic. A document is toxic if any sentence is, or by a small leak that stands for
+what the cues miss:
 
     P(document) = 1 - (1 - leak) * product of (1 - P(sentence))
 """
@@ -24,10 +25,10 @@ from tickerloom.llm.sampling import SampleBound, labelled_sample
 from tickerloom.storage.scratch import scratch_scope, stage
 
 _STEM_CHARS = 5
-_BAGS = "label int, weight double, n_sentences long, sentence array<int>, cue array<int>"
+_BAGS = "label int, weight double, sentence array<int>, cue array<int>"
 _SCORES = "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
-# Where the fit starts: as logits, a sentence without cues and the leak are both unlikely.
-_FIRST_BIAS, _FIRST_LEAK, _FIRST_WEIGHT = -9.0, -4.0, 3.0
+_INTERCEPT = -6.0
+_FIRST_LEAK = -4.0
 
 
 @dataclass(frozen=True)
@@ -35,31 +36,29 @@ class ToxicityFit:
     """`sample` bounds the labelled texts of each class that the model is fitted on.
 
     A cue is a candidate if a G-test of at least `min_evidence` ties it to the toxic class; the
-    `max_cues` strongest are used. `l1` drives those to zero that other cues explain away.
+    `max_cues` strongest are used. `l2` spreads the weight over cues that occur together.
     """
 
     sample: SampleBound = SampleBound(texts_per_label=10_000)
     min_evidence: float = 10.83
     max_cues: int = 20_000
-    l1: float = 0.05
-    steps: int = 400
+    l2: float = 0.02
+    steps: int = 300
     learning_rate: float = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Stems end in a hyphen. `bias` and `leak` are logits."""
+    """Stems end in a hyphen. `leak` is a logit."""
 
     cues: list[str]
     weights: np.ndarray
-    bias: float
     leak: float
 
 
 class _Bags(NamedTuple):
-    """Documents as bags of sentences. Only sentences with a cue are listed one by one."""
+    """Documents as bags of those sentences that have a cue, and sentences as bags of cues."""
 
-    plain_sentences: np.ndarray
     document_of_sentence: np.ndarray
     sentence_of_hit: np.ndarray
     cue_of_hit: np.ndarray
@@ -78,7 +77,7 @@ def train_toxicity_model(
     sample = labelled_sample(documents, labels, fit.sample)
     cues = _candidate_cues(sample, fit)
     if not len(cues):
-        return ToxicityModel([], np.zeros(0), -np.inf, _FIRST_LEAK)
+        return ToxicityModel([], np.zeros(0), _FIRST_LEAK)
 
     def bags(batch: pa.RecordBatch) -> list:
         sentences, bounds = cut_texts(batch["text"], _starts_sentence)
@@ -86,11 +85,11 @@ def train_toxicity_model(
         hits = np.searchsorted(sentence, bounds)
         within = sentence - np.repeat(bounds[:-1], np.diff(hits))
         lists = [pa.LargeListArray.from_arrays(hits, values) for values in (within, cue)]
-        return [batch["label"], batch["weight"], np.diff(bounds), *lists]
+        return [batch["label"], batch["weight"], *lists]
 
-    *weights, bias, leak = _fit_noisy_or(map_texts(sample, bags, _BAGS).toArrow(), len(cues), fit)
+    *weights, leak = _fit_noisy_or(map_texts(sample, bags, _BAGS).toArrow(), len(cues), fit)
     used = np.flatnonzero(weights)
-    return ToxicityModel(cues.take(used).to_pylist(), np.take(weights, used), bias, leak)
+    return ToxicityModel(cues.take(used).to_pylist(), np.take(weights, used), leak)
 
 
 def score_toxicity(
@@ -108,18 +107,18 @@ def score_toxicity(
     def score(batch: pa.RecordBatch) -> list:
         sentences, bounds = cut_texts(batch["text"], _starts_sentence)
         sentence, cue = _cue_hits(sentences, cues)
-        logits = model.bias + np.bincount(sentence, model.weights[cue], len(sentences))
+        hazards = _hazard(np.bincount(sentence, model.weights[cue], len(sentences)))
         document = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-        hazards = _softplus(model.leak) + np.bincount(document, _softplus(logits), batch.num_rows)
+        totals = _softplus(model.leak) + np.bincount(document, hazards, batch.num_rows)
 
-        scores = _sigmoid(logits)
+        scores = -np.expm1(-hazards)
         found = np.flatnonzero(scores >= min_sentence_score)
         places = offsets_of(pc.utf8_length(sentences).to_numpy())
         start = places[found] - places[bounds[document[found]]]
         end = start + pc.utf8_length(pc.utf8_rtrim_whitespace(sentences.take(found))).to_numpy()
         spans = pa.StructArray.from_arrays([start, end, scores[found]], ["start", "end", "score"])
         offending = pa.LargeListArray.from_arrays(np.searchsorted(found, bounds), spans)
-        return [batch["doc_id"], -np.expm1(-hazards), offending]
+        return [batch["doc_id"], -np.expm1(-totals), offending]
 
     return map_texts(keyed_texts(documents).drop("text_hash"), score, _SCORES)
 
@@ -185,19 +184,18 @@ def _candidate_cues(sample: DataFrame, fit: ToxicityFit) -> pa.Array:
 
 
 def _fit_noisy_or(sample: pa.Table, n_cues: int, fit: ToxicityFit) -> np.ndarray:
-    """Adam on the documents' log loss. Returns the weights, none below zero, the bias and leak."""
+    """Adam on the documents' log loss. Returns the weights, none below zero, and the leak."""
     document = pc.list_parent_indices(sample["sentence"].combine_chunks()).to_numpy()
     within, cue = (pc.list_flatten(sample[name]).to_numpy() for name in ("sentence", "cue"))
     listed, sentence = np.unique(document.astype(np.int64) << 32 | within, return_inverse=True)
-    plain = sample["n_sentences"].to_numpy() - np.bincount(listed >> 32, minlength=len(sample))
-    bags = _Bags(plain, listed >> 32, sentence, cue)
+    bags = _Bags(listed >> 32, sentence, cue)
     toxic, weight = sample["label"].to_numpy() == 1, sample["weight"].to_numpy()
 
-    parameters = np.array([*[_FIRST_WEIGHT] * n_cues, _FIRST_BIAS, _FIRST_LEAK])
+    parameters = np.append(np.zeros(n_cues), _FIRST_LEAK)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, fit.steps + 1):
         gradient = _loss_gradient(parameters, bags, toxic, weight / weight.mean())
-        gradient[:n_cues] += fit.l1
+        gradient[:n_cues] += fit.l2 * parameters[:n_cues]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.9 * square + 0.1 * gradient**2
         warmed = 1 - 0.9**step
@@ -209,16 +207,18 @@ def _fit_noisy_or(sample: pa.Table, n_cues: int, fit: ToxicityFit) -> np.ndarray
 def _loss_gradient(
     parameters: np.ndarray, bags: _Bags, toxic: np.ndarray, weight: np.ndarray
 ) -> np.ndarray:
-    """Works with the hazard -log(1 - P), which for a document is the sum over its sentences."""
-    weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
-    logits = bias + np.bincount(bags.sentence_of_hit, weights[bags.cue_of_hit])
-    hazard = np.bincount(bags.document_of_sentence, _softplus(logits), len(toxic))
-    hazard += _softplus(leak) + bags.plain_sentences * _softplus(bias)
+    weights, leak = parameters[:-1], parameters[-1]
+    evidence = np.bincount(bags.sentence_of_hit, weights[bags.cue_of_hit])
+    hazard = _softplus(leak) + np.bincount(bags.document_of_sentence, _hazard(evidence), len(toxic))
     by_hazard = weight * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-    by_logit = by_hazard[bags.document_of_sentence] * _sigmoid(logits)
-    by_weight = np.bincount(bags.cue_of_hit, by_logit[bags.sentence_of_hit], len(weights))
-    by_bias = by_logit.sum() + (by_hazard * bags.plain_sentences).sum() * _sigmoid(bias)
-    return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+    by_evidence = by_hazard[bags.document_of_sentence] * _sigmoid(_INTERCEPT + evidence)
+    by_weight = np.bincount(bags.cue_of_hit, by_evidence[bags.sentence_of_hit], len(weights))
+    return np.append(by_weight, by_hazard.sum() * _sigmoid(leak))
+
+
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """-log(1 - P) of sentences with these summed weights. A noisy-or adds up hazards."""
+    return _softplus(_INTERCEPT + evidence) - _softplus(_INTERCEPT)
 
 
 def _softplus(logit: np.ndarray | float) -> np.ndarray:
