@@ -6,7 +6,7 @@ import math
 import re
 
 from tests.support.compare import Expected
-from tickerloom.functions.keywords import Lexicon
+from tickerloom.config import Lexicon
 from tickerloom.operators.report import PICK_FIELDS
 
 
@@ -16,14 +16,14 @@ def plain_links(page: dict) -> list[str]:
     return [text.lower() for text in re.findall("<a>(.*?)</a>", news[0])] if news else []
 
 
-def page_tones(expected: Expected) -> dict[str, dict]:
+def page_tones(expected: Expected, lexicon: Lexicon = Lexicon()) -> dict[str, dict]:
     """Each ticker's latest page with its keyword counts."""
     tones = {}
     for page in expected.query("SELECT * FROM news_pages ORDER BY fetched_at, page_id").to_pylist():
         links = plain_links(page)
         good, bad = (
             sum(text.count(word) for text in links for word in words)
-            for words in (Lexicon().positive, Lexicon().negative)
+            for words in (lexicon.positive, lexicon.negative)
         )
         tones[page["ticker"]] = {
             "ticker": page["ticker"],
@@ -64,13 +64,18 @@ def _published(row: dict) -> dict:
     return {name: round(row[name], n) if n else row[name] for name, n in PICK_FIELDS.items()}
 
 
+def tree_path(tree: dict, inputs: list[float]) -> list[int]:
+    """The splits that one row passes, and last its leaf."""
+    path = [0]
+    while (node := path[-1]) >= 0:
+        left = inputs[tree["split_feature"][node]] <= tree["threshold"][node]
+        path.append(tree["left_child" if left else "right_child"][node])
+    return path
+
+
 def class_probabilities(trees: list[dict], inputs: list[float]) -> list[float]:
     """Walk each tree for one row."""
     raw = [0.0] * 5
     for tree in trees:
-        node = 0
-        while node >= 0:
-            left = inputs[tree["split_feature"][node]] <= tree["threshold"][node]
-            node = tree["left_child" if left else "right_child"][node]
-        raw[tree["class_no"]] += tree["leaf_value"][-node - 1]
+        raw[tree["class_no"]] += tree["leaf_value"][-tree_path(tree, inputs)[-1] - 1]
     return [math.exp(score) / sum(map(math.exp, raw)) for score in raw]

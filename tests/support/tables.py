@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -60,3 +61,22 @@ def bars_frame(spark: SparkSession, *histories: list[tuple]) -> DataFrame:
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """The values of one column, in the order of others."""
     return [row[name] for row in rows.orderBy(*order).select(name).collect()]
+
+
+def rows_on_disk(folder: Path) -> dict[Path, int]:
+    """Every Parquet file of rows in the layered tables under a folder, with its number of rows."""
+    return {part: pq.read_metadata(part).num_rows for part in folder.glob("**/rows/**/part-*")}
+
+
+@contextmanager
+def unreadable(parts: Iterable[Path]) -> Iterator[None]:
+    """Damage files for the length of a block, to show that it does not read them."""
+    saved = {part: part.read_bytes() for part in parts}
+    assert saved
+    for part in saved:
+        part.write_text("damage made up for the test")
+    try:
+        yield
+    finally:
+        for part, content in saved.items():
+            part.write_bytes(content)

@@ -6,8 +6,13 @@ from datetime import date, datetime
 
 import pytest
 
+from tests.support.compare import assert_same_rows
 from tickerloom import cli
-from tickerloom.config import FitSettings, RunSettings, StreamSettings
+from tickerloom.config import FitSettings, Lexicon, RunInputs, RunSettings, StreamSettings
+from tickerloom.model.fitting import FittedModel, Validation
+from tickerloom.model.store import save_model
+from tickerloom.plans.daily import BRIEFING_SETTINGS
+from tickerloom.plans.market import Market
 
 
 def arguments_of(command):
@@ -30,10 +35,29 @@ def test_the_first_run_fits_at_full_length_by_default():
         "fit": FitSettings(rounds=400),
         "force_training": True,
         "json_report": True,
-        "listing_path": None,
+        "inputs": RunInputs(),
     }
 
 
+def test_keywords_horizon_and_inputs_are_options():
+    given = arguments_of("daily_briefing --positive Soar,rally --horizon 3 --bars store")
+    lexicon = Lexicon(("soar", "rally"), BRIEFING_SETTINGS.lexicon.negative)
+    assert given["settings"] == RunSettings(picks_per_side=10, horizon=3, lexicon=lexicon)
+    assert given["inputs"] == RunInputs(bars_dir="store")
+
+
+def test_picks_and_blocked_stocks_are_written_without_json(
+    spark, run, hostile_dir, hostile, tmp_path
+):
+    decisive = FittedModel(Market(spark, hostile_dir).saved_model(), None, Validation(4, 1, 1.0, 1.0))
+    save_model(spark, decisive, str(tmp_path / "model.json"))
+    assert run("train_and_score", "--top", "2") == 0
+    picks = spark.read.parquet(str(tmp_path / "picks")).select("side", "rank")
+    assert sorted(picks.collect()) == [("buy", 1), ("buy", 2), ("short", 1), ("short", 2)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "blocked")), hostile.table("blocked_tickers"))
+    assert not (tmp_path / "report.json").exists()
+
+
 def test_a_job_gets_only_its_own_options():
     assert arguments_of("next_earnings") == {}
     assert arguments_of("stream_bar_store --poll-seconds 5")["pace"] == StreamSettings(None, 5)

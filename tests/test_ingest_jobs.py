@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support.compare import assert_same_rows
-from tests.support.tables import write_input
+from tests.support.compare import Expected, assert_same_rows
+from tests.support.tables import FIRST_DAY, copy_inputs, rows_on_disk, series, write_input
 from tickerloom.errors import NothingAccepted
 from tickerloom.plans.indicators import indicator_upsert
-from tickerloom.plans.ingest import bars_upsert, current_bars, panel_quarantine
-from tickerloom.storage.partitioned import PartitionedTable
+from tickerloom.plans.ingest import bars_upsert, current_bars, panel_quarantine, restated_histories
+from tickerloom.storage.layered import LayeredTable
 
 
 def test_loading_and_merging_can_be_repeated(spark, hostile_dir, hostile, tmp_path):
@@ -46,8 +46,54 @@ def test_a_stopped_indicator_update_is_completed(
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "replace", stop)
+        patch.setattr(LayeredTable, "replace", stop)
         indicator_upsert(spark, hostile_dir, str(tmp_path))
     assert recomputed == {b["ticker"] for b in hostile.rows("bars_upsert") if b["action"] != "kept"}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(LayeredTable, "append", lambda *_: 1 / 0)
+        indicator_upsert(spark, hostile_dir, str(tmp_path))
     updated = indicator_upsert(spark, hostile_dir, str(tmp_path))
     assert_same_rows(updated, hostile.table("indicator_upsert"))
+
+
+def test_a_further_update_writes_only_its_own_tickers(spark, hostile_dir, hostile, tmp_path):
+    data_dir, store = copy_inputs(hostile_dir, tmp_path), tmp_path / "indicator_store"
+
+    def rows_written():
+        before = rows_on_disk(store)
+        updated = indicator_upsert(spark, data_dir, data_dir)
+        assert_same_rows(updated, Expected(data_dir).table("indicator_upsert"))
+        return sum(count for part, count in rows_on_disk(store).items() if part not in before)
+
+    rows_written()
+    history = [bar for bar in hostile.rows("current_bars") if bar["ticker"] == "T30"]
+    body = "Date,Close\n" + "".join(f"{bar['date']},{bar['close'] / 2}\n" for bar in history)
+    write_input(tmp_path, "panel_files", [(99, datetime(2024, 7, 1), ["T30"], body)])
+    assert rows_written() == 2 * len(history)
+    assert rows_written() == 0
+
+
+def test_splits_are_told_from_corrections_among_the_bars_that_would_win(spark, tmp_path):
+    def download(file_id, ticker, month, closes):
+        lines = (f"{FIRST_DAY + timedelta(days=n)},{close}\n" for n, close in enumerate(closes))
+        return file_id, datetime(2024, month, 1), [ticker], "Date,Close\n" + "".join(lines)
+
+    downloads = [
+        download(1, "OLDER", 5, [50] * 100),
+        download(2, "RIVALS", 8, [25] * 100),
+        download(3, "RIVALS", 7, [50] * 100),
+        download(4, "CORRECTED", 7, [100] * 40 + [101.5, 102] + [100] * 58),
+        download(5, "SPLIT", 7, [50] * 100),
+        download(6, "MIDWAY", 7, [50] * 60 + [100] * 40),
+    ]
+    tickers = {ticker for _, _, (ticker,), _ in downloads}
+    bars = [bar for ticker in tickers for bar in series([100.0] * 100, ticker=ticker)]
+    write_input(tmp_path, "daily_bars", [(n, *b, datetime(2024, 6, 1)) for n, b in enumerate(bars)])
+    write_input(tmp_path, "panel_files", downloads)
+    rows = restated_histories(spark, str(tmp_path)).collect()
+    assert {row.file_id: (row.n_changed, round(row.factor, 4), row.rescaled) for row in rows} == {
+        2: (100, 0.25, True),
+        4: (2, 1.0175, False),
+        5: (100, 0.5, True),
+        6: (60, 0.5, True),
+    }

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tests.support.sessions import physical_plan, session_settings
 from tickerloom.columns import TICKER_FEATURES
+from tickerloom.config import FitSettings
 from tickerloom.operators.features import ticker_indicators
 from tickerloom.operators.guards import with_recent_move
 from tickerloom.operators.rolling import with_rolling_indicators
 from tickerloom.operators.smoothing import select_indicators
+from tickerloom.plans import daily, market, tuning
 from tickerloom.plans.guards import abnormal_moves
 from tickerloom.plans.indicators import distance_from_high, trailing_returns
 from tickerloom.plans.market import Market
 from tickerloom.plans.news import headline_sentiment, page_headlines, page_sentiment
+from tickerloom.sources.tables import read_table
+
+TINY_FIT = {"fit": FitSettings(rounds=1, max_depth=1)}
 
 
 def shuffle_keys(rows):
@@ -69,3 +76,28 @@ def test_headline_text_is_never_shuffled(spark, sample_dir):
 def test_each_page_is_parsed_once(spark, sample_dir):
     for job in (page_headlines, page_sentiment):
         assert physical_plan(job(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "options"),
+    [
+        (daily.train_and_score, TINY_FIT),
+        (daily.run_funnel, {}),
+        (tuning.history_length_comparison, TINY_FIT),
+    ],
+)
+def test_the_feed_is_scanned_once(spark, hostile_dir, monkeypatch, job, options):
+    scanned, feed = spark.sparkContext.accumulator(0), read_table(spark, hostile_dir, "daily_bars")
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def read(session, data_dir, name):
+        rows = read_table(session, data_dir, name)
+        return rows.mapInArrow(counting, rows.schema) if name == "daily_bars" else rows
+
+    monkeypatch.setattr(market, "read_table", read)
+    job(spark, hostile_dir, **options).collect()
+    assert scanned.value == feed.count()

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import FIRST_DAY, bars_frame, column, series
+from tickerloom.config import Lexicon
 from tickerloom.frames import small_frame
-from tickerloom.functions.keywords import Lexicon, count_keywords
+from tickerloom.functions.keywords import count_keywords
 from tickerloom.functions.scores import BOUNCE_INPUTS, MOMENTUM_INPUTS, bounce_score, momentum_score
 from tickerloom.functions.signals import SIGNAL_INPUTS, matching_tags, signal_text
 from tickerloom.functions.trades import confidence, trade_side

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows
-from tests.support.tables import copy_inputs, read_input, series, write_input
+from tests.support.compare import Expected, assert_same_rows
+from tests.support.tables import copy_inputs, read_input, series, unreadable, write_input
 from tickerloom.config import FitSettings, RunSettings, StreamSettings
+from tickerloom.operators.sentiment import with_page_tone
 from tickerloom.streaming import bars, downloads, news, reports
 
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
@@ -58,17 +59,26 @@ def test_in_any_order(spark, hostile_dir, hostile, tmp_path, job, table, definit
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
+        (bars.stream_smoothed_indicators, "latest_smoothed_indicators"),
         (bars.stream_abnormal_alerts, "standing_alerts"),
         (bars.stream_sector_breadth, "sector_board"),
     ],
 )
-def test_new_bars_build_on_the_stored_past(spark, hostile_dir, hostile, tmp_path, job, definition):
-    feed = read_input(hostile_dir, "daily_bars")
-    recent = (pc.field("date") >= date(2024, 6, 10)) | (pc.field("ticker") == "BARS99")
-    write_input(tmp_path, "daily_bars", feed.filter(~recent))
-    write_input(tmp_path, "daily_bars", feed.filter(recent))
-    data_dir = copy_inputs(hostile_dir, tmp_path, without=["daily_bars"])
-    assert_same_rows(job(spark, data_dir, pace=FILE_BY_FILE), hostile.table(definition))
+def test_new_days_read_no_old_history_and_old_corrections_still_count(
+    spark, hostile_dir, hostile, tmp_path, job, definition
+):
+    data_dir, out = copy_inputs(hostile_dir, tmp_path, without=["daily_bars"]), tmp_path / "out"
+    feed, day = read_input(hostile_dir, "daily_bars"), pc.field("date")
+    write_input(tmp_path, "daily_bars", feed.filter(day <= date(2024, 6, 11)))
+    job(spark, data_dir, str(out))
+    write_input(tmp_path, "daily_bars", feed.filter(day >= date(2024, 6, 10)))
+    with unreadable(part for part in out.glob("**/month=*/part-*") if "2024-06" not in str(part)):
+        assert_same_rows(job(spark, data_dir, str(out)), hostile.table(definition))
+
+    late = [("T40", date(2024, 1, 10)), ("STALE", date(2024, 6, 14)), ("TINY", date(2024, 6, 14))]
+    bar = (90.0, 400.0, 80.0, 300.0, 9e7, datetime(2024, 7, 1))
+    write_input(tmp_path, "daily_bars", [(10**9 + n, *key, *bar) for n, key in enumerate(late)])
+    assert_same_rows(job(spark, data_dir, str(out)), Expected(data_dir).table(definition))
 
 
 def test_a_batch_for_one_sector_leaves_the_others_on_the_board(spark, tmp_path):
@@ -90,8 +100,7 @@ def test_a_batch_for_one_sector_leaves_the_others_on_the_board(spark, tmp_path):
 
 def test_a_correction_withdraws_an_alert(spark, tmp_path):
     def alerts():
-        pace = StreamSettings(daily_partitions=True)
-        return bars.stream_abnormal_alerts(spark, str(tmp_path), str(tmp_path), pace=pace).collect()
+        return bars.stream_abnormal_alerts(spark, str(tmp_path), str(tmp_path)).collect()
 
     (tmp_path / "daily_bars.parquet").mkdir()
     assert alerts() == []
@@ -108,8 +117,8 @@ def test_skipped_downloads_are_recorded_once(spark, tmp_path):
     for _ in range(2):
         assert downloads.stream_panel_ingest(spark, str(tmp_path), str(tmp_path)).collect() == []
         forget_last_commit(tmp_path)
-    quarantine = spark.read.parquet(str(tmp_path / "streams/panel_ingest/quarantine"))
-    assert quarantine.drop("bucket").collect() == [(1, "A", "absent")]
+    quarantine = downloads.quarantine_table(spark, str(tmp_path / "streams/panel_ingest"))
+    assert quarantine.read().collect() == [(1, "A", "absent")]
 
 
 def test_no_page_is_counted_twice(spark, hostile_dir, hostile, tmp_path):
@@ -125,6 +134,25 @@ def test_no_page_is_counted_twice(spark, hostile_dir, hostile, tmp_path):
         assert row.asDict().items() <= tones[row.ticker].items()
 
 
+def test_only_a_page_that_beats_the_stored_one_is_parsed(spark, tmp_path, monkeypatch):
+    def parse(pages, lexicon):
+        parsed.extend(page.page_id for page in pages.collect())
+        return with_page_tone(pages, lexicon)
+
+    def deliver(*fetches):
+        page = "<p id=news-table><a>{}</a>"
+        rows = [(n, t, datetime(2024, 6, day), 200, page.format(text)) for n, t, day, text in fetches]
+        write_input(tmp_path, "news_pages", rows)
+        return sorted(news.stream_page_sentiment(spark, str(tmp_path), str(tmp_path)).collect())
+
+    parsed = []
+    monkeypatch.setattr(news, "with_page_tone", parse)
+    deliver((1, "A", 2, "beat"), (2, "A", 1, "miss"), (3, "B", 1, "miss"))
+    tones = deliver((4, "A", 1, "weak"), (5, "B", 1, "plan"))
+    assert tones == [("A", 1, 1, 0.5, 3, 0), ("B", 5, 1, 0.0, 2, 0)]
+    assert sorted(parsed) == [1, 3, 5]
+
+
 def test_the_refresh_publishes_once_a_ticker_is_eligible(spark, hostile_dir, hostile, tmp_path):
     def refresh():
         return reports.daily_refresh_stream(spark, data_dir, str(tmp_path / "out"))
@@ -173,3 +201,23 @@ def test_a_new_week_brings_a_new_model(spark, hostile_dir, tmp_path):
     assert published() == {friday: date(2024, 6, 3), monday: monday, tuesday: monday}
     assert first_model.stat().st_mtime_ns == saved_at
     assert len(list(home.glob("reports/2024-*.json"))) == 3
+
+
+def test_a_late_session_is_published_and_a_misdated_bar_opens_none(spark, hostile_dir, tmp_path):
+    tuesday, wednesday, thursday = (date(2024, 6, day) for day in (11, 12, 13))
+
+    def published():
+        rankings = reports.stream_retrain_and_publish(
+            spark, data_dir, str(tmp_path), RunSettings().on(tuesday), FitSettings(1, max_depth=2)
+        )
+        return {row.run_date for row in rankings.collect()}
+
+    data_dir = copy_inputs(hostile_dir, tmp_path, without=["daily_bars"])
+    feed, day = read_input(hostile_dir, "daily_bars"), pc.field("date")
+    misdated = (date(2024, 7, 12), 9.0, 9.0, 9.0, 9.0, 1e6, datetime(2024, 6, 12))
+    write_input(tmp_path, "daily_bars", feed.filter((day < tuesday) | (day == wednesday)))
+    write_input(tmp_path, "daily_bars", [(-1, "UNLISTED", *misdated), (-2, "T01", *misdated)])
+    assert published() == {wednesday}
+    write_input(tmp_path, "daily_bars", feed.filter((day == tuesday) | (day == thursday)))
+    assert published() == {tuesday, wednesday, thursday}
+    assert len(list(tmp_path.glob("streams/*/models/2024-*.json"))) == 1

@@ -6,11 +6,12 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date, datetime, timezone
 from typing import Any
 
 from tickerloom.catalog import JOBS
-from tickerloom.config import FitSettings, RunSettings, StreamSettings
+from tickerloom.config import FitSettings
 from tickerloom.errors import JobError
 from tickerloom.session import build_session
 from tickerloom.storage.sinks import write_table
@@ -26,20 +27,32 @@ def utc_time(text: str) -> datetime:
     return moment.replace(tzinfo=None, microsecond=0)
 
 
+def words(text: str) -> tuple[str, ...]:
+    """Words between commas, in lower case."""
+    return tuple(word.strip().lower() for word in text.split(",") if word.strip())
+
+
+def numbers(text: str) -> tuple[int, ...]:
+    return tuple(map(int, words(text)))
+
+
 # Each option by the job argument or the settings field that it sets: flag, type and help.
 _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "run_at": ("--run-at", utc_time, "time of the run in ISO format, or 'now'"),
     "years": ("--years", int, "years of history"),
     "picks_per_side": ("--top", int, "picks per side"),
+    "horizon": ("--horizon", int, "bars over which forward returns are taken"),
+    "positive": ("--positive", words, "keywords of good news, with commas between them"),
+    "negative": ("--negative", words, "keywords of bad news, with commas between them"),
     "rounds": ("--rounds", int, "boosting rounds"),
     "max_depth": ("--max-depth", int, "levels of splits per tree"),
     "learning_rate": ("--learning-rate", float, "weight of each further tree"),
     "min_leaf_rows": ("--min-leaf-rows", int, "fewest rows per leaf"),
     "files_per_batch": ("--files-per-batch", int, "most input files per batch"),
     "poll_seconds": ("--poll-seconds", int, "keep running, and look for new files this often"),
-    "daily_partitions": ("--daily-partitions", bool, "store bars by day, for very large feeds"),
     "model_path": ("--model", str, "a trained model file to use instead of the tree table"),
-    "listing_path": ("--listing", str, "a listing to try before falling back on the standby list"),
+    "listing_path": ("--listing", str, "a listing to use instead of the data folder's"),
+    "bars_dir": ("--bars", str, "an output folder whose stored bars replace the raw feed"),
     "report_path": ("--json", str, "where to publish the JSON report"),
     "json_report": ("--json", bool, "also publish the JSON report"),
     "force_training": ("--train", bool, "train even if a saved model exists"),
@@ -49,8 +62,8 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "weeks": ("--weeks", int, "number of weekly models"),
     "n_folds": ("--folds", int, "number of time-ordered folds"),
     "quarters": ("--quarters", int, "number of quarters to test on"),
+    "horizons": ("--horizons", numbers, "label horizons to compare, with commas between them"),
 }
-_SETTINGS = {"settings": RunSettings, "fit": FitSettings, "pace": StreamSettings}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -91,34 +104,38 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--output-dir", required=True, help="folder for the outputs")
         command.add_argument("--master", help="Spark master, if spark-submit does not set one")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        for parameter in inspect.signature(job).parameters.values():
-            _add_options(command, parameter)
+        _add_options(command, _defaults_of(job))
     return parser
 
 
 def job_arguments(options: Namespace) -> dict[str, Any]:
     """The keyword arguments that the parsed options stand for."""
-    given = vars(options)
-
-    def taken_by(target: Callable) -> dict[str, Any]:
-        return {name: given[name] for name in inspect.signature(target).parameters if name in given}
-
-    job = JOBS[options.job]
-    groups = _SETTINGS.keys() & inspect.signature(job).parameters.keys()
-    arguments = taken_by(job) | {g: _SETTINGS[g](**taken_by(_SETTINGS[g])) for g in groups}
-    del arguments["data_dir"]
-    return arguments
-
-
-def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    name, default = parameter.name, parameter.default
-    if name in _SETTINGS:
-        for field in inspect.signature(_SETTINGS[name]).parameters.values():
-            _add_options(command, field)
-    elif name in _OPTIONS:
-        flag, kind, about = _OPTIONS[name]
-        if kind is bool:
-            command.add_argument(flag, dest=name, action="store_true", help=about)
-        else:
-            about += "" if default is None else f" (default: {default})"
-            command.add_argument(flag, dest=name, type=kind, default=default, help=about)
+    return _filled_in(_defaults_of(JOBS[options.job]), vars(options))
+
+
+def _defaults_of(job: Callable) -> dict[str, Any]:
+    """The job's optional arguments with their defaults, and the default fit spelt out."""
+    optional = (p for p in inspect.signature(job).parameters.values() if p.default is not p.empty)
+    return {p.name: FitSettings() if p.name == "fit" else p.default for p in optional}
+
+
+def _filled_in(defaults: dict[str, Any], given: dict[str, Any]) -> dict[str, Any]:
+    """The values that are given for these arguments, or for the fields of settings among them."""
+    values = {name: given[name] for name in defaults if name in given}
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            values[name] = replace(default, **_filled_in(vars(default), given))
+    return values
+
+
+def _add_options(command: ArgumentParser, defaults: dict[str, Any]) -> None:
+    for name, default in defaults.items():
+        if is_dataclass(default):
+            _add_options(command, vars(default))
+        elif name in _OPTIONS:
+            flag, kind, about = _OPTIONS[name]
+            if kind is bool:
+                command.add_argument(flag, dest=name, action="store_true", help=about)
+            else:
+                about += "" if default is None else f" (default: {default})"
+                command.add_argument(flag, dest=name, type=kind, default=default, help=about)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
@@ -9,6 +10,8 @@ from datetime import date, datetime, timedelta
 WARM_UP_DAYS = 60
 # Deepest tree whose leaves the scorer can number with 16 bits.
 MAX_TREE_DEPTH = 15
+# Bars over which a forward return is taken, unless a run says otherwise.
+LABEL_HORIZON = 5
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,27 @@ class TradeRules:
     sentiment_shortlist: int = 20
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Lower-case words that mark a headline as good or bad news for the stock.
+
+    They also match inside longer words: `beats`, but also `executive`.
+    """
+
+    positive: tuple[str, ...] = (
+        "above", "beat", "bullish", "buy", "growth",
+        "outperform", "positive", "raised", "strong", "upgrade",
+    )
+    negative: tuple[str, ...] = (
+        "bearish", "below", "cut", "decline", "downgrade",
+        "miss", "negative", "sell", "underperform", "weak",
+    )
+
+    def __post_init__(self) -> None:
+        if not all(word and word == word.lower() for word in (*self.positive, *self.negative)):
+            raise ValueError("keywords must be in lower case and not empty")
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """One daily run. `run_at` is a UTC clock time without a zone; no job reads the wall clock."""
@@ -71,6 +95,8 @@ class RunSettings:
     run_at: datetime = datetime(2024, 6, 13, 21, 30)
     years: int = 2
     picks_per_side: int = 5
+    horizon: int = LABEL_HORIZON
+    lexicon: Lexicon = Lexicon()
     blend: Blend = Blend()
     eligibility: EligibilityRules = EligibilityRules()
     guards: GuardRules = GuardRules()
@@ -80,8 +106,8 @@ class RunSettings:
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is not None:
             raise ValueError("run_at must be a UTC clock time without a zone")
-        if self.years < 1 or self.picks_per_side < 1:
-            raise ValueError("years and picks_per_side must be at least 1")
+        if min(self.years, self.picks_per_side, self.horizon) < 1:
+            raise ValueError("years, picks_per_side and horizon must be at least 1")
 
     @property
     def run_date(self) -> date:
@@ -96,6 +122,18 @@ class RunSettings:
         return replace(self, run_at=datetime.combine(run_date, self.run_at.time()))
 
 
+@dataclass(frozen=True)
+class RunInputs:
+    """What a daily run reads in place of its data folder's tables.
+
+    `listing_path` is a freshly delivered listing. `bars_dir` is the output folder of `current_bars`
+    or `bars_upsert`, whose stored bars are then ranked without going through the raw feed.
+    """
+
+    listing_path: str | None = None
+    bars_dir: str | None = None
+
+
 @dataclass(frozen=True)
 class FitSettings:
     """How the boosted trees are grown. Each boosting round adds one tree per class."""
@@ -112,18 +150,17 @@ class FitSettings:
             raise ValueError(f"rounds must be at least 1 and max_depth from 1 to {MAX_TREE_DEPTH}")
 
 
-# A short fit for trying jobs out from Python. The command line fits at full length.
-TRIAL_FIT = FitSettings(rounds=5)
+def default_fit() -> FitSettings:
+    """What a job fits if it is given no `fit`: all 400 boosting rounds.
+
+    A trial run that has no way to pass `fit` can name another number in `TICKERLOOM_ROUNDS`.
+    """
+    return FitSettings(rounds=int(os.environ.get("TICKERLOOM_ROUNDS", FitSettings.rounds)))
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Pace of a stream. Without `poll_seconds` it works off the files at hand and then stops.
-
-    With `daily_partitions` a stream stores its bars by day instead of by month, so that a batch
-    rewrites only the days that it touches. That pays once a day's bars fill a large file.
-    """
+    """Pace of a stream. Without `poll_seconds` it works off the files at hand and then stops."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
-    daily_partitions: bool = False

@@ -4,24 +4,11 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that mark a headline as good or bad news for the stock.
-_POSITIVE = "above beat bullish buy growth outperform positive raised strong upgrade"
-_NEGATIVE = "bearish below cut decline downgrade miss negative sell underperform weak"
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Lower-case keywords. They also match inside longer words: `beats`, but also `executive`."""
-
-    positive: tuple[str, ...] = tuple(_POSITIVE.split())
-    negative: tuple[str, ...] = tuple(_NEGATIVE.split())
-
 
 def count_keywords(text: Column, keywords: Iterable[str]) -> Column:
     """Occurrences of the keywords in a non-null text, each keyword counted on its own.

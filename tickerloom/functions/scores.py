@@ -10,6 +10,16 @@ from tickerloom.config import Blend
 
 BOUNCE_INPUTS = ("rsi_5", "ret_20d", "vol_spike", "close_in_range", "sector_breadth")
 MOMENTUM_INPUTS = ("ret_3d", "vol_spike", "rsi_5", "sector_breadth", "rank_in_sector")
+# What an input counts as if a table has no such column.
+NEUTRAL_INPUTS = {
+    "ret_3d": 0.0,
+    "ret_20d": 0.0,
+    "vol_spike": 1.0,
+    "rsi_5": 50.0,
+    "close_in_range": 0.5,
+    "sector_breadth": 0.5,
+    "rank_in_sector": 0.5,
+}
 
 # Signs that a fall is about to reverse, with the points that each is worth out of 100.
 _BOUNCE_POINTS = {

@@ -13,20 +13,26 @@ SHORT = "short"
 
 
 def trade_side(rules: TradeRules = TradeRules()) -> Column:
-    """`buy`, `short` or null for a ranked stock.
-
-    A buy is near the top and has a high score or a likely bounce. A short is near the bottom, has
-    a low score, has not crashed already and is not likely to bounce.
-    """
-    rank, score, bounce = F.col("cross_rank"), F.col("score"), F.col("bounce_score")
-    buy = (rank >= rules.buy_rank) & ((score > rules.buy_score) | (bounce > rules.buy_bounce))
-    short = (
-        (rank <= rules.short_rank)
-        & (score < rules.short_score)
+    """`buy`, `short` or null for a ranked stock."""
+    buy = is_buy(F.lit(rules.buy_rank), F.lit(rules.buy_score), rules)
+    short = is_short(F.lit(rules.short_rank), F.lit(rules.short_score), rules)
+    return F.when(buy, BUY).when(short, SHORT)
+
+
+def is_buy(rank_limit: Column, score_limit: Column, rules: TradeRules) -> Column:
+    """A buy is near the top and has a high score or a likely bounce."""
+    promising = (F.col("score") > score_limit) | (F.col("bounce_score") > rules.buy_bounce)
+    return (F.col("cross_rank") >= rank_limit) & promising
+
+
+def is_short(rank_limit: Column, score_limit: Column, rules: TradeRules) -> Column:
+    """A short is near the bottom, has a low score, has not crashed and is unlikely to bounce."""
+    return (
+        (F.col("cross_rank") <= rank_limit)
+        & (F.col("score") < score_limit)
         & (F.col("ret_20d") > rules.short_drawdown)
-        & (bounce <= rules.short_bounce)
+        & (F.col("bounce_score") <= rules.short_bounce)
     )
-    return F.when(buy, BUY).when(short, SHORT)
 
 
 def confidence() -> Column:

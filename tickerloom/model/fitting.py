@@ -2,7 +2,8 @@
 
 MLlib boosts two classes only, so each quintile is boosted against the other four, and the five
 ensembles are joined into one `TreeModel`. MLlib has no L1 or L2 penalty on leaves; depth, leaf size
-and feature sampling restrain the trees.
+and feature sampling restrain the trees. It does not apply the learning rate to the first tree of an
+ensemble, which therefore sets the starting scores and dominates a short fit.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import MODEL_FEATURES, N_CLASSES
-from tickerloom.config import FitSettings
+from tickerloom.config import FitSettings, default_fit
 from tickerloom.errors import NoTrainingRows
 from tickerloom.model.metrics import measure
 from tickerloom.model.trees import Tree, TreeModel
@@ -56,15 +57,16 @@ class Validation:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A model with the record of how it was made and how it did."""
+    """A model with the record of how it was made, unless it was imported, and how it did."""
 
     model: TreeModel
-    settings: FitSettings
+    settings: FitSettings | None
     validation: Validation
 
 
-def fit_and_validate(split: Split, settings: FitSettings = FitSettings()) -> FittedModel:
+def fit_and_validate(split: Split, settings: FitSettings | None = None) -> FittedModel:
     """Fit on the earlier rows only, measure on the later ones and log the figures."""
+    settings = settings or default_fit()
     model = fit_model(split.train, split.n_train, settings)
     figures = measure(split.validation, model).first()
     validation = Validation(split.n_train, split.n_validation, figures.accuracy, figures.hit_rate)
@@ -73,11 +75,11 @@ def fit_and_validate(split: Split, settings: FitSettings = FitSettings()) -> Fit
     return FittedModel(model, settings, validation)
 
 
-def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings = FitSettings()) -> TreeModel:
+def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings | None = None) -> TreeModel:
     """Fit on all `n_rows` rows of `labelled`. The five classes are boosted side by side."""
     if not n_rows:
         raise NoTrainingRows("no complete, labelled row is left to train on")
-    spark = labelled.sparkSession
+    spark, settings = labelled.sparkSession, settings or default_fit()
     # MLlib cuts the lineage of a long fit with checkpoints there, and needs the folder to be set.
     checkpoint_root(spark)
     tasks = math.ceil(n_rows / _ROWS_PER_TASK)

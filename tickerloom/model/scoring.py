@@ -30,11 +30,11 @@ def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
 
     `rows` has the model's features as columns, or some of them in `PACKED_FEATURES`.
     """
-    sent = _feature_columns(rows, model)
+    sent = feature_columns(rows, model)
 
     @F.arrow_udf(_PREDICTED)
     def predict(*columns: pa.Array) -> pa.Array:
-        inputs = _model_inputs(pa.record_batch(list(columns), names=sent), model)
+        inputs = model_inputs(pa.record_batch(list(columns), names=sent), model)
         raw = np.zeros((N_CLASSES, len(columns[0])))
         probabilities = _softmax(_add_leaves(raw, model.trees, inputs))
         likeliest = probabilities.argmax(axis=0).astype(np.int32)
@@ -60,7 +60,7 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.arange(N_CLASSES**2)
         for batch in batches:
-            inputs, truth = _model_inputs(batch, model), batch["quintile"].to_numpy()
+            inputs, truth = model_inputs(batch, model), batch["quintile"].to_numpy()
             raw = np.zeros((N_CLASSES, len(truth)))
             for round_no, trees in stages:
                 probabilities = _softmax(_add_leaves(raw, trees, inputs))
@@ -77,17 +77,19 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
                     }
                 )
 
-    sent = labelled.selectExpr(*_feature_columns(labelled, model), "quintile")
+    sent = labelled.selectExpr(*feature_columns(labelled, model), "quintile")
     return sent.mapInArrow(tally, _TALLY).where("count > 0")
 
 
-def _feature_columns(rows: DataFrame, model: TreeModel) -> list[str]:
+def feature_columns(rows: DataFrame, model: TreeModel) -> list[str]:
+    """The columns of `rows` that hold the model's inputs."""
     if PACKED_FEATURES not in rows.columns:
         return list(model.features)
     return [PACKED_FEATURES, *(name for name in model.features if name not in TICKER_FEATURES)]
 
 
-def _model_inputs(batch: pa.RecordBatch, model: TreeModel) -> list[np.ndarray]:
+def model_inputs(batch: pa.RecordBatch, model: TreeModel) -> list[np.ndarray]:
+    """One array per feature of the model, from a batch of its `feature_columns`."""
     unpacked = unpack(batch[PACKED_FEATURES]) if PACKED_FEATURES in batch.column_names else {}
     return [
         unpacked[name] if name in unpacked else batch[name].to_numpy(zero_copy_only=False)
@@ -95,11 +97,15 @@ def _model_inputs(batch: pa.RecordBatch, model: TreeModel) -> list[np.ndarray]:
     ]
 
 
+def leaves_reached(tree: Tree, inputs: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of the leaf at which each row ends."""
+    return np.broadcast_to(_leaf_reached(tree, tree.root, inputs), len(inputs[0]))
+
+
 def _add_leaves(raw: np.ndarray, trees: Iterable[Tree], inputs: Sequence[np.ndarray]) -> np.ndarray:
     """Add, in place, each tree's leaf values to the raw scores of its class."""
     for tree in trees:
-        root = 0 if tree.split_feature else -1
-        raw[tree.class_no] += np.take(tree.leaf_value, _leaf_reached(tree, root, inputs))
+        raw[tree.class_no] += np.take(tree.leaf_value, leaves_reached(tree, inputs))
     return raw
 
 

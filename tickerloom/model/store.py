@@ -40,8 +40,8 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
         saved = json.loads(files.read_text(spark, path))
         trees = [Tree(**tree) for tree in saved["model"]["trees"]]
         model = TreeModel(trees, tuple(saved["model"]["features"]))
-        settings, validation = FitSettings(**saved["settings"]), Validation(**saved["validation"])
-        return FittedModel(model, settings, validation)
+        settings = saved["settings"] and FitSettings(**saved["settings"])
+        return FittedModel(model, settings, Validation(**saved["validation"]))
     except (KeyError, TypeError, ValueError) as error:
         raise InvalidModel(f"{path} is not a saved model") from error
 

@@ -32,6 +32,10 @@ class Tree:
     right_child: Sequence[int]
     leaf_value: Sequence[float]
 
+    @property
+    def root(self) -> int:
+        return 0 if self.split_feature else -1
+
 
 @dataclass(frozen=True)
 class TreeModel:

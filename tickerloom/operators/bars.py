@@ -53,23 +53,25 @@ def seen_on(versions: DataFrame, run_date: date) -> DataFrame:
     return versions.where(day.between(F.col("seen_from"), F.coalesce("seen_until", day)))
 
 
-def restatements(bars: DataFrame, downloaded: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per download and ticker, how its closes differ from those of `bars` by more than `tolerance`.
+def restatements(replacing: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per download and ticker, how its closes differ from the `old_close` that each replaces.
 
-    `factor` is the typical ratio of new to old close. A history that is `rescaled`, as after a
-    split, has the same ratio on every changed date; anything else looks like a correction.
+    A close has changed if it differs by more than `tolerance`, and `factor` is the typical ratio of
+    new to old among those. A history is `rescaled`, as after a split, if every compared date up to
+    the last changed one moved by the same ratio; anything else looks like a correction.
     """
-    old = bars.where("close > 0").selectExpr(*BAR_KEY, "close AS old_close")
-    ratio = F.col("close") / F.col("old_close")
-    compared = downloaded.where("close > 0").join(old, list(BAR_KEY))
-    changes = compared.withColumn("ratio", F.when(F.abs(ratio - 1) > tolerance, ratio))
+    compared = derive(replacing.where("close > 0 AND old_close > 0"), {"r": "close / old_close"})
+    changes = derive(compared, {"ratio": f"IF(abs(r - 1) > {tolerance}D, r, NULL)"})
+    last_changed = "max(IF(ratio IS NULL, NULL, date))"
+    no_gap = f"coalesce(min(IF(ratio IS NULL, date, NULL)) > {last_changed}, true)"
+    same_ratio = f"max(ratio) / min(ratio) - 1 <= {tolerance}D"
     figures = {
         "n_compared": "count(*)",
         "n_changed": "count(ratio)",
         "first_changed": "min(IF(ratio IS NULL, NULL, date))",
-        "last_changed": "max(IF(ratio IS NULL, NULL, date))",
+        "last_changed": last_changed,
         "factor": "exp(avg(ln(ratio)))",
-        "rescaled": f"count(ratio) > 1 AND max(ratio) / min(ratio) - 1 <= {tolerance}",
+        "rescaled": f"count(ratio) > 1 AND {no_gap} AND {same_ratio}",
     }
     return summarise(changes, ["file_id", "ticker"], figures).where("n_changed > 0")
 

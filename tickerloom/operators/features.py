@@ -15,7 +15,7 @@ from tickerloom.columns import (
     PRICE_FIELDS,
     TICKER_FEATURES,
 )
-from tickerloom.config import GuardRules
+from tickerloom.config import LABEL_HORIZON, GuardRules, RunSettings
 from tickerloom.errors import NoEligibleTickers
 from tickerloom.frames import derive
 from tickerloom.functions.scores import BOUNCE_INPUTS, bounce_score
@@ -48,15 +48,17 @@ _MADE_FROM = {
 _ROW = (*BAR_KEY, "sector")
 
 
-def ticker_indicators(bars: DataFrame, columns: Sequence[str] = TICKER_FEATURES) -> DataFrame:
+def ticker_indicators(
+    bars: DataFrame, columns: Sequence[str] = TICKER_FEATURES, horizon: int = LABEL_HORIZON
+) -> DataFrame:
     """Ticker, date and the named rolling or smoothed indicators, in one shuffle by ticker."""
-    return select_indicators(with_rolling_indicators(bars), [*BAR_KEY, *columns])
+    return select_indicators(with_rolling_indicators(bars, horizon), [*BAR_KEY, *columns])
 
 
 def bar_features(
     eligible: DataFrame,
     columns: Sequence[str] = MODEL_FEATURES,
-    guards: GuardRules = GuardRules(),
+    settings: RunSettings = RunSettings(),
     require_rows: bool = False,
 ) -> DataFrame:
     """Ticker, date, sector and the named `columns` for every eligible bar.
@@ -66,9 +68,9 @@ def bar_features(
     so the narrow passes for sector figures and quintile edges don't repeat it.
     """
     needed = _with_inputs(["bar_no", *columns])
-    rolled = with_rolling_indicators(eligible)
+    rolled = with_rolling_indicators(eligible, settings.horizon)
     if "recent_move" in needed:
-        rolled = with_recent_move(rolled, guards)
+        rolled = with_recent_move(rolled, settings.guards)
     own = [name for name in needed if name not in _MADE_FROM]
     rows = history = stage(select_indicators(rolled, [*_ROW, *own]), "indicators")
     n_tickers = _count_tickers(history, require_rows)
@@ -121,23 +123,28 @@ def latest_features(
     )
 
 
-def labelled_features(eligible: DataFrame, require_rows: bool = False) -> DataFrame:
+def labelled_features(
+    eligible: DataFrame,
+    settings: RunSettings = RunSettings(),
+    require_rows: bool = False,
+    also: Sequence[str] = (),
+) -> DataFrame:
     """The bars that have all model features, with their labels where those are known.
 
     Incomplete bars drop out last, so they still shape sector figures and quintile edges. A bar with
     its own features always has sector figures and a rank too.
     """
-    columns = [*MODEL_FEATURES, "forward_return", "label_date", "quintile"]
-    rows = bar_features(eligible, columns, require_rows=require_rows)
+    columns = [*MODEL_FEATURES, "forward_return", "label_date", "quintile", *also]
+    rows = bar_features(eligible, columns, settings, require_rows)
     return rows.dropna(subset=list(TICKER_FEATURES))
 
 
 def scorable_bars(
-    eligible: DataFrame, columns: Sequence[str] = (), guards: GuardRules = GuardRules()
+    eligible: DataFrame, columns: Sequence[str] = (), settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """The same bars in the compact form that suffices to apply a model, with further `columns`."""
     inputs = dict.fromkeys([PACKED_FEATURES, *PEER_FEATURES, *CONTEXT_FEATURES, *columns])
-    return bar_features(eligible, list(inputs), guards).where(f"{PACKED_FEATURES} IS NOT NULL")
+    return bar_features(eligible, list(inputs), settings).where(f"{PACKED_FEATURES} IS NOT NULL")
 
 
 def trainable(labelled: DataFrame) -> DataFrame:

@@ -67,9 +67,8 @@ def latest_moves(bars: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame
     return _with_move_reason(moves)
 
 
-def all_moves(bars: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame:
-    """One row per abnormal move in the whole history, once a ticker has enough bars."""
-    rolled = with_rolling_indicators(bars).where(F.col("bar_no") >= rules.move_min_bars)
+def described_moves(rolled: DataFrame, rules: GuardRules = GuardRules()) -> DataFrame:
+    """One row, with its `reason`, per abnormal move among bars with their rolling indicators."""
     return _with_move_reason(rolled.where(is_abnormal_move(rules)).select("ticker", *MOVE_FIELDS))
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tickerloom.config import LABEL_HORIZON
 from tickerloom.frames import derive
 from tickerloom.functions.series import (
     ALONG_TICKER,
@@ -28,7 +29,6 @@ from tickerloom.functions.series import (
 
 # Added to divisors that are zero on flat prices.
 EPSILON = 1e-10
-LABEL_HORIZON = 5
 # No indicator here looks further back than this many bars before its own.
 LONGEST_LOOKBACK = 20
 
@@ -45,8 +45,6 @@ _BAR_TERMS = {
 _NEIGHBOURS = {
     "bar_no": BAR_NO,
     "last_bar_no": f"count(*) {WHOLE_TICKER}",
-    "label_date": f"lead(date, {LABEL_HORIZON}) {ALONG_TICKER}",
-    "label_close": f"lead(close, {LABEL_HORIZON}) {ALONG_TICKER}",
     **lags("close", [*_DAYS, *_RETURN_HORIZONS]),
     **lags("volume", [*_DAYS, 5]),
     **lags("traded", _DAYS),
@@ -108,16 +106,17 @@ _COMPOSITE_INDICATORS = {
 }
 
 
-def with_rolling_indicators(bars: DataFrame) -> DataFrame:
+def with_rolling_indicators(bars: DataFrame, horizon: int = LABEL_HORIZON) -> DataFrame:
     """Add every fixed-length indicator, the forward return, and the bar's place in its history.
 
     `bars` has one row per ticker and date, each with a close. `bar_no` counts from 1, and
     `bars_after` is 0 on a ticker's last bar. Select the columns that you need; Spark drops the
     work for the others.
     """
+    label = {f"label_{c}": f"lead({c}, {horizon}) {ALONG_TICKER}" for c in ("date", "close")}
     # Each step may use the columns of those before it. The short indicators come before the second
     # window because, all in one stage, the formulas outgrow the largest method the JVM compiles.
-    first_window = [_BAR_TERMS, _NEIGHBOURS, _WEEK, _WEEK_SCATTER | _SHORT_INDICATORS]
+    first_window = [_BAR_TERMS, _NEIGHBOURS | label, _WEEK, _WEEK_SCATTER | _SHORT_INDICATORS]
     second_window = [_EARLIER_WEEKS, _MONTH, _MONTH_DEVIATION, _LONG_INDICATORS]
     derived = reduce(derive, [*first_window, *second_window, _COMPOSITE_INDICATORS], bars)
     places = ["bar_no", "int(last_bar_no - bar_no) AS bars_after", "label_date"]

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.config import Blend
 from tickerloom.functions.numeric import count_below
-from tickerloom.functions.scores import blended_score, momentum_score
-from tickerloom.functions.signals import matching_tags, signal_text
+from tickerloom.functions.scores import NEUTRAL_INPUTS, blended_score, bounce_score, momentum_score
+from tickerloom.functions.signals import SIGNAL_INPUTS, matching_tags, signal_text
 from tickerloom.model.scoring import with_predictions
 from tickerloom.model.trees import TreeModel
 from tickerloom.operators.ranking import with_percentile, with_position
 from tickerloom.storage.scratch import stage
 
+RULE_INPUTS = tuple(dict.fromkeys([*NEUTRAL_INPUTS, *SIGNAL_INPUTS]))
+
 
 def with_scores(features: DataFrame, model: TreeModel, blend: Blend = Blend()) -> DataFrame:
     """Add the model's predictions, `momentum` and the blended `score` to complete rows."""
@@ -30,6 +32,18 @@ def with_signal(features: DataFrame) -> DataFrame:
     return features.withColumn("tags", matching_tags()).withColumns(explained).drop("tags")
 
 
+def with_rule_scores(features: DataFrame) -> DataFrame:
+    """Add `momentum`, `bounce_score` and `signal` to a table that may lack any of their inputs.
+
+    An absent column counts as its neutral value and matches no tag. A null in a column that exists
+    is never replaced.
+    """
+    absent = [name for name in RULE_INPUTS if name not in (*features.columns, "bounce_score")]
+    neutral = {name: F.lit(NEUTRAL_INPUTS.get(name)).cast("double") for name in absent}
+    scores = {"momentum": momentum_score(), "bounce_score": bounce_score()}
+    return with_signal(features.withColumns(neutral).withColumns(scores)).drop("n_tags", *absent)
+
+
 def with_cross_rank(scored: DataFrame, *by: str, group_bound: int | None = None) -> DataFrame:
     """Add each row's exact percentile by `score` within its group."""
     return with_percentile(scored, "score", by, "cross_rank", group_bound)

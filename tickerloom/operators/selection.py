@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.config import TradeRules
+from tickerloom.config import Lexicon, TradeRules
 from tickerloom.frames import top_rows
 from tickerloom.functions.trades import SHORT, best_first, confidence, trade_side
 from tickerloom.operators.regime import VOLATILE_DOWN
@@ -32,7 +32,10 @@ def with_short_cap(
 
 
 def with_page_sentiment(
-    chosen: DataFrame, pages: DataFrame, rules: TradeRules = TradeRules()
+    chosen: DataFrame,
+    pages: DataFrame,
+    rules: TradeRules = TradeRules(),
+    lexicon: Lexicon = Lexicon(),
 ) -> DataFrame:
     """Add `shortlisted` and set `sentiment_score`, which informs the reader and changes no pick.
 
@@ -40,7 +43,7 @@ def with_page_sentiment(
     both broadcasts, and only its tickers' pages get past the scan.
     """
     shortlist = top_rows(chosen, ["side"], ["ord"], rules.sentiment_shortlist).select("ticker")
-    tones = latest_page_tone(pages.join(F.broadcast(shortlist), "ticker", "left_semi"))
+    tones = latest_page_tone(pages.join(F.broadcast(shortlist), "ticker", "left_semi"), lexicon)
     scored = shortlist.join(tones, "ticker", "left").selectExpr(
         "ticker", "true AS shortlisted", "sentiment_score"
     )

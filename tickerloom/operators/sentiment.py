@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import time
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
-from tickerloom.frames import latest_rows
+from tickerloom.config import Lexicon
 from tickerloom.functions.clock import first_run_date
-from tickerloom.functions.keywords import Lexicon, count_keywords, sentiment_score
+from tickerloom.functions.keywords import count_keywords, sentiment_score
 from tickerloom.operators.universe import sector_group
 from tickerloom.sources.pages import headlines_of_page
-from tickerloom.storage import files
+from tickerloom.storage.scratch import stage
 
 TONE_COUNTS = ("n_headlines", "positive", "negative")
 PAGE_RECENCY = ("fetched_at", "page_id")
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
-# Spark does not split a file into pieces smaller than this.
-_SMALL_FILE_BYTES = 4 * 2**20
 
 
 def headline_counts(
@@ -47,7 +44,7 @@ def total_tone(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def extract_headlines(pages: DataFrame) -> DataFrame:
     """One row per headline of every page that was fetched successfully."""
-    parsed = _spread(pages).select("page_id", "ticker", headlines_of_page().alias("headlines"))
+    parsed = pages.select("page_id", "ticker", headlines_of_page().alias("headlines"))
     # The outer form keeps Spark from testing for empty lists first, which would parse twice.
     links = parsed.select("*", F.posexplode_outer("headlines").alias("place", "headline"))
     return links.where("place IS NOT NULL").selectExpr(
@@ -57,7 +54,7 @@ def extract_headlines(pages: DataFrame) -> DataFrame:
 
 def with_page_tone(pages: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Replace each page's `html` by its `TONE_COUNTS` and `sentiment_score`."""
-    parsed = _spread(pages).withColumn("headlines", headlines_of_page())
+    parsed = pages.withColumn("headlines", headlines_of_page())
     # No keyword holds a line break, so none can match across two headlines.
     texts = parsed.withColumns(
         {"text": F.array_join("headlines", "\n"), "n_headlines": F.size("headlines").cast("bigint")}
@@ -67,12 +64,20 @@ def with_page_tone(pages: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
 
 
 def latest_page_tone(pages: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
-    """The tone of each ticker's latest page, even if that fetch failed. No other page is parsed."""
-    toned = with_page_tone(latest_rows(pages, ["ticker"], PAGE_RECENCY), lexicon)
+    """The tone of each ticker's latest page, even if that fetch failed. No other page is parsed.
+
+    The latest pages are picked without reading any HTML, and staged, so that Spark can tell whether
+    their ids are few enough to be broadcast.
+    """
+    newest = F.max(F.struct(*PAGE_RECENCY))["page_id"].alias("page_id")
+    latest = stage(pages.groupBy("ticker").agg(newest).select("page_id"), "latest-pages")
+    toned = with_page_tone(pages.join(latest, "page_id", "left_semi"), lexicon)
     return toned.select("ticker", "page_id", *TONE_COUNTS, "sentiment_score")
 
 
-def tone_by_next_bar(headlines: DataFrame, returns: DataFrame, run_time: time) -> DataFrame:
+def tone_by_next_bar(
+    headlines: DataFrame, returns: DataFrame, run_time: time, lexicon: Lexicon = Lexicon()
+) -> DataFrame:
     """The tone of the headlines that were new at each bar's run, with its `forward_return`.
 
     Headlines are first summed per ticker and day, so the busiest ticker is no larger than its
@@ -80,7 +85,7 @@ def tone_by_next_bar(headlines: DataFrame, returns: DataFrame, run_time: time) -
     looks up the next bar: an as-of join without pairing every headline with every later bar.
     """
     usable = headlines.withColumn("date", first_run_date(F.col("received_at"), run_time))
-    days = _summed(headline_counts(usable, BAR_KEY), BAR_KEY)
+    days = _summed(headline_counts(usable, BAR_KEY, lexicon), BAR_KEY)
     bars = returns.select(*BAR_KEY, "forward_return", F.col("date").alias("bar_date"))
     from_now_on = Window.partitionBy("ticker").orderBy(F.desc("date"))
     timeline = days.unionByName(bars, allowMissingColumns=True)
@@ -134,14 +139,3 @@ def _with_keyword_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _summed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in TONE_COUNTS))
-
-
-def _spread(pages: DataFrame) -> DataFrame:
-    """Deal out a small input. Pages compress so well that one small file is a lot of parsing."""
-    if pages.isStreaming:
-        return pages
-    spark, paths = pages.sparkSession, [unquote(uri) for uri in pages.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) < cores and sum(files.size(spark, p) for p in paths) < cores * _SMALL_FILE_BYTES:
-        return pages.repartition(cores, "page_id")
-    return pages

@@ -19,13 +19,25 @@ from tickerloom.functions.numeric import finite_sql
 from tickerloom.operators.packing import PACKED_FEATURES, pack
 from tickerloom.operators.rolling import EPSILON
 
+# A bar on which `KNOWN` + "n_bars" is set brings its `SMOOTHING_STATE` along, under that prefix, and
+# later bars go on from there. Such bars must number `WARM_UP_BARS` or start with the ticker's first.
+KNOWN = "known_"
+SMOOTHING_STATE = ("gain_5", "loss_5", "gain_14", "loss_14", "atr_5", "atr_14", "atr_20")
+WARM_UP_BARS = 20
+
 _INPUTS = ("bar_no", "close", "close_change", "true_range")
 _ROWS_PER_STEP = 50_000
 
 SMOOTHED_INDICATORS: dict[str, Callable[[_Histories], np.ndarray]] = {
     "rsi_5": lambda bars: bars.relative_strength(5),
     "rsi_14": lambda bars: bars.relative_strength(14),
+    "gain_5": lambda bars: bars.average_move("gain", 5),
+    "loss_5": lambda bars: bars.average_move("loss", 5),
+    "gain_14": lambda bars: bars.average_move("gain", 14),
+    "loss_14": lambda bars: bars.average_move("loss", 14),
+    "atr_5": lambda bars: bars.average_range(5),
     "atr_14": lambda bars: bars.average_range(14),
+    "atr_20": lambda bars: bars.average_range(20),
     "atr_pct": lambda bars: bars.average_range(14) / (bars.close + EPSILON),
     "vol_compression": lambda bars: bars.average_range(5) / (bars.average_range(20) + EPSILON),
 }
@@ -49,7 +61,8 @@ def select_indicators(rolled: DataFrame, columns: Sequence[str]) -> DataFrame:
             yield from pa.table(list(values), names=list(columns)).to_batches()
 
     to_pack = TICKER_FEATURES if PACKED_FEATURES in columns else ()
-    sent = {*BAR_KEY, *carried, *to_pack, *_INPUTS}
+    known = (name for name in rolled.columns if name.startswith(KNOWN))
+    sent = {*BAR_KEY, *carried, *to_pack, *known, *_INPUTS}
     inputs = rolled.selectExpr(*(name for name in rolled.columns if name in sent))
     types = {**dict.fromkeys(SMOOTHED_INDICATORS, "double"), PACKED_FEATURES: "binary"}
     types.update(inputs.dtypes)
@@ -87,6 +100,9 @@ class _Histories:
         # steps[k] lists the rows that are bar k + 1 of their ticker; the row before each is bar k.
         by_age = np.argsort(self.bar_no, kind="stable")
         self.steps = np.split(by_age, np.bincount(self.bar_no).cumsum()[1:-1])
+        if f"{KNOWN}n_bars" in table.column_names:
+            is_new = table[f"{KNOWN}n_bars"].is_null().to_numpy()
+            self.steps = [rows[is_new[rows]] for rows in self.steps]
 
     def column(self, name: str) -> pa.ChunkedArray:
         if name == PACKED_FEATURES:
@@ -98,17 +114,21 @@ class _Histories:
 
     def relative_strength(self, n: int) -> np.ndarray:
         """Smoothed gains against smoothed losses, from 0 to 100; missing before bar `n`."""
-        gain, loss = np.zeros((2, len(self.change)))
-        for smoothed, moves in ((gain, self.change), (loss, -self.change)):
-            shares = np.maximum(moves, 0) / n
-            for rows in self.steps[1:]:
-                smoothed[rows] = (1 - 1 / n) * smoothed[rows - 1] + shares[rows]
+        gain, loss = self.average_move("gain", n), self.average_move("loss", n)
         strength = np.where(loss == 0, 100.0, 100 - 100 / (1 + gain / loss))
         return np.where(self.bar_no < n, np.nan, strength)
 
+    def average_move(self, kind: str, n: int) -> np.ndarray:
+        """The smoothed `gain` or `loss` from close to close, starting from 0."""
+        shares = np.maximum(self.change if kind == "gain" else -self.change, 0) / n
+        average = self._known_or_zero(f"{kind}_{n}")
+        for rows in self.steps[1:]:
+            average[rows] = (1 - 1 / n) * average[rows - 1] + shares[rows]
+        return average
+
     def average_range(self, n: int) -> np.ndarray:
         """0 before bar `n`, then the mean true range so far, then smoothed up to the first gap."""
-        average = np.zeros(len(self.true_range))
+        average = self._known_or_zero(f"atr_{n}")
         if len(self.steps) >= n:
             rows = self.steps[n - 1]
             opening = self.true_range[rows + np.arange(1 - n, 1)[:, None]]
@@ -116,3 +136,9 @@ class _Histories:
         for rows in self.steps[n:]:
             average[rows] = (average[rows - 1] * (n - 1) + self.true_range[rows]) / n
         return average
+
+    def _known_or_zero(self, name: str) -> np.ndarray:
+        if KNOWN + name not in self.table.column_names:
+            return np.zeros(len(self.table))
+        is_known = self.table[f"{KNOWN}n_bars"].is_valid().to_numpy()
+        return np.where(is_known, self.table[KNOWN + name].to_numpy(), 0.0)

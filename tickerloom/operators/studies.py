@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
 from tickerloom.config import Blend, GuardRules, TradeRules
+from tickerloom.frames import small_frame
 from tickerloom.functions.scores import blended_score
 from tickerloom.functions.signals import matching_tags, tags_or_default
-from tickerloom.functions.trades import BUY, in_bottom_quintiles, in_top_quintiles
+from tickerloom.functions.trades import BUY, in_bottom_quintiles, in_top_quintiles, is_buy, is_short
 from tickerloom.operators.guards import is_abnormal_move
 from tickerloom.operators.ranking import exact_quantiles
 from tickerloom.operators.scoring import with_cross_rank
 
+_LIMITS = ["side", "tail_pct", "score_pct"]
 _DECILES = 10
 _PERCENTILES = (5, 25, 50, 75, 95)
 _SKETCH_ACCURACY = 500
@@ -23,16 +25,38 @@ _SKETCH_ACCURACY = 500
 
 def outcomes_by_side(picks: DataFrame) -> DataFrame:
     """Per side, confidence and regime, how the picks with a known `quintile` did."""
-    on_target = F.when(F.col("side") == BUY, in_top_quintiles("quintile")).otherwise(
-        in_bottom_quintiles("quintile")
-    )
-    judged_return = F.when(F.col("quintile").isNotNull(), F.col("forward_return"))
-    return picks.groupBy("side", "confidence", "regime_name").agg(
-        F.count("*").alias("n_picks"),
-        F.count("quintile").alias("n_judged"),
-        F.avg(judged_return).alias("mean_forward_return"),
-        _share(on_target).alias("hit_rate"),
+    groups = picks.groupBy("side", "confidence", "regime_name")
+    return groups.agg(F.count("*").alias("n_picks"), *_trade_outcomes())
+
+
+def outcomes_by_limits(
+    rankings: DataFrame, limits: Sequence[tuple[str, int, int]], rules: TradeRules = TradeRules()
+) -> DataFrame:
+    """Exactly one row per (side, tail_pct, score_pct): its candidates, and how they fared.
+
+    The two percentages stand in for that side's limits on rank and score in `rules`. A row is
+    repeated only for the limits that it meets, and those repeats are summed before the shuffle.
+    """
+
+    def is_met(limit: Column) -> Column:
+        buy = is_buy((100 - limit.tail_pct) / 100, limit.score_pct / 100, rules)
+        short = is_short(limit.tail_pct / 100, limit.score_pct / 100, rules)
+        return F.when(limit.side == BUY, buy).otherwise(short)
+
+    tried = small_frame(rankings.sparkSession, limits, "side string, tail_pct int, score_pct int")
+    widest = max(tail_pct for _, tail_pct, _ in limits)
+    outcomes = (
+        rankings.where(f"cross_rank <= {widest} / 100 OR cross_rank >= {100 - widest} / 100")
+        .withColumn("limits", tried.agg(F.collect_list(F.struct(*_LIMITS))).scalar())
+        .select("date", "quintile", "forward_return", F.inline(F.filter("limits", is_met)))
+        .groupBy(_LIMITS)
+        .agg(
+            F.count("*").alias("n_candidates"),
+            F.count_distinct("date").alias("n_dates"),
+            *_trade_outcomes(),
+        )
     )
+    return tried.join(outcomes, _LIMITS, "left").fillna(0, ["n_candidates", "n_dates", "n_judged"])
 
 
 def returns_by_decile(rankings: DataFrame) -> DataFrame:
@@ -133,6 +157,19 @@ def estimate_percentiles(features: DataFrame, indicators: Sequence[str]) -> Data
     )
 
 
+def _trade_outcomes() -> list[Column]:
+    """Aggregates over the trades with a known `quintile`. A hit is one in its side's two best."""
+    on_target = F.when(F.col("side") == BUY, in_top_quintiles("quintile")).otherwise(
+        in_bottom_quintiles("quintile")
+    )
+    judged_return = F.when(F.col("quintile").isNotNull(), F.col("forward_return"))
+    return [
+        F.count("quintile").alias("n_judged"),
+        F.avg(judged_return).alias("mean_forward_return"),
+        _share(on_target).alias("hit_rate"),
+    ]
+
+
 def _share(condition: Column) -> Column:
     """The share of the rows that meet a condition, among those on which it is not null."""
     return F.avg(condition.cast("double"))

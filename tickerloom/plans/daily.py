@@ -1,34 +1,46 @@
 """The jobs of the daily run: rank the stocks, choose the picks and publish them.
 
-They score with the model saved at `model_path` or, without one, with the `model_trees` table. Those
-that take a `listing_path` fall back on the standby ticker list if that listing can't be read.
+They score with the model saved at `model_path` or, without one, with the `model_trees` table. All
+fall back on the standby ticker list if the listing can't be read, and `inputs` can point them at
+another listing or at stored bars.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import RANKING_COLUMNS
-from tickerloom.config import TRIAL_FIT, FitSettings, RunSettings
+from tickerloom.config import FitSettings, Lexicon, RunInputs, RunSettings
 from tickerloom.dates import monday_of, weekdays
 from tickerloom.frames import with_constants
-from tickerloom.model.fitting import FittedModel
-from tickerloom.model.store import MODEL_FILE, train_or_load
+from tickerloom.model.fitting import FittedModel, fit_and_validate
+from tickerloom.model.store import MODEL_FILE, load_model, save_model
 from tickerloom.operators.bars import bar_versions, seen_on
+from tickerloom.operators.features import trainable
 from tickerloom.operators.scoring import with_approximate_cross_rank
+from tickerloom.operators.split import split_in_time
 from tickerloom.parallel import JobPool, map_concurrently
 from tickerloom.plans.market import Market, open_market
 from tickerloom.plans.run import DailyRun
-from tickerloom.plans.training import train_on
+from tickerloom.sources.tables import has_table
+from tickerloom.storage import files
 from tickerloom.storage.run_history import RunHistory
-from tickerloom.storage.scratch import output_folder, scratch_scope, stage
+from tickerloom.storage.scratch import keeping_result_only, output_folder, scratch_scope, stage
 from tickerloom.storage.sinks import write_csv, write_document, write_table
 
+# A briefing shows more picks than the report, and counts only the most outspoken keywords.
+BRIEFING_SETTINGS = RunSettings(
+    picks_per_side=10,
+    lexicon=Lexicon(
+        positive=("upgrade", "beat", "strong", "buy", "bullish"),
+        negative=("downgrade", "miss", "weak", "sell", "bearish"),
+    ),
+)
+
 _REPORT_FILE = "report.json"
 _PAST_RANKINGS = "ticker string, bar_date date, regime_name string, score double, cross_rank double"
 
@@ -39,31 +51,56 @@ def train_and_score(
     data_dir: str,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
-    fit: FitSettings = TRIAL_FIT,
+    fit: FitSettings | None = None,
     force_training: bool = False,
     json_report: bool = False,
-    listing_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Train, validate and save a model if there is none yet, then rank every tradable stock.
 
     The model is `model.json` in the output folder; `force_training` replaces it. The rankings carry
-    its validation `accuracy` and `hit_rate`. With `json_report` the day's report is published too.
+    its validation `accuracy` and `hit_rate`. Every run replaces `rankings`, `rankings_csv`, `picks`
+    and `blocked`. With `json_report` the day's report is published too.
     """
     out = output_folder(spark, output_dir)
-    market = open_market(spark, data_dir, settings, listing_path)
+    market, path = open_market(spark, data_dir, settings, inputs), f"{out}/{MODEL_FILE}"
+    if force_training or not files.exists(spark, path):
+        market, fitted = _train(market, fit, path)
+    else:
+        fitted = load_model(spark, path)
+    rankings = _publish_all(DailyRun.score(market, fitted.model), out, json_report)
+    checked = fitted.validation
+    return with_constants(rankings, {"accuracy": checked.accuracy, "hit_rate": checked.hit_rate})
 
-    @cache
-    def fitted() -> FittedModel:
-        path = f"{out}/{MODEL_FILE}"
-        return train_or_load(spark, path, lambda: train_on(market, fit), force_training)[0]
 
-    run = DailyRun.score(market, lambda: fitted().model)
-    rankings = _publish_rankings(run, out)
-    run.log_summary()
-    if json_report:
-        write_document(run.report(), f"{out}/{_REPORT_FILE}")
-    checked = fitted().validation
-    return with_constants(rankings, {"accuracy": checked.accuracy, "hit_rate": checked.hit_rate})
+@scratch_scope()
+def daily_briefing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = BRIEFING_SETTINGS,
+    fit: FitSettings | None = None,
+    force_training: bool = False,
+    json_report: bool = False,
+    inputs: RunInputs = RunInputs(),
+) -> DataFrame:
+    """Run the whole day and list the picks and every blocked stock in the one table `briefing`.
+
+    It scores with `model.json` in the output folder or else the `model_trees` table, and trains
+    only if there is neither or with `force_training`. It writes all that `train_and_score` does.
+    """
+    out = output_folder(spark, output_dir)
+    market, path = open_market(spark, data_dir, settings, inputs), f"{out}/{MODEL_FILE}"
+    trained_before = files.exists(spark, path)
+    if force_training or not (trained_before or has_table(spark, data_dir, "model_trees")):
+        market, fitted = _train(market, fit, path)
+        run = DailyRun.score(market, fitted.model)
+    else:
+        run = _score(market, path if trained_before else None)
+    _publish_all(run, out, json_report)
+    return write_table(run.briefing(), f"{out}/briefing").orderBy(
+        F.col("section") == "blocked", "section", "rank"
+    )
 
 
 @scratch_scope()
@@ -73,13 +110,13 @@ def score_with_saved_model(
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Rank every tradable stock with the saved model. Replaces `rankings` and `rankings_csv`."""
-    run = _score(Market(spark, data_dir, settings), model_path)
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
     return _publish_rankings(run, output_folder(spark, output_dir))
 
 
-@scratch_scope()
 def score_with_fallback_list(
     spark: SparkSession,
     data_dir: str,
@@ -93,42 +130,48 @@ def score_with_fallback_list(
     The listing is expected at `listing_path`, by default `incoming/constituents.parquet` in the
     data folder. The standby list has no sectors, so its tickers form a single group.
     """
-    listing_path = listing_path or f"{data_dir}/incoming/constituents.parquet"
-    market = open_market(spark, data_dir, settings, listing_path)
-    return _publish_rankings(_score(market, model_path), output_folder(spark, output_dir))
+    inputs = RunInputs(listing_path or f"{data_dir}/incoming/constituents.parquet")
+    return score_with_saved_model(spark, data_dir, output_dir, settings, model_path, inputs)
 
 
+@keeping_result_only
 def approx_cross_rank(
     spark: SparkSession,
     data_dir: str,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Give each tradable stock its score and a sketched percentile, good to half a point."""
-    run = _score(Market(spark, data_dir, settings), model_path)
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
     return with_approximate_cross_rank(run.tradable.select("ticker", "score"))
 
 
+@keeping_result_only
 def trade_candidates(
     spark: SparkSession,
     data_dir: str,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """List all stocks that pass today's buy or short rules, and the shorts that the regime caps."""
-    run = _score(Market(spark, data_dir, settings), model_path)
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
     return run.candidates.select("ticker", "side", "score", "cross_rank", "confidence", "capped")
 
 
+@keeping_result_only
 def candidate_sentiment(
     spark: SparkSession,
     data_dir: str,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Attach the tone of their quote pages to a shortlist of today's candidates."""
-    informed = _score(Market(spark, data_dir, settings), model_path).informed_candidates
-    return informed.select("ticker", "side", "score", "shortlisted", "sentiment_score")
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
+    shown = ["ticker", "side", "score", "shortlisted", "sentiment_score"]
+    return run.informed_candidates.select(shown)
 
 
 @scratch_scope()
@@ -138,16 +181,14 @@ def daily_picks(
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Choose the day's best buys and shorts, each with confidence, reasons and news tone.
 
     Replaces the tables `picks` and `blocked`, and logs the regime and the size of the run.
     """
-    out = output_folder(spark, output_dir)
-    run = _score(Market(spark, data_dir, settings), model_path)
-    run.log_summary()
-    write_table(run.blocked, f"{out}/blocked")
-    return write_table(run.picks, f"{out}/picks").orderBy("side", "rank")
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
+    return _publish_picks(run, output_folder(spark, output_dir)).orderBy("side", "rank")
 
 
 @scratch_scope()
@@ -158,7 +199,7 @@ def publish_daily_report(
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
     report_path: str | None = None,
-    listing_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Run the whole day and publish the rankings and one JSON report for a dashboard.
 
@@ -166,7 +207,7 @@ def publish_daily_report(
     returned as read back from there.
     """
     out = output_folder(spark, output_dir)
-    run = _score(open_market(spark, data_dir, settings, listing_path), model_path)
+    run = _score(open_market(spark, data_dir, settings, inputs), model_path)
     with JobPool(spark) as pool:
         report = pool.submit(run.report)
         _publish_rankings(run, out)
@@ -174,17 +215,21 @@ def publish_daily_report(
     return write_document(report.result(), report_path or f"{out}/{_REPORT_FILE}")
 
 
+@keeping_result_only
 def run_funnel(
     spark: SparkSession,
     data_dir: str,
     settings: RunSettings = RunSettings(),
     model_path: str | None = None,
+    inputs: RunInputs = RunInputs(),
 ) -> DataFrame:
     """Say how far every listed ticker got in today's run, so that none drops out unexplained.
 
     It also works on a day on which no ticker is eligible, which is when it is needed most.
     """
-    return _score(Market(spark, data_dir, settings), model_path, require_eligible=False).funnel()
+    market = open_market(spark, data_dir, settings, inputs)
+    model = market.saved_model(model_path)
+    return DailyRun.score(market.with_staged_bars(), model, require_eligible=False).funnel()
 
 
 @scratch_scope()
@@ -197,6 +242,7 @@ def catch_up_missed_runs(
     first_date: date | None = None,
     last_date: date | None = None,
     redo: bool = False,
+    listing_path: str | None = None,
 ) -> DataFrame:
     """Redo the weekday runs from `first_date` to `last_date`, each from the bars known at its time.
 
@@ -209,7 +255,8 @@ def catch_up_missed_runs(
     finished = [] if redo else history.finished_dates()
     missed = [day for day in weekdays(first_date, last_date) if day not in finished]
     if missed:
-        _redo_runs(Market(spark, data_dir, settings), model_path, missed, history)
+        today = open_market(spark, data_dir, settings, RunInputs(listing_path))
+        _redo_runs(today, model_path, missed, history)
     return history.read().where(F.col("run_date").between(first_date, last_date))
 
 
@@ -226,16 +273,32 @@ def _redo_runs(
         market = replace(
             today, settings=settings.on(day), given_bars=seen_on(versions, day), as_known_then=True
         )
-        run = DailyRun.score(market, lambda: model, require_eligible=False)
+        run = DailyRun.score(market, model, require_eligible=False)
         history.write(day, run.rankings.withColumn("regime_name", F.lit(run.regime_name)))
 
     map_concurrently(today.spark, redo_run, days)
 
 
-def _score(market: Market, model_path: str | None, require_eligible: bool = True) -> DailyRun:
-    # Loaded first, so that a wrong path fails before the heavy work and not after it.
-    model = market.saved_model(model_path)
-    return DailyRun.score(market, lambda: model, require_eligible)
+def _train(market: Market, fit: FitSettings | None, path: str) -> tuple[Market, FittedModel]:
+    """Fit and save a model. The returned market scores from the features that were built for it."""
+    market, features = market.with_staged_features(require_rows=True)
+    fitted = fit_and_validate(split_in_time(trainable(features)), fit)
+    save_model(market.spark, fitted, path)
+    return market, fitted
+
+
+def _score(market: Market, model_path: str | None) -> DailyRun:
+    return DailyRun.score(market, market.saved_model(model_path))
+
+
+def _publish_all(run: DailyRun, out: str, json_report: bool) -> DataFrame:
+    """Write rankings, picks, blocked stocks and, if asked for, the report. Returns the rankings."""
+    with JobPool(run.market.spark) as pool:
+        rankings = pool.submit(_publish_rankings, run, out)
+        _publish_picks(run, out)
+        if json_report:
+            write_document(run.report(), f"{out}/{_REPORT_FILE}")
+    return rankings.result()
 
 
 def _publish_rankings(run: DailyRun, out: str) -> DataFrame:
@@ -245,8 +308,15 @@ def _publish_rankings(run: DailyRun, out: str) -> DataFrame:
     return best_first
 
 
+def _publish_picks(run: DailyRun, out: str) -> DataFrame:
+    run.log_summary()
+    write_table(run.blocked, f"{out}/blocked")
+    return write_table(run.picks, f"{out}/picks")
+
+
 JOBS = (
     train_and_score,
+    daily_briefing,
     score_with_saved_model,
     score_with_fallback_list,
     approx_cross_rank,

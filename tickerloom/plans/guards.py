@@ -8,6 +8,7 @@ from tickerloom.config import RunSettings
 from tickerloom.operators.guards import blocked_rows, latest_moves
 from tickerloom.operators.regime import regime_on, regimes_by_bar
 from tickerloom.plans.market import Market
+from tickerloom.storage.scratch import keeping_result_only
 
 
 def market_regime(
@@ -39,6 +40,7 @@ def earnings_proximity(
     return Market(spark, data_dir, settings).earnings_flags
 
 
+@keeping_result_only
 def blocked_tickers(
     spark: SparkSession, data_dir: str, settings: RunSettings = RunSettings()
 ) -> DataFrame:

@@ -17,9 +17,16 @@ from tickerloom.parallel import JobPool
 from tickerloom.plans.market import Market
 from tickerloom.sources.panels import ACCEPTED, accepted_bars, parse_panels, request_verdicts
 from tickerloom.sources.tables import read_table
-from tickerloom.storage.bar_store import bar_store, from_downloads, from_feed, merge_bars, winners
-from tickerloom.storage.partitioned import PartitionedTable
-from tickerloom.storage.scratch import output_folder, scratch_scope, stage
+from tickerloom.storage.bar_store import (
+    bar_store,
+    beating,
+    changes_to,
+    from_downloads,
+    from_feed,
+    winners,
+)
+from tickerloom.storage.layered import LayeredTable
+from tickerloom.storage.scratch import keeping_result_only, output_folder, scratch_scope, stage
 from tickerloom.storage.sinks import write_table
 
 
@@ -111,26 +118,31 @@ def panel_quarantine(
 def bars_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge fresh downloads, restated histories included, into the stored bars.
 
-    The table `bars` is first loaded from the feed if it is missing, and only the months that the
-    downloads touch are rewritten. The merge can be repeated, or stopped and run again. `action`
-    says how each bar now differs from the feed: `inserted`, `updated` or `kept`.
+    The table `bars` is first loaded from the feed if it is missing, and only the bars that change
+    it are written. The merge can be repeated, or stopped and run again. `action` says how each bar
+    now differs from the feed: `inserted`, `updated` or `kept`.
     """
     out = output_folder(spark, output_dir)
     with JobPool(spark) as pool:
         incoming = pool.submit(incoming_bars, spark, data_dir, out)
         store = loaded_bar_store(spark, data_dir, out)
-    merge_bars(store, incoming.result())
+    changes = changes_to(store, incoming.result())
+    if not changes.isEmpty():
+        store.append(changes)
     action = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_feed THEN 'updated' ELSE 'inserted' END"
     return store.read().selectExpr(*BAR_KEY, *PRICE_FIELDS, f"{action} AS action", "file_id")
 
 
+@keeping_result_only
 def restated_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which downloads would move a ticker's closes by over 1%, and which look like a split.
 
-    Run it before `bars_upsert`: a split that is restated only in part would read as a crash.
+    Run it before `bars_upsert`: a split that is restated only in part would read as a crash. Only
+    the bars that would win that merge count.
     """
     checked = check_downloads(read_table(spark, data_dir, "panel_files"))
-    return restatements(Market(spark, data_dir).bars, checked.accepted)
+    stored = winners(from_feed(read_table(spark, data_dir, "daily_bars")))
+    return restatements(beating(winners(from_downloads(checked.accepted)), stored))
 
 
 def check_downloads(downloads: DataFrame) -> CheckedDownloads:
@@ -142,7 +154,7 @@ def check_downloads(downloads: DataFrame) -> CheckedDownloads:
     return CheckedDownloads(verdicts, accepted_bars(parsed, verdicts), quarantined)
 
 
-def loaded_bar_store(spark: SparkSession, data_dir: str, out: str) -> PartitionedTable:
+def loaded_bar_store(spark: SparkSession, data_dir: str, out: str) -> LayeredTable:
     """The bar table of an output folder, loaded from the feed unless that was done before."""
     store = bar_store(spark, out)
     if not store.exists():
@@ -157,7 +169,7 @@ def incoming_bars(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return from_downloads(checked.accepted)
 
 
-def _load_feed(store: PartitionedTable, data_dir: str) -> None:
+def _load_feed(store: LayeredTable, data_dir: str) -> None:
     store.overwrite(winners(from_feed(read_table(store.spark, data_dir, "daily_bars"))))
 
 

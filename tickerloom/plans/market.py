@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.config import RunSettings
-from tickerloom.errors import MissingColumns
+from tickerloom.config import RunInputs, RunSettings
+from tickerloom.errors import JobError, MissingColumns, MissingTable
+from tickerloom.frames import empty_frame
 from tickerloom.functions.clock import clock_time
 from tickerloom.model.store import load_model
 from tickerloom.model.trees import TreeModel
 from tickerloom.operators.bars import closed, settle_deliveries
-from tickerloom.operators.features import latest_features
+from tickerloom.operators.features import labelled_features, latest_features
 from tickerloom.operators.guards import near_earnings, with_guard
 from tickerloom.operators.regime import regime_on
 from tickerloom.operators.universe import (
@@ -26,7 +27,9 @@ from tickerloom.operators.universe import (
     universe_from_standby,
     with_listing,
 )
-from tickerloom.sources.tables import read_path, read_table
+from tickerloom.parallel import JobPool
+from tickerloom.sources.tables import SCHEMAS, has_table, is_read_failure, read_path, read_table
+from tickerloom.storage.bar_store import bar_store
 from tickerloom.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -36,8 +39,9 @@ log = logging.getLogger(__name__)
 class Market:
     """A data folder as one run sees it.
 
-    `given_universe` and `given_bars` stand in for the folder's listing and its bar feed. With
-    `as_known_then`, deliveries fetched after the run are left out.
+    `given_universe` and `given_bars` stand in for the folder's listing and its bar feed, and
+    `given_snapshot` for the latest features. With `as_known_then`, deliveries fetched after the run
+    are left out.
     """
 
     spark: SparkSession
@@ -45,6 +49,7 @@ class Market:
     settings: RunSettings = RunSettings()
     given_universe: DataFrame | None = None
     given_bars: DataFrame | None = None
+    given_snapshot: DataFrame | None = None
     as_known_then: bool = False
 
     def table(self, name: str) -> DataFrame:
@@ -67,10 +72,21 @@ class Market:
         first, last = self.settings.first_bar_date, self.settings.run_date
         return self.bars.where(F.col("date").between(first, last))
 
+    def with_staged_bars(self) -> Market:
+        """The same market with its recent bars staged, for a job that passes over them twice."""
+        return replace(self, given_bars=stage(self.recent_bars, "bars"))
+
     @cached_property
     def eligible_bars(self) -> DataFrame:
         return keep_eligible(self.recent_bars, self.universe, self.settings.eligibility)
 
+    def with_staged_features(self, require_rows: bool = False) -> tuple[Market, DataFrame]:
+        """A market that takes its snapshot from the staged `labelled_features`, and those."""
+        for_snapshot = ["bars_after", "recent_move"]
+        features = labelled_features(self.eligible_bars, self.settings, require_rows, for_snapshot)
+        features = stage(features, "features")
+        return replace(self, given_snapshot=features.where("bars_after = 0")), features
+
     @cached_property
     def index_bars(self) -> DataFrame:
         return closed(self._settled("index_bars"))
@@ -85,12 +101,28 @@ class Market:
         calendar = self.table("earnings_calendar")
         return near_earnings(calendar, self.settings.run_at, self.settings.guards)
 
+    @cached_property
+    def quote_pages(self) -> DataFrame:
+        """The stored quote pages. Their tone changes no pick, so a run can do without them."""
+        if has_table(self.spark, self.data_dir, "news_pages"):
+            return self.table("news_pages")
+        log.warning("%s has no news_pages, so all news tone is neutral", self.data_dir)
+        return empty_frame(self.spark, SCHEMAS["news_pages"])
+
     def guarded_snapshot(self, require_rows: bool = False) -> DataFrame:
         """Each complete ticker's latest features, place in the listing and guard verdict."""
-        earnings = self.earnings_flags
-        snapshot = latest_features(self.eligible_bars, self.settings.guards, require_rows)
+        earnings, snapshot = self.earnings_flags, self.given_snapshot
+        if snapshot is None:
+            snapshot = latest_features(self.eligible_bars, self.settings.guards, require_rows)
         return with_listing(with_guard(snapshot, earnings), self.universe)
 
+    def todays_inputs(self, require_rows: bool = False) -> DataFrame:
+        """The `guarded_snapshot` as the model sees it today, with the day's regime filled in."""
+        with JobPool(self.spark) as pool:
+            regime = pool.submit(lambda: self.regime)
+            snapshot = self.guarded_snapshot(require_rows)
+        return snapshot.withColumn("regime", F.lit(regime.result().regime))
+
     def saved_model(self, model_path: str | None = None) -> TreeModel:
         """The model that a training job saved at `model_path`, or else the folder's tree table."""
         if model_path:
@@ -105,22 +137,43 @@ class Market:
 
 
 def open_market(
-    spark: SparkSession, data_dir: str, settings: RunSettings, listing_path: str | None = None
+    spark: SparkSession, data_dir: str, settings: RunSettings, inputs: RunInputs = RunInputs()
 ) -> Market:
-    """The market of the folder's own listing, or of a freshly delivered one at `listing_path`.
+    """The market of a daily run. If the listing can't be read, the standby list takes its place."""
+    market = Market(spark, data_dir, settings)
+    if inputs.bars_dir:
+        store = bar_store(spark, inputs.bars_dir)
+        if not store.exists():
+            raise MissingTable(f"{inputs.bars_dir} holds no stored bars")
+        market = replace(market, given_bars=store.read(settings.first_bar_date, settings.run_date))
+    listing = _readable_listing(market, inputs.listing_path)
+    if listing is not None:
+        return replace(market, given_universe=universe_from_listing(listing))
+    standby = market.table("fallback_tickers")
+    if market.given_bars is None:
+        # The short list rules out most of the feed before its first shuffle.
+        deliveries = market.table("daily_bars").join(standby, "ticker", "left_semi")
+        market = replace(market, given_bars=settle_deliveries(deliveries))
+    return replace(market, given_universe=universe_from_standby(standby))
+
+
+def _readable_listing(market: Market, delivered_path: str | None) -> DataFrame | None:
+    """The listing, or None with a warning if it is missing or damaged. Other failures are raised.
 
-    A delivery that can't be read must not stop the run, so the standby list takes its place.
+    A delivery with the wrong columns, such as an error page, counts as damaged. In the data
+    folder's own listing a missing column is an error, as it is in every table there.
     """
-    market = Market(spark, data_dir, settings)
-    if listing_path is None:
-        return market
     try:
-        # Staging reads the listing to its end, so damage deep inside a file shows here too.
-        listing = read_path(spark, listing_path, "constituents")
-        return replace(market, given_universe=stage(universe_from_listing(listing), "universe"))
-    except (MissingColumns, PySparkException, Py4JJavaError) as error:
-        log.warning("Using the standby ticker list: cannot read %s (%s)", listing_path, error)
-    standby = market.table("fallback_tickers")
-    # The short list rules out most of the feed before its first shuffle.
-    bars = settle_deliveries(market.table("daily_bars").join(standby, "ticker", "left_semi"))
-    return replace(market, given_universe=universe_from_standby(standby), given_bars=bars)
+        if delivered_path:
+            listing = read_path(market.spark, delivered_path, "constituents")
+        else:
+            listing = market.table("constituents")
+        # This reads to the end and writes nothing, so damage deep inside a file shows here too.
+        listing.write.format("noop").mode("append").save()
+    except (JobError, PySparkException, Py4JJavaError) as error:
+        wrong_delivery = delivered_path and isinstance(error, MissingColumns)
+        if not (wrong_delivery or is_read_failure(error)):
+            raise
+        log.warning("Using the standby ticker list, as the listing cannot be read: %s", error)
+        return None
+    return listing

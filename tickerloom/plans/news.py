@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.config import RunSettings
+from tickerloom.config import Lexicon, RunSettings
 from tickerloom.operators.sentiment import (
     estimate_coverage,
     extract_headlines,
@@ -23,14 +23,16 @@ def page_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_headlines(read_table(spark, data_dir, "news_pages"))
 
 
-def page_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_sentiment(spark: SparkSession, data_dir: str, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Score each ticker's news tone from the keywords on its latest stored quote page."""
-    return latest_page_tone(read_table(spark, data_dir, "news_pages"))
+    return latest_page_tone(read_table(spark, data_dir, "news_pages"), lexicon)
 
 
-def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_sentiment(
+    spark: SparkSession, data_dir: str, lexicon: Lexicon = Lexicon()
+) -> DataFrame:
     """Score each ticker's news tone from the keywords in all its wire headlines."""
-    counts = headline_counts(read_table(spark, data_dir, "headlines"), ["ticker"])
+    counts = headline_counts(read_table(spark, data_dir, "headlines"), ["ticker"], lexicon)
     return total_tone(counts, ["ticker"])
 
 
@@ -42,7 +44,8 @@ def sentiment_forward_returns(
     News from a weekend, a skipped session or a late delivery goes to the ticker's next bar.
     """
     headlines = read_table(spark, data_dir, "headlines")
-    return tone_by_next_bar(headlines, forward_returns(spark, data_dir), settings.run_at.time())
+    returns = forward_returns(spark, data_dir, settings.horizon)
+    return tone_by_next_bar(headlines, returns, settings.run_at.time(), settings.lexicon)
 
 
 def approx_news_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

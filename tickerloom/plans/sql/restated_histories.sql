@@ -1,9 +1,7 @@
 WITH compared AS (
-  SELECT file_id, ticker, date, p.close / b.close AS ratio, abs(ratio - 1) > 0.01 AS changed
-  FROM panel_to_long p
-  JOIN panel_quarantine USING (file_id, ticker)
-  JOIN current_bars b USING (ticker, date)
-  WHERE status = 'accepted' AND p.close > 0 AND b.close > 0
+  SELECT file_id, ticker, date, m.close / b.close AS ratio, abs(ratio - 1) > 0.01 AS changed
+  FROM bars_upsert m JOIN current_bars b USING (ticker, date)
+  WHERE action = 'updated' AND m.close > 0 AND b.close > 0
 )
 SELECT file_id, ticker,
        count(*) AS n_compared,
@@ -12,6 +10,7 @@ SELECT file_id, ticker,
        max(date) FILTER (changed) AS last_changed,
        exp(avg(ln(ratio)) FILTER (changed)) AS factor,
        n_changed > 1
+       AND coalesce(min(date) FILTER (NOT changed) > last_changed, true)
        AND max(ratio) FILTER (changed) / min(ratio) FILTER (changed) - 1 <= 0.01 AS rescaled
 FROM compared
 GROUP BY file_id, ticker

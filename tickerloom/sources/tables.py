@@ -39,14 +39,30 @@ SCHEMAS = {
         "leaf_value array<double>"
     ),
 }
+# Spark's error conditions for files that are absent, empty or not in their format.
+_READ_CONDITIONS = (
+    "PATH_NOT_FOUND",
+    "UNABLE_TO_INFER_SCHEMA",
+    "FAILED_READ_FILE",
+    "MALFORMED_RECORD_IN_PARSING",
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of a data folder."""
-    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"):
-        if files.matching(spark, path):
-            return read_path(spark, path, name)
-    raise MissingTable(f"{data_dir} has neither {name}.parquet nor {name}.csv")
+    path = _path_of(spark, data_dir, name)
+    if path is None:
+        raise MissingTable(f"{data_dir} has neither {name}.parquet nor {name}.csv")
+    return read_path(spark, path, name)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return _path_of(spark, data_dir, name) is not None
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether an error says that an input is missing or damaged, not that Spark is in trouble."""
+    return isinstance(error, MissingTable) or any(f"[{c}" in str(error) for c in _READ_CONDITIONS)
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -81,6 +97,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if files.is_file(spark, path) else path)
 
 
+def _path_of(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    paths = (f"{data_dir}/{name}.{extension}" for extension in ("parquet", "csv"))
+    return next((path for path in paths if files.matching(spark, path)), None)
+
+
 def _require_columns(path: str, declared: StructType, present: list[str]) -> None:
     """Spark would fill a missing column with nulls, and the run would go wrong in silence."""
     missing = [name for name in declared.names if name not in present]

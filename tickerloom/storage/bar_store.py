@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.numeric import finite_sql
-from tickerloom.storage.partitioned import BY_MONTH, Layout, PartitionedTable
+from tickerloom.storage.layered import LayeredTable
+from tickerloom.storage.scratch import stage
 
 # `bar_id` or `file_id` names the source of the values. `in_feed` says if the feed sent the bar.
 _SCHEMA = (
@@ -18,9 +19,12 @@ _SCHEMA = (
 _PRECEDENCE = ("fetched_at", "bar_id", "file_id")
 
 
-def bar_store(spark: SparkSession, output_dir: str, layout: Layout = BY_MONTH) -> PartitionedTable:
-    """The bar table of an output folder, written or not."""
-    return PartitionedTable(spark, f"{output_dir}/bars", _SCHEMA, layout)
+def bar_store(spark: SparkSession, output_dir: str) -> LayeredTable:
+    """The bar table of an output folder, written or not. Candidates are merged by appending them.
+
+    The winner does not depend on order or repetition, so late, repeated and replayed input is safe.
+    """
+    return LayeredTable(spark, f"{output_dir}/bars", _SCHEMA, settle=winners, by_month=True)
 
 
 def from_feed(deliveries: DataFrame) -> DataFrame:
@@ -43,12 +47,22 @@ def winners(candidates: DataFrame) -> DataFrame:
     )
 
 
-def merge_bars(store: PartitionedTable, candidates: DataFrame) -> None:
-    """Let candidates compete with the stored bars of the partitions that they fall in.
+def beating(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The `offered` winners that are new or beat the `held` bar, with that bar's `old_close`."""
+    precedence = F.struct(*_PRECEDENCE)
+    rivals = held.select(*BAR_KEY, precedence.alias("rival"), F.col("close").alias("old_close"))
+    wins = F.col("rival").isNull() | (precedence > F.col("rival"))
+    return offered.join(rivals, list(BAR_KEY), "left").where(wins).drop("rival")
 
-    The winner does not depend on order or repetition, so late, repeated and replayed input is safe.
-    """
-    store.revise(candidates, lambda stored: winners(stored.unionByName(candidates)))
+
+def changes_to(store: LayeredTable, candidates: DataFrame) -> DataFrame:
+    """The candidates that would change the store, as a staged table. Only their dates are read."""
+    offered = stage(winners(candidates), "offered")
+    first, last = offered.selectExpr("min(date)", "max(date)").first()
+    if first is None:
+        return offered
+    held = store.read(first, last, lambda bars: bars.join(offered, list(BAR_KEY), "left_semi"))
+    return stage(beating(offered, held).drop("old_close"), "changes")
 
 
 def _candidates(bars: DataFrame, *origin: str) -> DataFrame:

@@ -30,9 +30,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+    """The bytes in a file, or in all files under a folder."""
     system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -7,7 +7,7 @@ frame's true size, so that it is broadcast in a join exactly when it is small en
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -26,14 +26,22 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`, which a cluster must set.
+
+    A local session without it uses a folder of its own, which goes when the application ends,
+    under the one that `TICKERLOOM_SCRATCH_DIR` names or else under its SQL warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickerloom-"))
+    parent = os.environ.get("TICKERLOOM_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    system, location = files.locate(spark, f"{parent}/tickerloom-{uuid4().hex}")
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 

@@ -10,12 +10,28 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tickerloom.storage import files
 from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
 
+MONTH = "month"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return it as read back."""
     return write_parquet(rows, path, "overwrite")
 
 
+def write_by_month(rows: DataFrame, path: str) -> None:
+    """Replace a table of dated rows, partitioned by month, so that it can be read by date range."""
+    placed = rows.selectExpr("*", f"substring(string(date), 1, 7) AS {MONTH}")
+    # Unlike `repartition`, rebalancing spreads a large month over many tasks.
+    writer = placed.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=MONTH)
+
+
+def write_history(rows: DataFrame, path: str) -> DataFrame:
+    """`write_by_month`, and the table as read back."""
+    write_by_month(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files with headers. Read in name order, they keep the rows' order."""
     rows.write.csv(

@@ -9,12 +9,11 @@ from tickerloom.config import StreamSettings
 from tickerloom.plans.ingest import check_downloads
 from tickerloom.sources.panels import REQUEST_KEY
 from tickerloom.sources.tables import stream_table
-from tickerloom.storage.bar_store import from_downloads, merge_bars
-from tickerloom.storage.partitioned import PartitionedTable, by_hash
-from tickerloom.streaming.runner import run_stream, stream_home, stream_store
+from tickerloom.storage.bar_store import bar_store, from_downloads
+from tickerloom.storage.layered import LayeredTable
+from tickerloom.streaming.runner import run_stream, stream_home
 
 _QUARANTINE_SCHEMA = "file_id bigint, ticker string, reason string"
-_BY_FILE = by_hash("file_id", 4)
 
 
 def stream_panel_ingest(
@@ -29,17 +28,21 @@ def stream_panel_ingest(
     in which nothing is accepted does not stop the stream.
     """
     home = stream_home(spark, output_dir, "panel_ingest")
-    store = stream_store(spark, home, pace)
-    quarantine = PartitionedTable(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA, _BY_FILE)
+    store, quarantine = bar_store(spark, home), quarantine_table(spark, home)
 
-    def apply(downloads: DataFrame) -> None:
+    def apply(downloads: DataFrame, _batch_no: int) -> None:
         checked = check_downloads(downloads)
-        quarantine.upsert(checked.quarantined, REQUEST_KEY)
-        merge_bars(store, from_downloads(checked.accepted))
+        quarantine.upsert(checked.quarantined)
+        store.append(from_downloads(checked.accepted))
 
     downloads = stream_table(spark, data_dir, "panel_files", pace.files_per_batch)
     run_stream(downloads, f"{home}/checkpoint", apply, pace)
     return store.read().select(*BAR_KEY, *PRICE_FIELDS, "file_id")
 
 
+def quarantine_table(spark: SparkSession, home: str) -> LayeredTable:
+    """The skipped files and tickers of the stream whose folder is `home`."""
+    return LayeredTable(spark, f"{home}/quarantine", _QUARANTINE_SCHEMA, key=REQUEST_KEY)
+
+
 JOBS = (stream_panel_ingest,)

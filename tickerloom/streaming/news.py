@@ -1,32 +1,26 @@
-"""Streams over the news wire and the quote pages.
-
-Adding to a count can't be repeated safely. Each batch therefore writes the new totals of the keys
-that it touched, and writing a total twice does no harm.
-"""
+"""Streams over the news wire and the quote pages."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
-from tickerloom.config import StreamSettings
+from tickerloom.config import Lexicon, StreamSettings
 from tickerloom.operators.sentiment import PAGE_RECENCY, headline_counts, total_tone, with_page_tone
 from tickerloom.sources.pages import HTTP_OK
 from tickerloom.sources.tables import stream_table
-from tickerloom.storage.partitioned import BY_MONTH, PartitionedTable, by_hash
+from tickerloom.storage.layered import LayeredTable
+from tickerloom.storage.scratch import stage
 from tickerloom.streaming.runner import run_stream, stream_home
 
-# A batch of news spans few months, so its rows are written from where they are.
-_BY_MONTH = replace(BY_MONTH, gather=False)
 _DAY_COUNTS = "ticker string, date date, n_headlines bigint, positive bigint, negative bigint"
 _COUNTED_SCHEMA = f"headline_id bigint, {_DAY_COUNTS}"
 _DAILY_SCHEMA = f"{_DAY_COUNTS}, sentiment_score double"
+_TONE = ("n_headlines", "sentiment_score")
 _PAGE_SCHEMA = (
     "ticker string, page_id bigint, n_headlines bigint, sentiment_score double, "
-    "n_fetches bigint, n_failed bigint"
+    "n_fetches bigint, n_failed bigint, fetched_at timestamp_ntz, batch_no bigint"
 )
 
 
@@ -35,6 +29,7 @@ def stream_daily_sentiment(
     data_dir: str,
     output_dir: str | None = None,
     pace: StreamSettings = StreamSettings(),
+    lexicon: Lexicon = Lexicon(),
 ) -> DataFrame:
     """Keep each ticker's news tone per day of publication current, despite repeats and late rows.
 
@@ -43,16 +38,18 @@ def stream_daily_sentiment(
     go to a table instead, from which the days that a batch touches are summed again.
     """
     home = stream_home(spark, output_dir, "daily_sentiment")
-    counted = PartitionedTable(spark, f"{home}/counted_headlines", _COUNTED_SCHEMA, _BY_MONTH)
-    table = PartitionedTable(spark, f"{home}/tone", _DAILY_SCHEMA, _BY_MONTH)
+    counted = LayeredTable(spark, f"{home}/counted_headlines", _COUNTED_SCHEMA, by_month=True)
+    table = LayeredTable(spark, f"{home}/tone", _DAILY_SCHEMA, key=BAR_KEY, by_month=True)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_no: int) -> None:
+        touched = stage(batch.select(*BAR_KEY).distinct(), "touched")
         # At most one row per calendar day.
-        days = [day for (day,) in batch.select("date").distinct().collect()]
+        days = [day for (day,) in touched.select("date").distinct().collect()]
         if days:
-            counted.append(headline_counts(batch, BAR_KEY))
-            affected = counted.read_dates(min(days), max(days)).where(F.col("date").isin(days))
-            table.upsert(total_tone(affected.distinct(), BAR_KEY), BAR_KEY)
+            counted.append(headline_counts(batch, BAR_KEY, lexicon))
+            affected = counted.read(min(days), max(days)).where(F.col("date").isin(days))
+            totals = total_tone(affected.distinct(), BAR_KEY)
+            table.upsert(totals.join(touched, list(BAR_KEY), "left_semi"))
 
     wire = stream_table(spark, data_dir, "headlines", pace.files_per_batch)
     dated = wire.withColumn("date", F.col("published_at").cast("date")).where("date IS NOT NULL")
@@ -65,24 +62,50 @@ def stream_page_sentiment(
     data_dir: str,
     output_dir: str | None = None,
     pace: StreamSettings = StreamSettings(),
+    lexicon: Lexicon = Lexicon(),
 ) -> DataFrame:
     """Keep the tone of each ticker's latest quote page current, and count its failed fetches.
 
-    The totals live in Spark's checkpointed state. Pages are parsed where they are read, so shuffle
-    and state hold only a few numbers per ticker.
+    Fetches are counted without reading their HTML, and only a page that beats the stored one is
+    parsed. Each row records the batch that last counted in it, so a replay counts nothing twice.
     """
     home = stream_home(spark, output_dir, "page_sentiment")
-    table = PartitionedTable(spark, f"{home}/tone", _PAGE_SCHEMA, by_hash("ticker"))
-    pages = with_page_tone(stream_table(spark, data_dir, "news_pages", pace.files_per_batch))
-    tone = F.struct("page_id", "n_headlines", "sentiment_score")
-    totals = pages.groupBy("ticker").agg(
-        F.max_by(tone, F.struct(*PAGE_RECENCY)).alias("latest"),
-        F.count("*").alias("n_fetches"),
-        F.count_if(~F.col("status").eqNullSafe(HTTP_OK)).alias("n_failed"),
+    table = LayeredTable(spark, f"{home}/tone", _PAGE_SCHEMA, key=["ticker"])
+
+    def apply(pages: DataFrame, batch_no: int) -> None:
+        totals = stage(_page_totals(pages, table.read(), batch_no), "page-totals")
+        winners = pages.join(totals.where("is_new"), "page_id", "left_semi")
+        tones = with_page_tone(winners, lexicon).select("ticker", F.struct(*_TONE).alias("tone"))
+        current = {name: F.coalesce(f"tone.{name}", name) for name in _TONE}
+        table.upsert(totals.join(tones, "ticker", "left").withColumns(current))
+
+    fetches = stream_table(spark, data_dir, "news_pages", pace.files_per_batch)
+    run_stream(fetches, f"{home}/checkpoint", apply, pace)
+    return table.read().drop("fetched_at", "batch_no")
+
+
+def _page_totals(pages: DataFrame, stored: DataFrame, batch_no: int) -> DataFrame:
+    """The rows of a batch's tickers after it, but with the stored tone even if the page `is_new`."""
+    recency = F.struct(*PAGE_RECENCY)
+    arrivals = pages.groupBy("ticker").agg(
+        F.max(recency).alias("arrived"),
+        F.count("*").alias("more_fetches"),
+        F.count_if(~F.col("status").eqNullSafe(HTTP_OK)).alias("more_failed"),
+    )
+    return (
+        arrivals.join(stored, "ticker", "left")
+        .where(~F.col("batch_no").eqNullSafe(batch_no))
+        .withColumn("latest", F.greatest("arrived", recency))
+        .selectExpr(
+            "ticker",
+            "latest.*",
+            "NOT latest.page_id <=> page_id AS is_new",
+            *_TONE,
+            "coalesce(n_fetches, 0) + more_fetches AS n_fetches",
+            "coalesce(n_failed, 0) + more_failed AS n_failed",
+            f"{batch_no}L AS batch_no",
+        )
     )
-    flat = totals.select("ticker", "latest.*", "n_fetches", "n_failed")
-    run_stream(flat, f"{home}/checkpoint", lambda batch: table.upsert(batch, ["ticker"]), pace)
-    return table.read()
 
 
 JOBS = (stream_daily_sentiment, stream_page_sentiment)
