@@ -1,9 +1,10 @@
-"""The corpus pipeline stage by stage, and every query on empty tables."""
+"""The corpus pipeline stage by stage, and what holds for several queries."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.support import read_rows, tuples
+from tests.support.compare import assert_same_rows
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
 from tickerloom.llm.joins import deal_into_lanes
+from tickerloom.parallel import map_concurrently
 
 
 @pytest.fixture(scope="module")
@@ -55,9 +58,9 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus,
     assert tuples(pieces.groupBy("doc_id").sum("length")) == Counter(lengths.items())
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_no_rows(spark, empty_dir):
+    jobs = [
+        corpus_pipeline.run,
         queries.packed_pieces,
         queries.benchmark_contamination,
         queries.quality_verdicts,
@@ -68,11 +71,18 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus,
         queries.token_file_contents,
         queries.toxicity_scores,
         queries.near_duplicate_components,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+    ]
+    results = map_concurrently(spark, lambda job: job(spark, empty_dir).collect(), jobs)
+    assert results == [[]] * len(jobs)
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.deduplicated_lines])
+def test_a_query_equals_its_sql(spark, sample_dir, query):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_dir}/{name}.parquet'")
+    expected = connection.sql(queries.sql_definition(query.__name__)).to_arrow_table()
+    assert_same_rows(query(spark, sample_dir), expected)
 
 
 def test_a_key_with_most_of_the_rows_is_dealt_over_lanes(spark):
