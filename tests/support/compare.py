@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,10 +20,10 @@ _NUMBER = re.compile(r"-?\d+\.\d")
 class Expected:
     """The SQL definitions over one data folder, each computed once."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
         self._connection = duckdb.connect()
         self._built: set[str] = set()
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             self._connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
