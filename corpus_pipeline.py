@@ -6,6 +6,8 @@ the last return the columns they were given, whatever their names. An empty tabl
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.llm.decontamination import drop_contaminated
@@ -15,6 +17,7 @@ from tickerloom.llm.packing import pack_documents, sequence_pieces
 from tickerloom.llm.queries import PACKING_TOKENIZER, language_model_of, read_corpus_table
 from tickerloom.llm.simhash import drop_near_duplicates
 from tickerloom.llm.tokenizer import vocabulary_path
+from tickerloom.session import build_session
 from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
 
 
@@ -73,3 +76,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch_scope():
             docs = write_parquet(apply(spark, docs, sf_dir), f"{output_dir}/{name}", "error")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output-dir", required=True, help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
