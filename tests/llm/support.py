@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from tickerloom.frames import small_frame
 
 Document = tuple[int | None, str | None]
 
+needs_vocabularies = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabulary files"
+)
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row text_hash key load lane start score count position term group label weight shard "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
-from tests.llm.support import read_rows, tuples
+from tests.llm.support import needs_vocabularies, read_rows, tuples
 from tests.support.compare import assert_same_rows
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
@@ -28,6 +28,7 @@ def empty_dir(corpus_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@needs_vocabularies
 def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
     tables = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -58,6 +59,7 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus,
     assert tuples(pieces.groupBy("doc_id").sum("length")) == Counter(lengths.items())
 
 
+@needs_vocabularies
 def test_empty_tables_give_no_rows(spark, empty_dir):
     jobs = [
         corpus_pipeline.run,

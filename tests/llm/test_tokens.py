@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.brute_force import checksum, token_ids
-from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, read_rows, tuples
+from tests.llm.support import ODD_DOCUMENTS, frame_of, needs_vocabularies, prose, read_rows, tuples
 from tickerloom.errors import JobError
 from tickerloom.llm import queries
 from tickerloom.llm.packing import (
@@ -29,6 +29,8 @@ from tickerloom.llm.queries import PACKING_TOKENIZER, TOKEN_FILE_TOKENIZER
 from tickerloom.llm.token_files import FileLayout, SequenceFile, read_token_files, write_token_files
 from tickerloom.llm.tokenizer import Encoder, vocabulary_path
 
+pytestmark = needs_vocabularies
+
 _AWKWARD = [*"aZ1 \n\t\r.,'!éΣς日🙂́ \x85 \x1c", "'s", "'ll", "<|endoftext|>", "the"]
 
 
