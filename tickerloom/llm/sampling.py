@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.frames import top_rows
+from tickerloom.frames import summarise
 from tickerloom.llm.joins import ROW_KEY, broadcast_if_small, keyed_texts
 from tickerloom.storage.scratch import stage
 
-_SURPLUS = 2
-_SURPLUS_TEXTS = 100
+_HASH_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -39,19 +38,33 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
         "labelled-texts",
     )
     totals = stage(labelled.groupBy("label").agg(F.count("*").alias("n_texts")), "label-totals")
-    # Hashes are uniform, so those far too high to be chosen are dropped before any are ranked.
-    expected_rank = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("n_texts")
-    contenders = labelled.join(broadcast_if_small(totals), "label").where(
-        expected_rank <= _SURPLUS * bound.texts_per_label + _SURPLUS_TEXTS
-    )
-    label = Window.partitionBy("label")
-    chosen = stage(
-        top_rows(contenders, ["label"], ["text_hash"], bound.texts_per_label)
-        .withColumn("bytes_so_far", F.sum("n_bytes").over(label.orderBy("rank")))
-        .where(F.col("bytes_so_far") - F.col("n_bytes") < bound.bytes_per_label)
-        .withColumn("weight", F.col("n_texts") / F.count("*").over(label))
-        .select("label", "text_hash", "weight"),
-        "sampled-hashes",
+    labelled = labelled.join(broadcast_if_small(totals), "label")
+    chosen = stage(_lowest_hashes(labelled, bound), "sampled-hashes")
+    weights = chosen.groupBy("label").agg((F.max("n_texts") / F.count("*")).alias("weight"))
+    sample = texts.join(broadcast_if_small(chosen), "text_hash").select("label", "text").distinct()
+    return stage(sample.join(broadcast_if_small(stage(weights, "weights")), "label"), "sample")
+
+
+def _lowest_hashes(labelled: DataFrame, bound: SampleBound) -> DataFrame:
+    """Each label's texts in hash order, up to the bound, without gathering a label in one task.
+
+    Hashes are uniform, so a hash tells its text's rank closely, and all that are far too high drop
+    out at once. The others are ranked within short ranges, to which the earlier ranges are added.
+    """
+    likely_rank = (F.col("text_hash") / 2.0**64 + 0.5) * F.col("n_texts")
+    texts_per_range = 2 * bound.texts_per_label / _HASH_RANGES + 4
+    ranged = labelled.withColumn("range", F.floor(likely_rank / texts_per_range))
+    ranged = ranged.where(F.col("range") < _HASH_RANGES)
+    sizes = summarise(ranged, ["label", "range"], {"n": "count(*)", "b": "sum(n_bytes)"})
+    earlier = sizes.selectExpr(
+        "label",
+        "range",
+        "sum(n) OVER (PARTITION BY label ORDER BY range) - n AS earlier_texts",
+        "sum(b) OVER (PARTITION BY label ORDER BY range) - b AS earlier_bytes",
     )
-    sample = texts.join(broadcast_if_small(chosen), "text_hash").select("label", "text", "weight")
-    return stage(sample.distinct(), "sample")
+    within = Window.partitionBy("label", "range").orderBy("text_hash")
+    rank = F.col("earlier_texts") + F.row_number().over(within)
+    bytes_before = F.col("earlier_bytes") + F.sum("n_bytes").over(within) - F.col("n_bytes")
+    fits = (rank <= bound.texts_per_label) & (bytes_before < bound.bytes_per_label)
+    ranked = ranged.join(earlier, ["label", "range"]).withColumn("fits", fits)
+    return ranked.where("fits").select("label", "text_hash", "n_texts")
