@@ -11,6 +11,7 @@ import pytest
 from tests.llm.support import frame_of, prose, read_rows
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
+from tickerloom.llm.model_files import load_toxicity_model, save_toxicity_model
 from tickerloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
 # Insults made up for the test.
@@ -36,13 +37,15 @@ def test_held_out_documents_are_classified(spark, corpus_dir, corpus):
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] < 0.05 * outcomes[0, 0]
 
 
-def test_document_labels_teach_which_sentence_offends(spark, as_at_scale):
+def test_document_labels_teach_which_sentence_offends(spark, as_at_scale, tmp_path):
     texts = [_sentences(n, 3 + n % 9) for n in range(200)]
     for n in range(0, 200, 5):
         texts[n][n % 3] = f"{_INSULTS[n % 3]} {texts[n][n % 3]}"
     labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(1, 0), (2, None), (None, 1), (999, 1)]
     documents = frame_of(spark, enumerate(map(" ".join, texts)))
-    model = train_toxicity_model(documents, _labels(spark, labels))
+    path = str(tmp_path / "model.json")
+    save_toxicity_model(spark, train_toxicity_model(documents, _labels(spark, labels)), path)
+    model = load_toxicity_model(spark, path)
 
     offence, long_and_clean = "Koba 🙂 BLÖRP, timu!", " ".join(_sentences(900, 3000))
     unseen = [f"Éé. {long_and_clean}\n{offence} Ba ko.", long_and_clean, "", None]
