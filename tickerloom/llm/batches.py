@@ -25,7 +25,7 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 
 def map_texts(rows: DataFrame, columns: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Apply `columns`, which returns the values of `schema`, to a few megabytes of text at a time."""
+    """Apply `columns`, which returns the values of `schema`, to a few MB of text at a time."""
     declared = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,6 +41,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // _SLICE_BYTES)):
             yield batch.slice(first, end - first)
+            # Workers outlive their tasks, and Arrow would keep all that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
