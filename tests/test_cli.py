@@ -49,12 +49,13 @@ def test_keywords_horizon_and_inputs_are_options():
 def test_picks_and_blocked_stocks_are_written_without_json(
     spark, run, hostile_dir, hostile, tmp_path
 ):
-    decisive = FittedModel(Market(spark, hostile_dir).saved_model(), None, Validation(4, 1, 1.0, 1.0))
+    decisive = FittedModel(Market(spark, hostile_dir).saved_model(), None, Validation(4, 1, 1, 1))
     save_model(spark, decisive, str(tmp_path / "model.json"))
     assert run("train_and_score", "--top", "2") == 0
     picks = spark.read.parquet(str(tmp_path / "picks")).select("side", "rank")
     assert sorted(picks.collect()) == [("buy", 1), ("buy", 2), ("short", 1), ("short", 2)]
-    assert_same_rows(spark.read.parquet(str(tmp_path / "blocked")), hostile.table("blocked_tickers"))
+    blocked = spark.read.parquet(str(tmp_path / "blocked"))
+    assert_same_rows(blocked, hostile.table("blocked_tickers"))
     assert not (tmp_path / "report.json").exists()
 
 

@@ -140,8 +140,8 @@ def test_only_a_page_that_beats_the_stored_one_is_parsed(spark, tmp_path, monkey
         return with_page_tone(pages, lexicon)
 
     def deliver(*fetches):
-        page = "<p id=news-table><a>{}</a>"
-        rows = [(n, t, datetime(2024, 6, day), 200, page.format(text)) for n, t, day, text in fetches]
+        page = "<p id=news-table><a>{}</a>".format
+        rows = [(n, t, datetime(2024, 6, day), 200, page(text)) for n, t, day, text in fetches]
         write_input(tmp_path, "news_pages", rows)
         return sorted(news.stream_page_sentiment(spark, str(tmp_path), str(tmp_path)).collect())
 

@@ -82,7 +82,8 @@ def test_the_feed_audit(spark, tmp_path):
     repeated, late = delivery(1, 0, 10.0, at(0, 21)), delivery(4, 4, None, at(4, 22))
     revised = [delivery(2, 1, 10.0, at(1, 15)), delivery(3, 1, 11.0, at(2, 15))]
     write_input(tmp_path, "daily_bars", [repeated, repeated, *revised, late])
-    write_input(tmp_path, "index_bars", [delivery(n, n, 1.0, at(n, 21), "SPY") for n in (0, 1, 3, 5)])
+    sessions = [delivery(n, n, 1.0, at(n, 21), "SPY") for n in (0, 1, 3, 5)]
+    write_input(tmp_path, "index_bars", sessions)
     assert ingest.bar_feed_audit(spark, str(tmp_path)).first().asDict() == {
         "ticker": "A",
         "n_rows": 5,
@@ -94,9 +95,10 @@ def test_the_feed_audit(spark, tmp_path):
 
 def test_calibration(spark):
     model = TreeModel([Tree(1, 4, [], [], [], [], [float(np.log(3))])], ["x"])
-    rows = small_frame(spark, [(0.0, quintile) for quintile in (4, 4, 4, 0)], "x double, quintile int")
+    rows = small_frame(spark, [(0.0, 4)] * 3 + [(0.0, 0)], "x double, quintile int")
     bands = sorted(calibration(rows, model).collect())
-    assert bands[0] == approx((0, 10, 4, 1 / 7, 0.25)) and bands[4] == approx((4, 40, 4, 3 / 7, 0.75))
+    assert bands[0] == approx((0, 10, 4, 1 / 7, 0.25))
+    assert bands[4] == approx((4, 40, 4, 3 / 7, 0.75))
 
 
 def test_outcomes_by_side_decile_and_limit(spark):
@@ -108,7 +110,8 @@ def test_outcomes_by_side_decile_and_limit(spark):
             (day(1), "buy", 0.70, 1.0, None, None),
             (day(1), "short", 0.20, 0.1, -0.03, 1),
         ],
-        "date date, side string, score double, cross_rank double, forward_return double, quintile int",
+        "date date, side string, score double, cross_rank double, forward_return double, "
+        "quintile int",
     ).selectExpr("*", "0D bounce_score", "0D ret_20d", "'HIGH' confidence", "'choppy' regime_name")
     buys, shorts = sorted(studies.outcomes_by_side(rankings).collect())
     assert (buys[3:], shorts[3:]) == (approx((3, 2, 0.01, 0.5)), approx((1, 1, -0.03, 1)))
@@ -136,7 +139,7 @@ def test_the_aftermath_of_moves(spark):
 
 def test_a_backtest(spark):
     bars = bars_frame(spark, series([10.0, 12.0, 9.0, 6.0]), series([0.0, 5.0], ticker="Z"))
-    entries = [("A", day(0), "buy"), ("A", day(1), "short"), ("A", day(3), "buy"), ("Z", day(0), "buy")]
+    entries = zip("AAAZ", map(day, (0, 1, 3, 0)), ("buy", "short", "buy", "buy"))
     picks = small_frame(spark, entries, "ticker string, date date, side string")
     held = backtest.position_bars(picks, bars, holding_bars=2)
     positions = backtest.position_results(held).orderBy("entry_date").collect()
@@ -169,10 +172,10 @@ def test_absent_columns_are_neutral_and_nulls_are_not(spark):
     assert with_rule_scores(spark.range(1)).first()[1:] == (approx(0.95 / 3), 0, "Mixed signals")
 
 
-def test_approximate_labels_keep_the_returns_and_stay_near_the_exact_cuts(spark, sample_dir, sample):
+def test_approximate_labels_stay_near_the_exact_cuts(spark, sample_dir, sample):
     labels = features.approx_quintile_labels(spark, sample_dir).toPandas()
     exact = sample.table("quintile_labels").to_pandas().dropna(subset="forward_return")
-    assert len(labels.merge(exact[["ticker", "date", "forward_return"]])) == len(labels) == len(exact)
+    assert len(labels.merge(exact.drop(columns="quintile"))) == len(labels) == len(exact)
     returns, label = labels.groupby("date")["forward_return"], labels["quintile"]
     size = returns.transform("size")
     assert label.between(0, 4).all()

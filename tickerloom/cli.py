@@ -50,6 +50,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "min_leaf_rows": ("--min-leaf-rows", int, "fewest rows per leaf"),
     "files_per_batch": ("--files-per-batch", int, "most input files per batch"),
     "poll_seconds": ("--poll-seconds", int, "keep running, and look for new files this often"),
+    "quorum": ("--quorum", float, "share of the listed tickers that makes a date a session"),
     "model_path": ("--model", str, "a trained model file to use instead of the tree table"),
     "listing_path": ("--listing", str, "a listing to use instead of the data folder's"),
     "bars_dir": ("--bars", str, "an output folder whose stored bars replace the raw feed"),

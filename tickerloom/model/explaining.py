@@ -30,7 +30,7 @@ def explain(rows: DataFrame, baseline: DataFrame, model: TreeModel) -> DataFrame
     names = [*model.features, BASE]
 
     def credit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = list(map(_credits_by_leaf, model.trees, counts, [len(names)] * len(counts)))
+        tables = [_credits_by_leaf(*pair, len(names)) for pair in zip(model.trees, counts)]
         for batch in batches:
             inputs = model_inputs(batch, model)
             credits = np.zeros((N_CLASSES, len(batch), len(names)))
@@ -63,7 +63,8 @@ def _leaf_counts(baseline: DataFrame, model: TreeModel) -> list[np.ndarray]:
                 own += np.bincount(leaves_reached(tree, inputs), minlength=len(own))
         yield pa.record_batch({"leaf": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    tallies = baseline.select(feature_columns(baseline, model)).mapInArrow(tally, "leaf long, n long")
+    sent = baseline.select(feature_columns(baseline, model))
+    tallies = sent.mapInArrow(tally, "leaf long, n long")
     sums = tallies.groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(bounds[-1], np.int64)
     counts[sums["leaf"].to_numpy()] = sums["n"].to_numpy()
@@ -83,8 +84,9 @@ def _credits_by_leaf(tree: Tree, counts: np.ndarray, width: int) -> np.ndarray:
         if node < 0:
             return tree.leaf_value[-node - 1]
         leaves = leaves_below(node)
-        visits = counts[leaves].sum()
-        return np.take(tree.leaf_value, leaves) @ counts[leaves] / visits if visits else if_unvisited
+        if not counts[leaves].any():
+            return if_unvisited
+        return np.average(np.take(tree.leaf_value, leaves), weights=counts[leaves])
 
     def descend(node: int, credited: int, value_above: float, credits_above: np.ndarray) -> None:
         value, credits = value_of(node, value_above), credits_above.copy()

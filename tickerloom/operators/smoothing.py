@@ -19,8 +19,8 @@ from tickerloom.functions.numeric import finite_sql
 from tickerloom.operators.packing import PACKED_FEATURES, pack
 from tickerloom.operators.rolling import EPSILON
 
-# A bar on which `KNOWN` + "n_bars" is set brings its `SMOOTHING_STATE` along, under that prefix, and
-# later bars go on from there. Such bars must number `WARM_UP_BARS` or start with the ticker's first.
+# A bar on which `known_n_bars` is set brings its `SMOOTHING_STATE` along under the same prefix, and
+# later bars go on from there. A ticker needs `WARM_UP_BARS` such bars, or all from its first on.
 KNOWN = "known_"
 SMOOTHING_STATE = ("gain_5", "loss_5", "gain_14", "loss_14", "atr_5", "atr_14", "atr_20")
 WARM_UP_BARS = 20

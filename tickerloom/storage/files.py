@@ -41,6 +41,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in `folder`."""
+    system, location = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:

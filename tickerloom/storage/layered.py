@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -90,6 +91,9 @@ class LayeredTable:
     def _list_path(self) -> str:
         return f"{self.path}/_layers.json"
 
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/layer-{slot}"
+
     def _layers(self) -> list[_Layer]:
         listed = json.loads(files.read_text(self.spark, self._list_path)) if self.exists() else []
         return [_Layer(**layer) for layer in listed]
@@ -111,7 +115,7 @@ class LayeredTable:
     def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> _Layer:
         in_use = {layer.slot for layer in self._layers()}
         slot = next(slot for slot in count() if slot not in in_use)
-        folder = f"{self.path}/layer-{slot}"
+        folder = self._folder(slot)
         rows = rows.select(StructType.fromDDL(self.schema).names)
         if self.by_month:
             write_by_month(rows, f"{folder}/rows")
@@ -132,7 +136,17 @@ class LayeredTable:
             rows = rows.join(replaced, list(self.key), "left")
             rows = rows.where("replaced_in IS NULL OR layer_no >= replaced_in")
         names = StructType.fromDDL(self.schema).names
-        return (self.settle(rows.select(names)) if self.settle and layers[1:] else rows).select(names)
+        if not self.settle or len(layers) == 1:
+            return rows.select(names)
+        contested = F.col(MONTH).isin(self._shared_months(layers)) if self.by_month else F.lit(True)
+        settled = self.settle(rows.where(contested).select(names))
+        return rows.where(~contested).select(names).unionByName(settled)
+
+    def _shared_months(self, layers: list[_Layer]) -> list[str]:
+        """The months that several layers have. The others were settled when they were written."""
+        listings = (files.names_in(self.spark, f"{self._folder(x.slot)}/rows") for x in layers)
+        months = Counter(name.partition("=")[2] for listing in listings for name in listing)
+        return [month for month, n_layers in months.items() if month and n_layers > 1]
 
     def _replaced_keys(self, layers: list[_Layer]) -> DataFrame | None:
         """Each key that one of the layers replaces, with the number of the last that does."""
@@ -142,7 +156,7 @@ class LayeredTable:
 
     def _scan(self, layer: _Layer, part: str, layer_no: int) -> DataFrame:
         schema = f"{self.schema}, {MONTH} string" if self.by_month else self.schema
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/layer-{layer.slot}/{part}")
+        rows = self.spark.read.schema(schema).parquet(f"{self._folder(layer.slot)}/{part}")
         return rows.withColumn("layer_no", F.lit(layer_no))
 
 

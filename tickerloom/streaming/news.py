@@ -85,7 +85,7 @@ def stream_page_sentiment(
 
 
 def _page_totals(pages: DataFrame, stored: DataFrame, batch_no: int) -> DataFrame:
-    """The rows of a batch's tickers after it, but with the stored tone even if the page `is_new`."""
+    """The new rows of a batch's tickers, but with the stored tone even if the page `is_new`."""
     recency = F.struct(*PAGE_RECENCY)
     arrivals = pages.groupBy("ticker").agg(
         F.max(recency).alias("arrived"),
