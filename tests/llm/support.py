@@ -36,7 +36,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c\n"),
-    (9004, "ÉCOLE école İstanbul ǅ ſ K nbsp sep\x85next\x1cunit 日本語 🙂 \x00 nul"),
+    (9004, "ÉCOLE école İstanbul ǅ \u017f K\u00a0nbsp\u2028sep\x85next\x1cunit 日本語 🙂 \x00 nul"),
     (9005, "\n".join(prose(line, 40) + "." for line in range(1000, 1800))),
     (9006, "x" * 30_000),
     (9007, prose(1, 30)),

@@ -37,7 +37,8 @@ def _benchmark(spark, items=_ITEMS):
 
 
 def test_the_query_matches_brute_force(spark, corpus_dir, corpus):
-    expected = brute_force.contamination(corpus, read_rows(corpus_dir, "benchmark", "item_id", "text"))
+    items = read_rows(corpus_dir, "benchmark", "item_id", "text")
+    expected = brute_force.contamination(corpus, items)
     assert any(verdict for *_, verdict in expected)
     assert tuples(queries.benchmark_contamination(spark, corpus_dir)) == Counter(
         (*counts, len(items), brute_force.digest(",".join(items)), verdict)

@@ -89,7 +89,7 @@ def test_a_query_equals_its_sql(spark, sample_dir, query):
 
 def test_a_key_with_most_of_the_rows_is_dealt_over_lanes(spark):
     rows = spark.range(4000).select("id", F.greatest(F.col("id") - 2999, F.lit(0)).alias("key"))
-    table = small_frame(spark, [(0, 3000), *((n, 1) for n in range(1, 1001))], "key long, load long")
+    table = small_frame(spark, enumerate([3000] + [1] * 1000), "key long, load long")
     rows, table = deal_into_lanes(rows, table, ["key"], ["id"])
     lanes = tuples(rows.join(table, ["key", "lane"]), "key", "lane")
     assert lanes.total() == 4000 and max(lanes.values()) < 600

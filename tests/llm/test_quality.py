@@ -23,7 +23,8 @@ def test_the_query_matches_brute_force_and_the_labels(spark, corpus_dir, corpus)
     assert Counter(row[:7] for row in rows) == Counter(expected)
     assert not any(row.kept and row.base_failed for row in rows)
     kept = {row.doc_id: row.kept for row in rows}
-    outcomes = Counter((q, kept[n]) for n, q in read_rows(corpus_dir, "labels", "doc_id", "quality"))
+    labels = read_rows(corpus_dir, "labels", "doc_id", "quality")
+    outcomes = Counter((quality, kept[doc_id]) for doc_id, quality in labels)
     assert outcomes[1, False] < 0.05 * outcomes[1, True]
     assert outcomes[0, True] < 0.1 * outcomes[0, False]
 

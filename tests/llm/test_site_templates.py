@@ -16,6 +16,8 @@ from tickerloom.llm import queries
 from tickerloom.llm.page_outline import outline_of
 from tickerloom.llm.site_templates import extract_main_text
 
+_SCRAPS = [*"<>/!&#;[-='\" x", "<p>", "</p>", "<li>", "<nav>", "<h1>", "<a>"]
+
 
 def _pages(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "page_id long, url string, html string"))
@@ -45,7 +47,8 @@ def test_recurrence_alone_removes_a_hosts_template_and_spares_copied_articles(sp
     urls = ["https://A.example/x", "http://user@a.example:80?q", "//a.example#top"]
     rows = [(n, urls[n % 3], _unmarked_page(n, texts)) for n, texts in enumerate(articles)]
     rows.append((999, "https://b.example/", _unmarked_page(0, [quoted])))
-    texts = dict(tuples(extract_main_text(_pages(spark, rows), use_markup=False), "page_id", "text").keys())
+    extracted = extract_main_text(_pages(spark, rows), use_markup=False)
+    texts = {page.page_id: page.text for page in extracted.collect()}
     assert texts.pop(999).startswith("Home News About\nOffer number 0")
     assert texts == {n: "\n".join(paragraphs) for n, paragraphs in enumerate(articles)}
 
@@ -84,7 +87,7 @@ def test_markup_that_sets_the_article_apart(source, blocks):
     assert [page.texts[n] for n in page.content] == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/!&#;[-='\" x", "<p>", "</p>", "<li>", "<nav>", "<h1>", "<a>"])))
+@given(st.lists(st.sampled_from(_SCRAPS)))
 def test_any_tag_soup_gives_clean_blocks(parts):
     page = outline_of("".join(parts))
     assert all(text and text == " ".join(text.split()) for text in page.texts)

@@ -31,7 +31,7 @@ from tickerloom.llm.tokenizer import Encoder, vocabulary_path
 
 pytestmark = needs_vocabularies
 
-_AWKWARD = [*"aZ1 \n\t\r.,'!éΣς日🙂́ \x85 \x1c", "'s", "'ll", "<|endoftext|>", "the"]
+_AWKWARD = [*"aZ1 \n\t\r.,'!éΣς日🙂\u0301\u00a0\x85\u2003\x1c", "'s", "'ll", "<|endoftext|>", "the"]
 
 
 @cache

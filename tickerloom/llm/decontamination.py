@@ -109,4 +109,5 @@ def _words_covered(spans: Column) -> Column:
         words = so_far.words + end - F.greatest(so_far.end, span.start)
         return F.struct(words.alias("words"), end.alias("end"))
 
-    return F.aggregate(spans, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), extend).words
+    nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
+    return F.aggregate(spans, nothing, extend).words

@@ -132,7 +132,7 @@ def _counts(split: Column, stop_words: list[str]) -> dict[str, Column]:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Most texts have no two windows with the same hash; only the others are sorted and compared."""
+    """Only a text in which two windows have the same hash gets its windows sorted and compared."""
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_a_neighbour(entry: Column, place: Column) -> Column:

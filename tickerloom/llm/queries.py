@@ -143,7 +143,7 @@ def token_file_contents(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of each document, by a model that has not seen the `held_out` quarter's labels."""
+    """The toxicity of each document, by a model that has not seen the `held_out` quarter."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(2, of=4)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)

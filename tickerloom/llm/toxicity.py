@@ -26,7 +26,7 @@ from tickerloom.storage.scratch import scratch_scope, stage
 
 _STEM_CHARS = 5
 _BAGS = "label int, weight double, sentence array<int>, cue array<int>"
-_SCORES = "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>"
+_SCORES = "doc_id long, score double, offending array<struct<start long, end long, score double>>"
 _INTERCEPT = -6.0
 _FIRST_LEAK = -4.0
 
