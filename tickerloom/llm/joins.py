@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.tickerloom.broadcastRows"
 _BROADCAST_ROWS = 2_000_000
+_BITMAP_WORDS = 1 << 21
 
 # Results are matched to input rows by id and text, so null and repeated ids mix nothing up.
 ROW_KEY = ["doc_id", "text_hash"]
@@ -52,6 +53,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` has a value found in `wanted`, and a few more, with no shuffle.
+
+    The values are hashed into a bitmap of at most `_BITMAP_WORDS` rows, which is broadcast.
+    """
+
+    def addressed(table: DataFrame) -> DataFrame:
+        word = F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1)
+        bit = F.expr("shiftleft(1L, int(hash & 63))")
+        return table.withColumn("hash", F.xxhash64(column)).withColumns({"word": word, "bit": bit})
+
+    marks = addressed(wanted).groupBy(F.col("word").alias("marked"))
+    bitmap = F.broadcast(marks.agg(F.bit_or("bit").alias("bits")))
+    is_marked = F.expr("word = marked AND bits & bit != 0")
+    return addressed(rows).join(bitmap, is_marked, "left_semi").select(rows.columns)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import ascii_lower
-from tickerloom.llm.joins import ROW_KEY, broadcast_if_small, join_null_safe, keyed_texts
+from tickerloom.llm.joins import ROW_KEY, broadcast_if_small, join_null_safe, keyed_texts, sifted
 from tickerloom.storage.scratch import stage
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _POSTINGS = "term string, doc_id long, text_hash long, position int"
+# Every text closes with a posting of this term, whose position is therefore its length.
+_END_OF_TEXT = ""
 _MATCH = ["phrase_id", *ROW_KEY, "start"]
 _LEADING_TERMS = 2
-_BITMAP_WORDS = 1 << 21
 
 
 def terms_of(text: Column) -> Column:
@@ -31,12 +32,12 @@ def terms_of(text: Column) -> Column:
 def build_index(documents: DataFrame, folder: str) -> DataFrame:
     """Add the postings of `documents` to the index in `folder`, and return the whole index.
 
-    A null or empty text has no postings. Indexing a row twice changes no search result.
+    A null or empty text has no words. Indexing a row twice changes no search result.
     """
+    words = F.concat(_words(F.col("text")), F.lit([_END_OF_TEXT]))
     (
         keyed_texts(documents)
-        .select(*ROW_KEY, F.posexplode_outer(_words(F.col("text"))).alias("position", "word"))
-        .where(F.col("word").isNotNull())
+        .select(*ROW_KEY, F.posexplode(words).alias("position", "word"))
         .select(ascii_lower(F.col("word")).alias("term"), *ROW_KEY, "position")
         # One integer key lets Spark use its radix sort.
         .sortWithinPartitions(F.hash("term"))
@@ -51,8 +52,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """`n_words` of every indexed text that has a word."""
-    return index.groupBy(*ROW_KEY).agg((F.max("position") + 1).cast("long").alias("n_words"))
+    """`n_words` of every indexed text."""
+    ends = index.where(F.col("term") == _END_OF_TEXT)
+    return ends.groupBy(*ROW_KEY).agg(F.max("position").cast("long").alias("n_words"))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -66,14 +68,16 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     phrase's rarest terms are intersected on that start first. The long lists of its other terms
     are then consulted only for the documents that are still in question.
     """
-    slots = broadcast_if_small(stage(_slots_by_rarity(index, phrases), "phrase-slots"))
+    slots = _staged_terms(_slots_by_rarity(index, phrases))
     drift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
     slots = slots.withColumn("drift", drift) if slop else slots.withColumn("drift", F.lit(0))
     shift = F.col("offset") + F.col("drift")
 
+    leading = slots.where(F.col("rarity") <= _LEADING_TERMS)
     all_leading = F.bit_count("voters") == F.least("length", F.lit(_LEADING_TERMS))
     candidates = stage(
-        index.join(slots.where(F.col("rarity") <= _LEADING_TERMS), "term")
+        sifted(index, leading, "term")
+        .join(leading, "term")
         .withColumn("start", F.col("position") - shift)
         .groupBy(*_MATCH, "length")
         .agg(F.expr("bit_or(shiftleft(1, rarity)) AS voters"))
@@ -83,7 +87,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     )
 
     wanted = candidates.join(slots, "phrase_id").withColumn("position", F.col("start") + shift)
-    postings = _of_documents(index, candidates).join(slots.select("term"), "term", "left_semi")
+    postings = sifted(sifted(index, candidates, "text_hash"), slots, "term")
     return (
         join_null_safe(wanted, postings, [*ROW_KEY, "position", "term"], "left_semi")
         .groupBy(*_MATCH, "length")
@@ -97,6 +101,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
+def _staged_terms(rows: DataFrame) -> DataFrame:
+    """A table with a `term`, marked for broadcast if small. A long term weighs as several rows."""
+    return broadcast_if_small(stage(rows, "phrase-terms"), F.octet_length("term") / 32 + 1)
+
+
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per term of each phrase, with `rarity` 1 for the rarest in the index.
 
@@ -105,9 +114,7 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     slots = phrases.select(
         "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    terms = broadcast_if_small(stage(slots.select("term").distinct(), "phrase-terms"))
-    # Spark moves a broadcast semi-join below the aggregation and leaves a shuffled one above it.
-    frequencies = index.groupBy("term").count().join(terms, "term", "left_semi")
+    frequencies = _staged_terms(sifted(index, slots, "term").groupBy("term").count())
     phrase = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         slots.join(frequencies, "term", "left")
@@ -118,18 +125,6 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _of_documents(index: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The postings of the candidates' documents and of a few others, found without a shuffle.
-
-    The documents are hashed into a bitmap of at most `_BITMAP_WORDS` rows, which is broadcast.
-    """
-    word = F.pmod(F.shiftright("text_hash", 6), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
-    bitmap = candidates.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return index.join(F.broadcast(bitmap), marked, "left_semi")
-
-
 def _span_in_order(found: str, length: str) -> Column:
     """The fewest words that hold all terms in order, given the sorted (offset, drift) found.
 
