@@ -1,9 +1,9 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is a Parquet table of postings (`term`, `doc_id`, `text_hash`, `position`). It is
-partitioned by document: each task inverts the documents that it reads into a segment in which the
-postings of a term lie together. Building it needs no shuffle, and the list of a frequent term is
-spread over all segments. Everything here runs as Spark expressions.
+partitioned by document: the texts are dealt into small segments, and a task inverts each so that the
+postings of a term lie together. Postings are never shuffled to build it, and the list of a frequent
+term is spread over all segments. Everything here runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import ascii_lower
-from tickerloom.llm.joins import ROW_KEY, broadcast_if_small, join_null_safe, keyed_texts, sifted
+from tickerloom.llm.joins import (
+    ROW_KEY,
+    broadcast_if_small,
+    join_null_safe,
+    keyed_texts,
+    shuffle_partitions,
+    sifted,
+)
 from tickerloom.storage.scratch import stage
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
@@ -22,6 +29,9 @@ _POSTINGS = "term string, doc_id long, text_hash long, position int"
 _END_OF_TEXT = ""
 _MATCH = ["phrase_id", *ROW_KEY, "start"]
 _LEADING_TERMS = 2
+# Sorting postings takes about fifteen times the memory of their text, so segments are kept small.
+_SEGMENT_BYTES = 4 << 20
+_MAX_SEGMENTS_PER_PARTITION = 8
 
 
 def terms_of(text: Column) -> Column:
@@ -35,8 +45,11 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
     A null or empty text has no words. Indexing a row twice changes no search result.
     """
     words = F.concat(_words(F.col("text")), F.lit([_END_OF_TEXT]))
+    texts = keyed_texts(documents)
+    wanted = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SEGMENT_BYTES + 1
+    segments = min(wanted, _MAX_SEGMENTS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
     (
-        keyed_texts(documents)
+        texts.repartition(segments)
         .select(*ROW_KEY, F.posexplode(words).alias("position", "word"))
         .select(ascii_lower(F.col("word")).alias("term"), *ROW_KEY, "position")
         # One integer key lets Spark use its radix sort.
