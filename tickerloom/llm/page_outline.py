@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import xxhash
 
 # Kinds of HTML elements, as the standard defines them.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -63,15 +63,16 @@ class Outline(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class _Element:
+    """A block element. `scope` says whether it lies in a declared main part or article."""
+
     tag: str
     parent: _Element | None
     path: int
     scope: int
     first_block: int
-    digest: xxhash.xxh64 | None = None
-    end_block: int = 0
-    unseen: bool = False
+    digest: xxhash.xxh64
     furniture: bool = False
+    end_block: int = 0
 
 
 class _Block(NamedTuple):
@@ -125,8 +126,9 @@ class _Reader(HTMLParser):
         self.subtrees: list[Subtree] = []
         self.furniture: list[range] = []
         self._block = _Element("", None, 0, 0, 0, xxhash.xxh64())
-        self._stack = [self._block]
-        self._open: Counter[str] = Counter()
+        self._stack: list[str] = []
+        self._open: dict[str, int] = defaultdict(int)
+        self._unseen_levels = 0
         self._text: list[str] = []
         self._link_chars = 0
         self._last_landmark = -1
@@ -138,16 +140,23 @@ class _Reader(HTMLParser):
                 self.handle_endtag(self._block.tag)
         if tag == "br":
             self._text.append(" ")
-        if tag not in _VOID:
-            self._push(tag, dict(attrs))
+        if tag in _VOID:
+            return
+        attributes = dict(attrs)
+        self._stack.append(tag)
+        self._open[tag] += 1
+        if self._unseen_levels or tag in _UNSEEN or "hidden" in attributes:
+            self._unseen_levels += 1
+        if tag in _BLOCK:
+            self._enter(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
-            while self._pop().tag != tag:
+            while self._pop() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
+        if not self._unseen_levels:
             self._text.append(data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 
@@ -157,35 +166,35 @@ class _Reader(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        while len(self._stack) > 1:
+        while self._stack:
             self._pop()
         self._end_block()
         self._block.end_block = len(self.blocks)
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and (
-            tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(_LETTERS.findall(names.lower()))
-        )
-        above = self._block
-        element = _Element(tag, above, above.path, above.scope, len(self.blocks))
-        element.unseen = self._stack[-1].unseen or tag in _UNSEEN or "hidden" in attributes
+    def _pop(self) -> str:
+        tag = self._stack.pop()
+        self._open[tag] -= 1
+        if self._unseen_levels:
+            self._unseen_levels -= 1
         if tag in _BLOCK:
-            is_main = tag == "main" or attributes.get("role") == "main"
-            element.scope = max(above.scope, _ARTICLE if tag == "article" else _MAIN * is_main)
-            element.path = xxhash.xxh64_intdigest(tag.encode(), above.path)
-            element.digest = xxhash.xxh64(seed=element.path)
-            element.furniture = marked and not is_main
-            self._block = element
-        self._stack.append(element)
-        self._open[tag] += 1
+            self._leave()
+        return tag
 
-    def _pop(self) -> _Element:
-        element = self._stack.pop()
-        self._open[element.tag] -= 1
-        if element is not self._block:
-            return element
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        above = self._block
+        is_main = tag == "main" or attributes.get("role") == "main"
+        scope = _ARTICLE if tag == "article" else above.scope or _MAIN * is_main
+        path = xxhash.xxh64_intdigest(tag.encode(), above.path)
+        self._block = _Element(tag, above, path, scope, len(self.blocks), xxhash.xxh64(b"", path))
+        if tag in _FURNITURE:
+            self._block.furniture = True
+        elif attributes and not is_main and tag != "body":
+            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            self._block.furniture = not _FURNITURE_WORDS.isdisjoint(_LETTERS.findall(names.lower()))
+
+    def _leave(self) -> None:
         self._end_block()
+        element = self._block
         self._block, element.end_block = element.parent, len(self.blocks)
         if span := range(element.first_block, element.end_block):
             digest = element.digest.digest()
@@ -193,7 +202,6 @@ class _Reader(HTMLParser):
             self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), span))
             if element.furniture and not self._wraps_the_article(element):
                 self.furniture.append(span)
-        return element
 
     def _wraps_the_article(self, element: _Element) -> bool:
         """A wrapper such as `<div class="with-sidebar">` holds the title or the main element."""
@@ -204,6 +212,8 @@ class _Reader(HTMLParser):
         return landmark.scope > 0 or [block.element.tag for block in following] == ["p", "p"]
 
     def _end_block(self) -> None:
+        if not self._text:
+            return
         if text := " ".join("".join(self._text).split()):
             before = self.blocks[-1].element.scope if self.blocks else 0
             if self._block.tag == "h1" or (self._block.scope == _MAIN and not before):
