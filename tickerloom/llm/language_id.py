@@ -73,6 +73,17 @@ def train_language_model(
     return model
 
 
+def with_unknown_language(model: LanguageModel) -> LanguageModel:
+    """The model with one more language, `und`, in which all pieces are equally likely.
+
+    A score only compares a model's languages, so it is often 1 for a text in none of them. With
+    this model such a text is undetermined instead, and `keep_languages` drops it.
+    """
+    uniform = np.full(len(model.lattice.pieces), 1 / len(model.lattice.pieces))
+    probabilities = np.column_stack([model.probabilities, uniform])
+    return LanguageModel([*model.languages, UNDETERMINED], model.lattice, probabilities)
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row `doc_id`, `lang_pred` and `score`, that language's posterior under equal priors.
 
