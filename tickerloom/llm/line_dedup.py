@@ -49,10 +49,11 @@ from tickerloom.storage.scratch import (
     write_parquet,
 )
 
+_FILTER = "shard long, buckets long, room long, tags binary"
 _TABLES = {
     "refs": "key binary, doc_id long, change int",
     "counts": "key binary, n_docs long, n_docs_before long, keeper long",
-    "filters": "shard long, buckets long, room long, tags binary",
+    "filters": f"{_FILTER}, n_shards long",
 }
 _LINES = "doc_id long, text_hash long, line_no int, key binary"
 
@@ -108,21 +109,34 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
 class LineIndex:
     """The lines of a changing corpus, in a shared `folder`. It takes one writer at a time.
 
-    The rule and the number of `shards`, by default one per shuffle partition, are fixed by the
-    first update. A task holds one shard's filter, which takes a few bytes per repeated key.
+    The first update fixes the rule. It starts with so many `shards`, by default one per shuffle
+    partition, and they multiply whenever they average over `keys_per_shard` repeated keys. That
+    bounds a task, which holds one shard's filter and, to build it, that shard's keys.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rule: LineRule = LineRule(), shards: int = 0
+        self,
+        spark: SparkSession,
+        folder: str,
+        rule: LineRule = LineRule(),
+        shards: int = 0,
+        keys_per_shard: int = 1 << 20,
     ) -> None:
         self._spark, self._folder, self._rule = spark, folder, rule
-        self._shards = shards or shuffle_partitions(spark)
+        self._shards, self._keys_per_shard = shards or shuffle_partitions(spark), keys_per_shard
+        self._n_repeated = 0
         self._generations: list[str] = []
         if files.exists(spark, f"{folder}/index.json"):
             saved = json.loads(files.read_text(spark, f"{folder}/index.json"))
             if saved["rule"] != asdict(rule):
                 raise JobError(f"the index in {folder} was built with the rule {saved['rule']}")
             self._shards, self._generations = saved["shards"], saved["generations"]
+            self._n_repeated = saved["n_repeated"]
+
+    @property
+    def shards(self) -> int:
+        """Over how many filters the repeated keys are spread."""
+        return self._shards
 
     def insert(self, documents: DataFrame) -> None:
         """Count the lines of new documents. Inserting a document again changes nothing.
@@ -155,8 +169,8 @@ class LineIndex:
         draft = uuid4().hex
         self._write(draft, "refs", _live(self._read("refs")).withColumn("change", F.lit(1)), 0)
         self._write(draft, "counts", self.counts(), 0)
-        self._write(draft, "filters", self._filters(), 0)
-        self._publish([draft])
+        self._write(draft, "filters", _among(self._filters(), self._shards), 0)
+        self._publish([draft], self._shards, self._n_repeated)
 
     def counts(self) -> DataFrame:
         """For each `key` that a document holds, `n_docs` and its `keeper`."""
@@ -179,7 +193,7 @@ class LineIndex:
         Line keys go to their shard's filter, and the few that pass it on to the exact counts.
         """
         lines = stage(_line_keys(documents, self._rule), "line-keys")
-        suspects = _probe(lines.withColumn("shard", self._shard()), self._filters())
+        suspects = _probe(lines.withColumn("shard", _shard_of_key(self._shards)), self._filters())
         repeated = self._repeated().select("key", "keeper", F.col("n_docs").alias("load"))
         return (
             look_up(suspects, stage(repeated, "repeated-lines"), ["key"], ["doc_id", "line_no"])
@@ -202,23 +216,21 @@ class LineIndex:
     def _finish(self, draft: str, counts: DataFrame) -> None:
         """Write the counts, carry the keys that crossed the limit into the filters, and publish.
 
-        A shard whose filter has no room for its new keys gets a larger one from the exact counts.
+        If the shards have become too few, all filters are built anew from the exact counts.
         """
         counts = self._write(draft, "counts", counts)
         now, before = (F.col(n) >= self._rule.min_docs for n in ("n_docs", "n_docs_before"))
-        crossed = counts.where(now != before).select(self._shard(), "key", now.alias("enters"))
-        growth = crossed.groupBy("shard").agg(F.expr("sum(if(enters, 1, -1)) AS growth"))
+        crossed = counts.where(now != before).select("key", now.alias("enters"))
+        repeated = self._repeated(draft).select("key", now.alias("enters"))
+        n_repeated = self._n_repeated + (crossed.agg(_growth()).first().growth or 0)
+        shards, filters = self._shards, self._filters()
+        if n_repeated > shards * self._keys_per_shard:
+            shards = 2 * n_repeated // self._keys_per_shard
+            filters, crossed = empty_frame(self._spark, _FILTER), repeated
         with scratch_scope():
-            touched = stage(growth.join(self._filters(), "shard", "left"), "touched-filters")
-            fits = F.coalesce(F.col("growth") <= F.col("room"), F.lit(False))
-            outgrown = F.broadcast(touched.where(~fits).select("shard"))
-            everything = self._repeated(draft).select(self._shard(), "key", now.alias("enters"))
-            changes = crossed.join(outgrown, "shard", "left_anti").unionByName(
-                everything.join(outgrown, "shard", "left_semi")
-            )
-            filters = changes.groupBy("shard").cogroup(touched.where(fits).groupBy("shard"))
-            self._write(draft, "filters", filters.applyInArrow(_update_filter, _TABLES["filters"]))
-        self._publish([*self._generations, draft])
+            changed = _changed_filters(filters, crossed, repeated, shards)
+            self._write(draft, "filters", _among(changed, shards))
+        self._publish([*self._generations, draft], shards, n_repeated)
 
     def _repeated(self, *drafts: str) -> DataFrame:
         """Current counts of the repeated keys. Only keys that ever were repeated are shuffled."""
@@ -228,10 +240,8 @@ class LineIndex:
         return _latest(history, "key").where(F.col("n_docs") >= limit)
 
     def _filters(self) -> DataFrame:
-        return _latest(self._read("filters"), "shard")
-
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64("key"), F.lit(self._shards)).alias("shard")
+        history = self._read("filters").where(F.col("n_shards") == self._shards)
+        return _latest(history.drop("n_shards"), "shard")
 
     def _read(self, table: str, *drafts: str) -> DataFrame:
         schema = f"{_TABLES[table]}, generation int"
@@ -248,10 +258,15 @@ class LineIndex:
         rows = rows.select(*columns, F.lit(generation).alias("generation"))
         return write_parquet(rows, f"{self._folder}/{draft}/{table}", "error")
 
-    def _publish(self, generations: list[str]) -> None:
-        saved = {"rule": asdict(self._rule), "shards": self._shards, "generations": generations}
+    def _publish(self, generations: list[str], shards: int, n_repeated: int) -> None:
+        saved = {
+            "rule": asdict(self._rule),
+            "shards": shards,
+            "n_repeated": n_repeated,
+            "generations": generations,
+        }
         files.write_text(self._spark, f"{self._folder}/index.json", json.dumps(saved))
-        self._generations = generations
+        self._generations, self._shards, self._n_repeated = generations, shards, n_repeated
 
 
 def _live(refs: DataFrame) -> DataFrame:
@@ -282,6 +297,38 @@ def _line_keys(documents: DataFrame, rule: LineRule) -> DataFrame:
     return map_texts(keyed_texts(documents), keys, _LINES)
 
 
+def _shard_of_key(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards))
+
+
+def _among(filters: DataFrame, shards: int) -> DataFrame:
+    """Mark filters with the number of shards that they are valid for."""
+    return filters.withColumn("n_shards", F.lit(shards).cast("long"))
+
+
+def _growth() -> Column:
+    return F.expr("sum(if(enters, 1, -1)) AS growth")
+
+
+def _changed_filters(
+    filters: DataFrame, crossed: DataFrame, repeated: DataFrame, shards: int
+) -> DataFrame:
+    """The new state of each filter that a key of `crossed` enters or leaves.
+
+    A shard without a filter, or without room in it, gets a new one of all its `repeated` keys.
+    """
+    crossed, repeated = (k.withColumn("shard", _shard_of_key(shards)) for k in (crossed, repeated))
+    growth = crossed.groupBy("shard").agg(_growth())
+    touched = stage(growth.join(filters, "shard", "left"), "touched-filters")
+    fits = F.coalesce(F.col("growth") <= F.col("room"), F.lit(False))
+    outgrown = F.broadcast(touched.where(~fits).select("shard"))
+    changes = crossed.join(outgrown, "shard", "left_anti").unionByName(
+        repeated.join(outgrown, "shard", "left_semi")
+    )
+    pairs = changes.groupBy("shard").cogroup(touched.where(fits).groupBy("shard"))
+    return pairs.applyInArrow(_update_filter, _FILTER)
+
+
 def _filter_keys(keys: pa.Array) -> np.ndarray:
     return flat_bytes(keys)[0].view("<u8")[::2]
 
