@@ -15,7 +15,7 @@ from tests.llm.support import needs_vocabularies, read_rows, tuples
 from tests.support.compare import assert_same_rows
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
-from tickerloom.llm.joins import deal_into_lanes
+from tickerloom.llm.joins import deal_into_lanes, join_spread
 from tickerloom.parallel import map_concurrently
 
 
@@ -93,3 +93,12 @@ def test_a_key_with_most_of_the_rows_is_dealt_over_lanes(spark):
     rows, table = deal_into_lanes(rows, table, ["key"], ["id"])
     lanes = tuples(rows.join(table, ["key", "lane"]), "key", "lane")
     assert lanes.total() == 4000 and max(lanes.values()) < 600
+
+
+def test_a_hot_key_meets_all_its_partners_in_several_tasks(spark, as_at_scale):
+    rows = spark.range(4000).select("id", F.greatest(F.col("id") - 2999, F.lit(0)).alias("key"))
+    table = small_frame(spark, [(0, "a"), (0, "b"), (7, "c"), (-1, "d")], "key long, name string")
+    joined = join_spread(rows, table, ["key"], ["id"])
+    assert tuples(joined) == tuples(rows.join(table, "key"))
+    tasks = tuples(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < 0.7 * tasks.total()

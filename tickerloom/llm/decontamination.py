@@ -12,6 +12,7 @@ from tickerloom.llm.joins import (
     ROW_KEY,
     broadcast_if_small,
     join_null_safe,
+    join_spread,
     keyed_rows,
     keyed_texts,
 )
@@ -53,10 +54,10 @@ def measure_contamination(
     if index is None:
         index = build_index(documents, new_folder(documents.sparkSession, "phrase-index"))
     phrases = stage(_benchmark_windows(benchmark, rule.window_words), "benchmark-windows")
-    owners = broadcast_if_small(phrases.select("phrase_id", "owners"), F.size("owners") + 1)
+    matches = stage(find_phrases(index, phrases, rule.slop), "benchmark-matches")
+    owners = phrases.select("phrase_id", "owners")
     hits = (
-        find_phrases(index, phrases, rule.slop)
-        .join(owners, "phrase_id")
+        join_spread(matches, owners, ["phrase_id"], [*ROW_KEY, "start"], F.size("owners") + 1)
         .groupBy(*ROW_KEY)
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),

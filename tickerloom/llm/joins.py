@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.storage.scratch import stage
+
 BROADCAST_ROWS_SETTING = "spark.tickerloom.broadcastRows"
 _BROADCAST_ROWS = 2_000_000
 _BITMAP_WORDS = 1 << 21
@@ -87,6 +89,24 @@ def look_up(
     return rows.join(table, [*keys, "lane"], "left").drop("lane")
 
 
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    size: Column | None = None,
+) -> DataFrame:
+    """Inner-join a written table with any number of rows per key: broadcast, or else salted.
+
+    For a table that is too large to broadcast, the keys of `rows` are counted in a pass of its own.
+    """
+    if fits_broadcast(table, size):
+        return rows.join(F.broadcast(table), keys)
+    loads = stage(rows.groupBy(*keys).agg(F.count("*").alias("load")), "key-loads")
+    rows, lanes = deal_into_lanes(rows, loads, keys, spread_by)
+    return rows.join(table.join(lanes, keys), [*keys, "lane"]).drop("lane")
+
+
 def deal_into_lanes(
     rows: DataFrame,
     table: DataFrame,

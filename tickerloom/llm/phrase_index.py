@@ -16,6 +16,7 @@ from tickerloom.llm.joins import (
     ROW_KEY,
     broadcast_if_small,
     join_null_safe,
+    join_spread,
     keyed_texts,
     shuffle_partitions,
     sifted,
@@ -27,6 +28,7 @@ _WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _POSTINGS = "term string, doc_id long, text_hash long, position int"
 # Every text closes with a posting of this term, whose position is therefore its length.
 _END_OF_TEXT = ""
+_PLACE = [*ROW_KEY, "position"]
 _MATCH = ["phrase_id", *ROW_KEY, "start"]
 _LEADING_TERMS = 2
 # Sorting postings takes about fifteen times the memory of their text, so segments are kept small.
@@ -79,9 +81,10 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     A posting at position p of a phrase's i-th term speaks for a start at p - i. The lists of each
     phrase's rarest terms are intersected on that start first. The long lists of its other terms
-    are then consulted only for the documents that are still in question.
+    are then consulted only for the documents that are still in question. If the phrases are too
+    many to broadcast, a frequent term or a much-quoted phrase is dealt over several tasks.
     """
-    slots = _staged_terms(_slots_by_rarity(index, phrases))
+    slots = stage(_slots_by_rarity(index, phrases), "phrase-terms")
     drift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
     slots = slots.withColumn("drift", drift) if slop else slots.withColumn("drift", F.lit(0))
     shift = F.col("offset") + F.col("drift")
@@ -89,8 +92,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     leading = slots.where(F.col("rarity") <= _LEADING_TERMS)
     all_leading = F.bit_count("voters") == F.least("length", F.lit(_LEADING_TERMS))
     candidates = stage(
-        sifted(index, leading, "term")
-        .join(leading, "term")
+        join_spread(sifted(index, leading, "term"), leading, ["term"], _PLACE, _term_size())
         .withColumn("start", F.col("position") - shift)
         .groupBy(*_MATCH, "length")
         .agg(F.expr("bit_or(shiftleft(1, rarity)) AS voters"))
@@ -99,10 +101,11 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         "phrase-candidates",
     )
 
-    wanted = candidates.join(slots, "phrase_id").withColumn("position", F.col("start") + shift)
+    wanted = join_spread(candidates, slots, ["phrase_id"], _MATCH, _term_size())
+    wanted = wanted.withColumn("position", F.col("start") + shift)
     postings = sifted(sifted(index, candidates, "text_hash"), slots, "term")
     return (
-        join_null_safe(wanted, postings, [*ROW_KEY, "position", "term"], "left_semi")
+        join_null_safe(wanted, postings, [*_PLACE, "term"], "left_semi")
         .groupBy(*_MATCH, "length")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "drift"))).alias("found"))
         .select(*_MATCH, (F.col("start") + _span_in_order("found", "length")).alias("end"))
@@ -114,9 +117,9 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
-def _staged_terms(rows: DataFrame) -> DataFrame:
-    """A table with a `term`, marked for broadcast if small. A long term weighs as several rows."""
-    return broadcast_if_small(stage(rows, "phrase-terms"), F.octet_length("term") / 32 + 1)
+def _term_size() -> Column:
+    """In a broadcast, a long `term` weighs as several rows."""
+    return F.octet_length("term") / 32 + 1
 
 
 def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -127,10 +130,10 @@ def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     slots = phrases.select(
         "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    frequencies = _staged_terms(sifted(index, slots, "term").groupBy("term").count())
+    frequencies = stage(sifted(index, slots, "term").groupBy("term").count(), "term-counts")
     phrase = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return (
-        slots.join(frequencies, "term", "left")
+        slots.join(broadcast_if_small(frequencies, _term_size()), "term", "left")
         .withColumn("rarity", F.row_number().over(phrase))
         .withColumn("least_count", F.first("count").over(phrase))
         .where(F.col("least_count").isNotNull())
