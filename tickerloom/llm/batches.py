@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 Tool = TypeVar("Tool")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
 
@@ -24,6 +25,15 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few MB at a time, unless the session names its own size.
+
+    The executor and its workers each keep buffers of their largest batch, all outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
 def map_texts(rows: DataFrame, columns: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Apply `columns`, which returns the values of `schema`, to a few MB of text at a time."""
     declared = arrow_schema(schema)
@@ -32,6 +42,7 @@ def map_texts(rows: DataFrame, columns: Callable[[pa.RecordBatch], list], schema
         for batch in text_slices(batches):
             yield pa.record_batch(columns(batch), schema=declared)
 
+    send_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

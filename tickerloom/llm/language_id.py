@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickerloom.errors import JobError
-from tickerloom.llm.batches import WordMemo, letter_words, map_texts, per_worker, text_slices
+from tickerloom.llm.batches import (
+    WordMemo,
+    letter_words,
+    map_texts,
+    per_worker,
+    send_small_batches,
+    text_slices,
+)
 from tickerloom.llm.lattice import PieceLattice
 from tickerloom.llm.sampling import SampleBound, labelled_sample
 from tickerloom.storage.scratch import scratch_scope, stage
@@ -150,6 +157,7 @@ def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+    send_small_batches(spark)
     scorer = per_worker(spark, partial(_TextScorer, model))
 
     @F.arrow_udf("lang_pred string, score double")

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickerloom.errors import JobError
-from tickerloom.llm.batches import WordMemo, cut_texts, per_worker
+from tickerloom.llm.batches import WordMemo, cut_texts, per_worker, send_small_batches
 
 # The split pattern of tokenizers that drop white space and mark the ends of words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -53,6 +53,7 @@ def ship_encoder(spark: SparkSession, path: str, end_id: int) -> tuple[Callable[
     definition = Path(path).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if largest < 1 << 16 else "<u4"
+    send_small_batches(spark)
     return per_worker(spark, partial(Encoder, definition, end_id, id_type)), id_type
 
 
