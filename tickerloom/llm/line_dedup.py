@@ -76,9 +76,7 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
     @keeping_result_only
     def repeated_lines() -> DataFrame:
         spark = documents.sparkSession
-        index = LineIndex(spark, new_folder(spark, "line-index"), rule)
-        index.insert(documents)
-        return index.lines_to_drop(documents)
+        return LineIndex(spark, new_folder(spark, "line-index"), rule).admit(documents)
 
     return _without_lines(documents, repeated_lines())
 
@@ -144,12 +142,13 @@ class LineIndex:
         Rows that share a `doc_id` count as one document with the lines of all, and rows with a
         null id are not counted. To change a document, delete it first.
         """
-        refs = _line_keys(documents, self._rule).select("key", "doc_id").dropna().distinct()
-        refs = refs.join(_live(self._read("refs")), ["key", "doc_id"], "left_anti")
-        draft = uuid4().hex
-        added = self._write(draft, "refs", refs.withColumn("change", F.lit(1)))
-        counts = self._counts_after(added).withColumn("keeper", F.greatest("keeper", "last_doc"))
-        self._finish(draft, counts)
+        self._insert_lines(_line_keys(documents, self._rule))
+
+    def admit(self, documents: DataFrame) -> DataFrame:
+        """`insert` the documents and return their `lines_to_drop`, in one pass over the texts."""
+        lines = stage(_line_keys(documents, self._rule), "line-keys")
+        self._insert_lines(lines)
+        return self._surplus_lines(lines)
 
     def delete(self, documents: DataFrame) -> None:
         """Forget the documents with these `doc_id`s, as if they had never been inserted.
@@ -192,7 +191,17 @@ class LineIndex:
 
         Line keys go to their shard's filter, and the few that pass it on to the exact counts.
         """
-        lines = stage(_line_keys(documents, self._rule), "line-keys")
+        return self._surplus_lines(stage(_line_keys(documents, self._rule), "line-keys"))
+
+    def _insert_lines(self, lines: DataFrame) -> None:
+        refs = lines.select("key", "doc_id").dropna().distinct()
+        refs = refs.join(_live(self._read("refs")), ["key", "doc_id"], "left_anti")
+        draft = uuid4().hex
+        added = self._write(draft, "refs", refs.withColumn("change", F.lit(1)))
+        counts = self._counts_after(added).withColumn("keeper", F.greatest("keeper", "last_doc"))
+        self._finish(draft, counts)
+
+    def _surplus_lines(self, lines: DataFrame) -> DataFrame:
         suspects = _probe(lines.withColumn("shard", _shard_of_key(self._shards)), self._filters())
         repeated = self._repeated().select("key", "keeper", F.col("n_docs").alias("load"))
         return (
