@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
+from itertools import combinations
 
 import xxhash
 from tokenizers import Tokenizer
@@ -140,3 +141,20 @@ def near_duplicates(documents: list[Document]) -> list[tuple]:
         ids = {doc_id for doc_id, value in prints if value in component} - {None}
         least |= dict.fromkeys(component, min(ids, default=None))
     return [(doc_id, f"{value:016x}", least[value]) for doc_id, value in prints]
+
+
+def jaccard_groups(documents: list[Document], width: int, percent: int) -> list[tuple]:
+    """Each row's id, set size, least reachable id and group size, by comparing every pair."""
+    texts = [words(lower(text)) for _, text in documents]
+    sets = [set(runs(text, min(width, len(text)))) if text else set() for text in texts]
+    groups = [{n} for n in range(len(sets))]
+    for a, b in combinations(range(len(sets)), 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            for member in (merged := groups[a] | groups[b]):
+                groups[member] = merged
+    ids = [{documents[n][0] for n in group} - {None} for group in groups]
+    return [
+        (doc_id, len(shingles), min(known, default=None), len(group))
+        for (doc_id, _), shingles, known, group in zip(documents, sets, ids, groups)
+    ]

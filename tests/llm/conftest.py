@@ -19,7 +19,7 @@ def corpus_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
     """The sample corpus, with the odd documents and columns of clashing names added."""
     folder = tmp_path_factory.mktemp("odd corpus")
     odd = pa.Table.from_pylist([{"doc_id": n, "text": text} for n, text in ODD_DOCUMENTS])
-    for name in ("documents", "benchmark", "labels", "pages"):
+    for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
         table = pq.read_table(f"{sample_dir}/{name}.parquet")
         if name == "documents":
             table = pa.concat_tables([table, odd], promote_options="permissive")

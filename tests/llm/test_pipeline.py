@@ -22,7 +22,7 @@ from tickerloom.parallel import map_concurrently
 @pytest.fixture(scope="module")
 def empty_dir(corpus_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty corpus")
-    for name in ("documents", "benchmark", "labels", "pages"):
+    for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
         schema = pq.read_schema(f"{corpus_dir}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
@@ -73,15 +73,21 @@ def test_empty_tables_give_no_rows(spark, empty_dir):
         queries.token_file_contents,
         queries.toxicity_scores,
         queries.near_duplicate_components,
+        queries.similar_text_components,
+        queries.whitened_components,
+        queries.filter_interactions,
     ]
     results = map_concurrently(spark, lambda job: job(spark, empty_dir).collect(), jobs)
     assert results == [[]] * len(jobs)
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.deduplicated_lines])
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_contamination, queries.deduplicated_lines, queries.filter_interactions],
+)
 def test_a_query_equals_its_sql(spark, sample_dir, query):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark"):
+    for name in ("documents", "benchmark", "labels"):
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_dir}/{name}.parquet'")
     expected = connection.sql(queries.sql_definition(query.__name__)).to_arrow_table()
     assert_same_rows(query(spark, sample_dir), expected)

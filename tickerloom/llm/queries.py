@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.decontamination import measure_contamination
+from tickerloom.llm.filter_audit import audit_filters
+from tickerloom.llm.jaccard_join import JaccardSettings, similar_groups
 from tickerloom.llm.language_id import (
     LanguageModel,
     identify_languages,
@@ -23,12 +25,14 @@ from tickerloom.llm.site_templates import extract_main_text
 from tickerloom.llm.token_files import read_token_files, write_token_files
 from tickerloom.llm.tokenizer import vocabulary_path
 from tickerloom.llm.toxicity import score_toxicity, train_toxicity_model
+from tickerloom.llm.whitening import fit_whitening, identity_error, whiten
 from tickerloom.storage.scratch import new_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_FILE_TOKENIZER = "word_bpe_49k.json"
 LANGUAGE_PIECES = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
+SIMILAR_TEXTS = JaccardSettings(shingle_words=4, percent=85)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -165,6 +169,41 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 4-word shingles, and the least id that 85% similarity reaches."""
+    return similar_groups(read_corpus_table(spark, data_dir, "documents"), SIMILAR_TEXTS)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the eight leading components.
+
+    `deviation` grows with the square of the number of rows. It is null once it outgrows a long,
+    and `deviation_digits` has it in any case.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings)
+    shares = F.lit((model.variances / model.trace).tolist()).cast("array<double>")
+    coordinates = whiten(embeddings, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(identity_error(embeddings, model)).alias("identity_error"),
+        F.col("deviation").cast("string").alias("deviation_digits"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of their 120 orders."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return audit_filters(documents, read_corpus_table(spark, data_dir, "labels"))
+
+
 def _language_fold() -> Column:
     return _in_fold(1, of=3)
 
