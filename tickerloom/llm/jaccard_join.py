@@ -19,19 +19,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.frames import summarise
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.incidence import numbered_rows, shared_entries
 from tickerloom.llm.joins import join_spread, look_up, shuffle_partitions, sifted
-from tickerloom.llm.tile_product import LINKS, spanning_links
+from tickerloom.llm.tile_product import least_labels
 from tickerloom.storage.scratch import keeping_result_only, stage
 
 _TILE = ["left_block", "right_block"]
 # In a block, a row with more entries counts as several.
 _ENTRIES_PER_ROW = 1024
+_GUESTS = 8
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ def similar_groups(
     entries = shared_entries(rows, settings.shingle_words, settings.block_entries)
     roots = _components(_linkable_rows(entries, sets, settings.percent), settings)
 
-    members = stage(_with_roots(sets, roots).where("is_linked OR load > 1"), "grouped-sets")
+    members = sets.join(roots, "row", "left").where("root IS NOT NULL OR load > 1")
+    members = stage(members.withColumn("root", F.coalesce("root", "row")), "grouped-sets")
     figures = {"component_id": "min(first_id)", "group_size": "sum(load)", "load": "count(*)"}
     groups = stage(summarise(members, ["root"], figures), "groups")
     members = look_up(members, groups, ["root"], ["row"]).select("digest", *figures)
@@ -113,78 +115,95 @@ def _linkable_rows(entries: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def _components(vectors: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The `root` of each linked `node`, from the diagonal tiles and then from the others."""
-    # A crowded home is cut into blocks in two different ways, so that its blocks overlap.
-    blocks = F.explode(F.array_distinct(F.array(_block(cut=0), _block(cut=1)))).alias("block")
-    diagonal = _with_lanes(vectors, settings.block_rows).select("row", blocks)
-    diagonal = diagonal.selectExpr(
-        "row", "block AS left_block", "block AS right_block", "true AS is_left", "true AS is_right"
-    )
-    roots = connected_components(_multiply(diagonal, vectors, settings.percent))
-
-    unsettled = _unsettled_anchors(vectors, roots)
-    if unsettled.isEmpty():
-        return roots
-    strays = _in_blocks(unsettled.where("is_stray"), settings.block_rows)
-    others = _in_blocks(unsettled, settings.block_rows)
-    sides = _meeting(strays, others, is_left=True).union(_meeting(others, strays, is_left=False))
-    links = _multiply(sides, vectors, settings.percent)
-    return connected_components(links.union(roots.select("node", "root")))
-
-
-def _multiply(tiles: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
-    def links(tile: pa.Table) -> pa.Table:
-        return spanning_links(tile, percent)
+    """For each `row` a `root`, which it has in common with exactly the rows that it reaches."""
+    parts = stage(_diagonal_parts(vectors, settings), "diagonal-parts")
+    tiles = _tiles_between_parts(vectors.join(parts, "row"), settings.block_rows)
+    links = _multiply(tiles, vectors, settings.percent).selectExpr("label AS a", "least AS b")
+    roots = connected_components(links).withColumnRenamed("node", "label")
+    roots = stage(summarise(parts, ["label"], {"load": "count(*)"}).join(roots, "label"), "roots")
+    rooted = look_up(parts, roots, ["label"], ["row"])
+    return rooted.selectExpr("row", "coalesce(root, label) AS root")
 
-    filled = tiles.join(vectors.select("row", "size", "columns", "weights"), "row")
-    # A tile takes far longer than its bytes suggest, so Spark must not merge these partitions.
-    spread = filled.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(links, LINKS)
 
+def _diagonal_parts(vectors: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each `row` with its `block` and a `label`. Rows with the same label are connected.
 
-def _unsettled_anchors(vectors: DataFrame, roots: DataFrame) -> DataFrame:
-    """The anchors whose rows are not all connected. Those outside its largest part are strays."""
-    anchors = _with_roots(vectors, roots).select(
-        "row", "size", "home", "bulk", "root", F.inline("anchors")
+    A few rows of a crowded home visit all its blocks as guests. Their labels are negative and so
+    prevail, which gives one label to a group that is spread over many blocks.
+    """
+    crowded = _crowded_homes(vectors, settings.block_rows)
+    residents = _with_block(vectors, crowded).selectExpr("row", "row AS label", "block")
+    guests = (
+        crowded.selectExpr("home", "n_lanes", "explode(guests) AS row")
+        .withColumn("lane", F.explode(F.expr("sequence(0L, n_lanes - 1)")))
+        .selectExpr("row", "-1 - row AS label", "xxhash64(home, lane) AS block")
     )
-    parts = summarise(anchors, ["column", "root"], {"n": "count(*)"})
-    figures = {"largest": "max(struct(n, root)).root", "n_parts": "count(*)", "load": "sum(n)"}
-    divided = summarise(parts, ["column"], figures).where("n_parts > 1").drop("n_parts")
-    found = look_up(anchors, stage(divided, "divided-anchors"), ["column"], ["row"])
-    found = found.withColumn("is_stray", F.col("root") != F.col("largest")).drop("root", "largest")
-    return stage(found.where("is_stray IS NOT NULL"), "unsettled-anchors")
+    tiles = residents.union(guests).withColumns(
+        {**dict.fromkeys(_TILE, F.col("block")), "is_left": F.lit(True), "is_right": F.lit(True)}
+    )
+    labelled = _multiply(tiles, vectors, settings.percent).where("label >= 0")
+    return labelled.selectExpr("row", "left_block AS block", "least AS label")
+
 
+def _tiles_between_parts(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Each row once in every tile in which, going by the sizes, it may link with another label.
 
-def _meeting(anchors: DataFrame, opposite: DataFrame, is_left: bool) -> DataFrame:
-    """Each row once in every tile in which, going by the sizes, it may find a partner."""
+    Of an anchor's rows, those that lack its commonest label are on the left, and all on the right.
+    """
+    anchors = vectors.select("row", "size", "home", "bulk", "block", "label", F.inline("anchors"))
+    by_label = summarise(anchors, ["column", "label"], {"n": "count(*)"})
+    figures = {"commonest": "max(struct(n, label)).label", "n_labels": "count(*)", "load": "sum(n)"}
+    divided = stage(summarise(by_label, ["column"], figures).where("n_labels > 1"), "divided")
+    unsettled = look_up(anchors, divided, ["column"], ["row"]).where("commonest IS NOT NULL")
+    unsettled = stage(unsettled, "unsettled-anchors")
+
+    strays = unsettled.where("label != commonest")
+    crowded = _crowded_homes(strays.select("row", "home", "bulk").distinct(), block_rows)
+    sides = _with_block(strays, crowded).withColumn("is_left", F.lit(True))
+    sides = sides.unionByName(unsettled.withColumn("is_left", F.lit(False)))
     bounds = {"least_size": "min(size)", "most_reach": "max(reach)"}
-    offers = summarise(opposite, ["column", "block"], bounds).withColumnRenamed("block", "other")
-    met = join_spread(anchors, stage(offers, "block-anchors"), ["column"], ["row"])
-    tile = ("block", "other") if is_left else ("other", "block")
+    offers = summarise(sides, ["column", "is_left", "block"], bounds)
+    offers = offers.selectExpr("column", "NOT is_left AS is_left", "block AS other", *bounds)
     return (
-        met.where("size <= most_reach AND least_size <= reach")
-        .select("row", *tile, F.lit(is_left), F.lit(not is_left))
-        .toDF("row", *_TILE, "is_left", "is_right")
+        join_spread(sides, stage(offers, "block-anchors"), ["column", "is_left"], ["row"])
+        .where("size <= most_reach AND least_size <= reach")
+        .selectExpr(
+            "row",
+            "label",
+            "IF(is_left, block, other) AS left_block",
+            "IF(is_left, other, block) AS right_block",
+            "is_left",
+            "NOT is_left AS is_right",
+        )
         .distinct()
     )
 
 
-def _in_blocks(anchors: DataFrame, block_rows: int) -> DataFrame:
-    rows = _with_lanes(anchors.select("row", "home", "bulk").distinct(), block_rows)
-    return stage(anchors.join(rows.select("row", _block(cut=0).alias("block")), "row"), "blocks")
+def _multiply(tiles: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """The rows of `tiles`, each with the `least` label that it reaches in its tile."""
 
+    def relabel(tile: pa.Table) -> pa.Table:
+        least = pa.array(least_labels(tile, percent))
+        return tile.select(["row", "label", "left_block"]).append_column("least", least)
 
-def _with_lanes(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Add `n_blocks`, the number of blocks that the rows of each `home` need."""
-    figures = {"n_blocks": f"ceil(sum(bulk) / {block_rows})", "load": "count(*)"}
-    crowded = stage(summarise(rows, ["home"], figures).where("n_blocks > 1"), "crowded-homes")
-    return look_up(rows, crowded, ["home"], ["row"]).fillna({"n_blocks": 1})
+    filled = tiles.join(vectors.select("row", "size", "columns", "weights"), "row")
+    # A tile takes far longer than its bytes suggest, so Spark must not merge these partitions.
+    by_tile = filled.repartition(shuffle_partitions(tiles.sparkSession), *_TILE).groupBy(*_TILE)
+    return by_tile.applyInArrow(relabel, "row long, label long, left_block long, least long")
 
 
-def _block(cut: int) -> Column:
-    return F.xxhash64("home", F.pmod(F.xxhash64("row", F.lit(cut)), "n_blocks"))
+def _crowded_homes(rows: DataFrame, block_rows: int) -> DataFrame:
+    """The homes whose rows need several blocks, with that number and some `guests` drawn by lot."""
+    drawn = ", ".join(f"min_by(row, xxhash64(row, {lot}))" for lot in range(_GUESTS))
+    figures = {
+        "n_lanes": f"ceil(sum(bulk) / {block_rows})",
+        "guests": f"array({drawn})",
+        "load": "count(*)",
+    }
+    return stage(summarise(rows, ["home"], figures).where("n_lanes > 1"), "crowded-homes")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "row"), "row", "left")
-    return joined.withColumns({"is_linked": F.isnotnull("root"), "root": F.coalesce("root", "row")})
+def _with_block(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    lane = F.coalesce(F.pmod(F.xxhash64("row"), "n_lanes"), F.lit(0))
+    placed = look_up(rows, crowded.drop("guests"), ["home"], ["row"])
+    return placed.withColumn("block", F.xxhash64("home", lane)).drop("n_lanes")

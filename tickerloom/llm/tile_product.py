@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 
 from tickerloom.llm.batches import offsets_of, ranges
 
-LINKS = "a long, b long"
 # A column that adds to over one in so many cells of a tile is cheaper to multiply as a dense one.
 _DENSE_ABOVE = 64
 _DENSE_COLUMNS = 1024
@@ -45,11 +44,11 @@ def overlaps(left: SparseRows, right: SparseRows, weight: np.ndarray) -> np.ndar
     return sums.astype(np.int64)
 
 
-def spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Links between left and right rows that are `percent` alike, but none that closes a cycle.
+def least_labels(tile: pa.Table, percent: int) -> np.ndarray:
+    """For each row, the least `label` that it reaches by links between left and right rows.
 
-    `tile` has `row`, `size`, `columns`, `weights`, `is_left` and `is_right`. The links connect all
-    that every link would, and are fewer than the rows.
+    `tile` has `label`, `size`, `columns`, `weights`, `is_left` and `is_right`. Two rows link if
+    their overlap is as large as a similarity of `percent` requires at their sizes.
     """
     lists = tile["columns"].combine_chunks()
     owner = pc.list_parent_indices(lists).to_numpy()
@@ -63,19 +62,14 @@ def spanning_links(tile: pa.Table, percent: int) -> pa.Table:
         return members, SparseRows(len(members), np.cumsum(is_in)[owner[own]] - 1, column[own])
 
     (left, left_rows), (right, right_rows) = side("is_left"), side("is_right")
-    row, size = tile["row"].to_numpy(), tile["size"].to_numpy()
+    label, size = tile["label"].to_numpy().copy(), tile["size"].to_numpy()
     needed = percent * np.add.outer(size[left], size[right])
     linked = (100 + percent) * overlaps(left_rows, right_rows, weight) >= needed
-
-    tree, links = row.copy(), []
     for place in np.flatnonzero(linked.any(axis=1)):
-        own = left[place]
-        partners = right[linked[place] & (tree[right] != tree[own])]
-        if len(partners):
-            others, first = np.unique(tree[partners], return_index=True)
-            links += [(row[own], partner) for partner in row[partners[first]]]
-            tree[np.isin(tree, others)] = tree[own]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+        met = np.append(label[right[linked[place]]], label[left[place]])
+        if met.min() < met.max():
+            label[np.isin(label, met)] = met.min()
+    return label
 
 
 def _filled_in(rows: SparseRows, columns: np.ndarray) -> np.ndarray:
