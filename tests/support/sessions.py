@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from io import StringIO
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +31,29 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+@dataclass
+class Work:
+    """What the Spark stages of a block did together."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Count the rows that a block's tasks read from files and write to shuffles."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(n) for n in range(newest_first.size()))
+
+    before = next((each.stageId() for each in stages()), -1)
+    yield work
+    for each in takewhile(lambda each: each.stageId() > before, stages()):
+        work.rows_read += each.inputRecords()
+        work.rows_shuffled += each.shuffleWriteRecords()
