@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given
@@ -13,8 +15,9 @@ from hypothesis import strategies as st
 from tests.llm.support import prose, read_rows, tuples, with_clashing_columns
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
+from tickerloom.llm.page_article import find_article, marked_content
 from tickerloom.llm.page_outline import outline_of
-from tickerloom.llm.site_templates import extract_main_text
+from tickerloom.llm.site_templates import extract_main_text, find_templates
 
 _SCRAPS = [*"<>/!&#;[-='\" x", "<p>", "</p>", "<li>", "<nav>", "<h1>", "<a>"]
 
@@ -32,15 +35,79 @@ def _unmarked_page(number: int, paragraphs: list[str]) -> str:
     )
 
 
+def _article_of(source: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.S)[1])
+    return "\n".join(" ".join(html.unescape(each).split()) for each in blocks if each.strip())
+
+
+def _by_markup(source: str) -> list[str]:
+    page = outline_of(source)
+    return [page.blocks[n].unmarked for n in marked_content(page, range(len(page.blocks)))]
+
+
+def _written(tree) -> str:
+    """A tree is a tag with either a text or a list of trees."""
+    tag, inside = tree
+    return f"<{tag}>{inside if isinstance(inside, str) else ''.join(map(_written, inside))}</{tag}>"
+
+
+def _subtrees(tree, path=()) -> list[tuple]:
+    """The shape and the wording of each subtree, spelt out, children first."""
+    tag, inside = tree
+    below = [] if isinstance(inside, str) else [_subtrees(each, (*path, tag)) for each in inside]
+    shape = (path, tag, frozenset(each[-1][0] for each in below))
+    return [*(pair for each in below for pair in each), (shape, (path, _written(tree)))]
+
+
 def test_the_query_gives_the_article_of_every_sample_page(spark, corpus_dir):
-    expected = Counter()
-    for page_id, url, source in read_rows(corpus_dir, "pages", "page_id", "url", "html"):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.S)[1])
-        text = "\n".join(" ".join(html.unescape(each).split()) for each in blocks if each.strip())
-        expected[page_id, url, text, len(text)] += 1
+    pages = read_rows(corpus_dir, "pages", "page_id", "url", "html")
+    expected = Counter((n, url, text := _article_of(page), len(text)) for n, url, page in pages)
     assert tuples(queries.page_texts(spark, corpus_dir).drop("n_template_blocks")) == expected
 
 
+def test_the_query_needs_no_telling_markup_but_does_need_its_templates(spark, sample_dir, tmp_path):
+    def share_right(extracted):
+        texts = dict(extracted.select("page_id", "text").collect())
+        return sum(texts[page_id] == text for page_id, text in expected.items()) / len(expected)
+
+    pages = read_rows(sample_dir, "pages", "page_id", "url", "html")
+    sizes = Counter(urlsplit(url).hostname for _, url, _ in pages)
+    expected = {n: _article_of(x) for n, url, x in pages if sizes[urlsplit(url).hostname] >= 5}
+    telling = re.compile('(</?)(?:nav|article|footer|div class="ad")>')
+    plain = _pages(spark, [(n, url, telling.sub(r"\1div>", page)) for n, url, page in pages])
+    plain.write.parquet(str(tmp_path / "pages.parquet"))
+    assert share_right(queries.page_texts(spark, str(tmp_path))) > 0.9
+    assert share_right(extract_main_text(plain, find_templates(plain.limit(0)))) == 0
+    assert share_right(extract_main_text(_pages(spark, pages), use_markup=False)) > 0.9
+
+
+def test_templates_equal_a_count_of_the_spelt_out_subtrees(spark):
+    def page(n: int):
+        random = Random(n)
+        frame = [
+            ("ul", [("li", f"menu {item}") for item in range(random.randint(1, 3))]),
+            ("aside", [(random.choice(["p", "h3", "pre"]), f"offer {random.randrange(9)}")]),
+            ("footer", [("div", "imprint"), ("address", f"day {n}")]),
+        ]
+        story = [("p", prose(3 * n, 40)), ("p", random.choice(["quoted", prose(3 * n + 1, 9)]))]
+        return "body", [*random.sample(frame, 2), ("section", [*story, ("p", "share this")])]
+
+    rows, expected = [], {}
+    for host, numbers in {"big": range(40), "small": range(40, 49), "tiny": range(50, 54)}.items():
+        counts, hashes = Counter(), {}
+        for n in numbers:
+            rows.append((n, f"https://{host}/", _written(page(n))))
+            counts.update({each for pair in _subtrees(page(n)) for each in pair})
+            for pair, subtree in zip(_subtrees(page(n)), outline_of(rows[-1][2]).subtrees):
+                hashes.update(zip(pair, subtree))
+        for spelt, count in counts.items():
+            is_wording, in_story = len(spelt) == 2, "section" in str(spelt)
+            if count >= 5 and (not in_story or (is_wording and count >= 0.8 * len(numbers))):
+                expected.setdefault(host, set()).add(hashes[spelt])
+    found = find_templates(_pages(spark, rows)).collect()
+    assert {row.host: set(row.subtrees) for row in found} == expected and len(expected) == 2
+
+
 def test_recurrence_alone_removes_a_hosts_template_and_spares_copied_articles(spark, as_at_scale):
     quoted, copied = prose(1, 30), [prose(2, 30), prose(3, 30)]
     articles = [[prose(100 + n, 30), *[quoted] * (n % 2)] for n in range(30)] + [copied] * 200
@@ -80,15 +147,24 @@ def test_odd_pages(spark):
         ("<div class=has-nav><h1>T</h1><p>a<p>b</div><div class=cookie-bar>c", ["T", "a", "b"]),
         ("<div><a href=/>Home</a> <a href=/n>News</a></div><p>see <a>this</a>", ["see this"]),
         ("<div class='read shadow'>a</div><![odd]>b", ["a", "b"]),
+        ("<main><p>The long story</main><article><p>Teaser</article>", ["The long story"]),
+        ("<h1>T</h1><article class='post category-social'><p>a</article>", ["T", "a"]),
+        ("<article><p>abc<section id=related-work><h2>R</h2><p>d</section>", ["abc", "R", "d"]),
+        ("<form><nav><a>Home</a></nav><h2>T</h2><p>a<p>b<footer>c</footer></form>", [*"Tab"]),
+        ("<article><p>a<span class=ad>Buy <b>now</b></span>b</article>", ["a b"]),
+        ("<article><p>a<div class=responses><article><p>reader</article></div></article>", ["a"]),
+        ("<article><pre>x <span class=comment># y</span></pre></article>", ["x # y"]),
+        ("<div class=ad>Buy</div><article></article><footer>Imprint</footer>", []),
     ],
 )
 def test_markup_that_sets_the_article_apart(source, blocks):
-    page = outline_of(source)
-    assert [page.texts[n] for n in page.content] == blocks
+    assert _by_markup(source) == blocks
 
 
 @given(st.lists(st.sampled_from(_SCRAPS)))
 def test_any_tag_soup_gives_clean_blocks(parts):
     page = outline_of("".join(parts))
-    assert all(text and text == " ".join(text.split()) for text in page.texts)
-    assert set(page.prose) <= set(page.content) <= set(range(len(page.texts)))
+    assert all(block.text and block.text == " ".join(block.text.split()) for block in page.blocks)
+    running, core, prose_blocks = find_article(page.blocks, range(len(page.blocks)), False)
+    assert set(running) <= set(core) & set(prose_blocks) <= set(range(len(page.blocks)))
+    assert all(_by_markup("".join(parts)))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -16,8 +16,8 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_BLOCK = _PROSE | set(
+PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_BLOCK = PROSE | set(
     "address article aside body center details dialog div dl fieldset figure footer form header hr "
     "main menu nav ol section summary table tbody tfoot thead tr ul".split()
 )
@@ -29,75 +29,82 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_GROUPING = set("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
 # Elements, and words in a class, id or role, by which a page marks what surrounds its article.
 _FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation "
-    "newsletter notice popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "newsletter notice popup promo related replies reply responses share sidebar social sponsor "
+    "sponsored subscribe".split()
+)
+# Words that say only where a piece of furniture stands, or what form it has.
+_LAYOUT_WORDS = set(
+    "area articles bar block bottom box buttons container inline item left links list main page "
+    "posts reader right section site slot stories top unit user widget wrap wrapper".split()
 )
 _LETTERS = re.compile("[a-z]+")
-_MAIN, _ARTICLE = 1, 2
-_MOSTLY_LINKS = 0.8
 
 
 class Subtree(NamedTuple):
-    """An element that spans `blocks`. Its hash covers its text, its tags and the tags above it."""
-
-    hash: int
-    blocks: range
-
-
-class Outline(NamedTuple):
-    """The text blocks of a page in order, and the subtrees that have any.
+    """An element that spans `blocks`, with two hashes.
 
-    `content` numbers the blocks that the markup leaves as the possible article, and `prose` those
-    among them that form its running text.
+    `shape` covers the tags and classes above it and within it, so it stays the same while adverts
+    rotate or a menu grows. `wording` also covers its text.
     """
 
-    texts: list[str]
-    subtrees: list[Subtree]
-    content: list[int]
-    prose: list[int]
+    shape: int
+    wording: int
+    blocks: range
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
-    """A block element. `scope` says whether it lies in a declared main part or article."""
+class Element:
+    """A block element that spans the blocks from `first` to `end`.
+
+    `path` hashes the tags and classes down to it. `holder` is the element around it that is no
+    list or table, and `declared` the article or main element that it is or lies in. Its markup
+    calls it furniture if it `is_marked`, and only has such a word in a longer name if `is_hinted`.
+    `furniture` is the innermost marked element that it is or lies in.
+    """
 
     tag: str
-    parent: _Element | None
+    parent: Element | None
     path: int
-    scope: int
-    first_block: int
-    digest: xxhash.xxh64
-    furniture: bool = False
-    end_block: int = 0
+    first: int
+    end: int = 0
+    holder: Element | None = None
+    declared: Element | None = None
+    furniture: Element | None = None
+    is_marked: bool = False
+    is_hinted: bool = False
+    contents: list[bytes] = field(default_factory=list)
+    shapes: set[int] = field(default_factory=set)
+
 
+class Block(NamedTuple):
+    """A run of text. `unmarked` leaves out the inline elements that are marked as furniture."""
 
-class _Block(NamedTuple):
     text: str
-    element: _Element
+    unmarked: str
+    element: Element
     link_chars: int
 
 
+class Outline(NamedTuple):
+    """The text blocks of a page in order, and the subtrees and `suspects` that have any."""
+
+    blocks: list[Block]
+    subtrees: list[Subtree]
+    suspects: list[Element]
+
+
 def outline_of(html: str | None) -> Outline:
     """Any string is accepted: open tags are closed, and stray end tags are ignored."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    blocks = reader.blocks
-    content = uncovered(len(blocks), reader.furniture)
-    scope = max((blocks[n].element.scope for n in content), default=0)
-    if scope:
-        content = [n for n in content if blocks[n].element.scope == scope]
-    else:
-        content = [n for n in content if blocks[n].link_chars < _MOSTLY_LINKS * len(blocks[n].text)]
-    prose = [n for n in content if blocks[n].element.tag in _PROSE] or content
-    if prose and not scope:
-        holder = _holder_of_most_text([blocks[n] for n in prose])
-        prose = [n for n in prose if holder.first_block <= n < holder.end_block]
-    return Outline([block.text for block in blocks], reader.subtrees, content, prose)
+    return Outline(reader.blocks, reader.subtrees, reader.suspects)
 
 
 def uncovered(count: int, spans: list[range]) -> list[int]:
@@ -110,11 +117,15 @@ def uncovered(count: int, spans: list[range]) -> list[int]:
     return [*numbers, *range(reached, count)]
 
 
-def _holder_of_most_text(blocks: list[_Block]) -> _Element:
-    lengths: Counter[_Element] = Counter()
-    for block in blocks:
-        lengths[block.element.parent or block.element] += len(block.text)
-    return lengths.most_common(1)[0][0]
+def _names_of(attributes: dict[str, str | None]) -> list[list[str]]:
+    """The words of each class, id and role."""
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return [_LETTERS.findall(name) for name in names.lower().split()]
+
+
+def _names_furniture(names: list[list[str]]) -> bool:
+    """`cookie-bar` does, but neither `related-work` nor `with-sidebar`."""
+    return any(set() < set(words) - _LAYOUT_WORDS <= _FURNITURE_WORDS for words in names)
 
 
 class _Reader(HTMLParser):
@@ -122,16 +133,16 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[_Block] = []
+        self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self.furniture: list[range] = []
-        self._block = _Element("", None, 0, 0, 0, xxhash.xxh64())
+        self.suspects: list[Element] = []
+        self._block = Element("", None, 0, 0)
         self._stack: list[str] = []
         self._open: dict[str, int] = defaultdict(int)
-        self._unseen_levels = 0
+        self._unseen_levels = self._marked_levels = 0
         self._text: list[str] = []
+        self._unmarked: list[str] = []
         self._link_chars = 0
-        self._last_landmark = -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
@@ -139,7 +150,7 @@ class _Reader(HTMLParser):
             while self._block.tag == "p" or self._block.tag in _CLOSES.get(tag, ()):
                 self.handle_endtag(self._block.tag)
         if tag == "br":
-            self._text.append(" ")
+            self.handle_data(" ")
         if tag in _VOID:
             return
         attributes = dict(attrs)
@@ -147,6 +158,8 @@ class _Reader(HTMLParser):
         self._open[tag] += 1
         if self._unseen_levels or tag in _UNSEEN or "hidden" in attributes:
             self._unseen_levels += 1
+        if self._marked_levels or (attributes and self._is_marked_inline(tag, attributes)):
+            self._marked_levels += 1
         if tag in _BLOCK:
             self._enter(tag, attributes)
 
@@ -158,6 +171,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_levels:
             self._text.append(data)
+            self._unmarked.append(" " if self._marked_levels else data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -169,56 +183,62 @@ class _Reader(HTMLParser):
         while self._stack:
             self._pop()
         self._end_block()
-        self._block.end_block = len(self.blocks)
+        self._block.end = len(self.blocks)
 
     def _pop(self) -> str:
         tag = self._stack.pop()
         self._open[tag] -= 1
         if self._unseen_levels:
             self._unseen_levels -= 1
+        if self._marked_levels:
+            self._marked_levels -= 1
         if tag in _BLOCK:
             self._leave()
         return tag
 
+    def _is_marked_inline(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        """In a listing of code, `comment` is a colour and no reader's remark."""
+        if tag in _BLOCK or "class" not in attributes or self._open["pre"] or self._open["code"]:
+            return False
+        return tag != "html" and _names_furniture(_names_of(attributes))
+
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        above = self._block
-        is_main = tag == "main" or attributes.get("role") == "main"
-        scope = _ARTICLE if tag == "article" else above.scope or _MAIN * is_main
-        path = xxhash.xxh64_intdigest(tag.encode(), above.path)
-        self._block = _Element(tag, above, path, scope, len(self.blocks), xxhash.xxh64(b"", path))
-        if tag in _FURNITURE:
-            self._block.furniture = True
-        elif attributes and not is_main and tag != "body":
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            self._block.furniture = not _FURNITURE_WORDS.isdisjoint(_LETTERS.findall(names.lower()))
+        above, is_main = self._block, tag == "main" or attributes.get("role") == "main"
+        names = _names_of(attributes) if attributes and not is_main and tag != "body" else []
+        # The standard has an article within an article stand for a comment on it.
+        is_comment = tag == "article" and self._open[tag] > 1
+        is_marked = tag in _FURNITURE or is_comment or _names_furniture(names)
+        # Further classes, and the names of articles and sections, change from page to page.
+        name = names[:1] if tag not in ("article", "section") else ()
+        path = xxhash.xxh64_intdigest(f"{tag}{name}{is_marked}", above.path)
+        element = self._block = Element(tag, above, path, len(self.blocks), is_marked=is_marked)
+        element.holder = above.holder if above.tag in _GROUPING else above
+        element.declared = element if is_main or tag == "article" else above.declared
+        element.furniture = element if is_marked else None if is_main else above.furniture
+        element.is_hinted = any(map(_FURNITURE_WORDS.intersection, names))
 
     def _leave(self) -> None:
         self._end_block()
         element = self._block
-        self._block, element.end_block = element.parent, len(self.blocks)
-        if span := range(element.first_block, element.end_block):
-            digest = element.digest.digest()
-            self._block.digest.update(digest)
-            self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), span))
-            if element.furniture and not self._wraps_the_article(element):
-                self.furniture.append(span)
-
-    def _wraps_the_article(self, element: _Element) -> bool:
-        """A wrapper such as `<div class="with-sidebar">` holds the title or the main element."""
-        if self._last_landmark < element.first_block:
-            return False
-        landmark = self.blocks[self._last_landmark].element
-        following = self.blocks[self._last_landmark + 1 : self._last_landmark + 3]
-        return landmark.scope > 0 or [block.element.tag for block in following] == ["p", "p"]
+        self._block, element.end = element.parent, len(self.blocks)
+        if span := range(element.first, element.end):
+            wording = xxhash.xxh64_digest(b"\n".join(element.contents), element.path)
+            shape = xxhash.xxh64_intdigest(f"{element.path}<{sum(element.shapes)}") >> 1
+            self._block.contents.append(wording)
+            self._block.shapes.add(shape)
+            self.subtrees.append(Subtree(shape, int.from_bytes(wording, signed=True), span))
+            if element.is_marked or element.is_hinted:
+                self.suspects.append(element)
 
     def _end_block(self) -> None:
         if not self._text:
             return
-        if text := " ".join("".join(self._text).split()):
-            before = self.blocks[-1].element.scope if self.blocks else 0
-            if self._block.tag == "h1" or (self._block.scope == _MAIN and not before):
-                self._last_landmark = len(self.blocks)
-            self._block.digest.update(text.encode() + b"\n")
-            self.blocks.append(_Block(text, self._block, self._link_chars))
-        self._text.clear()
-        self._link_chars = 0
+        if text := _collapsed(self._text):
+            unmarked = text if self._unmarked == self._text else _collapsed(self._unmarked)
+            self._block.contents.append(xxhash.xxh64_digest(text.encode()))
+            self.blocks.append(Block(text, unmarked, self._block, self._link_chars))
+        self._text, self._unmarked, self._link_chars = [], [], 0
+
+
+def _collapsed(parts: list[str]) -> str:
+    return " ".join("".join(parts).split())

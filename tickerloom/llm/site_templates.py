@@ -1,8 +1,14 @@
-"""Extract the main text of web pages by deleting the subtrees that recur across their host."""
+"""Extract the main text of web pages by deleting the subtrees that recur across their host.
+
+A subtree can recur word for word, as a copyright line does, or only in its shape, as the slot of a
+rotating advert does. An article's shape recurs too, so a shape counts as template only if it
+hardly ever holds a page's running text.
+"""
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import map_texts
 from tickerloom.llm.joins import look_up
+from tickerloom.llm.page_article import find_article, marked_content
 from tickerloom.llm.page_outline import outline_of, uncovered
 from tickerloom.storage.scratch import keeping_result_only, stage
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_SUBTREES = "host string, article binary, layout array<long>, prose array<long>"
+_HASHES = ("frame_wordings", "article_wordings", "frame_shapes", "article_shapes")
+_SUBTREES = "host string, article binary, " + ", ".join(f"{name} array<long>" for name in _HASHES)
 _TEXTS = "page_id long, url string, text string, n_template_blocks long"
 
 
@@ -24,13 +32,15 @@ _TEXTS = "page_id long, url string, text string, n_template_blocks long"
 class TemplateRule:
     """A subtree is template if it is on `min_pages` pages of a host and on a share of them all.
 
-    Menus and adverts rotate, so `min_share` is low. Articles also quote one another, so a subtree
-    with running text needs `min_prose_share`. Pages with the same article count as one.
+    Menus and adverts rotate, so `min_share` is low. Articles also quote one another, so a wording
+    with running text needs `min_prose_share`. A shape may be part of the article on no more than
+    `max_article_share` of its pages. Pages with the same article count as one.
     """
 
     min_pages: int = 5
     min_share: float = 0.005
     min_prose_share: float = 0.8
+    max_article_share: float = 0.25
 
 
 @keeping_result_only
@@ -43,7 +53,7 @@ def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
     articles = stage(
         map_texts(_with_hosts(pages).dropna(subset="host"), _page_subtrees, _SUBTREES)
         .groupBy("host", "article")
-        .agg(F.min(F.struct("layout", "prose")).alias("page"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct(*_HASHES)).alias("page"), F.count("*").alias("copies"))
         .select("host", "page.*", "copies"),
         "page-subtrees",
     )
@@ -51,14 +61,16 @@ def find_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         F.count("*").alias("n_articles"), F.sum("copies").alias("n_pages")
     )
     hosts = stage(hosts.withColumn("load", F.col("n_articles")), "hosts")
+    kinds = ", ".join(f"{'shapes' in name}, {'article' in name}, {name}" for name in _HASHES)
     recurring = (
-        articles.selectExpr("host", "stack(2, false, layout, true, prose) AS (is_prose, hashes)")
-        .select("host", "is_prose", F.explode("hashes").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("n"), F.avg(F.col("is_prose").cast("int")).alias("as_prose"))
+        articles.selectExpr("host", f"stack(4, {kinds}) AS (is_shape, in_article, hashes)")
+        .withColumn("subtree", F.explode("hashes"))
+        .groupBy("host", "subtree", "is_shape")
+        .agg(F.count("*").alias("n"), F.expr("avg(int(in_article)) AS article_share"))
         .where(F.col("n") >= rule.min_pages)
+        .where(f"NOT is_shape OR article_share <= {rule.max_article_share}")
     )
-    share = F.when(F.col("as_prose") >= 0.5, rule.min_prose_share).otherwise(rule.min_share)
+    share = F.when(F.col("article_share") >= 0.5, rule.min_prose_share).otherwise(rule.min_share)
     return (
         look_up(recurring, hosts, ["host"], ["subtree"])
         .where(F.col("n") / F.col("n_articles") >= share)
@@ -72,10 +84,10 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two, `text` and `n_template_blocks`.
 
-    The subtrees in `templates`, by default those of `find_templates(pages)`, are deleted. Counting
-    cannot see comments or the frame of a host with few pages, so with `use_markup` whatever else a
-    page marks as outside its article goes too. The remaining blocks are joined by line feeds, with
-    references decoded and white space collapsed.
+    The subtrees in `templates`, by default those of `find_templates(pages)`, are deleted, but no
+    part of an article for its shape alone. Counting cannot see the frame of a host with few pages,
+    so with `use_markup` whatever else a page marks as outside its article goes too. The remaining
+    blocks are joined by line feeds, with references decoded and white space collapsed.
 
     A page of any length or depth is read whole, and null or empty html gives an empty text. A page
     with a null `url` has no host and so no template. Every row gets its result, also a repeated
@@ -84,10 +96,19 @@ def extract_main_text(
 
     def main_text(html: str | None, template: set[int]) -> tuple[str, int]:
         page = outline_of(html)
-        deleted = [subtree.blocks for subtree in page.subtrees if subtree.hash in template]
-        left = uncovered(len(page.texts), deleted)
-        kept = sorted({*left} & {*page.content}) if use_markup else left
-        return "\n".join(page.texts[n] for n in kept), len(page.texts) - len(left)
+        blocks = page.blocks
+        _, core, prose = find_article(blocks, range(len(blocks)), use_markup)
+        deleted = [
+            span
+            for shape, wording, span in page.subtrees
+            if wording in template or (shape in template and not _has_any(span, core, prose))
+        ]
+        left = uncovered(len(blocks), deleted)
+        if use_markup:
+            texts = [blocks[n].unmarked for n in marked_content(page, left)]
+        else:
+            texts = [blocks[n].text for n in left]
+        return "\n".join(filter(None, texts)), len(blocks) - len(left)
 
     def extract(batch: pa.RecordBatch) -> list:
         hosts = batch["host"].to_pylist()
@@ -109,17 +130,24 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 
 def _page_subtrees(batch: pa.RecordBatch) -> list:
-    articles, layouts, proses = [], [], []
-    for html in batch["text"].to_pylist():
-        page = outline_of(html)
-        prose = {
-            subtree.hash
-            for subtree in page.subtrees
-            if bisect_left(page.prose, subtree.blocks.start)
-            < bisect_left(page.prose, subtree.blocks.stop)
-        }
-        running_text = "\n".join(page.texts[n] for n in page.prose)
-        articles.append(xxhash.xxh3_128_digest(running_text.encode()))
-        layouts.append(sorted({subtree.hash for subtree in page.subtrees} - prose))
-        proses.append(sorted(prose))
-    return [batch["host"], articles, layouts, proses]
+    pages = map(_hashes_of, batch["text"].to_pylist())
+    return [batch["host"], *map(list, zip(*pages))]
+
+
+def _hashes_of(html: str | None) -> tuple:
+    """A digest of the page's running text, and its `_HASHES`."""
+    blocks, subtrees, _ = outline_of(html)
+    running, core, prose = find_article(blocks, range(len(blocks)), use_markup=False)
+    wordings = {each.wording for each in subtrees if _has_any(each.blocks, prose)}
+    shapes = {each.shape for each in subtrees if _has_any(each.blocks, core, prose)}
+    return (
+        xxhash.xxh3_128_digest("\n".join(blocks[n].text for n in running).encode()),
+        sorted({each.wording for each in subtrees} - wordings),
+        sorted(wordings),
+        sorted({each.shape for each in subtrees} - shapes),
+        sorted(shapes),
+    )
+
+
+def _has_any(span: range, *ordered: Sequence[int]) -> bool:
+    return any(bisect_left(each, span.start) < bisect_left(each, span.stop) for each in ordered)
