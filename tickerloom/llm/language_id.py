@@ -6,8 +6,9 @@ segmentations, and as no piece crosses a word boundary, it is a product over the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -33,15 +34,22 @@ from tickerloom.storage.scratch import scratch_scope, stage
 UNDETERMINED = "und"
 _MAX_LANGUAGES = 500
 _SMOOTHING = 0.1
+# About what one unheard-of piece costs, which a text of a few words cannot make up for.
+_SURPRISE_ALLOWANCE = 15.0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`probabilities` has a row for each piece of the lattice and a column for each language."""
+    """`probabilities` has a row for each piece of the lattice and a column for each language.
+
+    A text's surprise is its negative log likelihood. `limits` says how much of that a character
+    may cause, on average, in a text that is really in the language.
+    """
 
     languages: list[str]
     lattice: PieceLattice
     probabilities: np.ndarray
+    limits: dict[str, float] = field(default_factory=dict)
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -80,15 +88,21 @@ def train_language_model(
     return model
 
 
-def with_unknown_language(model: LanguageModel) -> LanguageModel:
-    """The model with one more language, `und`, in which all pieces are equally likely.
+def with_limits(model: LanguageModel, held_out: DataFrame, tolerance: float = 2.2) -> LanguageModel:
+    """The model with `limits` at `tolerance` times the mean surprise of texts that it has not seen.
 
-    A score only compares a model's languages, so it is often 1 for a text in none of them. With
-    this model such a text is undetermined instead, and `keep_languages` drops it.
+    A score only compares a model's languages, so it is often 1 for a text in none of them. The
+    limits let `keep_languages` drop such a text. All rows whose `lang` the model gets right count,
+    and a language without any takes the highest limit of the others.
     """
-    uniform = np.full(len(model.lattice.pieces), 1 / len(model.lattice.pieces))
-    probabilities = np.column_stack([model.probabilities, uniform])
-    return LanguageModel([*model.languages, UNDETERMINED], model.lattice, probabilities)
+    verdict = _verdict(held_out.sparkSession, model).alias("verdict")
+    labelled = held_out.dropna(subset="lang").select(F.col("lang").cast("string"), verdict)
+    right = labelled.select("lang", "verdict.*").where("lang = lang_pred AND n_chars > 0")
+    means = dict(right.groupBy("lang").agg(F.sum("surprise") / F.sum("n_chars")).collect())
+    if not means:
+        return model
+    limits = {name: tolerance * means.get(name, max(means.values())) for name in model.languages}
+    return replace(model, limits=limits)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,7 +114,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     an empty table gives no rows.
     """
     verdict = _verdict(documents.sparkSession, model).alias("verdict")
-    return documents.select("doc_id", verdict).select("doc_id", "verdict.*")
+    judged = documents.select("doc_id", verdict)
+    return judged.select("doc_id", "verdict.lang_pred", "verdict.score")
 
 
 def keep_languages(
@@ -111,15 +126,26 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, identified as one of `languages` with at least `min_score`.
 
-    By default any language of the model will do, so only undetermined and doubtful texts go.
+    By default any language of the model will do. A text beyond its language's limit is in none. If
+    the rows have a column `lang`, its nulls are filled in with the language that was found.
     """
-    wanted = [name for name in languages or model.languages if name != UNDETERMINED]
-    verdict = _verdict(documents.sparkSession, model).alias("verdict")
-    return (
-        documents.select(F.struct("*").alias("row"), verdict)
-        .where(F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score))
-        .select("row.*")
-    )
+    if unknown := set(languages or ()) - set(model.languages):
+        raise JobError(f"the model knows {model.languages}, but not {sorted(unknown)}")
+    limits = {
+        name: model.limits.get(name, math.inf)
+        for name in languages or model.languages
+        if name != UNDETERMINED
+    }
+    found, verdict = F.col("verdict"), _verdict(documents.sparkSession, model).alias("verdict")
+    by_name = F.create_map(*(F.lit(each) for pair in limits.items() for each in pair))
+    limit = F.try_element_at(by_name.cast("map<string, double>"), found.lang_pred)
+    is_familiar = found.surprise <= limit * found.n_chars + _SURPRISE_ALLOWANCE
+    row = F.col("row")
+    if ("lang", "string") in documents.dtypes:
+        row = row.withField("lang", F.coalesce(row.lang, found.lang_pred))
+    judged = documents.select(F.struct("*").alias("row"), verdict)
+    kept = judged.where(is_familiar & (found.score >= min_score))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
@@ -160,7 +186,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     send_small_batches(spark)
     scorer = per_worker(spark, partial(_TextScorer, model))
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, surprise double, n_chars double")
     def identify(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([scorer().identify(batch["text"]) for batch in slices])
@@ -179,19 +205,21 @@ class _TextScorer:
     def identify(self, texts: pa.Array) -> pa.StructArray:
         names = [*self._model.languages, UNDETERMINED]
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        surprise, (words, row) = np.zeros(len(texts)), letter_words(texts)
+        # The space before each word is scored too.
+        n_chars = np.bincount(row, pc.utf8_length(words).to_numpy() + 1.0, len(texts))
         lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
         if self._memo is not None:
-            totals = self._log_likelihoods(texts)[lettered]
-            best[lettered] = totals.argmax(axis=1)
-            score[lettered] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        fields = [pa.array(names).take(best), pa.array(score)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
-
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        words, row = letter_words(texts)
+            totals = self._log_likelihoods(words, row, len(texts))[lettered]
+            best[lettered], surprise[lettered] = totals.argmax(axis=1), -totals.max(axis=1)
+            score[lettered] = 1 / np.exp(totals + surprise[lettered, None]).sum(axis=1)
+        fields = [pa.array(names).take(best), score, surprise, n_chars.astype(float)]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "surprise", "n_chars"])
+
+    def _log_likelihoods(self, words: pa.Array, row: np.ndarray, n_texts: int) -> np.ndarray:
         known, place = self._memo.look_up(words)
         scores = known.flatten().to_numpy().reshape(-1, len(self._model.languages))
-        return np.column_stack([np.bincount(row, each[place], len(texts)) for each in scores.T])
+        return np.column_stack([np.bincount(row, each[place], n_texts) for each in scores.T])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
         scores = self._model.lattice.log_likelihoods(words, self._model.probabilities)

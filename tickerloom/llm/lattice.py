@@ -1,12 +1,16 @@
 """Sums over all the ways in which words can be cut into the pieces of a fixed vocabulary.
 
 Words are UTF-8 bytes behind a space, and every single byte is a piece, so any word has at least
-one segmentation. The passes run on thousands of words at once.
+one segmentation. The passes run on thousands of words at once. A long word is first cut where no
+piece could span the cut, which loses no segmentation, and what is still long then goes through the
+same passes on its own, in logarithms.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,16 +18,29 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickerloom.llm.batches import flat_bytes, subdivide
+from tickerloom.llm.batches import flat_bytes
 
-# A longer word is scored as stretches of this many bytes. Together with the gain, which every
-# segmentation of a stretch shares, that keeps all sums within the range of a double.
-_STRETCH_BYTES = 40
+# Up to this many bytes, the gain, which every segmentation of a stretch shares, keeps all sums
+# within the range of a double.
+_SHORT_BYTES = 40
 _GAIN_PER_BYTE = 1e5
 _SUMS_PER_BLOCK = 1 << 15
 _NO_BYTE = 0xFF
 
 
+class _Stretches(NamedTuple):
+    """Parts of words that no piece reaches out of: where they lie in `data`, and their words."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
+
+    def long_ones(self) -> Iterator[tuple[int, bytes]]:
+        for n in np.flatnonzero(self.lengths > _SHORT_BYTES):
+            yield self.words[n], self.data[self.starts[n] :][: self.lengths[n]].tobytes()
+
+
 class _Edges(NamedTuple):
     """In each of `stretches`, the bytes from `start` to `end` are the piece in `pieces`."""
 
@@ -57,12 +74,17 @@ class PieceLattice:
         self._piece_at = np.full(len(children) + 1, -1)
         self._piece_at[ends] = np.arange(len(ends))
         self._gains = _GAIN_PER_BYTE ** np.array([[len(piece)] for piece in self.pieces], float)
+        self._within_piece = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.pieces for pair in pairwise(piece)}:
+            self._within_piece[pair] = True
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm: log P(word) under each column of piece `probabilities`."""
-        weights = probabilities * self._gains
+        weights, parts = probabilities * self._gains, self._stretches(words)
         result = np.zeros((len(words), weights.shape[1]))
-        for block in self._blocks(words, _SUMS_PER_BLOCK // weights.shape[1] + 1):
+        for word, stretch in parts.long_ones():
+            result[word] += self._log_forward(stretch, probabilities)[-1]
+        for block in self._blocks(parts, _SUMS_PER_BLOCK // weights.shape[1] + 1):
             totals = _forward(block, weights)[block.lengths, np.arange(len(block.words))]
             gain = np.log(_GAIN_PER_BYTE) * block.lengths[:, None]
             np.add.at(result, block.words, np.log(totals) - gain)
@@ -72,9 +94,12 @@ class PieceLattice:
         self, words: pa.Array, frequencies: np.ndarray, probabilities: np.ndarray
     ) -> np.ndarray:
         """Forward-backward: how often each piece is used, averaged over all segmentations."""
-        weights = probabilities * self._gains[:, 0]
+        weights, parts = probabilities * self._gains[:, 0], self._stretches(words)
         counts = np.zeros(len(self.pieces))
-        for block in self._blocks(words, _SUMS_PER_BLOCK):
+        for word, stretch in parts.long_ones():
+            for piece, share in self._shares(stretch, probabilities):
+                counts[piece] += frequencies[word] * share
+        for block in self._blocks(parts, _SUMS_PER_BLOCK):
             forward = _forward(block, weights)
             whole = block.lengths, np.arange(len(block.words))
             backward = np.zeros_like(forward)
@@ -85,17 +110,53 @@ class PieceLattice:
                 np.add.at(counts, pieces, forward[start, stretches] * onward)
         return counts
 
-    def _blocks(self, words: pa.Array, size: int) -> Iterator[_Block]:
+    def _stretches(self, words: pa.Array) -> _Stretches:
         data, offsets = flat_bytes(pc.utf8_replace_slice(words, 0, 0, " "))
-        bounds, word = subdivide(offsets, _STRETCH_BYTES)
-        lengths = np.diff(bounds)
-        by_length = np.argsort(lengths, kind="stable")
+        in_long_word = np.repeat(np.diff(offsets) > _SHORT_BYTES, np.diff(offsets))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = in_long_word[1:] & ~self._within_piece[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        bounds = np.flatnonzero(is_cut)
+        word = np.searchsorted(offsets, bounds[:-1], "right") - 1
+        return _Stretches(data, bounds[:-1], np.diff(bounds), word)
+
+    def _log_forward(self, stretch: bytes, probabilities: np.ndarray) -> np.ndarray:
+        sums = np.full((len(stretch) + 1, *probabilities.shape[1:]), -np.inf)
+        sums[0] = 0
+        for start in range(len(stretch)):
+            for end, piece in self._pieces_at(stretch, start):
+                sums[end] = np.logaddexp(sums[end], sums[start] + np.log(probabilities[piece]))
+        return sums
+
+    def _shares(self, stretch: bytes, probabilities: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Each occurrence of a piece, with the probability that a segmentation uses it."""
+        forward = self._log_forward(stretch, probabilities)
+        backward = np.append(np.full(len(stretch), -np.inf), -forward[-1])
+        for start in reversed(range(len(stretch))):
+            for end, piece in self._pieces_at(stretch, start):
+                onward = np.log(probabilities[piece]) + backward[end]
+                backward[start] = np.logaddexp(backward[start], onward)
+                yield piece, np.exp(forward[start] + onward)
+
+    def _pieces_at(self, stretch: bytes, start: int) -> Iterator[tuple[int, int]]:
+        """The end and the number of each piece that begins at `start`."""
+        for end in range(start + 1, len(stretch) + 1):
+            begun = stretch[start:end]
+            piece = bisect_left(self.pieces, begun)
+            if not self.pieces[piece].startswith(begun):
+                return
+            if self.pieces[piece] == begun:
+                yield end, piece
+
+    def _blocks(self, parts: _Stretches, size: int) -> Iterator[_Block]:
+        data, starts, lengths, words = parts
+        by_length = np.argsort(lengths, kind="stable")[: np.sum(lengths <= _SHORT_BYTES)]
         for first in range(0, len(by_length), size):
             chosen = by_length[first : first + size]
             place = np.arange(lengths[chosen].max())[:, None]
-            grid = data.take(bounds[chosen] + place, mode="clip")
+            grid = data.take(starts[chosen] + place, mode="clip")
             grid[place >= lengths[chosen]] = _NO_BYTE
-            yield _Block(word[chosen], lengths[chosen], list(self._edges(grid)))
+            yield _Block(words[chosen], lengths[chosen], list(self._edges(grid)))
 
     def _edges(self, grid: np.ndarray) -> Iterator[_Edges]:
         """Walk the trie from every position. `grid` has one stretch in each column."""

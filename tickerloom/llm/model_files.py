@@ -16,14 +16,15 @@ from tickerloom.storage import files
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
     """Pieces are written in hex, as a single byte need not be valid text."""
     pieces = dict(zip(map(bytes.hex, model.lattice.pieces), model.probabilities.tolist()))
-    files.write_text(spark, path, json.dumps({"languages": model.languages, "pieces": pieces}))
+    saved = {"languages": model.languages, "limits": model.limits, "pieces": pieces}
+    files.write_text(spark, path, json.dumps(saved))
 
 
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     saved = json.loads(files.read_text(spark, path))
     lattice = PieceLattice(map(bytes.fromhex, saved["pieces"]))
     probabilities = np.array([saved["pieces"][piece.hex()] for piece in lattice.pieces])
-    return LanguageModel(saved["languages"], lattice, probabilities)
+    return LanguageModel(saved["languages"], lattice, probabilities, saved.get("limits", {}))
 
 
 def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:

@@ -15,6 +15,7 @@ from tickerloom.llm.language_id import (
     identify_languages,
     read_pieces,
     train_language_model,
+    with_limits,
 )
 from tickerloom.llm.line_dedup import deduplicate_lines
 from tickerloom.llm.packing import pack_documents, sequence_pieces
@@ -125,6 +126,11 @@ def language_model_of(documents: DataFrame) -> LanguageModel:
     return train_language_model(documents.where(~_language_fold()), pieces)
 
 
+def language_filter_of(documents: DataFrame) -> LanguageModel:
+    """That model, with limits from the held-out third by which it knows a foreign text."""
+    return with_limits(language_model_of(documents), documents.where(_language_fold()))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its site's template."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
