@@ -6,34 +6,60 @@ the last return the columns they were given, whatever their names. An empty tabl
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.errors import JobError
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.language_id import keep_languages
 from tickerloom.llm.line_dedup import as_documents, deduplicate_lines
+from tickerloom.llm.model_files import load_language_model, save_language_model
 from tickerloom.llm.packing import pack_documents, sequence_pieces
-from tickerloom.llm.queries import PACKING_TOKENIZER, language_model_of, read_corpus_table
+from tickerloom.llm.queries import PACKING_TOKENIZER, language_filter_of, read_corpus_table
 from tickerloom.llm.simhash import drop_near_duplicates
+from tickerloom.llm.stage_results import stage_result, version_of
 from tickerloom.llm.tokenizer import vocabulary_path
 from tickerloom.session import build_session
-from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
+from tickerloom.storage.scratch import new_folder
 
+log = logging.getLogger(__name__)
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are most likely in one of the languages that `lang` teaches.
+LANGUAGE_MODEL_FILE = "language_model.json"
 
-    A null `lang` or `doc_id` is no reason to go, and repeated rows share their fate. Null, empty
-    and letterless texts go, and so does everything if no row has a `lang` to learn from.
+
+def identify_language(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model_path: str | None = None,
+    languages: Sequence[str] | None = None,
+    save_to: str | None = None,
+) -> DataFrame:
+    """Keep the documents in one of `languages`, by default any known, and fill in a null `lang`.
+
+    The model is the one at `model_path`, or else is learnt from `lang` and saved to `save_to`.
+    Texts of any length are judged whole. Null, empty and letterless ones go, as do those that read
+    like none of the known languages. A null `doc_id` is no reason to go, and repeated rows share
+    their fate. With no model and nothing to learn from, it warns and keeps every row.
     """
-    return keep_languages(docs, language_model_of(docs))
+    model = load_language_model(spark, model_path) if model_path else language_filter_of(docs)
+    if not (model.languages or languages):
+        log.warning("No language could be learnt, so no document is judged by its language")
+        return docs
+    if save_to and not model_path:
+        save_language_model(spark, model, save_to)
+    return keep_languages(docs, model, languages)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long lines that five documents share from all but the last, and update `n_chars`.
 
-    Every row stays, even if no line does, and a null text stays null.
+    Every row stays, even if no line does, and a null text stays null. Texts of any length are read
+    whole. Rows with the same id count as one document, and one with a null id counts as none.
     """
     return as_documents(deduplicate_lines(docs))
 
@@ -41,18 +67,27 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the least `doc_id`, nulls last.
 
-    Repeated rows are copies too, and all null and empty texts form one group.
+    Texts of any length count whole. Repeated rows are copies too, and all null and empty texts
+    form one group.
     """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Texts of any length are searched whole, and null and empty ones stay. Each row is judged by its
+    own text, so repeated rows share their fate and a null id changes nothing.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a sequence, with its token `ids`. A null text is just the end id."""
+    """One row per piece of a sequence, with its token `ids`.
+
+    A null or empty text is just the end id, and a long one is cut into as many pieces as it needs.
+    Repeated rows and rows with a null id are each packed. Pieces of equal length may change places.
+    """
     return sequence_pieces(pack_documents(docs, vocabulary_path(PACKING_TOKENIZER)))
 
 
@@ -65,22 +100,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    languages: Sequence[str] | None = None,
+) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
 
-    The results go to new folders under `output_dir` or, without one, to the checkpoint folder.
+    The results go under `output_dir` or, without one, to the checkpoint folder. A second run with
+    the same inputs and options skips the stages that are finished. The language model that is
+    learnt is saved there too; a corpus without any `lang` needs such a file as its `model_path`.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
+    out = output_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    if not model_path and _is_unlabelled(docs):
+        raise JobError("no document has a lang to learn from, so name a saved language model")
+    inputs = [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet", model_path]
+    recipe = {"inputs": [path and version_of(spark, path) for path in inputs], "keep": languages}
+    options = {
+        "language_id": {
+            "model_path": model_path,
+            "languages": languages,
+            "save_to": f"{out}/{LANGUAGE_MODEL_FILE}",
+        }
+    }
     for name, apply in STAGES:
-        with scratch_scope():
-            docs = write_parquet(apply(spark, docs, sf_dir), f"{output_dir}/{name}", "error")
+        compute = partial(apply, spark, docs, sf_dir, **options.get(name, {}))
+        docs = stage_result(spark, f"{out}/{name}", recipe, compute)
     return docs
 
 
+def _is_unlabelled(docs: DataFrame) -> bool:
+    if "lang" not in docs.columns:
+        return True
+    return docs.dropna(subset="lang").isEmpty() and not docs.isEmpty()
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="folder of documents and benchmark")
     parser.add_argument("--output-dir", required=True, help="folder for the result of each stage")
-    options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output_dir)
+    parser.add_argument("--language-model", help="a saved model, instead of learning from lang")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all known)")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output_dir, given.language_model, given.languages)
