@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -13,9 +14,11 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.support import needs_vocabularies, read_rows, tuples
 from tests.support.compare import assert_same_rows
+from tickerloom.errors import JobError
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
 from tickerloom.llm.joins import deal_into_lanes, join_spread
+from tickerloom.llm.model_files import save_language_model
 from tickerloom.parallel import map_concurrently
 
 
@@ -30,7 +33,10 @@ def empty_dir(corpus_dir, tmp_path_factory) -> str:
 
 @needs_vocabularies
 def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus, tmp_path):
-    pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    # A model without limits lets the odd texts through to the later stages.
+    model = queries.language_model_of(queries.read_corpus_table(spark, corpus_dir, "documents"))
+    save_language_model(spark, model, str(tmp_path / "lenient.json"))
+    pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path), str(tmp_path / "lenient.json"))
     tables = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     schema = pq.read_schema(f"{corpus_dir}/documents.parquet")
     assert all((t.schema.names, t.schema.types) == (schema.names, schema.types) for t in tables)
@@ -59,6 +65,49 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, corpus_dir, corpus,
     assert tuples(pieces.groupBy("doc_id").sum("length")) == Counter(lengths.items())
 
 
+@needs_vocabularies
+def test_foreign_texts_go_and_the_saved_model_serves_an_unlabelled_corpus(
+    spark, corpus_dir, sample_dir, tmp_path, monkeypatch
+):
+    def first_stage(data_dir, name, **options):
+        return corpus_pipeline.run(spark, str(data_dir), str(tmp_path / name), **options)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    clean = Counter(read_rows(sample_dir, "documents", "doc_id", "lang"))
+    # Of the odd documents, only the single short word could be in one of the languages.
+    kept = first_stage(corpus_dir, "labelled").where("text != 'one'")
+    assert tuples(kept, "doc_id", "lang") == clean
+
+    documents = queries.read_corpus_table(spark, corpus_dir, "documents")
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(JobError, match="name a saved language model"):
+        first_stage(tmp_path, "refused")
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == documents.count()
+
+    saved = str(tmp_path / "labelled" / corpus_pipeline.LANGUAGE_MODEL_FILE)
+    kept = tuples(first_stage(tmp_path, "de", model_path=saved, languages=["de"]), "doc_id", "lang")
+    german = {row for row in clean if row[1] == "de"}
+    assert {lang for _, lang in kept} == {"de"} and len(german ^ set(kept)) < 0.06 * len(german)
+
+
+def test_a_stopped_run_goes_on_but_not_with_other_options(spark, corpus_dir, tmp_path, monkeypatch):
+    def halve(name, _spark, docs, _data_dir):
+        calls.append(name)
+        failure = "raise_error('stop made up for the test') IS NULL"
+        return docs.where(failure if len(calls) == 2 else f"doc_id % {2 * len(set(calls))} = 0")
+
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(halve, n)) for n in ("a", "b")])
+    with pytest.raises(Exception, match="stop made up"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+        assert calls == ["a", "b", "b"] and {row.doc_id % 4 for row in result.collect()} == {0}
+    with pytest.raises(JobError, match="other inputs or options"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path), languages=["en"])
+
+
 @needs_vocabularies
 def test_empty_tables_give_no_rows(spark, empty_dir):
     jobs = [
