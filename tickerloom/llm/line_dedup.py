@@ -7,7 +7,8 @@ The index keeps three Parquet tables:
     filters   per shard of the keys, a cuckoo filter of those that count as repeated
 
 An update writes only the rows that it changes, as a new generation, and takes effect when the
-file `index.json` names that generation. One that stops half way therefore changes nothing.
+file `index.json` names that generation. One that stops half way therefore changes nothing. The
+stored rows of other documents and keys are sifted out in the scan, so it shuffles only its own.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from tickerloom.llm.joins import (
     keyed_texts,
     look_up,
     shuffle_partitions,
+    sifted,
 )
 from tickerloom.storage import files
 from tickerloom.storage.scratch import (
@@ -136,30 +138,33 @@ class LineIndex:
         """Over how many filters the repeated keys are spread."""
         return self._shards
 
+    @scratch_scope()
     def insert(self, documents: DataFrame) -> None:
         """Count the lines of new documents. Inserting a document again changes nothing.
 
         Rows that share a `doc_id` count as one document with the lines of all, and rows with a
         null id are not counted. To change a document, delete it first.
         """
-        self._insert_lines(_line_keys(documents, self._rule))
+        self._insert_lines(stage(_line_keys(documents, self._rule), "line-keys"))
 
     def admit(self, documents: DataFrame) -> DataFrame:
         """`insert` the documents and return their `lines_to_drop`, in one pass over the texts."""
         lines = stage(_line_keys(documents, self._rule), "line-keys")
+        is_first = not self._generations
         self._insert_lines(lines)
-        return self._surplus_lines(lines)
+        counts = self._read("counts") if is_first else self._stored("counts", lines, "key")
+        return self._surplus_lines(lines, counts)
 
     def delete(self, documents: DataFrame) -> None:
         """Forget the documents with these `doc_id`s, as if they had never been inserted.
 
         Their texts are not needed, and unknown, null or repeated ids do no harm.
         """
-        refs = _live(self._read("refs").join(documents.select("doc_id"), "doc_id", "left_semi"))
+        ids = documents.select(F.col("doc_id").cast("long"))
+        refs = _live(self._refs_of(ids).join(ids, "doc_id", "left_semi"))
         draft = uuid4().hex
         removed = self._write(draft, "refs", refs.withColumn("change", F.lit(-1)))
-        touched = removed.select("key").distinct()
-        remaining = _live(self._read("refs", draft).join(touched, "key", "left_semi"))
+        remaining = _live(self._stored("refs", removed, "key").unionByName(removed))
         keepers = remaining.groupBy("key").agg(F.max("doc_id").alias("keeper"))
         self._finish(draft, self._counts_after(removed).drop("keeper").join(keepers, "key", "left"))
 
@@ -191,19 +196,21 @@ class LineIndex:
 
         Line keys go to their shard's filter, and the few that pass it on to the exact counts.
         """
-        return self._surplus_lines(stage(_line_keys(documents, self._rule), "line-keys"))
+        lines = stage(_line_keys(documents, self._rule), "line-keys")
+        return self._surplus_lines(lines, self._stored("counts", lines, "key"))
 
     def _insert_lines(self, lines: DataFrame) -> None:
         refs = lines.select("key", "doc_id").dropna().distinct()
-        refs = refs.join(_live(self._read("refs")), ["key", "doc_id"], "left_anti")
+        refs = refs.join(_live(self._refs_of(lines)), ["key", "doc_id"], "left_anti")
         draft = uuid4().hex
         added = self._write(draft, "refs", refs.withColumn("change", F.lit(1)))
         counts = self._counts_after(added).withColumn("keeper", F.greatest("keeper", "last_doc"))
         self._finish(draft, counts)
 
-    def _surplus_lines(self, lines: DataFrame) -> DataFrame:
-        suspects = _probe(lines.withColumn("shard", _shard_of_key(self._shards)), self._filters())
-        repeated = self._repeated().select("key", "keeper", F.col("n_docs").alias("load"))
+    def _surplus_lines(self, lines: DataFrame, counts: DataFrame) -> DataFrame:
+        sharded = lines.withColumn("shard", _shard_of_key(self._shards))
+        suspects = _probe(sharded, self._filters(lines))
+        repeated = self._repeated(counts).select("key", "keeper", F.col("n_docs").alias("load"))
         return (
             look_up(suspects, stage(repeated, "repeated-lines"), ["key"], ["doc_id", "line_no"])
             .where(F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("doc_id")))
@@ -217,7 +224,7 @@ class LineIndex:
             F.sum("change").alias("change"), F.max("doc_id").alias("last_doc")
         )
         before = F.coalesce("n_docs", F.lit(0))
-        former = _latest(self._read("counts").join(totals, "key", "left_semi"), "key")
+        former = _latest(self._stored("counts", changes, "key"), "key")
         return totals.join(former, "key", "left").withColumns(
             {"n_docs_before": before, "n_docs": before + F.col("change")}
         )
@@ -230,9 +237,9 @@ class LineIndex:
         counts = self._write(draft, "counts", counts)
         now, before = (F.col(n) >= self._rule.min_docs for n in ("n_docs", "n_docs_before"))
         crossed = counts.where(now != before).select("key", now.alias("enters"))
-        repeated = self._repeated(draft).select("key", now.alias("enters"))
+        repeated = self._repeated(self._read("counts", draft)).select("key", now.alias("enters"))
         n_repeated = self._n_repeated + (crossed.agg(_growth()).first().growth or 0)
-        shards, filters = self._shards, self._filters()
+        shards, filters = self._shards, self._filters(crossed)
         if n_repeated > shards * self._keys_per_shard:
             shards = 2 * n_repeated // self._keys_per_shard
             filters, crossed = empty_frame(self._spark, _FILTER), repeated
@@ -241,17 +248,32 @@ class LineIndex:
             self._write(draft, "filters", _among(changed, shards))
         self._publish([*self._generations, draft], shards, n_repeated)
 
-    def _repeated(self, *drafts: str) -> DataFrame:
+    def _repeated(self, history: DataFrame) -> DataFrame:
         """Current counts of the repeated keys. Only keys that ever were repeated are shuffled."""
         limit = self._rule.min_docs
-        history = self._read("counts", *drafts)
         history = history.where((F.col("n_docs") >= limit) | (F.col("n_docs_before") >= limit))
         return _latest(history, "key").where(F.col("n_docs") >= limit)
 
-    def _filters(self) -> DataFrame:
+    def _filters(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current filters: all, or those of the shards of some keys."""
         history = self._read("filters").where(F.col("n_shards") == self._shards)
+        if keys is not None and self._generations:
+            shards = keys.select(_shard_of_key(self._shards).alias("shard")).distinct()
+            history = history.join(F.broadcast(shards), "shard", "left_semi")
         return _latest(history.drop("n_shards"), "shard")
 
+    def _refs_of(self, documents: DataFrame) -> DataFrame:
+        """Their references and a few more. Generations with other ranges of ids are not read."""
+        if not self._generations:
+            return self._read("refs")
+        ids = F.col("doc_id").between(*documents.selectExpr("min(doc_id)", "max(doc_id)").first())
+        return self._stored("refs", documents, "doc_id").where(ids)
+
+    def _stored(self, table: str, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows whose `column` has a value of `wanted`, and all rows of a few other values."""
+        rows = self._read(table)
+        return sifted(rows, wanted, column) if self._generations else rows
+
     def _read(self, table: str, *drafts: str) -> DataFrame:
         schema = f"{_TABLES[table]}, generation int"
         paths = [f"{self._folder}/{name}/{table}" for name in (*self._generations, *drafts)]
@@ -331,10 +353,10 @@ def _changed_filters(
     touched = stage(growth.join(filters, "shard", "left"), "touched-filters")
     fits = F.coalesce(F.col("growth") <= F.col("room"), F.lit(False))
     outgrown = F.broadcast(touched.where(~fits).select("shard"))
-    changes = crossed.join(outgrown, "shard", "left_anti").unionByName(
-        repeated.join(outgrown, "shard", "left_semi")
-    )
-    pairs = changes.groupBy("shard").cogroup(touched.where(fits).groupBy("shard"))
+    if not touched.where(~fits).isEmpty():
+        anew = repeated.join(outgrown, "shard", "left_semi")
+        crossed = crossed.join(outgrown, "shard", "left_anti").unionByName(anew)
+    pairs = crossed.groupBy("shard").cogroup(touched.where(fits).groupBy("shard"))
     return pairs.applyInArrow(_update_filter, _FILTER)
 
 
