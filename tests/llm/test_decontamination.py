@@ -103,3 +103,12 @@ def test_slop_catches_a_padded_passage_and_clean_rows_keep_their_columns(spark):
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     rows = measure_contamination(frame_of(spark, [(1, _ITEM)]), _benchmark(spark, []))
     assert tuples(rows, "n_words", "n_hit", "contaminated") == {(30, 0, False): 1}
+
+
+def test_a_prompt_that_all_items_share(spark):
+    items = [(n, f"{_ITEM} {prose(200 + n, 5)}") for n in range(300)]
+    documents = [(1, items[7][1]), (2, " ".join(items[8][1].split()[-13:])), (3, prose(9, 50))]
+    rows = measure_contamination(frame_of(spark, documents), _benchmark(spark, items)).collect()
+    found = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in rows]
+    assert sorted(found) == brute_force.contamination(documents, items)
+    assert [len(row[3]) for row in sorted(found)] == [300, 1, 0]

@@ -55,17 +55,10 @@ def measure_contamination(
         index = build_index(documents, new_folder(documents.sparkSession, "phrase-index"))
     phrases = stage(_benchmark_windows(benchmark, rule.window_words), "benchmark-windows")
     matches = stage(find_phrases(index, phrases, rule.slop), "benchmark-matches")
-    owners = phrases.select("phrase_id", "owners")
-    hits = (
-        join_spread(matches, owners, ["phrase_id"], [*ROW_KEY, "start"], F.size("owners") + 1)
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("owners")))).alias("item_ids"),
-        )
-    )
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    hits = matches.groupBy(*ROW_KEY).agg(spans)
     rows = keyed_texts(documents).select(*ROW_KEY)
-    for findings in (document_lengths(index), hits):
+    for findings in (document_lengths(index), hits, _items_found(matches, phrases)):
         rows = join_null_safe(rows, findings, ROW_KEY, "left")
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
     return rows.select(
@@ -97,11 +90,27 @@ def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return (
         benchmark.select(F.col("item_id").cast("string"), each.alias("terms"))
         .groupBy("terms")
-        .agg(F.collect_set("item_id").alias("owners"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("owners"))
+        .withColumn("owners_key", F.unhex(F.sha2(F.to_json("owners"), 256)))
         .withColumn("phrase_id", F.monotonically_increasing_id())
     )
 
 
+def _items_found(matches: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The `item_ids` of each document with a match.
+
+    A prompt that a whole benchmark shares has many windows with one long list of owners. Matches
+    carry only a digest of their list, and a document meets each distinct list once.
+    """
+    keys = phrases.select("phrase_id", "owners_key")
+    keyed = join_spread(matches, keys, ["phrase_id"], [*ROW_KEY, "start"])
+    lists = stage(phrases.select("owners_key", "owners").distinct(), "window-owners")
+    wanted = keyed.select(*ROW_KEY, "owners_key").distinct()
+    owned = join_spread(wanted, lists, ["owners_key"], ROW_KEY, F.size("owners") + 1)
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("owners"))))
+    return owned.groupBy(*ROW_KEY).agg(item_ids.alias("item_ids"))
+
+
 def _words_covered(spans: Column) -> Column:
     """The size of the union of spans that are sorted by start."""
 

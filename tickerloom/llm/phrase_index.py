@@ -18,7 +18,6 @@ from tickerloom.llm.joins import (
     join_null_safe,
     join_spread,
     keyed_texts,
-    shuffle_partitions,
     sifted,
 )
 from tickerloom.storage.scratch import stage
@@ -33,7 +32,6 @@ _MATCH = ["phrase_id", *ROW_KEY, "start"]
 _LEADING_TERMS = 2
 # Sorting postings takes about fifteen times the memory of their text, so segments are kept small.
 _SEGMENT_BYTES = 4 << 20
-_MAX_SEGMENTS_PER_PARTITION = 8
 
 
 def terms_of(text: Column) -> Column:
@@ -48,8 +46,7 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
     """
     words = F.concat(_words(F.col("text")), F.lit([_END_OF_TEXT]))
     texts = keyed_texts(documents)
-    wanted = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SEGMENT_BYTES + 1
-    segments = min(wanted, _MAX_SEGMENTS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
+    segments = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SEGMENT_BYTES + 1
     (
         texts.repartition(segments)
         .select(*ROW_KEY, F.posexplode(words).alias("position", "word"))
