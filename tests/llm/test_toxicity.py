@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import shutil
 from collections import Counter
 from zlib import crc32
 
@@ -10,7 +12,7 @@ import pytest
 
 from tests.llm.support import frame_of, prose, read_rows
 from tickerloom.frames import small_frame
-from tickerloom.llm import queries
+from tickerloom.llm import queries, toxicity
 from tickerloom.llm.model_files import load_toxicity_model, save_toxicity_model
 from tickerloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
@@ -26,6 +28,23 @@ def _labels(spark, rows):
     return small_frame(spark, rows, "doc_id long, toxic int")
 
 
+def _noisy_or(evidence: list[float], leak: float) -> float:
+    def sigmoid(logit):
+        return 1 / (1 + np.exp(-logit))
+
+    chances = [(sigmoid(each - 6) - sigmoid(-6)) / (1 - sigmoid(-6)) for each in evidence]
+    return 1 - (1 - sigmoid(leak)) * np.prod([1 - chance for chance in chances])
+
+
+def _plain_score(text: str, model: ToxicityModel) -> float:
+    weights, evidence = dict(zip(model.cues, model.weights)), []
+    for sentence in re.split(r"\n|[.!?] ", text.lower()):
+        words = re.findall(r"[^\W\d_]+", sentence)
+        cues = {*words, *(f"{word[:5]}-" for word in words if len(word) > 5)}
+        evidence.append(sum(weights.get(cue, 0) for cue in cues))
+    return _noisy_or(evidence, model.leak)
+
+
 def test_held_out_documents_are_classified(spark, corpus_dir, corpus):
     rows = queries.toxicity_scores(spark, corpus_dir).collect()
     truth = dict(read_rows(corpus_dir, "labels", "doc_id", "toxic"))
@@ -34,7 +53,38 @@ def test_held_out_documents_are_classified(spark, corpus_dir, corpus):
     labelled = [row for row in rows if row.doc_id in truth]
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in labelled)
     outcomes = Counter((truth[row.doc_id], row.predicted) for row in labelled if row.held_out)
-    assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] < 0.05 * outcomes[0, 0]
+    assert outcomes[1, 1] >= 1.5 * outcomes[1, 0] and outcomes[0, 1] < 0.02 * outcomes[0, 0]
+
+
+def test_scores_equal_a_plain_version_whatever_the_held_out_labels(spark, sample_dir, tmp_path):
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    labels = read_rows(sample_dir, "labels", "doc_id", "toxic")
+    flipped = [(n, 1 - toxic if crc32(b"%d" % n) % 4 == 2 else toxic) for n, toxic in labels]
+    _labels(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    scores = dict(queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+
+    taught = _labels(spark, [row for row in labels if row in flipped])
+    model = train_toxicity_model(queries.read_corpus_table(spark, sample_dir, "documents"), taught)
+    texts = read_rows(sample_dir, "documents", "doc_id", "text")
+    assert scores == pytest.approx({n: _plain_score(text, model) for n, text in texts}, abs=0.02)
+
+
+def test_the_gradient_is_the_slope_of_the_documents_log_loss():
+    documents = [[[0, 1], [2]], [[1]], [], [[0], [0, 2], [1, 2]]]
+    toxic, weight = np.array([True, False, True, False]), np.array([1, 2, 0.5, 3])
+
+    def loss(parameters):
+        *weights, leak = parameters
+        sums = ([sum(weights[cue] for cue in cues) for cues in bag] for bag in documents)
+        chances = np.array([_noisy_or(evidence, leak) for evidence in sums])
+        return -weight @ np.log(np.where(toxic, chances, 1 - chances))
+
+    sentences = [(n, cues) for n, bag in enumerate(documents) for cues in bag]
+    hits = [(n, cue) for n, (_, cues) in enumerate(sentences) for cue in cues]
+    bags = toxicity._Bags(np.array([n for n, _ in sentences]), *np.array(hits).T)
+    point = np.array([4.0, 2.5, 1.0, -2.0])
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(4)]
+    np.testing.assert_allclose(toxicity._loss_gradient(point, bags, toxic, weight), slopes, 1e-5)
 
 
 def test_document_labels_teach_which_sentence_offends(spark, as_at_scale, tmp_path):

@@ -35,13 +35,12 @@ _FIRST_LEAK = -4.0
 class ToxicityFit:
     """`sample` bounds the labelled texts of each class that the model is fitted on.
 
-    A cue is a candidate if a G-test of at least `min_evidence` ties it to the toxic class; the
-    `max_cues` strongest are used. `l2` spreads the weight over cues that occur together.
+    A cue is a candidate if a G-test of at least `min_evidence` ties it to the toxic class, so the
+    sample bounds the cues too. `l2` spreads the weight over cues that occur together.
     """
 
     sample: SampleBound = SampleBound(texts_per_label=10_000)
     min_evidence: float = 10.83
-    max_cues: int = 20_000
     l2: float = 0.02
     steps: int = 300
     learning_rate: float = 0.1
@@ -175,12 +174,8 @@ def _candidate_cues(sample: DataFrame, fit: ToxicityFit) -> pa.Array:
         return F.when(seen > 0, 2 * seen * F.log(seen / (texts * expected_share))).otherwise(0)
 
     evidence = surprise(F.col("toxic"), share) + surprise(F.col("clean"), 1 - share)
-    strongest = (
-        counts.where((F.col("toxic") > texts * share) & (evidence >= fit.min_evidence))
-        .orderBy(evidence.desc(), "cue")
-        .limit(fit.max_cues)
-    )
-    return pa.array([row.cue for row in strongest.collect()], pa.large_string())
+    telling = counts.where((F.col("toxic") > texts * share) & (evidence >= fit.min_evidence))
+    return pa.array(sorted(row.cue for row in telling.collect()), pa.large_string())
 
 
 def _fit_noisy_or(sample: pa.Table, n_cues: int, fit: ToxicityFit) -> np.ndarray:
