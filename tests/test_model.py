@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import by_hand
 from tickerloom.columns import MODEL_FEATURES, PROBABILITIES
 from tickerloom.config import FitSettings
 from tickerloom.errors import InvalidModel, NoTrainingRows
-from tickerloom.model.fitting import MARGIN_TO_RAW_SCORE, export_trees, fit_and_validate, fit_model
+from tickerloom.model import fitting
+from tickerloom.model.boosting import export_trees
+from tickerloom.model.fitting import fit_and_validate, fit_model
 from tickerloom.model.metrics import learning_curve, measure
-from tickerloom.model.scoring import with_predictions
-from tickerloom.model.store import load_model, train_or_load
+from tickerloom.model.progress import FitProgress, progress_path
+from tickerloom.model.scoring import leaves_reached, with_predictions
+from tickerloom.model.store import fit_and_save, load_model, save_model, train_or_load
 from tickerloom.model.trees import Tree, TreeModel
 from tickerloom.operators.split import Split
 
-SHORT_FIT = FitSettings(rounds=3, min_leaf_rows=20)
+SHORT_FIT = FitSettings(rounds=3, min_leaf_rows=20, learning_rate=0.3, rounds_per_pass=2)
 
 
 def planted_rows(spark, seed, size):
@@ -53,14 +55,65 @@ def test_the_model_finds_the_signal(fitted):
     ]
 
 
-def test_exported_trees_give_the_margins_of_mllib(spark, split):
+def test_exported_trees_predict_what_mllib_does(split):
     rows = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(split.train)
-    rows = rows.withColumn("label", (rows.quintile == 1).cast("double"))
-    ensemble = GBTClassifier(maxIter=3, predictionCol="called").fit(rows)
-    scored = with_predictions(ensemble.transform(rows), TreeModel(export_trees(spark, ensemble, 1)))
-    got = scored.select("p0", "p1", vector_to_array("rawPrediction")[1].alias("margin")).toPandas()
-    raw_score = np.log(got.p1 / got.p0)
-    np.testing.assert_allclose(raw_score, MARGIN_TO_RAW_SCORE * got.margin, atol=1e-12)
+    forest = RandomForestRegressor(numTrees=3, labelCol="quintile", predictionCol="mean").fit(rows)
+    model = TreeModel(export_trees(forest, range(1, 4), class_no=1))
+    got = with_predictions(forest.transform(rows), model).select("p0", "p1", "mean").toPandas()
+    np.testing.assert_allclose(np.log(got.p1 / got.p0) / 3, got["mean"], atol=1e-12)
+
+
+def test_every_leaf_is_a_newton_step_on_what_the_earlier_rounds_left(split, fitted):
+    rows = split.train.toPandas()
+    inputs = [rows[name].to_numpy() for name in MODEL_FEATURES]
+    scores = np.zeros((5, len(rows)))
+    for tree in fitted.model.trees:
+        if (tree.round_no, tree.class_no) in [(1, 0), (3, 0)]:
+            chances = np.exp(scores) / np.exp(scores).sum(axis=0)
+            left = np.eye(5)[rows["quintile"]].T - chances
+            bend = 1.25 * chances * (1 - chances)
+        own, leaves = tree.class_no, leaves_reached(tree, inputs)
+        for leaf, value in enumerate(tree.leaf_value):
+            here = leaves == leaf
+            pull = left[own, here].sum()
+            step = np.sign(pull) * max(abs(pull) - 0.1, 0) / (bend[own, here].sum() + 1)
+            assert here.sum() >= 20 and value == pytest.approx(0.3 * step, abs=1e-5)
+            scores[own, here] += value
+            left[own, here] -= value * bend[own, here]
+
+
+def test_a_stopped_fit_grows_only_the_missing_trees_and_ends_the_same(
+    spark, split, fitted, tmp_path, monkeypatch
+):
+    def grow(state, rounds, settings):
+        asked.append(list(rounds))
+        if len(asked) == 2:
+            raise InterruptedError
+        return next_trees(state, rounds, settings)
+
+    asked, next_trees, path = [], fitting.next_trees, str(tmp_path / "model.json")
+    monkeypatch.setattr(fitting, "next_trees", grow)
+    in_force = replace(fitted, model=TreeModel([]))
+    save_model(spark, in_force, path)
+    with pytest.raises(InterruptedError):
+        fit_and_save(split, SHORT_FIT, path)
+    assert load_model(spark, path) == in_force
+    assert fit_and_save(split, SHORT_FIT, path) == load_model(spark, path) == fitted
+    assert asked == [[1, 2], [3], [3]]
+    assert FitProgress(progress_path(path), split.train, SHORT_FIT).trees() == []
+
+
+def test_progress_counts_only_for_its_own_rows_and_settings(split, fitted, tmp_path):
+    def found(rows=split.train, **changes):
+        return FitProgress(path, rows, replace(SHORT_FIT, **changes)).trees()
+
+    path, trees = str(tmp_path / "progress"), fitted.model.trees[:5]
+    FitProgress(path, split.train, SHORT_FIT).store(trees)
+    assert found() == found(split.train.repartition(3)) == trees
+    relabelled = split.train.withColumn("quintile", 4 - split.train.quintile)
+    nudged = split.train.withColumn("gap", split.train.gap * 1.000001)
+    assert found(relabelled) == found(nudged) == found(split.train.limit(1999)) == []
+    assert found(seed=8) == found(rounds=4) == found(l2=2.0) == []
 
 
 def test_the_learning_curve_equals_scoring_each_shorter_model(split, fitted):
@@ -102,11 +155,11 @@ def test_ties_huge_scores_and_rows_on_a_threshold(split):
     assert math.fsum(certain[name] for name in PROBABILITIES) == certain.p3 == 1
 
 
-def test_a_saved_model_is_loaded_unless_training_is_forced(spark, fitted, tmp_path):
+def test_a_saved_model_is_loaded_unless_training_is_forced(spark, split, fitted, tmp_path):
     path = str(tmp_path / "model.json")
-    assert train_or_load(spark, path, lambda: fitted) == (fitted, "trained")
+    assert train_or_load(spark, path, lambda: split, SHORT_FIT) == (fitted, "trained")
     assert train_or_load(spark, path, pytest.fail) == (fitted, "loaded")
-    assert train_or_load(spark, path, lambda: fitted, force=True) == (fitted, "trained")
+    assert train_or_load(spark, path, lambda: split, SHORT_FIT, force=True) == (fitted, "trained")
 
 
 def test_unusable_models_are_refused(spark, tmp_path):

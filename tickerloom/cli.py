@@ -7,11 +7,10 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 from typing import Any
 
 from tickerloom.catalog import JOBS
-from tickerloom.config import FitSettings
 from tickerloom.errors import JobError
 from tickerloom.session import build_session
 from tickerloom.storage.sinks import write_table
@@ -45,12 +44,14 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "positive": ("--positive", words, "keywords of good news, with commas between them"),
     "negative": ("--negative", words, "keywords of bad news, with commas between them"),
     "rounds": ("--rounds", int, "boosting rounds"),
+    "rounds_per_pass": ("--rounds-per-pass", int, "rounds whose splits are chosen together"),
+    "pause_after": ("--pause-after", int, "rounds of the first sitting"),
     "max_depth": ("--max-depth", int, "levels of splits per tree"),
-    "learning_rate": ("--learning-rate", float, "weight of each further tree"),
+    "learning_rate": ("--learning-rate", float, "weight of each tree"),
     "min_leaf_rows": ("--min-leaf-rows", int, "fewest rows per leaf"),
     "files_per_batch": ("--files-per-batch", int, "most input files per batch"),
     "poll_seconds": ("--poll-seconds", int, "keep running, and look for new files this often"),
-    "quorum": ("--quorum", float, "share of the listed tickers that makes a date a session"),
+    "closing_time": ("--closing-time", time.fromisoformat, "when the market closes, in UTC"),
     "model_path": ("--model", str, "a trained model file to use instead of the tree table"),
     "listing_path": ("--listing", str, "a listing to use instead of the data folder's"),
     "bars_dir": ("--bars", str, "an output folder whose stored bars replace the raw feed"),
@@ -62,6 +63,7 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "redo": ("--redo", bool, "also redo the run dates that are finished"),
     "weeks": ("--weeks", int, "number of weekly models"),
     "n_folds": ("--folds", int, "number of time-ordered folds"),
+    "patience": ("--patience", int, "rounds without a lower loss after which a trial ends"),
     "quarters": ("--quarters", int, "number of quarters to test on"),
     "horizons": ("--horizons", numbers, "label horizons to compare, with commas between them"),
 }
@@ -115,9 +117,9 @@ def job_arguments(options: Namespace) -> dict[str, Any]:
 
 
 def _defaults_of(job: Callable) -> dict[str, Any]:
-    """The job's optional arguments with their defaults, and the default fit spelt out."""
+    """The job's optional arguments with their defaults."""
     optional = (p for p in inspect.signature(job).parameters.values() if p.default is not p.empty)
-    return {p.name: FitSettings() if p.name == "fit" else p.default for p in optional}
+    return {p.name: p.default for p in optional}
 
 
 def _filled_in(defaults: dict[str, Any], given: dict[str, Any]) -> dict[str, Any]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
@@ -10,6 +9,8 @@ from datetime import date, datetime, timedelta
 WARM_UP_DAYS = 60
 # Deepest tree whose leaves the scorer can number with 16 bits.
 MAX_TREE_DEPTH = 15
+# A pass of a fit keeps a sum for every two leaves of a class, which this bounds.
+_LEAVES_PER_PASS = 2048
 # Bars over which a forward return is taken, unless a run says otherwise.
 LABEL_HORIZON = 5
 
@@ -136,7 +137,12 @@ class RunInputs:
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How the boosted trees are grown. Each boosting round adds one tree per class."""
+    """How the boosted trees are grown. Each boosting round adds one tree per class.
+
+    A tree's splits are chosen on `row_share` of the rows, each among `feature_share` of the
+    features. Its leaves are fitted on all rows, with the penalties `l1` and `l2`. The splits of
+    `rounds_per_pass` rounds are chosen together, which saves as many passes over the rows.
+    """
 
     rounds: int = 400
     max_depth: int = 5
@@ -144,18 +150,19 @@ class FitSettings:
     min_leaf_rows: int = 100
     feature_share: float = 0.7
     seed: int = 7
+    row_share: float = 0.7
+    l1: float = 0.1
+    l2: float = 1.0
+    rounds_per_pass: int = 40
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or not 1 <= self.max_depth <= MAX_TREE_DEPTH:
+        if min(self.rounds, self.rounds_per_pass) < 1 or not 1 <= self.max_depth <= MAX_TREE_DEPTH:
             raise ValueError(f"rounds must be at least 1 and max_depth from 1 to {MAX_TREE_DEPTH}")
 
-
-def default_fit() -> FitSettings:
-    """What a job fits if it is given no `fit`: all 400 boosting rounds.
-
-    A trial run that has no way to pass `fit` can name another number in `TICKERLOOM_ROUNDS`.
-    """
-    return FitSettings(rounds=int(os.environ.get("TICKERLOOM_ROUNDS", FitSettings.rounds)))
+    @property
+    def pass_length(self) -> int:
+        """The rounds of one pass: `rounds_per_pass`, or fewer if the trees are very deep."""
+        return min(self.rounds_per_pass, max(_LEAVES_PER_PASS >> self.max_depth, 1))
 
 
 @dataclass(frozen=True)

@@ -1,45 +1,32 @@
-"""Fit the quintile model with Spark MLlib.
-
-MLlib boosts two classes only, so each quintile is boosted against the other four, and the five
-ensembles are joined into one `TreeModel`. MLlib has no L1 or L2 penalty on leaves; depth, leaf size
-and feature sampling restrain the trees. It does not apply the learning rate to the first tree of an
-ensemble, which therefore sets the starting scores and dominates a short fit.
-"""
+"""Fit the quintile model pass by pass, and measure it on held-out rows."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial
 from threading import Lock
+from time import perf_counter
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tickerloom.columns import MODEL_FEATURES, N_CLASSES
-from tickerloom.config import FitSettings, default_fit
+from tickerloom.columns import N_CLASSES
+from tickerloom.config import FitSettings
 from tickerloom.errors import NoTrainingRows
+from tickerloom.model.boosting import Bins, next_state, next_trees
 from tickerloom.model.metrics import measure
-from tickerloom.model.trees import Tree, TreeModel
+from tickerloom.model.progress import FitProgress
+from tickerloom.model.trees import TreeModel
 from tickerloom.operators.split import Split
-from tickerloom.parallel import map_concurrently
-from tickerloom.storage.scratch import checkpoint_root, new_folder, scratch_scope
+from tickerloom.storage.scratch import successive_stages
 
 log = logging.getLogger(__name__)
 
-# An MLlib margin is half the log odds of a class against the rest. Around equal chances, the log of
-# its probability moves (K - 1) / K times as fast as those log odds, which is what a softmax needs.
-MARGIN_TO_RAW_SCORE = 2 * (N_CLASSES - 1) / N_CLASSES
 REPORTED_FEATURES = 10
 
-# Every tree level is a Spark job, so much smaller tasks would cost more to start than to run.
+# Every task sends on sums for all nodes of a forest, which must be worth its rows.
 _ROWS_PER_TASK = 100_000
 # Fits that keep all cores busy take turns. Side by side, they would only compete for memory.
 _LARGE_FIT = Lock()
@@ -64,10 +51,11 @@ class FittedModel:
     validation: Validation
 
 
-def fit_and_validate(split: Split, settings: FitSettings | None = None) -> FittedModel:
+def fit_and_validate(
+    split: Split, settings: FitSettings = FitSettings(), progress: FitProgress | None = None
+) -> FittedModel:
     """Fit on the earlier rows only, measure on the later ones and log the figures."""
-    settings = settings or default_fit()
-    model = fit_model(split.train, split.n_train, settings)
+    model = fit_model(split.train, split.n_train, settings, progress)
     figures = measure(split.validation, model).first()
     validation = Validation(split.n_train, split.n_validation, figures.accuracy, figures.hit_rate)
     log.info("Fitted with %s: %s", settings, validation)
@@ -75,77 +63,40 @@ def fit_and_validate(split: Split, settings: FitSettings | None = None) -> Fitte
     return FittedModel(model, settings, validation)
 
 
-def fit_model(labelled: DataFrame, n_rows: int, settings: FitSettings | None = None) -> TreeModel:
-    """Fit on all `n_rows` rows of `labelled`. The five classes are boosted side by side."""
+def fit_model(
+    labelled: DataFrame,
+    n_rows: int,
+    settings: FitSettings = FitSettings(),
+    progress: FitProgress | None = None,
+    until_round: int | None = None,
+    is_enough: Callable[[TreeModel], bool] | None = None,
+) -> TreeModel:
+    """Fit on all `n_rows` rows: to the end, `until_round`, or until a pass's model `is_enough`.
+
+    With `progress`, the trees that it holds are kept, and those of each further pass are stored.
+    The rows' scores are written after every pass, so a lost executor costs at most part of one.
+    """
     if not n_rows:
         raise NoTrainingRows("no complete, labelled row is left to train on")
-    spark, settings = labelled.sparkSession, settings or default_fit()
-    # MLlib cuts the lineage of a long fit with checkpoints there, and needs the folder to be set.
-    checkpoint_root(spark)
+    trees = progress.trees() if progress else []
+    n_stored, started = len(trees) // N_CLASSES, perf_counter()
+    due = range(1, settings.rounds + 1)[n_stored:until_round]
     tasks = math.ceil(n_rows / _ROWS_PER_TASK)
-    features = array_to_vector(F.array(*MODEL_FEATURES)).alias("features")
-    fills_cluster = tasks >= spark.sparkContext.defaultParallelism
-    with (
-        _LARGE_FIT if fills_cluster else nullcontext(),
-        _cached(labelled.select(features, "quintile").coalesce(tasks)) as examples,
-    ):
-        ensembles = map_concurrently(spark, partial(_boost, examples, settings), range(N_CLASSES))
-    return TreeModel([tree for same_round in zip(*ensembles) for tree in same_round])
-
-
-def export_trees(
-    spark: SparkSession, ensemble: GBTClassificationModel, class_no: int
-) -> list[Tree]:
-    """The trees of a fitted ensemble, which MLlib only hands out through its saved form."""
-    with scratch_scope():
-        saved = f"{new_folder(spark, 'ensemble')}/model"
-        ensemble.save(saved)
-        rows = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*").collect()
-    nodes: dict[int, dict[int, Row]] = defaultdict(dict)
-    for row in rows:
-        nodes[row.treeID][row.id] = row
-    return [
-        _to_tree(nodes[index], index + 1, class_no, weight * MARGIN_TO_RAW_SCORE)
-        for index, weight in enumerate(ensemble.treeWeights)
-    ]
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached for a block. They keep their lineage, so a lost executor costs a re-read."""
-    try:
-        rows.persist(StorageLevel.MEMORY_AND_DISK).count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _boost(examples: DataFrame, settings: FitSettings, class_no: int) -> list[Tree]:
-    booster = GBTClassifier(
-        maxIter=settings.rounds,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed + class_no * settings.rounds,
-    )
-    labelled = examples.withColumn("label", (F.col("quintile") == class_no).cast("double"))
-    return export_trees(examples.sparkSession, booster.fit(labelled), class_no)
-
-
-def _to_tree(nodes: Mapping[int, Row], round_no: int, class_no: int, scale: float) -> Tree:
-    """MLlib numbers all nodes together from the root; a `Tree` numbers splits and leaves apart."""
-    ordered = [nodes[node_id] for node_id in sorted(nodes)]
-    splits = [node for node in ordered if node.leftChild >= 0]
-    leaves = [node for node in ordered if node.leftChild < 0]
-    number = {node.id: place for place, node in enumerate(splits)}
-    number |= {node.id: -place - 1 for place, node in enumerate(leaves)}
-    return Tree(
-        round_no,
-        class_no,
-        split_feature=[node.split.featureIndex for node in splits],
-        threshold=[node.split.leftCategoriesOrThreshold[0] for node in splits],
-        left_child=[number[node.leftChild] for node in splits],
-        right_child=[number[node.rightChild] for node in splits],
-        leaf_value=[node.prediction * scale for node in leaves],
-    )
+    fills_cluster = tasks >= labelled.sparkSession.sparkContext.defaultParallelism
+
+    with _LARGE_FIT if fills_cluster else nullcontext(), successive_stages("scores") as stage:
+        bins = Bins.of(labelled)
+        state = bins.first_state(labelled.coalesce(tasks), tuple(trees))
+        for first in range(0, len(due), settings.pass_length):
+            state = stage(state).coalesce(tasks)
+            newest = next_trees(state, due[first : first + settings.pass_length], settings)
+            state = next_state(state, newest)
+            trees += map(bins.unbinned, newest)
+            if progress:
+                progress.store(trees)
+            log.info("%d of %d rounds are done", len(trees) // N_CLASSES, settings.rounds)
+            if is_enough and is_enough(TreeModel(tuple(trees))):
+                break
+    n_fitted, seconds = len(trees) // N_CLASSES - n_stored, perf_counter() - started
+    log.info("Fitted %d rounds in %.1f s, on top of %d stored ones", n_fitted, seconds, n_stored)
+    return TreeModel(trees)

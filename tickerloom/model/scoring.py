@@ -36,7 +36,7 @@ def with_predictions(rows: DataFrame, model: TreeModel) -> DataFrame:
     def predict(*columns: pa.Array) -> pa.Array:
         inputs = model_inputs(pa.record_batch(list(columns), names=sent), model)
         raw = np.zeros((N_CLASSES, len(columns[0])))
-        probabilities = _softmax(_add_leaves(raw, model.trees, inputs))
+        probabilities = softmax(add_leaves(raw, model.trees, inputs))
         likeliest = probabilities.argmax(axis=0).astype(np.int32)
         return pa.StructArray.from_arrays(
             [*probabilities, likeliest], [*PROBABILITIES, "prediction"]
@@ -63,7 +63,7 @@ def confusion_by_round(labelled: DataFrame, model: TreeModel) -> DataFrame:
             inputs, truth = model_inputs(batch, model), batch["quintile"].to_numpy()
             raw = np.zeros((N_CLASSES, len(truth)))
             for round_no, trees in stages:
-                probabilities = _softmax(_add_leaves(raw, trees, inputs))
+                probabilities = softmax(add_leaves(raw, trees, inputs))
                 of_truth = probabilities[truth, np.arange(len(truth))]
                 losses = -np.log(np.maximum(of_truth, _LEAST_PROBABILITY))
                 cell = truth * N_CLASSES + probabilities.argmax(axis=0)
@@ -102,7 +102,7 @@ def leaves_reached(tree: Tree, inputs: Sequence[np.ndarray]) -> np.ndarray:
     return np.broadcast_to(_leaf_reached(tree, tree.root, inputs), len(inputs[0]))
 
 
-def _add_leaves(raw: np.ndarray, trees: Iterable[Tree], inputs: Sequence[np.ndarray]) -> np.ndarray:
+def add_leaves(raw: np.ndarray, trees: Iterable[Tree], inputs: Sequence[np.ndarray]) -> np.ndarray:
     """Add, in place, each tree's leaf values to the raw scores of its class."""
     for tree in trees:
         raw[tree.class_no] += np.take(tree.leaf_value, leaves_reached(tree, inputs))
@@ -118,6 +118,7 @@ def _leaf_reached(tree: Tree, node: int, inputs: Sequence[np.ndarray]) -> np.nda
     return right + (inputs[tree.split_feature[node]] <= tree.threshold[node]) * (left - right)
 
 
-def _softmax(raw: np.ndarray) -> np.ndarray:
+def softmax(raw: np.ndarray) -> np.ndarray:
+    """Class probabilities from raw scores, with one class in each row."""
     weights = np.exp(raw - raw.max(axis=0))
     return weights / weights.sum(axis=0)

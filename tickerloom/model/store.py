@@ -1,7 +1,7 @@
 """A fitted model on storage: one JSON file with its trees, feature order, settings and figures.
 
 One file can be replaced in one step, so a run never loads half of a model, and a model exists
-exactly if its fit was finished.
+exactly if its fit was finished. Until then the fit keeps its progress in a file beside it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 
 from tickerloom.config import FitSettings
 from tickerloom.errors import InvalidModel
-from tickerloom.model.fitting import FittedModel, Validation
+from tickerloom.model.fitting import FittedModel, Validation, fit_and_validate
+from tickerloom.model.progress import FitProgress, clear_progress, progress_path
 from tickerloom.model.trees import Tree, TreeModel
+from tickerloom.operators.split import Split
 from tickerloom.storage import files
 
 log = logging.getLogger(__name__)
@@ -46,13 +48,24 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
         raise InvalidModel(f"{path} is not a saved model") from error
 
 
+def fit_and_save(split: Split, settings: FitSettings, path: str) -> FittedModel:
+    """Fit, validate and save a model. A fit of the same rows and settings that stopped goes on."""
+    spark, unfinished = split.train.sparkSession, progress_path(path)
+    fitted = fit_and_validate(split, settings, FitProgress(unfinished, split.train, settings))
+    save_model(spark, fitted, path)
+    clear_progress(spark, unfinished)
+    return fitted
+
+
 def train_or_load(
-    spark: SparkSession, path: str, train: Callable[[], FittedModel], force: bool = False
+    spark: SparkSession,
+    path: str,
+    rows: Callable[[], Split],
+    settings: FitSettings = FitSettings(),
+    force: bool = False,
 ) -> tuple[FittedModel, str]:
-    """The model at `path` and how it was obtained. `train` runs only if forced or there is none."""
+    """The model at `path` and how it was obtained. `rows` runs only if forced or there is none."""
     if not force and files.exists(spark, path):
         log.info("Loading the model from %s", path)
         return load_model(spark, path), LOADED
-    fitted = train()
-    save_model(spark, fitted, path)
-    return fitted, TRAINED
+    return fit_and_save(rows(), settings, path), TRAINED

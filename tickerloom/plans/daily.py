@@ -17,8 +17,8 @@ from tickerloom.columns import RANKING_COLUMNS
 from tickerloom.config import FitSettings, Lexicon, RunInputs, RunSettings
 from tickerloom.dates import monday_of, weekdays
 from tickerloom.frames import with_constants
-from tickerloom.model.fitting import FittedModel, fit_and_validate
-from tickerloom.model.store import MODEL_FILE, load_model, save_model
+from tickerloom.model.fitting import FittedModel
+from tickerloom.model.store import MODEL_FILE, fit_and_save, load_model
 from tickerloom.operators.bars import bar_versions, seen_on
 from tickerloom.operators.features import trainable
 from tickerloom.operators.scoring import with_approximate_cross_rank
@@ -51,7 +51,7 @@ def train_and_score(
     data_dir: str,
     output_dir: str | None = None,
     settings: RunSettings = RunSettings(),
-    fit: FitSettings | None = None,
+    fit: FitSettings = FitSettings(),
     force_training: bool = False,
     json_report: bool = False,
     inputs: RunInputs = RunInputs(),
@@ -60,7 +60,8 @@ def train_and_score(
 
     The model is `model.json` in the output folder; `force_training` replaces it. The rankings carry
     its validation `accuracy` and `hit_rate`. Every run replaces `rankings`, `rankings_csv`, `picks`
-    and `blocked`. With `json_report` the day's report is published too.
+    and `blocked`. With `json_report` the day's report is published too. A fit that was stopped
+    goes on where it stood.
     """
     out = output_folder(spark, output_dir)
     market, path = open_market(spark, data_dir, settings, inputs), f"{out}/{MODEL_FILE}"
@@ -79,7 +80,7 @@ def daily_briefing(
     data_dir: str,
     output_dir: str | None = None,
     settings: RunSettings = BRIEFING_SETTINGS,
-    fit: FitSettings | None = None,
+    fit: FitSettings = FitSettings(),
     force_training: bool = False,
     json_report: bool = False,
     inputs: RunInputs = RunInputs(),
@@ -279,12 +280,10 @@ def _redo_runs(
     map_concurrently(today.spark, redo_run, days)
 
 
-def _train(market: Market, fit: FitSettings | None, path: str) -> tuple[Market, FittedModel]:
+def _train(market: Market, fit: FitSettings, path: str) -> tuple[Market, FittedModel]:
     """Fit and save a model. The returned market scores from the features that were built for it."""
     market, features = market.with_staged_features(require_rows=True)
-    fitted = fit_and_validate(split_in_time(trainable(features)), fit)
-    save_model(market.spark, fitted, path)
-    return market, fitted
+    return market, fit_and_save(split_in_time(trainable(features)), fit, path)
 
 
 def _score(market: Market, model_path: str | None) -> DailyRun:

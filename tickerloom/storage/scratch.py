@@ -71,6 +71,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession, label), "append")
 
 
+@contextmanager
+def successive_stages(label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `stage` for the steps of a loop, which removes each table once the next is written."""
+
+    def stage_next(rows: DataFrame) -> DataFrame:
+        with ExitStack() as fresh, _using_scope(fresh):
+            staged = stage(rows, label)
+            latest.close()
+            latest.push(fresh.pop_all())
+        return staged
+
+    with ExitStack() as latest:
+        yield stage_next
+
+
 def write_parquet(rows: DataFrame, path: str, mode: str) -> DataFrame:
     """Write a table and return it as read back.
 
