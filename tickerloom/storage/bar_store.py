@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
 from tickerloom.functions.numeric import finite_sql
 from tickerloom.storage.layered import LayeredTable
+from tickerloom.storage.lookups import read_since, spans_of
 from tickerloom.storage.scratch import stage
 
 # `bar_id` or `file_id` names the source of the values. `in_feed` says if the feed sent the bar.
@@ -24,7 +25,8 @@ def bar_store(spark: SparkSession, output_dir: str) -> LayeredTable:
 
     The winner does not depend on order or repetition, so late, repeated and replayed input is safe.
     """
-    return LayeredTable(spark, f"{output_dir}/bars", _SCHEMA, settle=winners, by_month=True)
+    path = f"{output_dir}/bars"
+    return LayeredTable(spark, path, _SCHEMA, settle=winners, by_month=True, order=BAR_KEY)
 
 
 def from_feed(deliveries: DataFrame) -> DataFrame:
@@ -56,12 +58,13 @@ def beating(offered: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def changes_to(store: LayeredTable, candidates: DataFrame) -> DataFrame:
-    """The candidates that would change the store, as a staged table. Only their dates are read."""
+    """The candidates that would change the store, as a staged table.
+
+    Each ticker is read only from its earliest candidate on.
+    """
     offered = stage(winners(candidates), "offered")
-    first, last = offered.selectExpr("min(date)", "max(date)").first()
-    if first is None:
-        return offered
-    held = store.read(first, last, lambda bars: bars.join(offered, list(BAR_KEY), "left_semi"))
+    last = offered.selectExpr("max(date)").first()[0]
+    held = read_since(store, spans_of(offered), last)
     return stage(beating(offered, held).drop("old_close"), "changes")
 
 

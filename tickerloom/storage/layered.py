@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
-from itertools import count
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +17,19 @@ from pyspark.sql.types import StructType
 
 from tickerloom.frames import empty_frame
 from tickerloom.storage import files
-from tickerloom.storage.sinks import MONTH, write_by_month
+from tickerloom.storage.sinks import MONTH, ordered_writer, with_month, write_by_month
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class _Layer(NamedTuple):
     """`replaces` names the folder of the keys whose older rows the layer hides, if any."""
 
-    slot: int
+    slot: str
     size: int
     replaces: str | None
 
@@ -38,7 +42,11 @@ class LayeredTable:
     leaves a whole table. Reading resolves the layers: rows are hidden if a later layer replaced
     their `key`, and what was appended is combined by `settle`. Beyond `max_layers`, the newest
     layers of like size are merged, so that a row is rewritten only a logarithmic number of times.
-    The folders of merged layers are overwritten by later updates.
+    Files are sorted by `order`, or else by the key.
+
+    No folder is ever written twice, and a frame from `read` stays good for `grace` further updates.
+    After that the layers that this object wrote and no longer needs are removed. It never removes
+    those of earlier runs; `unused_folders` lists them.
     """
 
     spark: SparkSession
@@ -47,7 +55,11 @@ class LayeredTable:
     key: Sequence[str] = ()
     settle: Step | None = None
     by_month: bool = False
+    order: Sequence[str] = ()
     max_layers: int = 8
+    grace: int = 8
+    # For each layer written through this object, the number of updates since it was last listed.
+    _own: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether a first write was completed."""
@@ -74,6 +86,7 @@ class LayeredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. `rows` may be derived from it."""
         self._publish([self._write(rows)])
+        self._tidy()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading the stored ones. Give the table a `settle` to drop repeats."""
@@ -87,11 +100,18 @@ class LayeredTable:
         """Delete the rows that match one of `keys` and add `rows`, which must match `keys` too."""
         self._add(self._write(rows, keys if self.exists() else None))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the table does not need. They may go while nobody reads or writes it."""
+        listed = tuple(f"/layer-{layer.slot}" for layer in self._layers())
+        names = files.names_in(self.spark, self.path) if self.exists() else []
+        folders = (f"{self.path}/{name}" for name in names if name.startswith("layer-"))
+        return sorted(folder for folder in folders if not folder.endswith(listed))
+
     @property
     def _list_path(self) -> str:
         return f"{self.path}/_layers.json"
 
-    def _folder(self, slot: int) -> str:
+    def _folder(self, slot: str) -> str:
         return f"{self.path}/layer-{slot}"
 
     def _layers(self) -> list[_Layer]:
@@ -104,34 +124,43 @@ class LayeredTable:
     def _add(self, layer: _Layer) -> None:
         layers = [*self._layers(), layer]
         self._publish(layers)
-        if len(layers) <= self.max_layers:
-            return
-        kept, merged = layers[:-2], layers[-2:]
-        while kept and kept[-1].size <= 2 * sum(each.size for each in merged):
-            merged.insert(0, kept.pop())
-        keys = self._replaced_keys(merged) if kept else None
-        self._publish([*kept, self._write(self._resolve(merged), keys)])
+        if len(layers) > self.max_layers:
+            kept, merged = layers[:-2], layers[-2:]
+            while kept and kept[-1].size <= 2 * sum(each.size for each in merged):
+                merged.insert(0, kept.pop())
+            keys = self._replaced_keys(merged) if kept else None
+            self._publish([*kept, self._write(self._resolve(merged), keys)])
+        self._tidy()
+
+    def _tidy(self) -> None:
+        listed = {layer.slot for layer in self._layers()}
+        for slot in self._own.keys() - listed:
+            self._own[slot] += 1
+            if self._own[slot] > self.grace:
+                system, location = files.locate(self.spark, self._folder(slot))
+                system.delete(location, True)
+                del self._own[slot]
 
     def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> _Layer:
-        in_use = {layer.slot for layer in self._layers()}
-        slot = next(slot for slot in count() if slot not in in_use)
-        folder = self._folder(slot)
+        slot, order = uuid4().hex, self.order or self.key
+        folder, self._own[slot] = self._folder(slot), 0
         rows = rows.select(StructType.fromDDL(self.schema).names)
         if self.by_month:
-            write_by_month(rows, f"{folder}/rows")
+            write_by_month(rows, f"{folder}/rows", order)
         else:
-            rows.write.parquet(f"{folder}/rows", mode="overwrite")
+            (ordered_writer(rows, order) if order else rows.write).parquet(f"{folder}/rows")
         size = files.size(self.spark, f"{folder}/rows")
         if keys is None:
             return _Layer(slot, size, None)
-        keys.select(*self.key).write.parquet(f"{folder}/keys", mode="overwrite")
+        ordered_writer(keys.select(*self.key), self.key).parquet(f"{folder}/keys")
         return _Layer(slot, size + files.size(self.spark, f"{folder}/keys"), "keys")
 
-    def _resolve(self, layers: list[_Layer], chosen: Step = lambda rows: rows) -> DataFrame:
+    def _resolve(self, layers: list[_Layer], chosen: Step = _all) -> DataFrame:
         if not layers:
             return empty_frame(self.spark, self.schema)
         rows = chosen(_stacked([self._scan(layer, "rows", n) for n, layer in enumerate(layers)]))
-        replaced = self._replaced_keys([layers[0]._replace(replaces=None), *layers[1:]])
+        updates = [layers[0]._replace(replaces=None), *layers[1:]]
+        replaced = self._replaced_keys(updates, chosen if "date" in self.key else _all)
         if replaced is not None:
             rows = rows.join(replaced, list(self.key), "left")
             rows = rows.where("replaced_in IS NULL OR layer_no >= replaced_in")
@@ -148,15 +177,16 @@ class LayeredTable:
         months = Counter(name.partition("=")[2] for listing in listings for name in listing)
         return [month for month, n_layers in months.items() if month and n_layers > 1]
 
-    def _replaced_keys(self, layers: list[_Layer]) -> DataFrame | None:
+    def _replaced_keys(self, layers: list[_Layer], chosen: Step = _all) -> DataFrame | None:
         """Each key that one of the layers replaces, with the number of the last that does."""
         scans = [self._scan(x, x.replaces, n) for n, x in enumerate(layers) if x.replaces]
         last = F.max("layer_no").alias("replaced_in")
-        return _stacked(scans).groupBy(*self.key).agg(last) if scans else None
+        return chosen(_stacked(scans)).groupBy(*self.key).agg(last) if scans else None
 
     def _scan(self, layer: _Layer, part: str, layer_no: int) -> DataFrame:
         schema = f"{self.schema}, {MONTH} string" if self.by_month else self.schema
         rows = self.spark.read.schema(schema).parquet(f"{self._folder(layer.slot)}/{part}")
+        rows = with_month(rows) if self.by_month and part == "keys" else rows
         return rows.withColumn("layer_no", F.lit(layer_no))
 
 

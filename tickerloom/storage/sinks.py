@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tickerloom.storage import files
 from tickerloom.storage.scratch import new_folder, scratch_scope, write_parquet
 
 MONTH = "month"
+_PAGE_ROWS = 1000
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -18,14 +21,29 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return write_parquet(rows, path, "overwrite")
 
 
-def write_by_month(rows: DataFrame, path: str) -> None:
-    """Replace a table of dated rows, partitioned by month, so that it can be read by date range."""
-    placed = rows.selectExpr("*", f"substring(string(date), 1, 7) AS {MONTH}")
+def write_by_month(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+    """Replace a table of dated rows, partitioned by month, so that it can be read by date range.
+
+    With `order`, a filter on its first column also skips most of each file.
+    """
     # Unlike `repartition`, rebalancing spreads a large month over many tasks.
-    writer = placed.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static")
+    placed = with_month(rows).hint("rebalance", MONTH)
+    writer = ordered_writer(placed, [MONTH, *order]) if order else placed.write
+    writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=MONTH)
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the month of `date`, as it names a partition."""
+    return rows.withColumn(MONTH, F.expr("substring(string(date), 1, 7)"))
+
+
+def ordered_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+    """A writer of sorted files with small pages. A page is the least that Parquet can skip."""
+    writer = rows.sortWithinPartitions(*order).write
+    return writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+
+
 def write_history(rows: DataFrame, path: str) -> DataFrame:
     """`write_by_month`, and the table as read back."""
     write_by_month(rows, path)
