@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from datetime import datetime, time, timedelta
+from itertools import count
 
 import pytest
 
 from tests.support.compare import Expected, assert_same_rows
-from tests.support.tables import FIRST_DAY, copy_inputs, rows_on_disk, series, write_input
+from tests.support.tables import (
+    FIRST_DAY,
+    copy_inputs,
+    rows_on_disk,
+    series,
+    unreadable,
+    write_input,
+)
+from tickerloom.config import RunSettings
 from tickerloom.errors import NothingAccepted
 from tickerloom.plans.indicators import indicator_upsert
-from tickerloom.plans.ingest import bars_upsert, current_bars, panel_quarantine, restated_histories
+from tickerloom.plans.ingest import (
+    bars_upsert,
+    current_bars,
+    panel_quarantine,
+    refetch_plan,
+    restated_histories,
+)
 from tickerloom.storage.layered import LayeredTable
 
+TAIL_BARS = 30
+
 
 def test_loading_and_merging_can_be_repeated(spark, hostile_dir, hostile, tmp_path):
     for job in (current_bars, bars_upsert, bars_upsert, current_bars):
@@ -42,7 +60,7 @@ def test_a_stopped_indicator_update_is_completed(
     recomputed = set()
 
     def stop(_table, keys, _rows):
-        recomputed.update(ticker for (ticker,) in keys.collect())
+        recomputed.update(key.ticker for key in keys.collect())
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -69,9 +87,44 @@ def test_a_further_update_writes_only_its_own_tickers(spark, hostile_dir, hostil
     history = [bar for bar in hostile.rows("current_bars") if bar["ticker"] == "T30"]
     body = "Date,Close\n" + "".join(f"{bar['date']},{bar['close'] / 2}\n" for bar in history)
     write_input(tmp_path, "panel_files", [(99, datetime(2024, 7, 1), ["T30"], body)])
-    assert rows_written() == 2 * len(history)
+    assert rows_written() == 2 * len(history) + TAIL_BARS
     assert rows_written() == 0
 
+    fresh, next_day = tmp_path / "fresh", "Date,Close\n2024-07-01,5\n"
+    for folder in (fresh, tmp_path):
+        write_input(folder, "panel_files", [(100, datetime(2024, 7, 2), ["T30"], next_day)])
+    with unreadable(store.glob("bars/**/part-*")):
+        stepped_on = indicator_upsert(spark, str(fresh), data_dir)
+    assert_same_rows(stepped_on, Expected(data_dir).table("indicator_upsert"))
+
+
+def test_runs_of_faulty_sessions_are_planned_for_download(spark, tmp_path):
+    def bar(ticker, day, hour=21, volume=0.0):
+        fetched_at = datetime(2024, 6, day, hour)
+        return next(ids), ticker, fetched_at.date(), 1.0, 1.0, 1.0, 1.0, volume, fetched_at
+
+    def plan(**options):
+        rows = refetch_plan(spark, str(tmp_path), str(tmp_path), **options).collect()
+        return sorted((ticker, first.day, last.day, *rest) for ticker, first, last, *rest in rows)
+
+    ids, listed = count(), ["GAPS", "NONE", "LATE", "AHEAD", "SOUND", "OLD"]
+    write_input(tmp_path, "constituents", [(n, ticker, None) for n, ticker in enumerate(listed)])
+    write_input(tmp_path, "index_bars", [bar("SPY", day) for day in (5, 6, 7, 7, 10, 11, 13, 14)])
+    gaps = [bar("GAPS", 5), bar("GAPS", 7, 19, None), bar("GAPS", 8), bar("GAPS", 10, 20, math.nan)]
+    sound = [bar("GAPS", 11, 20), bar("SOUND", 13, 15), bar("SOUND", 13)]
+    others = [bar("LATE", 9), bar("AHEAD", 14), bar("OLD", 1), bar("UNLISTED", 5)]
+    write_input(tmp_path, "daily_bars", gaps + sound + others)
+    assert plan() == [
+        ("GAPS", 6, 10, 1, 1, 1),
+        ("GAPS", 13, 13, 1, 0, 0),
+        ("LATE", 10, 13, 3, 0, 0),
+        ("NONE", 5, 13, 6, 0, 0),
+        ("OLD", 5, 13, 6, 0, 0),
+    ]
+    current_bars(spark, str(tmp_path), str(tmp_path))
+    assert plan(closing_time=time(20, 30), bars_dir=str(tmp_path))[0] == ("GAPS", 6, 13, 2, 3, 0)
+    assert plan(settings=RunSettings(datetime(2024, 6, 4))) == []
+
 
 def test_splits_are_told_from_corrections_among_the_bars_that_would_win(spark, tmp_path):
     def download(file_id, ticker, month, closes):

@@ -221,3 +221,19 @@ def test_a_late_session_is_published_and_a_misdated_bar_opens_none(spark, hostil
     write_input(tmp_path, "daily_bars", feed.filter((day == tuesday) | (day == thursday)))
     assert published() == {tuesday, wednesday, thursday}
     assert len(list(tmp_path.glob("streams/*/models/2024-*.json"))) == 1
+
+
+def test_symbols_without_bars_hold_no_report_up_but_the_calendar_does(spark, hostile_dir, tmp_path):
+    def published():
+        rankings = reports.stream_retrain_and_publish(
+            spark, data_dir, str(tmp_path), fit=FitSettings(1, max_depth=2)
+        )
+        return {row.run_date for row in rankings.collect()}
+
+    data_dir, today = copy_inputs(hostile_dir, tmp_path, without=["index_bars"]), date(2024, 6, 13)
+    index, day = read_input(hostile_dir, "index_bars"), pc.field("date")
+    write_input(tmp_path, "constituents", [(10**6 + n, f"IDLE{n}", None) for n in range(1000)])
+    write_input(tmp_path, "index_bars", index.filter(day < today))
+    assert published() == set()
+    write_input(tmp_path, "index_bars", index.filter(day == today))
+    assert published() == {today}

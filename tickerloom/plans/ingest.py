@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from tickerloom.config import RunSettings
 from tickerloom.errors import NothingAccepted
 from tickerloom.operators.bars import audit_feed, restatements
 from tickerloom.operators.guards import first_listed_earnings
+from tickerloom.operators.refetch import faulty_ranges
 from tickerloom.operators.universe import eligibility_by_ticker
 from tickerloom.parallel import JobPool
-from tickerloom.plans.market import Market
+from tickerloom.plans.market import Market, filled_bar_store
 from tickerloom.sources.panels import ACCEPTED, accepted_bars, parse_panels, request_verdicts
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.bar_store import (
@@ -85,6 +87,27 @@ def bar_feed_audit(
     return audit_feed(read_table(spark, data_dir, "daily_bars"), sessions, settings.run_at.time())
 
 
+def refetch_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RunSettings = RunSettings(),
+    closing_time: time = time(20),
+    bars_dir: str | None = None,
+) -> DataFrame:
+    """List the tickers and date ranges to download again, in place of reloading every history.
+
+    A range is a run of sessions within the run's years of history whose bars are missing, were
+    fetched before `closing_time` or lack a value. The bars are those of the feed, or those stored
+    in `bars_dir`. Replaces the table `refetch_plan`.
+    """
+    market = Market(spark, data_dir, settings)
+    bars = filled_bar_store(spark, bars_dir).read() if bars_dir else market.current_bars
+    sessions = market.sessions(settings.first_bar_date, settings.run_date)
+    plan = faulty_ranges(bars, market.universe, sessions, closing_time)
+    return write_table(plan, f"{output_folder(spark, output_dir)}/refetch_plan")
+
+
 def next_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each ticker's first listed earnings date from the raw calendar, dropping time zones."""
     return first_listed_earnings(read_table(spark, data_dir, "earnings_calendar"))
@@ -179,6 +202,7 @@ JOBS = (
     ticker_eligibility,
     eligible_bars,
     bar_feed_audit,
+    refetch_plan,
     next_earnings,
     panel_to_long,
     panel_quarantine,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -30,6 +31,7 @@ from tickerloom.operators.universe import (
 from tickerloom.parallel import JobPool
 from tickerloom.sources.tables import SCHEMAS, has_table, is_read_failure, read_path, read_table
 from tickerloom.storage.bar_store import bar_store
+from tickerloom.storage.layered import LayeredTable
 from tickerloom.storage.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -61,10 +63,15 @@ class Market:
             return self.given_universe
         return universe_from_listing(self.table("constituents"))
 
+    @cached_property
+    def current_bars(self) -> DataFrame:
+        """One bar per ticker and date, with or without a close."""
+        return self._settled("daily_bars") if self.given_bars is None else self.given_bars
+
     @cached_property
     def bars(self) -> DataFrame:
         """The current bars that have a close, of all tickers and dates."""
-        return closed(self._settled("daily_bars") if self.given_bars is None else self.given_bars)
+        return closed(self.current_bars)
 
     @cached_property
     def recent_bars(self) -> DataFrame:
@@ -91,6 +98,12 @@ class Market:
     def index_bars(self) -> DataFrame:
         return closed(self._settled("index_bars"))
 
+    def sessions(self, first: date, last: date = date.max) -> list[date]:
+        """The trading calendar: the dates on which the market index now has a row, in order."""
+        index = self.table("index_bars").where(F.col("ticker") == self.settings.regime.index_ticker)
+        days = index.where(F.col("date") >= first).select("date").distinct().collect()
+        return sorted(day for (day,) in days if day <= last)
+
     @cached_property
     def regime(self) -> Row:
         """The run's `regime_name` and `regime` code."""
@@ -142,9 +155,7 @@ def open_market(
     """The market of a daily run. If the listing can't be read, the standby list takes its place."""
     market = Market(spark, data_dir, settings)
     if inputs.bars_dir:
-        store = bar_store(spark, inputs.bars_dir)
-        if not store.exists():
-            raise MissingTable(f"{inputs.bars_dir} holds no stored bars")
+        store = filled_bar_store(spark, inputs.bars_dir)
         market = replace(market, given_bars=store.read(settings.first_bar_date, settings.run_date))
     listing = _readable_listing(market, inputs.listing_path)
     if listing is not None:
@@ -157,6 +168,14 @@ def open_market(
     return replace(market, given_universe=universe_from_standby(standby))
 
 
+def filled_bar_store(spark: SparkSession, bars_dir: str) -> LayeredTable:
+    """The bar table that an earlier job has left in its output folder."""
+    store = bar_store(spark, bars_dir)
+    if not store.exists():
+        raise MissingTable(f"{bars_dir} holds no stored bars")
+    return store
+
+
 def _readable_listing(market: Market, delivered_path: str | None) -> DataFrame | None:
     """The listing, or None with a warning if it is missing or damaged. Other failures are raised.
 
