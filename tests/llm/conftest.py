@@ -23,7 +23,7 @@ def corpus_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
         table = pq.read_table(f"{sample_dir}/{name}.parquet")
         if name == "documents":
             table = pa.concat_tables([table, odd], promote_options="permissive")
-        for column in CLASHING:
+        for column in [each for each in CLASHING if each not in table.column_names]:
             table = table.append_column(column, pa.repeat(column, len(table)))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, read_rows, tuples
+from tests.support.sessions import measured
 from tickerloom.frames import small_frame
 from tickerloom.llm import queries
 from tickerloom.llm.decontamination import (
@@ -93,6 +94,16 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, tmp_path, slop):
     )
 
 
+def test_a_search_for_a_few_terms_reads_a_small_part_of_a_stored_index(spark, tmp_path):
+    words = "transform(sequence(id * 50, id * 50 + 99), n -> concat('w', n))"
+    texts = spark.range(4000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    index = build_index(texts, str(tmp_path))
+    phrase = small_frame(spark, [(0, ["w760", "w761"])], "phrase_id long, terms array<string>")
+    with measured(spark) as work:
+        found = tuples(find_phrases(index, phrase), "doc_id", "start")
+    assert found == {(14, 60): 1, (15, 10): 1} and work.rows_read < index.count() / 10
+
+
 def test_slop_catches_a_padded_passage_and_clean_rows_keep_their_columns(spark):
     padded = " ".join(f"{word} um" if n % 8 == 7 else word for n, word in enumerate(_ITEM.split()))
     documents = frame_of(spark, [(1, padded), (2, prose(70, 40)), (None, None)])

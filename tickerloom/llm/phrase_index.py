@@ -1,9 +1,10 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search.
 
 The index is a Parquet table of postings (`term`, `doc_id`, `text_hash`, `position`). It is
-partitioned by document: the texts are dealt into small segments, and a task inverts each so that the
-postings of a term lie together. Postings are never shuffled to build it, and the list of a frequent
-term is spread over all segments. Everything here runs as Spark expressions.
+partitioned by document: the texts are dealt into small segments, and a task inverts each so that
+the postings of a term lie together. Postings are never shuffled to build it, and the list of a
+frequent term is spread over all segments. A segment is ordered by `shelf`, a short hash of the
+term, so a search for a few terms reads only their pages. Everything here runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tickerloom.storage.scratch import stage
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\P{ASCII}]+"
-_POSTINGS = "term string, doc_id long, text_hash long, position int"
+_POSTINGS = "term string, doc_id long, text_hash long, position int, shelf int"
 # Every text closes with a posting of this term, whose position is therefore its length.
 _END_OF_TEXT = ""
 _PLACE = [*ROW_KEY, "position"]
@@ -32,6 +33,10 @@ _MATCH = ["phrase_id", *ROW_KEY, "start"]
 _LEADING_TERMS = 2
 # Sorting postings takes about fifteen times the memory of their text, so segments are kept small.
 _SEGMENT_BYTES = 4 << 20
+_SHELF_BITS = 12
+_PAGE_ROWS = 4000
+# A segment has some 150 pages, so more shelves than these would be on most of them.
+_NAMED_SHELVES = 128
 
 
 def terms_of(text: Column) -> Column:
@@ -53,7 +58,9 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
         .select(ascii_lower(F.col("word")).alias("term"), *ROW_KEY, "position")
         # One integer key lets Spark use its radix sort.
         .sortWithinPartitions(F.hash("term"))
+        .withColumn("shelf", _shelf_of(F.col("term")))
         .write.option("parquet.dictionary.page.size", 16 << 20)
+        .option("parquet.page.row.count.limit", _PAGE_ROWS)
         .parquet(folder, mode="append")
     )
     return read_index(documents.sparkSession, folder)
@@ -65,7 +72,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_lengths(index: DataFrame) -> DataFrame:
     """`n_words` of every indexed text."""
-    ends = index.where(F.col("term") == _END_OF_TEXT)
+    end = F.lit(_END_OF_TEXT)
+    ends = index.where((F.col("shelf") == _shelf_of(end)) & (F.col("term") == end))
     return ends.groupBy(*ROW_KEY).agg(F.max("position").cast("long").alias("n_words"))
 
 
@@ -81,6 +89,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     are then consulted only for the documents that are still in question. If the phrases are too
     many to broadcast, a frequent term or a much-quoted phrase is dealt over several tasks.
     """
+    index = _on_shelves_of(phrases, index)
     slots = stage(_slots_by_rarity(index, phrases), "phrase-terms")
     drift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
     slots = slots.withColumn("drift", drift) if slop else slots.withColumn("drift", F.lit(0))
@@ -114,6 +123,22 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
 
 
+def _shelf_of(term: Column) -> Column:
+    return F.shiftright(F.hash(term), 32 - _SHELF_BITS)
+
+
+def _on_shelves_of(phrases: DataFrame, index: DataFrame) -> DataFrame:
+    """The index without the pages that hold none of the terms, if that leaves out any.
+
+    Parquet skips pages by each of several equalities, but only by the ends of an IN list.
+    """
+    terms = phrases.select(F.explode("terms").alias("term"))
+    shelves = terms.select(_shelf_of(F.col("term"))).distinct().take(_NAMED_SHELVES + 1)
+    if 0 < len(shelves) <= _NAMED_SHELVES:
+        index = index.where(" OR ".join(f"shelf = {shelf}" for (shelf,) in shelves))
+    return index.drop("shelf")
+
+
 def _term_size() -> Column:
     """In a broadcast, a long `term` weighs as several rows."""
     return F.octet_length("term") / 32 + 1
