@@ -44,6 +44,9 @@ _LAYOUT_WORDS = set(
     "posts reader right section site slot stories top unit user widget wrap wrapper".split()
 )
 _LETTERS = re.compile("[a-z]+")
+# Most tags are this plain, and reading them here saves most of the general parser's time.
+_PLAIN_TAG = re.compile(r'</?([a-z][a-z0-9]*)(?: href="[^"<>]*")?>')
+_PLAIN = _BLOCK | set("a b br em i span strong".split())
 
 
 class Subtree(NamedTuple):
@@ -174,6 +177,22 @@ class _Reader(HTMLParser):
             self._unmarked.append(" " if self._marked_levels else data)
             self._link_chars += len(data.strip()) if self._open["a"] else 0
 
+    def parse_starttag(self, i: int) -> int:
+        if (plain := _PLAIN_TAG.match(self.rawdata, i)) and plain[1] in _PLAIN:
+            self.handle_starttag(plain[1], [])
+            return plain.end()
+        return super().parse_starttag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        if (plain := _PLAIN_TAG.match(self.rawdata, i)) and plain[1] in _PLAIN:
+            self.handle_endtag(plain[1])
+            return plain.end()
+        return super().parse_endtag(i)
+
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are of no use here."""
+        return j
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...>` as a comment, where the base class would raise an error."""
         return self.parse_bogus_comment(i, report)
@@ -207,7 +226,7 @@ class _Reader(HTMLParser):
         names = _names_of(attributes) if attributes and not is_main and tag != "body" else []
         # The standard has an article within an article stand for a comment on it.
         is_comment = tag == "article" and self._open[tag] > 1
-        is_marked = tag in _FURNITURE or is_comment or _names_furniture(names)
+        is_marked = tag in _FURNITURE or is_comment or bool(names and _names_furniture(names))
         # Further classes, and the names of articles and sections, change from page to page.
         name = names[:1] if tag not in ("article", "section") else ()
         path = xxhash.xxh64_intdigest(f"{tag}{name}{is_marked}", above.path)
@@ -215,7 +234,8 @@ class _Reader(HTMLParser):
         element.holder = above.holder if above.tag in _GROUPING else above
         element.declared = element if is_main or tag == "article" else above.declared
         element.furniture = element if is_marked else None if is_main else above.furniture
-        element.is_hinted = any(map(_FURNITURE_WORDS.intersection, names))
+        if names:
+            element.is_hinted = any(map(_FURNITURE_WORDS.intersection, names))
 
     def _leave(self) -> None:
         self._end_block()
@@ -241,4 +261,6 @@ class _Reader(HTMLParser):
 
 
 def _collapsed(parts: list[str]) -> str:
-    return " ".join("".join(parts).split())
+    text = "".join(parts)
+    # The space is the only white space that is printable.
+    return text.strip() if "  " not in text and text.isprintable() else " ".join(text.split())

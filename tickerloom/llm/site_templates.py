@@ -150,4 +150,8 @@ def _hashes_of(html: str | None) -> tuple:
 
 
 def _has_any(span: range, *ordered: Sequence[int]) -> bool:
-    return any(bisect_left(each, span.start) < bisect_left(each, span.stop) for each in ordered)
+    for numbers in ordered:
+        place = bisect_left(numbers, span.start)
+        if place < len(numbers) and numbers[place] < span.stop:
+            return True
+    return False
