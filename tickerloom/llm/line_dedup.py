@@ -7,8 +7,10 @@ The index keeps three Parquet tables:
     filters   per shard of the keys, a cuckoo filter of those that count as repeated
 
 An update writes only the rows that it changes, as a new generation, and takes effect when the
-file `index.json` names that generation. One that stops half way therefore changes nothing. The
-stored rows of other documents and keys are sifted out in the scan, so it shuffles only its own.
+file `index.json` names that generation. One that stops half way therefore changes nothing.
+
+References are shelved by document and counts by key, so a small update reads only its own pages. A
+larger one sifts out the other rows in the scan, and still shuffles only its own.
 """
 
 from __future__ import annotations
@@ -42,14 +44,9 @@ from tickerloom.llm.joins import (
     shuffle_partitions,
     sifted,
 )
+from tickerloom.llm.shelves import on_shelves_of, shelved
 from tickerloom.storage import files
-from tickerloom.storage.scratch import (
-    keeping_result_only,
-    new_folder,
-    scratch_scope,
-    stage,
-    write_parquet,
-)
+from tickerloom.storage.scratch import keeping_result_only, new_folder, scratch_scope, stage
 
 _FILTER = "shard long, buckets long, room long, tags binary"
 _TABLES = {
@@ -57,6 +54,7 @@ _TABLES = {
     "counts": "key binary, n_docs long, n_docs_before long, keeper long",
     "filters": f"{_FILTER}, n_shards long",
 }
+_SHELVED_BY = {"refs": "doc_id", "counts": "key"}
 _LINES = "doc_id long, text_hash long, line_no int, key binary"
 
 
@@ -152,28 +150,36 @@ class LineIndex:
         lines = stage(_line_keys(documents, self._rule), "line-keys")
         is_first = not self._generations
         self._insert_lines(lines)
-        counts = self._read("counts") if is_first else self._stored("counts", lines, "key")
+        counts = self._read("counts") if is_first else self._stored("counts", lines)
         return self._surplus_lines(lines, counts)
 
+    @scratch_scope()
     def delete(self, documents: DataFrame) -> None:
         """Forget the documents with these `doc_id`s, as if they had never been inserted.
 
-        Their texts are not needed, and unknown, null or repeated ids do no harm.
+        Their texts are not needed, and unknown, null or repeated ids do no harm. All references are
+        scanned only if a line loses its keeper and another document still holds it.
         """
         ids = documents.select(F.col("doc_id").cast("long"))
-        refs = _live(self._refs_of(ids).join(ids, "doc_id", "left_semi"))
-        draft = uuid4().hex
-        removed = self._write(draft, "refs", refs.withColumn("change", F.lit(-1)))
-        remaining = _live(self._stored("refs", removed, "key").unionByName(removed))
-        keepers = remaining.groupBy("key").agg(F.max("doc_id").alias("keeper"))
-        self._finish(draft, self._counts_after(removed).drop("keeper").join(keepers, "key", "left"))
+        refs = stage(_live(self._refs_of(ids).join(ids, "doc_id", "left_semi")), "removed-refs")
+        draft, n_refs = uuid4().hex, refs.count()
+        removed = self._write(draft, "refs", refs.withColumn("change", F.lit(-1)), n_refs)
+        keeper = F.nullif(F.col("keeper"), F.col("last_doc"))
+        counts = stage(self._counts_after(removed).withColumn("keeper", keeper), "lowered-counts")
+        orphaned = counts.where("keeper IS NULL AND n_docs > 0")
+        if not orphaned.isEmpty():
+            holders = _live(sifted(self._read("refs", draft), orphaned, "key"))
+            heirs = holders.groupBy("key").agg(F.max("doc_id").alias("heir"))
+            counts = counts.join(heirs, "key", "left")
+            counts = counts.withColumn("keeper", F.coalesce("keeper", "heir"))
+        self._finish(draft, counts, n_refs)
 
     def compact(self) -> None:
         """Fold all generations into one. Folders that `index.json` no longer names may go."""
-        draft = uuid4().hex
-        self._write(draft, "refs", _live(self._read("refs")).withColumn("change", F.lit(1)), 0)
-        self._write(draft, "counts", self.counts(), 0)
-        self._write(draft, "filters", _among(self._filters(), self._shards), 0)
+        draft, refs = uuid4().hex, _live(self._read("refs")).withColumn("change", F.lit(1))
+        for table, rows in (("refs", refs), ("counts", self.counts())):
+            self._write(draft, table, rows, self._read(table).count(), generation=0)
+        self._write(draft, "filters", _among(self._filters(), self._shards), generation=0)
         self._publish([draft], self._shards, self._n_repeated)
 
     def counts(self) -> DataFrame:
@@ -197,15 +203,15 @@ class LineIndex:
         Line keys go to their shard's filter, and the few that pass it on to the exact counts.
         """
         lines = stage(_line_keys(documents, self._rule), "line-keys")
-        return self._surplus_lines(lines, self._stored("counts", lines, "key"))
+        return self._surplus_lines(lines, self._stored("counts", lines))
 
     def _insert_lines(self, lines: DataFrame) -> None:
         refs = lines.select("key", "doc_id").dropna().distinct()
         refs = refs.join(_live(self._refs_of(lines)), ["key", "doc_id"], "left_anti")
-        draft = uuid4().hex
-        added = self._write(draft, "refs", refs.withColumn("change", F.lit(1)))
+        draft, n_lines = uuid4().hex, lines.count()
+        added = self._write(draft, "refs", refs.withColumn("change", F.lit(1)), n_lines)
         counts = self._counts_after(added).withColumn("keeper", F.greatest("keeper", "last_doc"))
-        self._finish(draft, counts)
+        self._finish(draft, counts, n_lines)
 
     def _surplus_lines(self, lines: DataFrame, counts: DataFrame) -> DataFrame:
         sharded = lines.withColumn("shard", _shard_of_key(self._shards))
@@ -224,17 +230,17 @@ class LineIndex:
             F.sum("change").alias("change"), F.max("doc_id").alias("last_doc")
         )
         before = F.coalesce("n_docs", F.lit(0))
-        former = _latest(self._stored("counts", changes, "key"), "key")
+        former = _latest(self._stored("counts", changes), "key")
         return totals.join(former, "key", "left").withColumns(
             {"n_docs_before": before, "n_docs": before + F.col("change")}
         )
 
-    def _finish(self, draft: str, counts: DataFrame) -> None:
+    def _finish(self, draft: str, counts: DataFrame, n_rows: int) -> None:
         """Write the counts, carry the keys that crossed the limit into the filters, and publish.
 
         If the shards have become too few, all filters are built anew from the exact counts.
         """
-        counts = self._write(draft, "counts", counts)
+        counts = self._write(draft, "counts", counts, n_rows)
         now, before = (F.col(n) >= self._rule.min_docs for n in ("n_docs", "n_docs_before"))
         crossed = counts.where(now != before).select("key", now.alias("enters"))
         repeated = self._repeated(self._read("counts", draft)).select("key", now.alias("enters"))
@@ -267,27 +273,41 @@ class LineIndex:
         if not self._generations:
             return self._read("refs")
         ids = F.col("doc_id").between(*documents.selectExpr("min(doc_id)", "max(doc_id)").first())
-        return self._stored("refs", documents, "doc_id").where(ids)
+        return self._stored("refs", documents).where(ids)
 
-    def _stored(self, table: str, wanted: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` has a value of `wanted`, and all rows of a few other values."""
-        rows = self._read(table)
-        return sifted(rows, wanted, column) if self._generations else rows
+    def _stored(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows for the documents or keys of `wanted`, and all rows for a few others."""
+        if not self._generations:
+            return self._read(table)
+        column = _SHELVED_BY[table]
+        rows = self._files(table, self._generations).where(on_shelves_of(wanted, column))
+        return sifted(rows.drop("shelf"), wanted, column)
 
     def _read(self, table: str, *drafts: str) -> DataFrame:
-        schema = f"{_TABLES[table]}, generation int"
-        paths = [f"{self._folder}/{name}/{table}" for name in (*self._generations, *drafts)]
+        return self._files(table, [*self._generations, *drafts]).drop("shelf")
+
+    def _files(self, table: str, generations: list[str]) -> DataFrame:
+        schema = f"{_TABLES[table]}, generation int, shelf int"
+        paths = [f"{self._folder}/{name}/{table}" for name in generations]
         if not paths:
             return empty_frame(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, draft: str, table: str, rows: DataFrame, generation: int | None = None
+        self,
+        draft: str,
+        table: str,
+        rows: DataFrame,
+        n_rows: int = 0,
+        generation: int | None = None,
     ) -> DataFrame:
+        """Write a table of the draft and read it back. A shelved one has at most `n_rows`."""
         generation = len(self._generations) if generation is None else generation
         columns = [field.split()[0] for field in _TABLES[table].split(",")]
         rows = rows.select(*columns, F.lit(generation).alias("generation"))
-        return write_parquet(rows, f"{self._folder}/{draft}/{table}", "error")
+        writer = shelved(rows, _SHELVED_BY[table], n_rows) if table in _SHELVED_BY else rows.write
+        writer.parquet(f"{self._folder}/{draft}/{table}")
+        return self._files(table, [draft]).drop("shelf")
 
     def _publish(self, generations: list[str], shards: int, n_repeated: int) -> None:
         saved = {
