@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import Expected, assert_same_rows
-from tests.support.sessions import measured
+from tests.support.sessions import measured, session_settings
 from tests.support.tables import copy_inputs, unreadable, write_input
 from tickerloom.frames import small_frame
+from tickerloom.storage import lookups
 from tickerloom.storage.bar_store import bar_store, changes_to, from_feed
 from tickerloom.storage.layered import LayeredTable
 from tickerloom.storage.lookups import NAMED_TICKERS, read_days, read_since, read_tickers, spans_of
@@ -69,6 +72,62 @@ def test_any_number_of_old_spans_is_read_whole(spark, store, n_old):
     assert_same_rows(read_since(store, spans_of(wanted)).select(wanted.columns), wanted)
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_ticker_costs_one_page_however_many_files_there_are(spark, tmp_path, by_month):
+    schema, order = "ticker string, date date", ["ticker", "date"]
+    table = LayeredTable(spark, str(tmp_path), schema, by_month=by_month, order=order)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.overwrite(deliveries(spark).where("date < '2024-02-01'"))
+    held = sorted(pq.read_table(path)["ticker"].to_pylist() for path in tmp_path.rglob("*.parquet"))
+    assert len(held) == 4 and all(low[-1] <= high[0] for low, high in pairwise(held))
+    rows = read_tickers(table, small_frame(spark, [("T77",)], "ticker string"))
+    with measured(spark) as work:
+        assert len(rows.collect()) == 31
+    assert work.rows_read <= 2000
+
+
+def test_a_large_table_is_asked_for_thousands_of_tickers_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "_STORED_BYTES_PER_NAME", 1)
+    schema = "ticker string, date date"
+    table = LayeredTable(spark, str(tmp_path), schema, key=["ticker"], order=["ticker"])
+    rows = spark.range(200_000).selectExpr(
+        "id", "format_string('T%06d', id) AS ticker", "date_add('2024-01-01', int(id % 9)) AS date"
+    )
+    table.overwrite(rows)
+    table.upsert(rows.where("id < 5"))
+    wanted = rows.where("id % 50000 < 1000 AND id % 2 = 0").drop("id")
+    spans = spans_of(wanted)
+    must_compile = {"spark.sql.codegen.fallback": False}
+    for found in (read_tickers(table, spans), read_since(table, spans)):
+        with session_settings(spark, must_compile), measured(spark) as work:
+            result = sorted(found.collect())
+        assert result == sorted(wanted.collect()) and work.rows_read < 10_000
+
+
+@pytest.mark.parametrize("last", [None, date(2024, 2, 10), date(2024, 1, 2)])
+def test_many_restated_tickers_do_not_shuffle_the_old_months(spark, store, monkeypatch, last):
+    monkeypatch.setattr(lookups, "_FEW_TICKERS", 400)
+    since = f"CASE WHEN no < 3 THEN 0 WHEN no < 300 THEN 5 + no % 7 ELSE {N_DAYS - 1} END"
+    starts = deliveries(spark, f"day = {since}").selectExpr("ticker", "date AS since")
+    wanted = deliveries(spark).join(starts, "ticker").where("date >= since").drop("since")
+    wanted = wanted.where(f"date <= '{last or date.max}'")
+    # The 300 backdated spans fit this limit, and the whole batch does not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 6000}):
+        found = read_since(store, spans_of(wanted.union(deliveries(spark, "day = 121"))), last)
+        with measured(spark) as work:
+            ids = sorted(found.select("bar_id").collect())
+    assert ids == sorted(wanted.select("bar_id").collect())
+    assert (0 if last else N_TICKERS) <= work.rows_shuffled <= 2 * N_TICKERS
+
+
+def test_the_search_orders_tickers_as_spark_does(spark, tmp_path):
+    names = [a + b for a in ("", " ", "A", "a", "é", "\uff21", "🙂") for b in ("", "-B", "'", "ß")]
+    table = LayeredTable(spark, str(tmp_path), "ticker string", order=["ticker"])
+    table.overwrite(small_frame(spark, zip([*names, "other"]), "ticker string"))
+    found = read_tickers(table, small_frame(spark, zip(names), "ticker string")).collect()
+    assert sorted(found) == sorted(zip(names))
+
+
 def test_tickers_are_named_exactly_however_they_are_spelt(spark, tmp_path):
     names = ["a'b", "\\", "", "É ", "é", "%"]
     table = LayeredTable(spark, str(tmp_path), "ticker string", key=["ticker"])

@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 
 from tickerloom.frames import empty_frame
 from tickerloom.storage import files
-from tickerloom.storage.sinks import MONTH, ordered_writer, with_month, write_by_month
+from tickerloom.storage.sinks import (
+    MONTH,
+    ordered_writer,
+    ranged_writer,
+    with_month,
+    write_by_month,
+)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +48,8 @@ class LayeredTable:
     leaves a whole table. Reading resolves the layers: rows are hidden if a later layer replaced
     their `key`, and what was appended is combined by `settle`. Beyond `max_layers`, the newest
     layers of like size are merged, so that a row is rewritten only a logarithmic number of times.
-    Files are sorted by `order`, or else by the key.
+    Files are sorted by `order`, or else by the key. With an `order`, or by month, each file of a
+    layer also has a range to itself, which takes a shuffle and suits a table that is looked up.
 
     No folder is ever written twice, and a frame from `read` stays good for `grace` further updates.
     After that the layers that this object wrote and no longer needs are removed. It never removes
@@ -65,6 +72,10 @@ class LayeredTable:
         """Whether a first write was completed."""
         return files.exists(self.spark, self._list_path)
 
+    def size(self) -> int:
+        """The bytes of the layers in use."""
+        return sum(layer.size for layer in self._layers())
+
     def read(
         self, first: date | None = None, last: date | None = None, narrow: Step | None = None
     ) -> DataFrame:
@@ -147,6 +158,8 @@ class LayeredTable:
         rows = rows.select(StructType.fromDDL(self.schema).names)
         if self.by_month:
             write_by_month(rows, f"{folder}/rows", order)
+        elif self.order:
+            ranged_writer(rows, order).parquet(f"{folder}/rows")
         else:
             (ordered_writer(rows, order) if order else rows.write).parquet(f"{folder}/rows")
         size = files.size(self.spark, f"{folder}/rows")

@@ -24,11 +24,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_by_month(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Replace a table of dated rows, partitioned by month, so that it can be read by date range.
 
-    With `order`, a filter on its first column also skips most of each file.
+    With `order`, a filter on its first column also skips most of each month.
     """
-    # Unlike `repartition`, rebalancing spreads a large month over many tasks.
-    placed = with_month(rows).hint("rebalance", MONTH)
-    writer = ordered_writer(placed, [MONTH, *order]) if order else placed.write
+    rows = with_month(rows)
+    # Unlike `repartition`, both ways spread a large month over many tasks.
+    writer = ranged_writer(rows, [MONTH, *order]) if order else rows.hint("rebalance", MONTH).write
     writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=MONTH)
 
@@ -44,6 +44,11 @@ def ordered_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
     return writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
 
 
+def ranged_writer(rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+    """An `ordered_writer` of files that don't overlap, so that a key costs a page of only one."""
+    return ordered_writer(rows.repartitionByRange(*order), order)
+
+
 def write_history(rows: DataFrame, path: str) -> DataFrame:
     """`write_by_month`, and the table as read back."""
     write_by_month(rows, path)
