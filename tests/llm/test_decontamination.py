@@ -12,13 +12,13 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, frame_of, prose, read_rows, tuples
 from tests.support.sessions import measured
 from tickerloom.frames import small_frame
-from tickerloom.llm import queries
+from tickerloom.llm import phrase_index, queries
 from tickerloom.llm.decontamination import (
     ContaminationRule,
     drop_contaminated,
     measure_contamination,
 )
-from tickerloom.llm.phrase_index import build_index, find_phrases
+from tickerloom.llm.phrase_index import build_dictionary, build_index, find_phrases
 
 _ITEM = prose(50, 30)
 _ITEMS = [
@@ -104,6 +104,34 @@ def test_a_search_for_a_few_terms_reads_a_small_part_of_a_stored_index(spark, tm
     assert found == {(14, 60): 1, (15, 10): 1} and work.rows_read < index.count() / 10
 
 
+def test_a_kept_index_is_read_by_rare_terms_and_then_by_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrase_index, "_SEGMENT_BYTES", 150_000)
+    monkeypatch.setattr(phrase_index, "_PAGE_ROWS", 200)
+    words = "transform(sequence(id * 50, id * 50 + 49), n -> concat('the w', n % 100000, ' of'))"
+    texts = spark.range(8000).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    index = build_index(texts, str(tmp_path / "index"))
+    dictionary = build_dictionary(index, str(tmp_path / "dictionary"))
+    # Two thirds of all postings belong to the terms of these phrases.
+    phrases = [(n, ["the", f"w{50 * n}", "of", "the", f"w{50 * n + 1}"]) for n in range(4)]
+    wanted = small_frame(spark, phrases, "phrase_id long, terms array<string>")
+    with measured(spark) as work:
+        found = tuples(find_phrases(index, wanted, 0, dictionary), "phrase_id", "doc_id", "end")
+    assert found == Counter((n, doc_id, 5) for n in range(4) for doc_id in range(n, 8000, 2000))
+    assert work.rows_read < index.count() / 2
+
+
+def test_an_outgrown_dictionary_changes_no_result(spark, tmp_path):
+    documents = [(1, prose(1, 40)), (2, "echo " * 20), (3, _ITEM), (4, "short Élan item")]
+    early = build_index(frame_of(spark, documents[:2]), str(tmp_path / "index"))
+    dictionary = build_dictionary(early, str(tmp_path / "dictionary"))
+    assert tuples(dictionary.where("term = 'echo'"), "count") == {(20,): 1}
+    index = build_index(frame_of(spark, documents[1:]), str(tmp_path / "index"))
+    kept = {"index": index, "dictionary": dictionary}
+    rows = measure_contamination(frame_of(spark, documents), _benchmark(spark), **kept).collect()
+    found = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in rows]
+    assert sorted(found) == brute_force.contamination(documents, _ITEMS)
+
+
 def test_slop_catches_a_padded_passage_and_clean_rows_keep_their_columns(spark):
     padded = " ".join(f"{word} um" if n % 8 == 7 else word for n, word in enumerate(_ITEM.split()))
     documents = frame_of(spark, [(1, padded), (2, prose(70, 40)), (None, None)])

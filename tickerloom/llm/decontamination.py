@@ -39,12 +39,14 @@ def measure_contamination(
     benchmark: DataFrame,
     rule: ContaminationRule = ContaminationRule(),
     index: DataFrame | None = None,
+    dictionary: DataFrame | None = None,
 ) -> DataFrame:
     """Compare every document with a `benchmark` of `item_id` and `text`.
 
     Returns for each input row `doc_id`, `text_hash`, `n_words`, `n_hit` (words in any occurrence of
     a window), `spans` (those occurrences), `item_ids` (sorted as strings) and `contaminated`. Pass
-    the `index` of the documents to reuse it; otherwise one is built and removed again.
+    the `index` of the documents to reuse it, with its `dictionary` if it has one. Otherwise an
+    index is built and removed again.
 
     Texts of any length are searched whole, and null or empty ones have no words and are clean.
     Rows with a null or repeated `doc_id` are each judged by their own text. An item without words
@@ -54,7 +56,7 @@ def measure_contamination(
     if index is None:
         index = build_index(documents, new_folder(documents.sparkSession, "phrase-index"))
     phrases = stage(_benchmark_windows(benchmark, rule.window_words), "benchmark-windows")
-    matches = stage(find_phrases(index, phrases, rule.slop), "benchmark-matches")
+    matches = stage(find_phrases(index, phrases, rule.slop, dictionary), "benchmark-matches")
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     hits = matches.groupBy(*ROW_KEY).agg(spans)
     rows = keyed_texts(documents).select(*ROW_KEY)

@@ -4,11 +4,14 @@ The index is a Parquet table of postings (`term`, `doc_id`, `text_hash`, `positi
 partitioned by document: the texts are dealt into small segments, and a task inverts each so that
 the postings of a term lie together. Postings are never shuffled to build it, and the list of a
 frequent term is spread over all segments. A segment is ordered by `shelf`, a short hash of the
-term, so a search for a few terms reads only their pages. Everything here runs as Spark expressions.
+term, so a search for a few terms reads only their pages. A text lies whole in one `segment`, so a
+candidate is verified there alone. Everything here runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+from secrets import randbits
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +24,13 @@ from tickerloom.llm.joins import (
     keyed_texts,
     sifted,
 )
-from tickerloom.storage.scratch import stage
+from tickerloom.llm.shelves import on_shelves_of, shelved
+from tickerloom.storage.scratch import scratch_scope, stage
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\P{ASCII}]+"
-_POSTINGS = "term string, doc_id long, text_hash long, position int, shelf int"
+_POSTINGS = "term string, doc_id long, text_hash long, position int, shelf int, segment long"
+_DICTIONARY = "term string, count long, shelf int"
 # Every text closes with a posting of this term, whose position is therefore its length.
 _END_OF_TEXT = ""
 _PLACE = [*ROW_KEY, "position"]
@@ -37,6 +42,8 @@ _SHELF_BITS = 12
 _PAGE_ROWS = 4000
 # A segment has some 150 pages, so more shelves than these would be on most of them.
 _NAMED_SHELVES = 128
+# Candidates in more segments than these are verified by a scan of all.
+_NAMED_SEGMENTS = 10_000
 
 
 def terms_of(text: Column) -> Column:
@@ -59,6 +66,7 @@ def build_index(documents: DataFrame, folder: str) -> DataFrame:
         # One integer key lets Spark use its radix sort.
         .sortWithinPartitions(F.hash("term"))
         .withColumn("shelf", _shelf_of(F.col("term")))
+        .withColumn("segment", F.lit(randbits(62)).cast("long") + F.spark_partition_id())
         .write.option("parquet.dictionary.page.size", 16 << 20)
         .option("parquet.page.row.count.limit", _PAGE_ROWS)
         .parquet(folder, mode="append")
@@ -70,6 +78,22 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_POSTINGS).parquet(folder)
 
 
+@scratch_scope()
+def build_dictionary(index: DataFrame, folder: str) -> DataFrame:
+    """Store the `count` of every `term` of an index in a new `folder`, and return that table.
+
+    It spares each search the pass that counts its terms, so it pays for an index that is kept. It
+    only says which terms to try first: one that the index has outgrown changes no result.
+    """
+    counts = stage(index.groupBy("term").count(), "all-term-counts")
+    shelved(counts, "term", counts.count()).parquet(folder)
+    return read_dictionary(index.sparkSession, folder)
+
+
+def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_DICTIONARY).parquet(folder)
+
+
 def document_lengths(index: DataFrame) -> DataFrame:
     """`n_words` of every indexed text."""
     end = F.lit(_END_OF_TEXT)
@@ -77,7 +101,9 @@ def document_lengths(index: DataFrame) -> DataFrame:
     return ends.groupBy(*ROW_KEY).agg(F.max("position").cast("long").alias("n_words"))
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def find_phrases(
+    index: DataFrame, phrases: DataFrame, slop: int = 0, dictionary: DataFrame | None = None
+) -> DataFrame:
     """Every occurrence of `phrases`, which has a unique `phrase_id` and an array of `terms`.
 
     An occurrence has the terms in order, with at most `slop` other words among them in all, so 0
@@ -86,30 +112,36 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     A posting at position p of a phrase's i-th term speaks for a start at p - i. The lists of each
     phrase's rarest terms are intersected on that start first. The long lists of its other terms
-    are then consulted only for the documents that are still in question. If the phrases are too
+    are then read only in the segments of the documents that are still in question. A `dictionary`
+    tells which terms are rare; without one they are counted in the index. If the phrases are too
     many to broadcast, a frequent term or a much-quoted phrase is dealt over several tasks.
     """
-    index = _on_shelves_of(phrases, index)
-    slots = stage(_slots_by_rarity(index, phrases), "phrase-terms")
+    slots = phrases.select(
+        "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
+    )
+    all_lists = _pages_of(slots, index)
+    slots = stage(_by_rarity(slots, all_lists, dictionary), "phrase-terms")
     drift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
     slots = slots.withColumn("drift", drift) if slop else slots.withColumn("drift", F.lit(0))
     shift = F.col("offset") + F.col("drift")
 
     leading = slots.where(F.col("rarity") <= _LEADING_TERMS)
     all_leading = F.bit_count("voters") == F.least("length", F.lit(_LEADING_TERMS))
+    rare_lists = sifted(_pages_of(leading, index), leading, "term")
     candidates = stage(
-        join_spread(sifted(index, leading, "term"), leading, ["term"], _PLACE, _term_size())
+        join_spread(rare_lists, leading, ["term"], _PLACE, _term_size())
         .withColumn("start", F.col("position") - shift)
         .groupBy(*_MATCH, "length")
-        .agg(F.expr("bit_or(shiftleft(1, rarity)) AS voters"))
+        .agg(F.expr("bit_or(shiftleft(1, rarity)) AS voters"), F.min("segment").alias("segment"))
         .where(all_leading & (F.col("start") >= 0))
-        .select(*_MATCH),
+        .select(*_MATCH, "segment"),
         "phrase-candidates",
     )
 
-    wanted = join_spread(candidates, slots, ["phrase_id"], _MATCH, _term_size())
+    wanted = join_spread(candidates.drop("segment"), slots, ["phrase_id"], _MATCH, _term_size())
     wanted = wanted.withColumn("position", F.col("start") + shift)
-    postings = sifted(sifted(index, candidates, "text_hash"), slots, "term")
+    postings = _in_segments_of(candidates, all_lists)
+    postings = sifted(sifted(postings, candidates, "text_hash"), slots, "term")
     return (
         join_null_safe(wanted, postings, [*_PLACE, "term"], "left_semi")
         .groupBy(*_MATCH, "length")
@@ -127,38 +159,47 @@ def _shelf_of(term: Column) -> Column:
     return F.shiftright(F.hash(term), 32 - _SHELF_BITS)
 
 
-def _on_shelves_of(phrases: DataFrame, index: DataFrame) -> DataFrame:
+def _pages_of(terms: DataFrame, index: DataFrame) -> DataFrame:
     """The index without the pages that hold none of the terms, if that leaves out any.
 
     Parquet skips pages by each of several equalities, but only by the ends of an IN list.
     """
-    terms = phrases.select(F.explode("terms").alias("term"))
     shelves = terms.select(_shelf_of(F.col("term"))).distinct().take(_NAMED_SHELVES + 1)
     if 0 < len(shelves) <= _NAMED_SHELVES:
         index = index.where(" OR ".join(f"shelf = {shelf}" for (shelf,) in shelves))
     return index.drop("shelf")
 
 
+def _in_segments_of(candidates: DataFrame, index: DataFrame) -> DataFrame:
+    """The index without the segments that hold no candidate. Parquet skips their files."""
+    named = [x.segment for x in candidates.select("segment").distinct().take(_NAMED_SEGMENTS + 1)]
+    if len(named) <= _NAMED_SEGMENTS and None not in named:
+        index = index.where(f"segment IN ({', '.join(map(str, named)) or 'NULL'})")
+    return index.drop("segment")
+
+
 def _term_size() -> Column:
     """In a broadcast, a long `term` weighs as several rows."""
     return F.octet_length("term") / 32 + 1
 
 
-def _slots_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One row per term of each phrase, with `rarity` 1 for the rarest in the index.
+def _by_rarity(slots: DataFrame, index: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """The terms of each phrase, with `rarity` 1 for the rarest.
 
-    A phrase with a term that the index lacks cannot occur and is left out.
+    A phrase with a term that the index lacks cannot occur and is left out. A term that the
+    dictionary lacks may have been indexed since, and just counts as rare.
     """
-    slots = phrases.select(
-        "phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
-    frequencies = stage(sifted(index, slots, "term").groupBy("term").count(), "term-counts")
+    if dictionary is None:
+        counts = sifted(index, slots, "term").groupBy("term").count()
+    else:
+        counts = sifted(dictionary.where(on_shelves_of(slots, "term")), slots, "term").drop("shelf")
+    frequencies = stage(counts, "term-counts")
     phrase = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         slots.join(broadcast_if_small(frequencies, _term_size()), "term", "left")
         .withColumn("rarity", F.row_number().over(phrase))
         .withColumn("least_count", F.first("count").over(phrase))
-        .where(F.col("least_count").isNotNull())
+        .where(F.col("least_count").isNotNull() | F.lit(dictionary is not None))
         .select("phrase_id", "length", "offset", "term", "rarity")
     )
 
