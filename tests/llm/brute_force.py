@@ -91,7 +91,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", text or "", 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, searched, group, least in rules
         for match in re.finditer(pattern, searched)
         if len(match[group]) >= least
