@@ -53,3 +53,11 @@ def test_a_job_stages_no_wide_history(spark, hostile_dir, job, unwanted):
     with staged_columns() as names:
         assert not job(spark, hostile_dir).isEmpty()
     assert not names & unwanted
+
+
+def test_a_refetch_plan_sorts_each_history_once(spark, hostile_dir):
+    market = Market(spark, hostile_dir)
+    closes_at = market.settings.run_at.time()
+    ranges = faulty_ranges(market.current_bars, market.universe, [FIRST_DAY], closes_at)
+    last_stage = physical_plan(ranges).partition("Exchange")[0]
+    assert last_stage.count("Sort [") == 1 and re.search(r"Filter .*isnotnull\(fault", last_stage)

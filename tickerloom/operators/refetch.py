@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.columns import PRICE_FIELDS
 from tickerloom.frames import derive, empty_frame, summarise
+from tickerloom.storage.buckets import task_count
 
 _RANGES = (
     "ticker string, first_date date, last_date date, n_missing bigint, n_provisional bigint, "
@@ -46,21 +47,24 @@ def faulty_ranges(
     )
     # An undated, sound bar after the last session ends every ticker's last run.
     ends = universe.selectExpr("ticker", f"{len(sessions)} AS session_no")
-    first_due = "coalesce(min(IF(date IS NULL, NULL, session_no)) OVER (PARTITION BY ticker), 0)"
-    due = derive(judged.unionByName(ends, allowMissingColumns=True), {"first_due": first_due})
+    along = "PARTITION BY ticker ORDER BY session_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    first_bar = f"min(IF(date IS NULL, NULL, session_no)) OVER ({along} UNBOUNDED FOLLOWING)"
+    marks = judged.unionByName(ends, allowMissingColumns=True)
+    # These rows compress so well that Spark, going by bytes, would give a task many millions.
+    marks = marks.repartition(task_count(bars), "ticker")
+    due = derive(marks, {"first_due": f"coalesce({first_bar}, 0)"})
     due = due.where(f"date IS NULL OR date = get({calendar}, session_no)")
 
-    after_sound = (
-        "max(IF(fault IS NULL, session_no + 1, NULL)) OVER (PARTITION BY ticker "
-        "ORDER BY session_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    after_sound = f"max(IF(fault IS NULL, session_no + 1, NULL)) OVER ({along} 1 PRECEDING)"
     figures = {
         "stop": "max(session_no)",
         "n_provisional": "count_if(fault = 'provisional')",
         "n_incomplete": "count_if(fault = 'incomplete')",
     }
     placed = derive(due, {"start": f"coalesce({after_sound}, first_due)"})
-    runs = summarise(placed, ["ticker", "start"], figures).where("start < stop")
+    # A sound bar that follows another ends no run, and would only be a group of its own.
+    in_runs = placed.where("fault IS NOT NULL OR start < session_no")
+    runs = summarise(in_runs, ["ticker", "start"], figures)
     return runs.selectExpr(
         "ticker",
         f"get({calendar}, start) AS first_date",
