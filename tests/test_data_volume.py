@@ -46,6 +46,7 @@ def test_the_full_set_of_features_is_neither_staged_nor_shuffled(spark, hostile_
 @pytest.mark.parametrize(
     ("job", "unwanted"),
     [
+        (studies.rankings_backfill, {*FEATURES, "score"}),
         (training.chronological_split, FEATURES),
     ],
 )
