@@ -47,6 +47,7 @@ def test_the_full_set_of_features_is_neither_staged_nor_shuffled(spark, hostile_
     ("job", "unwanted"),
     [
         (studies.rankings_backfill, {*FEATURES, "score"}),
+        (validation.model_explanations, FEATURES),
         (training.chronological_split, FEATURES),
     ],
 )
