@@ -63,3 +63,21 @@ def test_a_refetch_plan_sorts_each_history_once(spark, hostile_dir):
     ranges = faulty_ranges(market.current_bars, market.universe, [FIRST_DAY], closes_at)
     last_stage = physical_plan(ranges).partition("Exchange")[0]
     assert last_stage.count("Sort [") == 1 and re.search(r"Filter .*isnotnull\(fault", last_stage)
+
+
+def test_blends_shuffle_a_row_once_and_large_dates_agree(spark):
+    scored = spark.range(900).selectExpr(
+        "string(id) AS ticker",
+        "date_from_unix_date(int(id % 3)) AS date",
+        "sin(id) AS model_score",
+        "cos(id) AS momentum",
+        "id % 7 / 7 AS bounce_score",
+        "IF(id % 5 = 0, NULL, tan(id)) AS forward_return",
+    )
+    blends = {"default": Blend(), "tied": Blend(0.0, 0.0, 1.0)}
+    with measured(spark) as work:
+        found = spreads_by_blend(scored, blends).collect()
+    assert work.rows_shuffled < 1000 and all(row.n_top and row.n_bottom for row in found)
+    with session_settings(spark, {"spark.tickerloom.rankRowsPerTask": 8}):
+        sliced = spreads_by_blend(scored, blends).collect()
+    assert [tuple(row) for row in sliced] == [pytest.approx(tuple(row)) for row in found]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,11 @@ from tickerloom.functions.scores import blended_score
 from tickerloom.functions.signals import matching_tags, tags_or_default
 from tickerloom.functions.trades import BUY, in_bottom_quintiles, in_top_quintiles, is_buy, is_short
 from tickerloom.operators.guards import is_abnormal_move
-from tickerloom.operators.ranking import exact_quantiles
+from tickerloom.operators.ranking import exact_quantiles, groups_fit_in_memory
 from tickerloom.operators.scoring import with_cross_rank
 
 _LIMITS = ["side", "tail_pct", "score_pct"]
+_TAILS = "blend string, is_top boolean, n_rows long, total double"
 _DECILES = 10
 _PERCENTILES = (5, 25, 50, 75, 95)
 _SKETCH_ACCURACY = 500
@@ -77,27 +79,64 @@ def returns_by_decile(rankings: DataFrame) -> DataFrame:
 
 
 def spreads_by_blend(
-    scored: DataFrame, blends: Mapping[str, Blend], rules: TradeRules = TradeRules()
+    scored: DataFrame,
+    blends: Mapping[str, Blend],
+    rules: TradeRules = TradeRules(),
+    n_tickers: int | None = None,
 ) -> DataFrame:
-    """Exactly one row per blend: what followed the top and the bottom of its daily rankings."""
-    scores = [blended_score(blend).alias(name) for name, blend in blends.items()]
-    kept = [*BAR_KEY, "forward_return"]
-    rescored = scored.select(*kept, *scores).unpivot(kept, list(blends), "blend", "score")
-    ranked = with_cross_rank(rescored, "date", "blend")
+    """Exactly one row per blend: what followed the top and the bottom of its daily rankings.
+
+    With `n_tickers`, which no date's rows exceed, small dates need not be measured first.
+    """
+    fits = groups_fit_in_memory(scored, ["date"], n_tickers)
+    tails = (_tails_of_whole_dates if fits else _tails_of_slices)(scored, blends, rules)
 
     def spread(name: str) -> Column:
-        followed = F.when(F.col("blend") == name, F.col("forward_return"))
-        top = F.when(F.col("cross_rank") >= rules.buy_rank, followed)
-        bottom = F.when(F.col("cross_rank") <= rules.short_rank, followed)
-        return F.struct(
-            F.lit(name).alias("blend"),
-            F.count(top).alias("n_top"),
-            F.avg(top).alias("top_return"),
-            F.count(bottom).alias("n_bottom"),
-            F.avg(bottom).alias("bottom_return"),
-        )
+        figures = []
+        for side, is_top in (("top", True), ("bottom", False)):
+            is_own = (F.col("blend") == name) & (F.col("is_top") == is_top)
+            n_rows, total = (F.sum(F.when(is_own, F.col(each))) for each in ("n_rows", "total"))
+            figures.append(F.coalesce(n_rows, F.lit(0)).alias(f"n_{side}"))
+            figures.append(F.try_divide(total, n_rows).alias(f"{side}_return"))
+        return F.struct(F.lit(name).alias("blend"), *figures)
+
+    return tails.agg(F.array(*map(spread, blends)).alias("blends")).select(F.inline("blends"))
 
-    return ranked.agg(F.array(*map(spread, blends)).alias("blends")).select(F.inline("blends"))
+
+def _tails_of_whole_dates(
+    scored: DataFrame, blends: Mapping[str, Blend], rules: TradeRules
+) -> DataFrame:
+    """`_TAILS` per date. Each row is shuffled once, and all blends are ranked side by side."""
+
+    def sum_tails(day: pd.DataFrame) -> pd.DataFrame:
+        sums = []
+        for name in blends:
+            rank = day[name].rank() / day[name].count()
+            tails = {True: rank >= rules.buy_rank, False: rank <= rules.short_rank}
+            for is_top, inside in tails.items():
+                followed = day["forward_return"][inside]
+                sums.append((name, is_top, followed.count(), followed.sum()))
+        return pd.DataFrame(sums, columns=["blend", "is_top", "n_rows", "total"])
+
+    scores = [blended_score(blend).alias(name) for name, blend in blends.items()]
+    # Shuffled first, the rows travel with their ingredients and not with a score for each blend.
+    by_date = scored.withColumn("day_no", F.unix_date("date")).repartition("day_no")
+    days = by_date.select("day_no", "forward_return", *scores).groupBy("day_no")
+    return days.applyInPandas(sum_tails, _TAILS)
+
+
+def _tails_of_slices(
+    scored: DataFrame, blends: Mapping[str, Blend], rules: TradeRules
+) -> DataFrame:
+    """`_TAILS` per row, for dates so large that each is ranked across many tasks."""
+    scores = [blended_score(blend).alias(name) for name, blend in blends.items()]
+    kept = [*BAR_KEY, "forward_return"]
+    rescored = scored.select(*kept, *scores).unpivot(kept, list(blends), "blend", "score")
+    rank = F.col("cross_rank")
+    sides = F.array(F.when(rank >= rules.buy_rank, True), F.when(rank <= rules.short_rank, False))
+    judged = with_cross_rank(rescored, "date", "blend").where("forward_return IS NOT NULL")
+    sided = judged.withColumn("is_top", F.explode(F.array_compact(sides)))
+    return sided.selectExpr("blend", "is_top", "1L AS n_rows", "forward_return AS total")
 
 
 def outcomes_by_tag(features: DataFrame) -> DataFrame:
