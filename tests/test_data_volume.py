@@ -81,3 +81,10 @@ def test_blends_shuffle_a_row_once_and_large_dates_agree(spark):
     with session_settings(spark, {"spark.tickerloom.rankRowsPerTask": 8}):
         sliced = spreads_by_blend(scored, blends).collect()
     assert [tuple(row) for row in sliced] == [pytest.approx(tuple(row)) for row in found]
+
+
+def test_staged_bars_are_not_shuffled_again_by_ticker(spark, hostile_dir):
+    market = Market(spark, hostile_dir).with_staged_bars()
+    with measured(spark) as work:
+        n_bars = len(market.eligible_bars.collect())
+    assert work.rows_shuffled < n_bars / 10

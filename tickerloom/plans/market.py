@@ -32,6 +32,7 @@ from tickerloom.operators.universe import (
 from tickerloom.parallel import JobPool
 from tickerloom.sources.tables import SCHEMAS, has_table, is_read_failure, read_path, read_table
 from tickerloom.storage.bar_store import bar_store
+from tickerloom.storage.buckets import stage_by_ticker, task_count
 from tickerloom.storage.layered import LayeredTable
 from tickerloom.storage.scratch import stage
 
@@ -89,7 +90,9 @@ class Market:
 
     def with_staged_bars(self) -> Market:
         """The same market with its recent bars staged, for a job that passes over them twice."""
-        return replace(self, given_bars=stage(self.recent_bars, "bars"))
+        n_buckets = task_count(self.recent_bars)
+        by_ticker = self.recent_bars.repartition(n_buckets, "ticker")
+        return replace(self, given_bars=stage_by_ticker(by_ticker, "bars", n_buckets))
 
     @cached_property
     def eligible_bars(self) -> DataFrame:
