@@ -38,11 +38,13 @@ def closed(bars: DataFrame) -> DataFrame:
 def bar_versions(deliveries: DataFrame, first_run: date, run_time: time) -> DataFrame:
     """Each bar as the daily runs from `first_run` on saw it, from `seen_from` to `seen_until`.
 
-    One pass over the feed then serves any number of past runs, through `seen_on`.
+    One pass over the feed then serves any number of past runs, through `seen_on`. The rows come
+    out grouped by ticker.
     """
     seen_from = F.greatest(first_run_date(F.col("fetched_at"), run_time), F.lit(first_run))
     dated = deliveries.withColumn("seen_from", seen_from)
     versions = clean_prices(latest_rows(dated, [*BAR_KEY, "seen_from"], _RECENCY))
+    versions = versions.repartition("ticker")
     replaced_on = "lead(seen_from) OVER (PARTITION BY ticker, date ORDER BY seen_from)"
     return derive(versions.drop(*_RECENCY), {"seen_until": f"date_sub({replaced_on}, 1)"})
 

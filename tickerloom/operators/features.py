@@ -115,30 +115,42 @@ def bar_features(
 
 
 def latest_features(
-    eligible: DataFrame, guards: GuardRules = GuardRules(), require_rows: bool = False
+    eligible: DataFrame,
+    guards: GuardRules = GuardRules(),
+    require_rows: bool = False,
+    bucketed: bool = False,
 ) -> DataFrame:
     """The model features and `recent_move` of each ticker's own last bar, however old it is.
 
     A ticker whose last bar lacks a core feature drops out; an earlier bar never stands in. The
     values equal those of `bar_features`, but cost far less: only the smoothed indicators and two
     returns run over the whole history, and everything else over each ticker's last few bars.
+    Bars that are `bucketed` by ticker give their returns without a shuffle, so those aren't staged.
     """
     smoothed = [name for name in TICKER_FEATURES if name in SMOOTHED_INDICATORS]
     compared = [*_ROW, "bars_after", "ret_5d", *SECTOR_INPUTS]
     in_tail = f"bars_after < {bars_for_move_guard(guards)}"
     rolled = with_rolling_indicators(eligible)
-    whole = select_indicators(rolled, [*compared, *PRICE_FIELDS, *smoothed])
-    # Nulls cost next to nothing in Parquet, so older bars are stored with their returns only.
-    tail_only = [f"IF({in_tail}, {name}, NULL) AS {name}" for name in (*PRICE_FIELDS, *smoothed)]
-    history = stage(whole.selectExpr(*compared, *tail_only), "indicators")
-    n_tickers = _count_tickers(history.where("bar_no = 1"), require_rows)
-
+    if bucketed:
+        history = select_indicators(rolled, compared)
+        kept = [*_ROW, "bars_after", *PRICE_FIELDS, *smoothed]
+        tails = stage(select_indicators(rolled, kept, grouped=True).where(in_tail), "tails")
+    else:
+        whole = select_indicators(rolled, [*compared, *PRICE_FIELDS, *smoothed])
+        # Nulls cost next to nothing in Parquet, so older bars are stored with their returns only.
+        tail_only = [f"IF({in_tail}, {x}, NULL) AS {x}" for x in (*PRICE_FIELDS, *smoothed)]
+        history = stage(whole.selectExpr(*compared, *tail_only), "indicators")
+        tails = history.where(in_tail)
     is_last = "bars_after = 0"
+    n_tickers = _count_tickers(tails.where(is_last), require_rows)
+
     # Peers matter only on the dates, and in the sectors, in which some ticker has its last bar.
-    sectors = sector_days(history, needed=f"bool_or({is_last})").where("needed")
-    peers = history.join(stage(sectors, "sectors"), SECTOR_DAY)
-    standing = with_rank_in_sector(peers, n_tickers).where(is_last).select("ticker", *PEER_FEATURES)
-    tails = history.where(in_tail).selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
+    sectors = _staged_sectors(sector_days(history, needed=f"bool_or({is_last})").where("needed"))
+    peers = history.join(sectors, SECTOR_DAY, "left_semi")
+    peers = peers.selectExpr(*_ROW, "ret_5d", f"{is_last} AS is_last")
+    ranked = with_rank_in_sector(peers, n_tickers).where("is_last")
+    standing = ranked.join(sectors, SECTOR_DAY).select("ticker", *PEER_FEATURES)
+    tails = tails.selectExpr(*_ROW, *PRICE_FIELDS, *smoothed)
     last = select_indicators(last_bars(tails, guards), [*_ROW, *TICKER_FEATURES, "recent_move"])
     rows = last.join(standing, "ticker").withColumn("bounce_score", bounce_score())
     return (

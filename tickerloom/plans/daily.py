@@ -28,6 +28,7 @@ from tickerloom.plans.market import Market, open_market
 from tickerloom.plans.run import DailyRun
 from tickerloom.sources.tables import has_table
 from tickerloom.storage import files
+from tickerloom.storage.buckets import stage_by_ticker, task_count
 from tickerloom.storage.run_history import RunHistory
 from tickerloom.storage.scratch import keeping_result_only, output_folder, scratch_scope, stage
 from tickerloom.storage.sinks import write_csv, write_document, write_table
@@ -267,13 +268,13 @@ def _redo_runs(
     model, settings = today.saved_model(model_path), today.settings
     in_reach = F.col("date").between(settings.on(days[0]).first_bar_date, days[-1])
     feed = today.table("daily_bars").where(in_reach)
-    versions = stage(bar_versions(feed, days[0], settings.run_at.time()), "versions")
+    versions = bar_versions(feed, days[0], settings.run_at.time())
+    versions = stage_by_ticker(versions, "versions", task_count(feed))
+    past = replace(today, as_known_then=True, bucketed=True)
 
     @scratch_scope()
     def redo_run(day: date) -> None:
-        market = replace(
-            today, settings=settings.on(day), given_bars=seen_on(versions, day), as_known_then=True
-        )
+        market = replace(past, settings=settings.on(day), given_bars=seen_on(versions, day))
         run = DailyRun.score(market, model, require_eligible=False)
         history.write(day, run.rankings.withColumn("regime_name", F.lit(run.regime_name)))
 
