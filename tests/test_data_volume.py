@@ -49,6 +49,7 @@ def test_the_full_set_of_features_is_neither_staged_nor_shuffled(spark, hostile_
         (studies.rankings_backfill, {*FEATURES, "score"}),
         (validation.model_explanations, FEATURES),
         (daily.catch_up_missed_runs, {"bar_no"}),
+        (validation.saved_model_validation, FEATURES),
         (training.chronological_split, FEATURES),
     ],
 )
