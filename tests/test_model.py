@@ -20,7 +20,7 @@ from tickerloom.model.boosting import export_trees
 from tickerloom.model.fitting import fit_and_validate, fit_model
 from tickerloom.model.metrics import learning_curve, measure
 from tickerloom.model.progress import FitProgress, progress_path
-from tickerloom.model.scoring import leaves_reached, with_predictions
+from tickerloom.model.scoring import add_leaves, leaves_reached, with_predictions
 from tickerloom.model.store import fit_and_save, load_model, save_model, train_or_load
 from tickerloom.model.trees import Tree, TreeModel
 from tickerloom.operators.split import Split
@@ -169,3 +169,23 @@ def test_unusable_models_are_refused(spark, tmp_path):
             load_model(spark, str(tmp_path / name))
     with pytest.raises(InvalidModel):
         TreeModel([Tree(1, 0, [30], [0.0], [-1], [-2], [0.0, 0.0])])
+
+
+def test_trees_with_the_same_split_share_its_comparison():
+    class Watched(np.ndarray):
+        def __le__(self, threshold):
+            compared.append(len(self))
+            return np.asarray(self) <= threshold
+
+    compared, values = [], np.arange(100_000) % 3
+    trees = [Tree(no, 2, [0, 0], [0.0, 1.0], [-3, -1], [1, -2], [1.0, 2.0, 4.0]) for no in range(9)]
+    raw = add_leaves(np.zeros((5, len(values))), trees, [values.view(Watched)])
+    assert (raw[2] == np.array([36, 9, 18])[values]).all()
+    assert sum(compared) == 2 * len(values)
+
+
+def test_a_model_may_have_a_single_feature(spark):
+    model = TreeModel([Tree(1, 3, [0], [0.5], [-1], [-2], [-1.0, 1.0])], ["gap"])
+    rows = spark.range(0, 50_001, 1, 1).selectExpr("double(id % 2) AS gap")
+    counts = with_predictions(rows, model).groupBy("gap", "prediction").count()
+    assert sorted(counts.collect()) == [(0, 0, 25_001), (1, 3, 25_000)]
