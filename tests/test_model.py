@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, replace
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from tickerloom.model.scoring import add_leaves, leaves_reached, with_prediction
 from tickerloom.model.store import fit_and_save, load_model, save_model, train_or_load
 from tickerloom.model.trees import Tree, TreeModel
 from tickerloom.operators.split import Split
+from tickerloom.parallel import map_concurrently
 
 SHORT_FIT = FitSettings(rounds=3, min_leaf_rows=20, learning_rate=0.3, rounds_per_pass=2)
 
@@ -189,3 +191,15 @@ def test_a_model_may_have_a_single_feature(spark):
     rows = spark.range(0, 50_001, 1, 1).selectExpr("double(id % 2) AS gap")
     counts = with_predictions(rows, model).groupBy("gap", "prediction").count()
     assert sorted(counts.collect()) == [(0, 0, 25_001), (1, 3, 25_000)]
+
+
+def test_two_large_fits_run_side_by_side(spark, split, monkeypatch):
+    def meet(*_):
+        both.wait(timeout=120)
+        return []
+
+    both = Barrier(2)
+    monkeypatch.setattr(fitting, "_LEAST_TASK_ROWS", 1)
+    monkeypatch.setattr(fitting, "next_trees", meet)
+    fits = [FitSettings(rounds=1)] * 2
+    assert len(map_concurrently(spark, lambda fit: fit_model(split.train, 2000, fit), fits)) == 2
