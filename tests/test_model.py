@@ -19,7 +19,7 @@ from tickerloom.errors import InvalidModel, NoTrainingRows
 from tickerloom.model import fitting
 from tickerloom.model.boosting import export_trees
 from tickerloom.model.fitting import fit_and_validate, fit_model
-from tickerloom.model.metrics import learning_curve, measure
+from tickerloom.model.metrics import figures_by_round, learning_curve, measure
 from tickerloom.model.progress import FitProgress, progress_path
 from tickerloom.model.scoring import add_leaves, leaves_reached, with_predictions
 from tickerloom.model.store import fit_and_save, load_model, save_model, train_or_load
@@ -203,3 +203,10 @@ def test_two_large_fits_run_side_by_side(spark, split, monkeypatch):
     monkeypatch.setattr(fitting, "next_trees", meet)
     fits = [FitSettings(rounds=1)] * 2
     assert len(map_concurrently(spark, lambda fit: fit_model(split.train, 2000, fit), fits)) == 2
+
+
+def test_later_rounds_can_be_measured_without_the_earlier_ones(split, fitted):
+    shown = ["round_no", "accuracy", "hit_rate", "log_loss"]
+    whole = sorted(learning_curve(split.validation, fitted.model).select(shown).collect())
+    later = figures_by_round(split.validation, fitted.model, after_round=1).select(shown)
+    np.testing.assert_allclose(sorted(later.collect()), whole[1:], rtol=1e-12)
