@@ -210,3 +210,10 @@ def test_later_rounds_can_be_measured_without_the_earlier_ones(split, fitted):
     whole = sorted(learning_curve(split.validation, fitted.model).select(shown).collect())
     later = figures_by_round(split.validation, fitted.model, after_round=1).select(shown)
     np.testing.assert_allclose(sorted(later.collect()), whole[1:], rtol=1e-12)
+
+
+def test_a_resumed_fit_takes_its_bins_from_the_progress(split, fitted, tmp_path, monkeypatch):
+    progress = FitProgress(str(tmp_path / "progress"), split.train, SHORT_FIT)
+    fit_model(split.train, split.n_train, SHORT_FIT, progress, until_round=2)
+    monkeypatch.setattr(fitting.Bins, "of", lambda _: pytest.fail("the bins were sought again"))
+    assert fit_model(split.train, split.n_train, SHORT_FIT, progress) == fitted.model
