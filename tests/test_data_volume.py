@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from tests.support.sessions import measured, physical_plan, session_settings
 from tests.support.tables import FIRST_DAY
 from tickerloom.config import Blend
+from tickerloom.operators import features
+from tickerloom.operators.bars import settle_by_ticker, settle_deliveries
 from tickerloom.operators.features import bar_features
 from tickerloom.operators.refetch import faulty_ranges
 from tickerloom.operators.studies import spreads_by_blend
@@ -20,6 +22,7 @@ from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
 
 FEATURES = {"packed_features", "bb_position"}
+BY_BAR = re.compile(r"Exchange hashpartitioning\(ticker#\d+, date#")
 
 
 @contextmanager
@@ -90,3 +93,34 @@ def test_staged_bars_are_not_shuffled_again_by_ticker(spark, hostile_dir):
     with measured(spark) as work:
         n_bars = len(market.eligible_bars.collect())
     assert work.rows_shuffled < n_bars / 10
+
+
+def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
+    feed = spark.range(0, 30_000, 1, 3).selectExpr(
+        "id AS bar_id",
+        "CASE WHEN id % 100 > 1 THEN 'BUSY' WHEN id % 100 = 1 THEN string(id % 7) END AS ticker",
+        "date_from_unix_date(int(nullif(id % 11, 0))) AS date",
+        *(f"double(id) AS {field}" for field in ("open", "high", "low", "volume")),
+        "IF(id % 3 = 0, double('nan'), id) AS close",
+        "CAST(timestamp_seconds(nullif(id % 13, 5)) AS timestamp_ntz) AS fetched_at",
+    )
+    with measured(spark) as work:
+        settled = settle_by_ticker(feed, 4).collect()
+    assert sorted(settled) == sorted(settle_deliveries(feed).collect())
+    assert work.rows_shuffled <= 3 * len(settled)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily.train_and_score,
+    ],
+)
+def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
+    def stop(bars, *_):
+        raise InterruptedError(physical_plan(bars))
+
+    monkeypatch.setattr(features, "stage_by_ticker", stop)
+    with pytest.raises(InterruptedError) as plan:
+        job(spark, hostile_dir)
+    assert not BY_BAR.search(str(plan.value))

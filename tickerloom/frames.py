@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.tallies import in_blocks
+
+_THINNED_ROWS = 500_000
+
 
 def derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Append columns given as SQL formulas."""
@@ -44,6 +50,25 @@ def latest_rows(rows: DataFrame, by: Sequence[str], recency: Sequence[str]) -> D
     return top_rows(rows, by, [F.desc(name) for name in recency], 1).drop("rank")
 
 
+def thinned(rows: DataFrame, by: tuple[str, str], recency: Sequence[str]) -> DataFrame:
+    """`latest_rows` within each large block of a task's rows, with no shuffle and no spill.
+
+    A group keeps one row per block, so much-repeated keys no longer burden the next shuffle.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [(name, "descending") for name in ("_group", *recency)]
+        for block in in_blocks(batches, _THINNED_ROWS):
+            codes = (pc.dictionary_encode(block[name], "encode").indices for name in by)
+            major, minor = (code.to_numpy().astype(np.int64) for code in codes)
+            group = major << 32 | minor
+            keys = block.select(recency).append_column("_group", pa.array(group))
+            latest_first = pc.sort_indices(keys, order).to_numpy()
+            yield block.take(latest_first[np.diff(group[latest_first], prepend=-1) != 0])
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few figures. Handed over as Arrow, it needs no Python worker to be read."""
     declared = StructType.fromDDL(schema)

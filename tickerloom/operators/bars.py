@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY, PRICE_FIELDS
-from tickerloom.frames import derive, latest_rows, summarise
+from tickerloom.frames import derive, latest_rows, summarise, thinned
 from tickerloom.functions.clock import first_run_date
 from tickerloom.functions.numeric import finite
 
@@ -25,6 +25,15 @@ def settle_deliveries(deliveries: DataFrame) -> DataFrame:
     return clean_prices(latest_rows(deliveries, BAR_KEY, _RECENCY))
 
 
+def settle_by_ticker(deliveries: DataFrame, n_tasks: int) -> DataFrame:
+    """`settle_deliveries`, grouped by ticker in the same shuffle, for jobs that use all prices.
+
+    Of a much-watched ticker, one row per date leaves each block of the feed. Spark pushes neither
+    filters nor a choice of columns through that step, so narrow the deliveries first.
+    """
+    return settle_deliveries(thinned(deliveries, BAR_KEY, _RECENCY).repartition(n_tasks, "ticker"))
+
+
 def clean_prices(bars: DataFrame) -> DataFrame:
     """NaN and infinite prices and volumes as null. Zero and negative ones stay as they are."""
     return bars.withColumns({field: finite(field) for field in PRICE_FIELDS})

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import BAR_KEY
@@ -19,7 +19,7 @@ from tickerloom.frames import empty_frame
 from tickerloom.functions.clock import clock_time
 from tickerloom.model.store import load_model
 from tickerloom.model.trees import TreeModel
-from tickerloom.operators.bars import closed, settle_deliveries
+from tickerloom.operators.bars import closed, settle_by_ticker, settle_deliveries
 from tickerloom.operators.features import labelled_features, latest_features
 from tickerloom.operators.guards import near_earnings, with_guard
 from tickerloom.operators.regime import regime_on
@@ -86,8 +86,14 @@ class Market:
     @cached_property
     def recent_bars(self) -> DataFrame:
         """Those within the run's years of history. Spark pushes the range down to the scan."""
-        first, last = self.settings.first_bar_date, self.settings.run_date
-        return self.bars.where(F.col("date").between(first, last))
+        return self.bars.where(self._is_recent())
+
+    def histories(self, dates: Column | str = "true") -> DataFrame:
+        """The `bars` of some `dates`, for windows over all prices. The feed is shuffled once."""
+        if self.given_bars is not None:
+            return self.bars.where(dates)
+        deliveries = self._deliveries("daily_bars").where(dates)
+        return closed(settle_by_ticker(deliveries, task_count(deliveries)))
 
     def with_staged_bars(self) -> Market:
         """The same market with its recent bars staged, for a job that passes over them twice."""
@@ -99,9 +105,16 @@ class Market:
     def eligible_bars(self) -> DataFrame:
         return keep_eligible(self.recent_bars, self.universe, self.settings.eligibility)
 
+    @cached_property
+    def eligible_histories(self) -> DataFrame:
+        """The same rows by way of `histories`, which is cheaper if all features are computed."""
+        recent = self.histories(self._is_recent())
+        return keep_eligible(recent, self.universe, self.settings.eligibility)
+
     def with_staged_features(self, require_rows: bool = False) -> tuple[Market, DataFrame]:
         """A market that takes its snapshot from the staged `labelled_features`, and those."""
-        features = labelled_features(self.eligible_bars, self.settings, require_rows, _FOR_SNAPSHOT)
+        eligible = self.eligible_histories
+        features = labelled_features(eligible, self.settings, require_rows, _FOR_SNAPSHOT)
         features = stage(features, "features")
         return replace(self, given_snapshot=features.where("bars_after = 0")), features
 
@@ -110,7 +123,7 @@ class Market:
 
         Only those and each ticker's last bar are staged.
         """
-        features = labelled_features(self.eligible_bars, self.settings, also=_FOR_SNAPSHOT)
+        features = labelled_features(self.eligible_histories, self.settings, also=_FOR_SNAPSHOT)
         last = "IF(bars_after = 0, struct(*), NULL) AS last_bar"
         keys = stage(features.selectExpr(*BAR_KEY, "quintile", last), "keys")
         snapshot = keys.where("last_bar IS NOT NULL").select("last_bar.*")
@@ -165,11 +178,17 @@ class Market:
             return load_model(self.spark, model_path).model
         return TreeModel.from_table(self.table("model_trees"))
 
+    def _is_recent(self) -> Column:
+        return F.col("date").between(self.settings.first_bar_date, self.settings.run_date)
+
     def _settled(self, feed: str) -> DataFrame:
+        return settle_deliveries(self._deliveries(feed))
+
+    def _deliveries(self, feed: str) -> DataFrame:
         deliveries = self.table(feed)
         if self.as_known_then:
             deliveries = deliveries.where(F.col("fetched_at") <= clock_time(self.settings.run_at))
-        return settle_deliveries(deliveries)
+        return deliveries
 
 
 def open_market(
