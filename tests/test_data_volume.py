@@ -115,6 +115,7 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
     [
         daily.train_and_score,
         training.model_promotion,
+        training.weekly_retrain,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
