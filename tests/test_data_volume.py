@@ -126,3 +126,11 @@ def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, jo
     with pytest.raises(InterruptedError) as plan:
         job(spark, hostile_dir)
     assert not BY_BAR.search(str(plan.value))
+
+
+def test_staging_the_bars_shuffles_a_delivery_at_most_once(spark, hostile_dir):
+    market = Market(spark, hostile_dir)
+    with measured(spark) as work:
+        staged = market.with_staged_bars()
+    assert work.rows_shuffled <= market.table("daily_bars").count()
+    assert sorted(staged.recent_bars.collect()) == sorted(market.recent_bars.collect())
