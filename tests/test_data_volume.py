@@ -17,7 +17,7 @@ from tickerloom.operators.bars import settle_by_ticker, settle_deliveries
 from tickerloom.operators.features import bar_features
 from tickerloom.operators.refetch import faulty_ranges
 from tickerloom.operators.studies import spreads_by_blend
-from tickerloom.plans import daily, studies, training, validation
+from tickerloom.plans import daily, studies, training, tuning, validation
 from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
 
@@ -116,6 +116,7 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
         daily.train_and_score,
         training.model_promotion,
         training.weekly_retrain,
+        tuning.label_horizon_comparison,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
@@ -123,6 +124,7 @@ def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, jo
         raise InterruptedError(physical_plan(bars))
 
     monkeypatch.setattr(features, "stage_by_ticker", stop)
+    monkeypatch.setattr("tickerloom.plans.market.stage_by_ticker", stop)
     with pytest.raises(InterruptedError) as plan:
         job(spark, hostile_dir)
     assert not BY_BAR.search(str(plan.value))
