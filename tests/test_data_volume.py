@@ -20,6 +20,7 @@ from tickerloom.operators.studies import spreads_by_blend
 from tickerloom.plans import daily, studies, training, tuning, validation
 from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
+from tickerloom.storage.bar_store import add_deliveries, bar_store, from_feed, winners
 
 FEATURES = {"packed_features", "bb_position"}
 BY_BAR = re.compile(r"Exchange hashpartitioning\(ticker#\d+, date#")
@@ -136,3 +137,11 @@ def test_staging_the_bars_shuffles_a_delivery_at_most_once(spark, hostile_dir):
         staged = market.with_staged_bars()
     assert work.rows_shuffled <= market.table("daily_bars").count()
     assert sorted(staged.recent_bars.collect()) == sorted(market.recent_bars.collect())
+
+
+def test_deliveries_reach_the_store_in_one_shuffle(spark, hostile_dir, tmp_path):
+    feed, store = Market(spark, hostile_dir).table("daily_bars"), bar_store(spark, str(tmp_path))
+    with measured(spark) as work:
+        add_deliveries(store, feed)
+    assert work.rows_shuffled <= feed.count()
+    assert sorted(store.read().collect()) == sorted(winners(from_feed(feed)).collect())
