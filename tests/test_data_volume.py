@@ -18,6 +18,7 @@ from tickerloom.operators.features import bar_features
 from tickerloom.operators.refetch import faulty_ranges
 from tickerloom.operators.studies import spreads_by_blend
 from tickerloom.plans import daily, studies, training, tuning, validation
+from tickerloom.plans.features import feature_table
 from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
 from tickerloom.storage.bar_store import add_deliveries, bar_store, from_feed, winners
@@ -118,6 +119,8 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
         training.model_promotion,
         training.weekly_retrain,
         tuning.label_horizon_comparison,
+        feature_table,
+        training.build_training_set,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
