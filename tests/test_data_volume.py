@@ -16,6 +16,8 @@ from tickerloom.operators import features
 from tickerloom.operators.bars import settle_by_ticker, settle_deliveries
 from tickerloom.operators.features import bar_features
 from tickerloom.operators.refetch import faulty_ranges
+from tickerloom.operators.scoring import with_cross_rank
+from tickerloom.operators.selection import blank_bystanders, candidates
 from tickerloom.operators.studies import spreads_by_blend
 from tickerloom.plans import daily, studies, training, tuning, validation
 from tickerloom.plans.features import feature_table
@@ -121,6 +123,7 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
         tuning.label_horizon_comparison,
         feature_table,
         training.build_training_set,
+        studies.pick_outcomes,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
@@ -148,3 +151,17 @@ def test_deliveries_reach_the_store_in_one_shuffle(spark, hostile_dir, tmp_path)
         add_deliveries(store, feed)
     assert work.rows_shuffled <= feed.count()
     assert sorted(store.read().collect()) == sorted(winners(from_feed(feed)).collect())
+
+
+def test_bystanders_are_ranked_without_their_details(spark):
+    scored = spark.range(900).selectExpr(
+        "string(id) AS ticker",
+        "date_from_unix_date(int(id % 3)) AS date",
+        "0.42 + 0.19 * sin(id) AS score",
+        "id % 7 / 9 AS bounce_score",
+        "cos(id * 3) / 5 AS ret_20d",
+    )
+    blanked = blank_bystanders(scored)
+    before, after = (candidates(with_cross_rank(x, "date")).collect() for x in (scored, blanked))
+    assert sorted(after) == sorted(before) and {row.side for row in after} == {"buy", "short"}
+    assert blanked.where("ret_20d IS NULL").count() > 450
