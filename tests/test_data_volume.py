@@ -124,6 +124,7 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
         feature_table,
         training.build_training_set,
         studies.pick_outcomes,
+        validation.saved_model_predictions,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
