@@ -21,6 +21,7 @@ from tickerloom.operators.selection import blank_bystanders, candidates
 from tickerloom.operators.studies import spreads_by_blend
 from tickerloom.plans import daily, studies, training, tuning, validation
 from tickerloom.plans.features import feature_table
+from tickerloom.plans.indicators import technical_features
 from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
 from tickerloom.storage.bar_store import add_deliveries, bar_store, from_feed, winners
@@ -169,3 +170,9 @@ def test_bystanders_are_ranked_without_their_details(spark):
     before, after = (candidates(with_cross_rank(x, "date")).collect() for x in (scored, blanked))
     assert sorted(after) == sorted(before) and {row.side for row in after} == {"buy", "short"}
     assert blanked.where("ret_20d IS NULL").count() > 450
+
+
+def test_the_indicator_table_shuffles_a_delivery_at_most_once(spark, hostile_dir):
+    with measured(spark) as work:
+        technical_features(spark, hostile_dir)
+    assert work.rows_shuffled <= Market(spark, hostile_dir).table("daily_bars").count()
