@@ -25,6 +25,7 @@ from tickerloom.plans.indicators import technical_features
 from tickerloom.plans.market import Market
 from tickerloom.storage import scratch
 from tickerloom.storage.bar_store import add_deliveries, bar_store, from_feed, winners
+from tickerloom.streaming.bars import stream_sector_breadth
 
 FEATURES = {"packed_features", "bb_position"}
 BY_BAR = re.compile(r"Exchange hashpartitioning\(ticker#\d+, date#")
@@ -176,3 +177,10 @@ def test_the_indicator_table_shuffles_a_delivery_at_most_once(spark, hostile_dir
     with measured(spark) as work:
         technical_features(spark, hostile_dir)
     assert work.rows_shuffled <= Market(spark, hostile_dir).table("daily_bars").count()
+
+
+def test_the_sector_board_moves_no_price_but_the_close(spark, hostile_dir, tmp_path):
+    stream_sector_breadth(spark, hostile_dir, str(tmp_path))
+    tails = spark.read.parquet(f"{tmp_path}/streams/sector_breadth/tails/layer-*/rows")
+    closes, others = tails.selectExpr("count(close)", "count(coalesce(open, volume))").first()
+    assert closes and not others
