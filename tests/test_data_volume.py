@@ -184,3 +184,21 @@ def test_the_sector_board_moves_no_price_but_the_close(spark, hostile_dir, tmp_p
     tails = spark.read.parquet(f"{tmp_path}/streams/sector_breadth/tails/layer-*/rows")
     closes, others = tails.selectExpr("count(close)", "count(coalesce(open, volume))").first()
     assert closes and not others
+
+
+@pytest.fixture
+def ranked(monkeypatch) -> list[int]:
+    """The numbers of rows that get a rank within their sector."""
+    sizes, rank = [], features.with_rank_in_sector
+
+    def recording(returns: DataFrame, *others) -> DataFrame:
+        sizes.append(returns.count())
+        return rank(returns, *others)
+
+    monkeypatch.setattr(features, "with_rank_in_sector", recording)
+    return sizes
+
+
+def test_only_held_out_dates_are_ranked_to_validate(spark, hostile_dir, ranked):
+    assert not validation.validation_by_round(spark, hostile_dir).isEmpty()
+    assert 0 < sum(ranked) < Market(spark, hostile_dir).eligible_bars.count() / 3
