@@ -131,6 +131,7 @@ def test_one_shuffle_settles_a_feed_with_a_busy_ticker(spark):
         studies.score_decile_returns,
         studies.picks_backfill,
         validation.validation_by_sector_and_regime,
+        validation.probability_calibration,
     ],
 )
 def test_the_feed_is_shuffled_by_ticker_only(spark, hostile_dir, monkeypatch, job):
