@@ -204,3 +204,8 @@ def ranked(monkeypatch) -> list[int]:
 def test_only_held_out_dates_are_ranked_to_validate(spark, hostile_dir, ranked):
     assert not validation.validation_by_round(spark, hostile_dir).isEmpty()
     assert 0 < sum(ranked) < Market(spark, hostile_dir).eligible_bars.count() / 3
+
+
+def test_the_split_in_time_ranks_no_sector(spark, hostile_dir, ranked):
+    assert not training.chronological_split(spark, hostile_dir).isEmpty()
+    assert not ranked
