@@ -9,9 +9,10 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.compare import assert_same_rows
 from tests.support.sessions import measured, physical_plan, session_settings
 from tests.support.tables import FIRST_DAY
-from tickerloom.config import Blend
+from tickerloom.config import Blend, FitSettings, RunSettings
 from tickerloom.operators import features
 from tickerloom.operators.bars import settle_by_ticker, settle_deliveries
 from tickerloom.operators.features import bar_features
@@ -209,3 +210,15 @@ def test_only_held_out_dates_are_ranked_to_validate(spark, hostile_dir, ranked):
 def test_the_split_in_time_ranks_no_sector(spark, hostile_dir, ranked):
     assert not training.chronological_split(spark, hostile_dir).isEmpty()
     assert not ranked
+
+
+def test_horizons_are_compared_on_features_that_are_computed_once(spark, hostile_dir, ranked):
+    tuning.label_horizon_comparison(spark, hostile_dir, fit=FitSettings(rounds=1, max_depth=1))
+    assert len(ranked) == 1
+
+
+def test_a_shared_table_gives_a_horizon_its_own_training_set(spark, hostile_dir):
+    shared, _ = training.staged_training_sets(Market(spark, hostile_dir), [2, 9])
+    alone = training.staged_training_set(Market(spark, hostile_dir, RunSettings(horizon=2)))
+    expected = alone.drop("label_date")
+    assert_same_rows(shared.select(expected.columns), expected)

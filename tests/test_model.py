@@ -217,3 +217,20 @@ def test_a_resumed_fit_takes_its_bins_from_the_progress(split, fitted, tmp_path,
     fit_model(split.train, split.n_train, SHORT_FIT, progress, until_round=2)
     monkeypatch.setattr(fitting.Bins, "of", lambda _: pytest.fail("the bins were sought again"))
     assert fit_model(split.train, split.n_train, SHORT_FIT, progress) == fitted.model
+
+
+def test_many_rows_get_even_bins_from_few_sketched_values(spark, monkeypatch):
+    def recording(values, *others):
+        sketched.append(values.count())
+        return sketch(values, *others)
+
+    size, sketched = 64_000, []
+    formulas = ["double(id)", f"double(id * 7919 % {size})", *["0"] * len(MODEL_FEATURES)]
+    rows = spark.range(0, size, 1, 3).selectExpr(*map("{} AS {}".format, formulas, MODEL_FEATURES))
+    sketch = type(rows).approxQuantile
+    monkeypatch.setattr(type(rows), "approxQuantile", recording)
+    monkeypatch.setattr("tickerloom.model.boosting._LEAST_SKETCHED", 2000)
+    ascending, scattered, constant, *_ = fitting.Bins.of(rows, size).edges
+    even = pytest.approx(list(range(2000, size, 2000)), abs=200)
+    assert ascending == even and scattered == even and constant == [0]
+    assert sum(sketched) < size / 30
