@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.sessions import session_settings
+from tests.support.sessions import physical_plan, session_settings
 from tests.support.tables import FIRST_DAY, column
 from tickerloom.frames import small_frame
 from tickerloom.operators.labels import quintile_edges, with_approximate_quintile, with_quintile
@@ -151,3 +152,9 @@ def test_no_training_label_reaches_into_its_fold(spark):
     for fold in folds:
         last_label = fold.train.agg(F.max("label_date")).first()[0]
         assert last_label < fold.validation.agg(F.min("date")).first()[0]
+
+
+def test_rows_are_shuffled_without_the_counts_of_their_slice(awkward, tiny_tasks):
+    ranked = with_percentile(awkward, "forward_return", ["date"], "share")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", physical_plan(ranked, "formatted"))
+    assert "forward_return" in shuffled and "_slice_" not in shuffled

@@ -147,13 +147,16 @@ def _count_in_slices(
 ) -> DataFrame:
     """Rank counts for the rows of those slices whose own counts meet the condition `wanted`."""
     sliced = _with_slice(rows, value, by, _sample_cuts(rows, value, by, limit))
-    slices = _slice_counts(sliced, value, by).where(wanted)
+    slices = _slice_counts(sliced, value, by, wanted)
     slices = slices.withColumnsRenamed({name: f"_slice_{name}" for name in _COUNTS})
     all_tied = "_slice % 2 <> 0"
     # The salt depends on the row alone, so a task that is run again deals it out the same way.
     salt = f"IF({all_tied}, pmod(xxhash64(ticker), ceil(_slice_rows / {limit})), 0)"
-    placed = derive(sliced.join(F.broadcast(slices), [*by, "_slice"]), {"_salt": salt})
-    return _count_in_window(placed, value, [*by, "_slice", "_salt"]).selectExpr(
+    key = [*by, "_slice"]
+    sized = sliced.join(F.broadcast(slices.select(*key, "_slice_rows")), key)
+    counted = _count_in_window(derive(sized, {"_salt": salt}), value, [*key, "_salt"])
+    # A slice's counts are looked up after the shuffle, so that its rows don't carry them through.
+    return counted.join(F.broadcast(slices.drop("_slice_rows")), key).selectExpr(
         *rows.columns,
         "_slice_n_below + n_below AS n_below",
         f"IF({all_tied}, _slice_n_up_to, _slice_n_below + n_up_to) AS n_up_to",
@@ -187,8 +190,8 @@ def _with_slice(rows: DataFrame, value: str, by: list[str], cuts: DataFrame) ->
     )
 
 
-def _slice_counts(sliced: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """Each slice's number of rows, and its rank counts as if all its values were equal."""
+def _slice_counts(sliced: DataFrame, value: str, by: list[str], wanted: str) -> DataFrame:
+    """Each `wanted` slice's number of rows, and its rank counts as if all its values were equal."""
     sizes = {"_slice_rows": "count(*)", "_values": f"count({value})"}
     group = f"PARTITION BY {', '.join(by)}"
     counts = {
@@ -197,4 +200,4 @@ def _slice_counts(sliced: DataFrame, value: str, by: list[str]) -> DataFrame:
         "n_values": f"sum(_values) OVER ({group})",
     }
     slices = derive(summarise(sliced, [*by, "_slice"], sizes), counts)
-    return stage(slices.drop("_values"), "slices")
+    return stage(slices.where(wanted).drop("_values"), "slices")
