@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.sessions import physical_plan, session_settings
+from tests.support.sessions import measured, physical_plan, session_settings
 from tests.support.tables import FIRST_DAY, column
 from tickerloom.frames import small_frame
 from tickerloom.operators.labels import quintile_edges, with_approximate_quintile, with_quintile
@@ -158,3 +158,27 @@ def test_rows_are_shuffled_without_the_counts_of_their_slice(awkward, tiny_tasks
     ranked = with_percentile(awkward, "forward_return", ["date"], "share")
     (shuffled,) = re.findall(r"\) Exchange\nInput .*", physical_plan(ranked, "formatted"))
     assert "forward_return" in shuffled and "_slice_" not in shuffled
+
+
+@pytest.mark.parametrize("tails", [(0.1, 0.9), (0.5, 1.0)])
+def test_the_tails_are_ranked_among_all_rows(awkward, either_way, tails):
+    ours = with_percentile(awkward, "forward_return", ["date"], "share", tails=tails)
+    rows = awkward.toPandas()
+    rows["share"] = rows.groupby("date")["forward_return"].rank(pct=True)
+    rows = rows[(rows["share"] <= tails[0]) | (rows["share"] >= tails[1])]
+    shown = ["date", "ticker", "share"]
+    assert sorted(ours.select(shown).collect()) == sorted(map(tuple, rows[shown].to_numpy()))
+
+
+@pytest.fixture
+def crowded(spark):
+    """Two days of 30,000 rows, each too large for one task."""
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: 20_000}):
+        rows = spark.range(0, 60_000, 1, 4)
+        yield rows.selectExpr("string(id) AS ticker", "id % 2 AS day", "sin(id) AS value")
+
+
+def test_the_rows_between_the_tails_of_a_large_group_are_not_shuffled(spark, crowded):
+    with measured(spark) as work:
+        found = with_percentile(crowded, "value", ["day"], "share", tails=(0.1, 0.9)).toArrow()
+    assert len(found) == 2 * 6001 and work.rows_shuffled < 20_000
