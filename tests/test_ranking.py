@@ -182,3 +182,12 @@ def test_the_rows_between_the_tails_of_a_large_group_are_not_shuffled(spark, cro
     with measured(spark) as work:
         found = with_percentile(crowded, "value", ["day"], "share", tails=(0.1, 0.9)).toArrow()
     assert len(found) == 2 * 6001 and work.rows_shuffled < 20_000
+
+
+def test_the_quintile_edges_of_a_large_group_shuffle_few_of_its_rows(spark, crowded):
+    shares = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    with measured(spark) as work:
+        ours = dict(exact_quantiles(crowded, "value", ["day"], shares).collect())
+    days = crowded.toPandas().groupby("day")["value"]
+    assert ours == {day: pytest.approx(list(values.quantile(shares))) for day, values in days}
+    assert work.rows_shuffled < 20_000

@@ -129,12 +129,8 @@ def exact_quantiles(
         [f"{side}({position}) BETWEEN n_below AND n_up_to - 1" for side in ("floor", "ceil")]
         for position in positions
     ]
-    slice_rows = _slice_size(present, by, group_bound)
-    if slice_rows is None:
-        counted = _count_in_window(present, value, by)
-    else:
-        wanted = " OR ".join(chain.from_iterable(around))
-        counted = _count_in_slices(present, value, list(by), slice_rows, wanted)
+    wanted = " OR ".join(chain.from_iterable(around))
+    counted = with_rank_counts(present, value, by, group_bound, wanted)
 
     def interpolated(position: str, neighbours: list[str]) -> str:
         low, high = (f"max(IF({condition}, {value}, NULL))" for condition in neighbours)
@@ -145,7 +141,7 @@ def exact_quantiles(
 
 
 def _slice_size(
-    rows: DataFrame, by: Sequence[str], group_bound: int | None, fine: bool = False
+    rows: DataFrame, by: Sequence[str], group_bound: int | None, fine: bool
 ) -> int | None:
     """The number of rows to aim for in a slice, or None if every group fits one task."""
     limit = rows_per_task(rows.sparkSession)
@@ -168,7 +164,7 @@ def _count_in_window(rows: DataFrame, value: str, by: Sequence[str]) -> DataFram
 
 
 def _count_in_slices(
-    rows: DataFrame, value: str, by: list[str], limit: int, wanted: str = "true"
+    rows: DataFrame, value: str, by: list[str], limit: int, wanted: str
 ) -> DataFrame:
     """Rank counts for the rows of those slices whose own counts meet the condition `wanted`."""
     sliced = _with_slice(rows, value, by, _sample_cuts(rows, value, by, limit))
