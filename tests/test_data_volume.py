@@ -222,3 +222,14 @@ def test_a_shared_table_gives_a_horizon_its_own_training_set(spark, hostile_dir)
     alone = training.staged_training_set(Market(spark, hostile_dir, RunSettings(horizon=2)))
     expected = alone.drop("label_date")
     assert_same_rows(shared.select(expected.columns), expected)
+
+
+def test_sector_figures_are_summed_for_the_held_out_dates_only(spark, hostile_dir, monkeypatch):
+    def recording(returns: DataFrame) -> DataFrame:
+        sizes.append(returns.count())
+        return sector_days(returns)
+
+    sizes, sector_days = [], features.sector_days
+    monkeypatch.setattr(features, "sector_days", recording)
+    assert not validation.probability_calibration(spark, hostile_dir).isEmpty()
+    assert 0 < sum(sizes) < Market(spark, hostile_dir).eligible_bars.count() / 3

@@ -128,7 +128,7 @@ class FeatureSource:
                 for names in self._other_labels.values()
             ]
             wants_sectors = any(name in needed for name in SECTOR_FEATURES)
-            sectors = pool.submit(_staged_sectors, sector_days(history)) if wants_sectors else None
+            sectors = pool.submit(self._sectors, is_wanted) if wants_sectors else None
             if "rank_in_sector" in needed:
                 ranked = with_rank_in_sector(history.where(is_wanted), self._n_tickers)
                 rows = _with_ranks_of(rows, ranked, self._n_buckets) if self._is_wide else ranked
@@ -164,6 +164,11 @@ class FeatureSource:
         returns = self._history.withColumn("forward_return", F.col(column))
         return quintile_edges(returns, self._n_tickers)
 
+    def _sectors(self, is_wanted: str) -> DataFrame:
+        # A sector's members are counted by their first bars, whatever their dates.
+        days = sector_days(self._history.where(f"{is_wanted} OR bar_no = 1"))
+        return _staged_sectors(days.where(is_wanted))
+
     def _indicators(self, bars: DataFrame, names: Sequence[str]) -> DataFrame:
         others = {x["forward_return"]: forward_return(n) for n, x in self._other_labels.items()}
         rolled = with_rolling_indicators(derive(bars, others), self._settings.horizon)
