@@ -233,3 +233,20 @@ def test_sector_figures_are_summed_for_the_held_out_dates_only(spark, hostile_di
     monkeypatch.setattr(features, "sector_days", recording)
     assert not validation.probability_calibration(spark, hostile_dir).isEmpty()
     assert 0 < sum(sizes) < Market(spark, hostile_dir).eligible_bars.count() / 3
+
+
+@pytest.mark.parametrize("job", [studies.picks_backfill, studies.score_decile_returns])
+def test_past_dates_are_ranked_without_shuffling_single_bars(spark, hostile_dir, job):
+    market = Market(spark, hostile_dir)
+    with measured(spark) as work:
+        assert not job(spark, hostile_dir).isEmpty()
+    assert work.rows_shuffled < market.table("daily_bars").count() + market.eligible_bars.count()
+
+
+def test_bars_are_not_shuffled_again_to_join_a_large_listing(spark, hostile_dir):
+    market = Market(spark, hostile_dir)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 200}
+    with session_settings(spark, settings), measured(spark) as work:
+        rows = market.eligible_histories.collect()
+    assert work.rows_shuffled < market.table("daily_bars").count() + len(rows) / 10
+    assert sorted(rows) == sorted(market.eligible_bars.collect())

@@ -20,6 +20,7 @@ from tickerloom.operators.ranking import (
     exact_quantiles,
     with_percentile,
     with_position,
+    with_rank_counts,
 )
 from tickerloom.operators.scoring import with_approximate_cross_rank
 from tickerloom.operators.split import expanding_folds, split_in_time, with_subset
@@ -191,3 +192,32 @@ def test_the_quintile_edges_of_a_large_group_shuffle_few_of_its_rows(spark, crow
     days = crowded.toPandas().groupby("day")["value"]
     assert ours == {day: pytest.approx(list(values.quantile(shares))) for day, values in days}
     assert work.rows_shuffled < 20_000
+
+
+@pytest.fixture
+def histories(spark):
+    """300 tickers on 150 dates, with gaps, repeated bars, ties, nulls and a date without values."""
+    odd = "array(NULL, 0D, -0D, 1D, double('nan'), double('inf'), double('-inf'))"
+    bars = spark.range(0, 45_000, 1, 7).where("id % 17 > 0")
+    return bars.selectExpr(
+        "string(id div 150) AS ticker",
+        "date_from_unix_date(int(least(id % 150, 148) - 30)) AS date",
+        "string(id div 150 % 3) AS sector",
+        f"CASE WHEN id % 150 = 9 THEN NULL WHEN id % 13 < 7 THEN {odd}[id % 13] ELSE sin(id) END"
+        " AS value",
+        "IF(id % 5 = 0, NULL, struct(id)) AS detail",
+    )
+
+
+@pytest.mark.parametrize("by", [["date"], ["date", "sector"]])
+def test_histories_get_the_same_counts_from_a_tenth_of_the_shuffled_rows(spark, histories, by):
+    def counts(bars, **how):
+        counted = with_rank_counts(bars, "value", by, 600, **how)
+        return sorted(map(repr, counted.collect()))
+
+    expected = counts(histories)
+    with measured(spark) as work:
+        assert counts(histories, histories=True) == expected
+    assert work.rows_shuffled < len(expected) / 10
+    assert counts(histories.sortWithinPartitions("value"), histories=True) == expected
+    assert counts(histories.where("ticker = ''"), histories=True) == []
